@@ -1,0 +1,197 @@
+"""The distributed pass behind all training: assign every row, and total the cells by cluster and column.
+
+Whatever an iteration needs follows from those totals. Each task adds up its own rows, so no row is
+shuffled by cluster, a cluster holding most of the data costs no more than any other, and several
+models can share one pass.
+"""
+
+import logging
+import math
+import pickle
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
+
+from tartan.errors import TooFewRows
+from tartan.frames import cached
+from tartan.functions.batches import DenseRows, Layout, Rows, add_up, slices
+from tartan.session import session_settings
+
+log = logging.getLogger(__name__)
+
+# Up to this many values, the tasks' totals are fetched as they are; beyond it a shuffle merges them first.
+MAX_UNMERGED_VALUES = 2_000_000
+# A task is worth starting for this many bytes.
+MIN_TASK_BYTES = 4 << 20
+# A matrix of at most this many bytes per core is cheap to deal out evenly before training.
+MAX_DEALT_BYTES_PER_CORE = 64 << 20
+# Packed slices reach Python one at a time rather than copied into ever larger buffers.
+PASS_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "512k"}
+TOTALS_SCHEMA = StructType().add("run", IntegerType()).add("totals", ArrayType(DoubleType()))
+
+Audience = Callable[[np.ndarray | None, Collection[int]], Iterable[tuple[int, np.ndarray | slice]]]
+"""Given a batch's tags and the numbers of the runs that share a pass, says which rows each run sees."""
+
+
+def every_run(tags, runs):
+    """Every run sees every row."""
+    return ((run, slice(None)) for run in runs)
+
+
+def tagged_run(tags, runs):
+    """A row's tag is the number of the one run that sees it."""
+    return ((run, tags == run) for run in np.unique(tags).tolist() if run in runs)
+
+
+def flagged_runs(tags, runs):
+    """Bit n of a row's tag says whether run n sees it."""
+    return ((run, (tags >> run) & 1 == 1) for run in runs)
+
+
+class ClusterTotals:
+    """What one pass learns about the rows nearest to each of `centres`.
+
+    `sizes` counts each cluster's rows. Per cluster and column, `counts` has the number of cells,
+    `sums` their sum and `errors` their squared error around the centre.
+    """
+
+    def __init__(self, centres: np.ndarray, table: np.ndarray):
+        table = table.reshape(len(centres), -1)
+        self.centres = centres
+        self.sizes = table[:, 0].astype(np.int64)
+        self.counts, self.sums, self.errors = table[:, 1:].reshape(len(centres), 3, -1).swapaxes(0, 1)
+        self.n_rows = int(self.sizes.sum())
+        self.squared_error = float(self.errors.sum())
+
+    @property
+    def means(self) -> np.ndarray:
+        """Each cluster's mean row. Where it has no cells, the centre stands in."""
+        return np.divide(self.sums, self.counts, out=self.centres.copy(), where=self.counts > 0)
+
+
+class TaskMatrix:
+    """A bounded group of rows that is already in memory, such as one small source's rows inside a task."""
+
+    def __init__(self, rows: Rows):
+        self._rows = rows
+
+    def totals(self, centres: Mapping[int, np.ndarray]) -> dict[int, ClusterTotals]:
+        """The totals under each run's centres."""
+        return {run: ClusterTotals(points, add_up(self._rows, points)) for run, points in centres.items()}
+
+
+class SparkMatrix:
+    """Rows spread over the cluster. `scanned` and `packed` make one."""
+
+    def __init__(self, frame: DataFrame, decode: Callable, n_tasks: int, audience: Audience = every_run):
+        self._frame, self._decode, self._n_tasks, self._audience = frame, decode, n_tasks, audience
+
+    def totals(self, centres: Mapping[int, np.ndarray]) -> dict[int, ClusterTotals]:
+        """The totals under each run's centres, from one Spark job."""
+        tables = {run: np.zeros(len(points) + 3 * points.size) for run, points in centres.items()}
+        partials = self._frame.mapInArrow(
+            partial(_task_totals, self._decode, self._audience, dict(centres)), TOTALS_SCHEMA
+        )
+        if self._n_tasks * sum(map(len, tables.values())) <= MAX_UNMERGED_VALUES:
+            for run, values in zip(*partials.toArrow().columns):
+                tables[run.as_py()] += values.values.to_numpy()
+        else:
+            merged = partials.selectExpr("run", "posexplode(totals)").groupBy("run", "pos").sum("col")
+            fetched = merged.toArrow().sort_by([("run", "ascending"), ("pos", "ascending")])
+            runs, starts = np.unique(fetched["run"].to_numpy(), return_index=True)
+            tables.update(zip(runs.tolist(), np.split(fetched["sum(col)"].to_numpy(), starts[1:])))
+        return {run: ClusterTotals(centres[run], table) for run, table in tables.items()}
+
+
+class PackedMatrix(SparkMatrix):
+    """A cached matrix, which also knows how many rows it holds and how many it left out."""
+
+    def __init__(self, frame: DataFrame, decode: Callable, n_tasks: int, audience: Audience, n_rows, n_left_out):
+        super().__init__(frame, decode, n_tasks, audience)
+        self.n_rows, self.n_left_out = n_rows, n_left_out
+
+    def require_rows(self, n_clusters: int) -> None:
+        """Fail unless there is a row for each of `n_clusters` clusters."""
+        if self.n_rows < n_clusters:
+            raise TooFewRows(
+                f"{n_clusters} clusters need as many usable rows, but there are {self.n_rows}"
+                f" ({self.n_left_out} more were left out)"
+            )
+
+
+Matrix = TaskMatrix | SparkMatrix
+
+
+def _task_totals(decode: Callable, audience: Audience, centres: dict, batches: Iterable[pa.RecordBatch]):
+    tables = {}
+    with np.errstate(over="ignore", invalid="ignore"):
+        for batch in batches:
+            for rows, tags in decode(batch):
+                for run, chosen in audience(tags, centres):
+                    tables[run] = tables.get(run, 0.0) + add_up(rows[chosen], centres[run])
+    if tables:
+        totals = pa.array([table.ravel() for table in tables.values()])
+        yield pa.record_batch({"run": pa.array(list(tables), pa.int32()), "totals": totals})
+
+
+def _decode_columns(layout: Layout, width: int, batch: pa.RecordBatch):
+    yield layout.from_arrow(width, *batch.columns)[0], None
+
+
+def _decode_slices(layout: Layout, batch: pa.RecordBatch):
+    for value in batch.column("slice"):
+        parts, tags = pickle.loads(value.as_buffer())
+        yield layout(*parts), tags
+
+
+def _encode_slices(layout: Layout, width: int, batches: Iterable[pa.RecordBatch]):
+    for batch in batches:
+        rows, kept = layout.from_arrow(width, *batch.columns[: len(layout.COLUMNS)])
+        tags = batch.column("tag").to_numpy()[kept] if "tag" in batch.schema.names else None
+        n_left_out = len(batch) - len(rows)
+        for part in slices(max(len(rows), 1), rows.values_per_row):
+            some = rows[part]
+            encoded = pickle.dumps((some.parts, None if tags is None else tags[part]), pickle.HIGHEST_PROTOCOL)
+            sizes = {"n_rows": [len(some)], "n_left_out": [n_left_out], "n_bytes": [len(encoded)]}
+            yield pa.record_batch({**sizes, "slice": [encoded]})
+            n_left_out = 0
+
+
+def scanned(rows: DataFrame, width: int) -> SparkMatrix:
+    """The usable `rows`, read afresh by every pass: right for one or two passes over a stored table."""
+    frame = rows.selectExpr(*DenseRows.COLUMNS)
+    return SparkMatrix(frame, partial(_decode_columns, DenseRows, width), frame.rdd.getNumPartitions())
+
+
+@contextmanager
+def packed(
+    rows: DataFrame, width: int, layout: Layout = DenseRows, audience: Audience = every_run
+) -> Iterator[PackedMatrix]:
+    """Cache the usable `rows` inside the block, as contiguous slices that a pass need not convert again.
+
+    Any audience but `every_run` reads the integer column `tag`.
+    """
+    spark = rows.sparkSession
+    columns = layout.COLUMNS if audience is every_run else (*layout.COLUMNS, "tag")
+    frame = rows.selectExpr(*columns).mapInArrow(
+        partial(_encode_slices, layout, width), "n_rows bigint, n_left_out bigint, n_bytes bigint, slice binary"
+    )
+    with ExitStack() as stack:
+        stack.enter_context(cached(frame))
+        sizes = frame.selectExpr("*", "spark_partition_id() AS task").selectExpr(
+            "sum(n_rows)", "sum(n_left_out)", "sum(n_bytes)", "max(task) + 1"
+        )
+        n_rows, n_left_out, n_bytes, n_tasks = (size or 0 for size in sizes.collect()[0])
+        log.info("training on %d rows; %d rows were left out", n_rows, n_left_out)
+
+        frame, n_cores = frame.select("slice"), spark.sparkContext.defaultParallelism
+        if n_bytes <= n_cores * MAX_DEALT_BYTES_PER_CORE and (n_tasks > 1 or n_bytes > MIN_TASK_BYTES):
+            n_tasks = min(n_cores, math.ceil(n_bytes / MIN_TASK_BYTES))
+            frame = stack.enter_context(cached(frame.repartition(n_tasks)))
+        stack.enter_context(session_settings(spark, PASS_SETTINGS))
+        yield PackedMatrix(frame, partial(_decode_slices, layout), n_tasks, audience, n_rows, n_left_out)
