@@ -1,0 +1,74 @@
+"""Running a table of training requests against one matrix."""
+
+import logging
+from itertools import islice
+from urllib.parse import quote
+
+import numpy as np
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from tartan.errors import InvalidModel, TartanError
+from tartan.frames import collect_at_most, frame_of_rows
+from tartan.models import BlockModel
+from tartan.sources.model_store import models_in, save_model
+from tartan.storage import write_json
+from tartan.training.coclustering import train_together
+from tartan.training.matrix import packed
+from tartan.training.settings import FitSettings
+
+log = logging.getLogger(__name__)
+
+MAX_REQUESTS = 10_000
+RUNS_PER_PASS = 32
+SETTING_COLUMNS = ("kernel", "step_order", "iterations", "t_max", "t_min")
+OUTCOME_SCHEMA = (
+    "request_name string, status string, reason string,"
+    " squared_error double, used_row_clusters int, used_col_clusters int"
+)
+
+
+def request_folder(output: str, request_name: str) -> str:
+    """Where a request's model is saved. The name is escaped, so it cannot lead out of `output`."""
+    return f"{output}/request={quote(request_name, safe='')}"
+
+
+def _validate(request: Row, models: dict[str, BlockModel], width: int) -> tuple[str, FitSettings]:
+    if request.model_name not in models:
+        raise InvalidModel(f"there is no model named {request.model_name!r}")
+    models[request.model_name].require_width(width)
+    given = {name: request[name] for name in SETTING_COLUMNS if request[name] is not None}
+    return request.model_name, FitSettings(**given)
+
+
+def run_requests(requests: DataFrame, catalog: DataFrame, rows: DataFrame, width: int, output: str) -> DataFrame:
+    """Validate every request, train the sound ones, and return one outcome per request.
+
+    A request names a model of the `catalog` to start from; its null settings take the defaults. A bad
+    request is 'rejected', with the `reason`, and does not stop the others. Requests share their passes
+    over `rows`, and equal requests are trained once. Models and `rejected.json` go to `output`.
+    """
+    spark = rows.sparkSession
+    listed = collect_at_most(requests, MAX_REQUESTS, "requests")
+    models = models_in(catalog.where(F.col("model_name").isin({request.model_name for request in listed})))
+    runs, rejected = {}, {}
+    for request in listed:
+        try:
+            runs.setdefault(_validate(request, models, width), []).append(request.request_name)
+        except TartanError as error:
+            rejected[request.request_name] = str(error)
+            log.info("request %r is rejected: %s", request.request_name, error)
+    write_json(spark, f"{output}/rejected.json", rejected)
+
+    outcomes = [(name, "rejected", reason, None, None, None) for name, reason in rejected.items()]
+    waiting = iter(runs)
+    with packed(rows, width) as matrix:
+        while wave := list(islice(waiting, RUNS_PER_PASS)):
+            fits = train_together(matrix, [(models[model_name], settings) for model_name, settings in wave])
+            for run, fit in zip(wave, fits):
+                fit.n_left_out = matrix.n_left_out
+                used = np.count_nonzero(fit.totals.sizes), np.count_nonzero(fit.model.column_counts)
+                for name in runs[run]:
+                    save_model(spark, request_folder(output, name), fit.model, fit.report())
+                    outcomes.append((name, "done", None, fit.totals.squared_error, *used))
+    return frame_of_rows(spark, OUTCOME_SCHEMA, outcomes)
