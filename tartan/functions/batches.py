@@ -49,13 +49,12 @@ class DenseRows:
     def __init__(self, cells: np.ndarray):
         self.cells = cells
         self.values_per_row = cells.shape[1]
-        self.parts = (cells,)
 
     @classmethod
     def from_arrow(cls, width: int, features: pa.Array) -> tuple["DenseRows", np.ndarray]:
         """The usable rows, and their positions in the batch."""
         kept = np.flatnonzero(features.value_lengths().to_numpy(zero_copy_only=False) == width)
-        if len(kept) < len(features):
+        if len(kept) + features.null_count < len(features):
             features = features.take(kept)
         cells = features.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
         if not np.isfinite(cells).all():
@@ -122,7 +121,7 @@ class SparseRows:
     COLUMNS = ("col_indexes", "amounts")
 
     def __init__(self, lengths: np.ndarray, indexes: np.ndarray, values: np.ndarray):
-        self.lengths, self.indexes, self.values = self.parts = lengths, indexes, values
+        self.lengths, self.indexes, self.values = lengths, indexes, values
         self.owners = np.repeat(np.arange(len(lengths)), lengths)
         self.starts = np.cumsum(lengths) - lengths
         self.values_per_row = len(values) // max(len(lengths), 1) + 1

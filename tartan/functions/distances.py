@@ -28,13 +28,14 @@ def _per_row(
     fields: dict[str, pa.DataType],
     shape: tuple[int, int],
     layout: Layout = DenseRows,
+    columns: Sequence[Column] = (),
 ) -> Column:
     """Turn `compute`, which gives one array per field for a model of this `shape`, into a struct column."""
     struct = pa.struct(fields)
 
-    def compare_with_model(*columns: pa.Array) -> pa.Array:
-        n_rows = len(columns[0])
-        rows, kept = layout.from_arrow(shape[1], *columns)
+    def compare_with_model(*batch: pa.Array) -> pa.Array:
+        n_rows = len(batch[0])
+        rows, kept = layout.from_arrow(shape[1], *batch)
         if not len(kept):
             return pa.nulls(n_rows, struct)
         with np.errstate(over="ignore", invalid="ignore"):
@@ -49,20 +50,22 @@ def _per_row(
 
     # The function is deterministic. The flag only stops Catalyst from copying it into filters on its result.
     function = F.arrow_udf(compare_with_model, from_arrow_type(struct)).asNondeterministic()
-    return function(*(F.expr(column) for column in layout.COLUMNS))
+    return function(*(columns or map(F.expr, layout.COLUMNS)))
 
 
-def nearest_centre(centres: np.ndarray, tolerance: float = 0.0, layout: Layout = DenseRows) -> Column:
+def nearest_centre(
+    centres: np.ndarray, tolerance: float = 0.0, layout: Layout = DenseRows, columns: Sequence[Column] = ()
+) -> Column:
     """struct(cluster, sq_dist): the lowest-numbered centre within relative `tolerance` of the least distance."""
 
     def compute(rows):
         [clusters] = rank_centres(rows, centres, tolerance=tolerance)
         return clusters, sq_norms(rows.residuals(centres, clusters))
 
-    return _per_row(compute, {"cluster": INT, "sq_dist": DOUBLE}, centres.shape, layout)
+    return _per_row(compute, {"cluster": INT, "sq_dist": DOUBLE}, centres.shape, layout, columns)
 
 
-def nearest_two_centres(centres: np.ndarray) -> Column:
+def nearest_two_centres(centres: np.ndarray, tolerance: float = 0.0) -> Column:
     """struct(cluster, sq_dist, second_cluster, second_sq_dist). A lone centre has a null runner-up."""
     if len(centres) == 1:
         return (
@@ -72,7 +75,7 @@ def nearest_two_centres(centres: np.ndarray) -> Column:
         )
 
     def compute(rows):
-        first, second = rank_centres(rows, centres, count=2)
+        first, second = rank_centres(rows, centres, 2, tolerance)
         return first, sq_norms(rows.residuals(centres, first)), second, sq_norms(rows.residuals(centres, second))
 
     fields = {"cluster": INT, "sq_dist": DOUBLE, "second_cluster": INT, "second_sq_dist": DOUBLE}

@@ -34,9 +34,9 @@ def assign_rows(rows: DataFrame, model: BlockModel, tolerance: float = 0.0) -> D
     return score_rows(complete_rows(rows, model.width), model, tolerance)
 
 
-def assign_with_runner_up(rows: DataFrame, model: BlockModel) -> DataFrame:
+def assign_with_runner_up(rows: DataFrame, model: BlockModel, tolerance: float = 0.0) -> DataFrame:
     """`assign_rows`, plus `second_cluster` and `second_sq_dist` for the best of the other clusters."""
-    return with_match(complete_rows(rows, model.width), nearest_two_centres(model.centres))
+    return with_match(complete_rows(rows, model.width), nearest_two_centres(model.centres, tolerance))
 
 
 def assign_under_each(rows: DataFrame, models: Sequence[BlockModel], **extra: Column) -> DataFrame:

@@ -16,6 +16,7 @@ from tartan.operators.smoothing import at_temperatures, smooth_over_grid
 
 BLOCK = ["row_cluster", "col_cluster"]
 BLOCK_SUMS_SCHEMA = "row_cluster int, col_cluster int, n_cells bigint, cell_sum double"
+TASKS_PER_MERGE = 1000
 
 
 def on_all_blocks(per_block: DataFrame, model: BlockModel) -> DataFrame:
@@ -104,17 +105,19 @@ def block_summary(rows: DataFrame, model: BlockModel) -> DataFrame:
     )
 
 
-def block_quantiles(
-    rows: DataFrame, model: BlockModel, quantiles: Mapping[str, float], rank_error: float = 0.002
-) -> DataFrame:
-    """Per non-empty block: exact `n_cells`, and for each named quantile a cell within `rank_error` of it in rank.
+def block_quantiles(rows: DataFrame, model: BlockModel, quantiles: Mapping[str, float], k: int = 2000) -> DataFrame:
+    """Per non-empty block: exact `n_cells`, and for each named quantile a cell of the block that estimates it.
 
-    Tasks build mergeable sketches of bounded size, so no block is ever sorted or gathered.
+    Tasks build KLL sketches of size `k`, which are merged in two levels, so no block is ever sorted or
+    gathered. At the default size an estimate is off by under 0.15% in rank 99 times in 100.
     """
-    estimates = F.percentile_approx("cell_value", list(quantiles.values()), round(1 / rank_error))
+    estimates = (f"kll_sketch_get_quantile_double(sketch, {share}D) AS `{name}`" for name, share in quantiles.items())
     return (
         assigned_cells(rows, model)
+        .withColumn("bundle", F.expr(f"spark_partition_id() DIV {TASKS_PER_MERGE}"))
+        .groupBy(*BLOCK, "bundle")
+        .agg(F.expr("count(*) AS n"), F.expr(f"kll_sketch_agg_double(cell_value, {k:d}) AS sketch"))
         .groupBy(*BLOCK)
-        .agg(F.expr("count(*) AS n_cells"), estimates.alias("estimates"))
-        .selectExpr(*BLOCK, "n_cells", *(f"estimates[{place}] AS `{name}`" for place, name in enumerate(quantiles)))
+        .agg(F.expr("sum(n) AS n_cells"), F.expr(f"kll_merge_agg_double(sketch, {k:d}) AS sketch"))
+        .selectExpr(*BLOCK, "n_cells", *estimates)
     )

@@ -60,9 +60,9 @@ def with_positions(rows: DataFrame, *order: str, cluster: str | None = None) ->
     return Ordered(numbered, n_rows)
 
 
-def reorder_rows(rows: DataFrame, model: BlockModel, *keep: str) -> Ordered:
+def reorder_rows(rows: DataFrame, model: BlockModel, *keep: str, tolerance: float = 0.0) -> Ordered:
     """`row_id`, `row_cluster`, the `keep` columns and both positions, in the order (row_cluster, row_id)."""
-    assigned = assign_rows(rows, model).select("row_id", "row_cluster", *keep)
+    assigned = assign_rows(rows, model, tolerance).select("row_id", "row_cluster", *keep)
     return with_positions(assigned, "row_id", cluster="row_cluster")
 
 
@@ -76,9 +76,9 @@ def reorder_columns(rows: DataFrame, model: BlockModel) -> DataFrame:
     return reordered.withMetadata("features", {"column_order": order})
 
 
-def reorganize_rows(rows: DataFrame, model: BlockModel) -> DataFrame:
+def reorganize_rows(rows: DataFrame, model: BlockModel, tolerance: float = 0.0) -> DataFrame:
     """Both axes reordered: `row_id`, `row_cluster`, the permuted `features` and both positions, in row order."""
-    return reorder_columns(reorder_rows(rows, model, "features").rows, model)
+    return reorder_columns(reorder_rows(rows, model, "features", tolerance=tolerance).rows, model)
 
 
 def reorganized_cells(reorganized: DataFrame, model: BlockModel) -> DataFrame:
@@ -96,7 +96,8 @@ def reorganize_lines(rows: DataFrame, model: BlockModel, truncate: bool = True,
     """The reordered matrix as text: `row_id`, `row_cluster`, both positions and the comma-separated `out_line`."""
     reordered = assign_rows(rows, model, tolerance).withColumn("cells", permute(F.col("features"), model.column_order))
     cells = truncate_all(F.col("cells")) if truncate else F.col("cells")
-    lines = reordered.select("row_id", "row_cluster", F.array_join(cells.cast("array<string>"), ",").alias("out_line"))
+    # A JSON array is a CSV line in brackets, and is written twice as fast as a join of strings.
+    lines = reordered.select("row_id", "row_cluster", F.btrim(F.to_json(cells), F.lit("[]")).alias("out_line"))
     return with_positions(lines, "row_id", cluster="row_cluster")
 
 

@@ -14,7 +14,7 @@ from tartan.models import BlockModel
 from tartan.sources.model_store import models_in, save_model
 from tartan.storage import write_json
 from tartan.training.coclustering import train_together
-from tartan.training.matrix import packed
+from tartan.training.matrix import cached_matrix
 from tartan.training.settings import FitSettings
 
 log = logging.getLogger(__name__)
@@ -62,7 +62,7 @@ def run_requests(requests: DataFrame, catalog: DataFrame, rows: DataFrame, width
 
     outcomes = [(name, "rejected", reason, None, None, None) for name, reason in rejected.items()]
     waiting = iter(runs)
-    with packed(rows, width) as matrix:
+    with cached_matrix(rows, width) as matrix:
         while wave := list(islice(waiting, RUNS_PER_PASS)):
             fits = train_together(matrix, [(models[model_name], settings) for model_name, settings in wave])
             for run, fit in zip(wave, fits):

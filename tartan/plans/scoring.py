@@ -10,7 +10,7 @@ from tartan.functions.vectors import is_complete
 from tartan.models import BlockModel, UnitMap
 from tartan.operators.assignment import assign_rows, assign_units, assign_with_runner_up
 from tartan.operators.matrix import UsageCounter
-from tartan.operators.sparse import SparseLog, dense_features
+from tartan.operators.sparse import SparseLog
 from tartan.sources.model_store import load_model
 from tartan.storage import write_json, write_table
 
@@ -29,10 +29,10 @@ def _deliver(result: DataFrame, counter: UsageCounter, output: str) -> DataFrame
     return stored
 
 
-def store_assignments(rows: DataFrame, width: int, model: BlockModel, output: str) -> DataFrame:
+def store_assignments(rows: DataFrame, width: int, model: BlockModel, output: str, tolerance: float = 0.0) -> DataFrame:
     """Every complete row's best and second-best row cluster, with their distances."""
     usable, counter = _counted(rows, width)
-    assigned = assign_with_runner_up(usable, model.require_width(width))
+    assigned = assign_with_runner_up(usable, model.require_width(width), tolerance)
     columns = "row_id", "row_cluster", "sq_dist", "second_cluster", "second_sq_dist"
     return _deliver(assigned.select(*columns), counter, output)
 
@@ -52,8 +52,7 @@ def store_message_scores(messages: DataFrame, width: int, model_folder: str, out
     return _deliver(scores.dropDuplicates(["arrival_id"]), counter, output)
 
 
-def store_dense_matrix(sparse: SparseLog, output: str) -> DataFrame:
-    """The log's rows as `features` of its full width, with their `n_entries`."""
+def store_sparse_rows(sparse: SparseLog, output: str) -> DataFrame:
+    """The log gathered into sparse rows, which is how training and `dense_features` take it."""
     counter = UsageCounter()
-    dense = sparse.rows(counter).select("row_id", dense_features(sparse.width).alias("features"), "n_entries")
-    return _deliver(dense, counter, output)
+    return _deliver(sparse.rows(counter), counter, output)

@@ -1,6 +1,5 @@
 """Training block models from the catalog's starting states."""
 
-import logging
 from dataclasses import replace
 
 import numpy as np
@@ -8,21 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tartan.frames import frame_of_rows
 from tartan.functions.batches import IncompleteRows, SparseRows
-from tartan.operators.matrix import UsageCounter
 from tartan.plans.requests import run_requests
-from tartan.plans.scoring import store_message_scores
+from tartan.plans.scoring import store_message_scores, store_sparse_rows
 from tartan.queries.tables import WIDE_WIDTH, WIDTH, observations, read_table, saved_model, usage_log
 from tartan.sources.model_store import save_model
 from tartan.storage import stage, work_folder
 from tartan.training.coclustering import fit_blocks, train_together
 from tartan.training.history import history_frame
-from tartan.training.matrix import packed
+from tartan.training.matrix import cached_matrix
 from tartan.training.per_group import fit_per_group
 from tartan.training.resumable import fit_resumably, saved_iterations
 from tartan.training.settings import DOUBLE_KMEANS, FAR_WEIGHTED, TOPOLOGICAL, FitSettings
 
-log = logging.getLogger(__name__)
-
 
 def fit_topological(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blocks of 'cold' after ten iterations of rows, update, columns, update, with a shrinking neighbourhood."""
@@ -68,10 +64,9 @@ def fit_wide_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_sparse_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blocks of 'sparse' after double k-means on the usage log, whose zeros count but are never written out."""
-    usage, counter = usage_log(spark, data_dir), UsageCounter()
+    usage = usage_log(spark, data_dir)
     start = saved_model(spark, data_dir, "sparse", usage.width)
-    rows = stage(usage.rows(counter), "sparse-rows")
-    log.info("%(n_used)d entries were used and %(n_left_out)d left out", counter.counts())
+    rows = store_sparse_rows(usage, work_folder(spark, "usage-rows"))
     return fit_blocks(rows, start, DOUBLE_KMEANS, SparseRows).blocks(spark)
 
 
@@ -90,7 +85,7 @@ def fit_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def continue_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blocks of 'cold' after two calls of three iterations; the second starts the temperature afresh."""
     settings, start = replace(TOPOLOGICAL, iterations=3), saved_model(spark, data_dir, "cold")
-    with packed(observations(spark, data_dir), WIDTH) as matrix:
+    with cached_matrix(observations(spark, data_dir), WIDTH) as matrix:
         [first] = train_together(matrix, [(start, settings)])
         [second] = train_together(matrix, [(first.model, settings)])
     return second.blocks(spark)

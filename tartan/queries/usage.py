@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tartan.models import BlockModel
 from tartan.operators import sparse
-from tartan.plans.scoring import store_dense_matrix
+from tartan.plans.scoring import store_sparse_rows
 from tartan.queries import sql
 from tartan.queries.tables import saved_model, usage_log
 from tartan.storage import work_folder
@@ -16,8 +16,10 @@ def _log_and_model(spark: SparkSession, data_dir: str) -> tuple[sparse.SparseLog
 
 
 def cells_to_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log as dense rows, stored with a count of the entries left out."""
-    return store_dense_matrix(usage_log(spark, data_dir), work_folder(spark, "usage-matrix"))
+    """The log as dense rows. They are stored without their zeros, with a count of the entries left out."""
+    usage = usage_log(spark, data_dir)
+    rows = store_sparse_rows(usage, work_folder(spark, "usage-rows"))
+    return rows.select("row_id", sparse.dense_features(usage.width).alias("features"), "n_entries")
 
 
 DENSE_USAGE_SQL = sql.USAGE_ROWS

@@ -15,7 +15,7 @@ from tartan.sources.model_store import has_model, load_model, load_with_details,
 from tartan.storage import list_names, replace_partitions
 from tartan.streaming.base import StreamJob, first_deliveries
 from tartan.training.coclustering import BlockFit, iterate
-from tartan.training.matrix import scanned
+from tartan.training.matrix import scanned_matrix
 from tartan.training.settings import DOUBLE_KMEANS, FitSettings
 
 ONE_ITERATION = replace(DOUBLE_KMEANS, iterations=1)
@@ -87,7 +87,7 @@ class DailyRefit(StreamJob):
             saved, saved_inputs = load_with_details(self.spark, folder)
             if saved_inputs == inputs:
                 return saved
-        matrix = scanned(self.spark.read.schema("features array<double>").parquet(rows_path), start.width)
+        matrix = scanned_matrix(self.spark.read.schema("features array<double>").parquet(rows_path))
         fit = BlockFit(start, self._settings)
         while not fit.finished:
             iterate(matrix, {0: fit})

@@ -11,7 +11,7 @@ from tartan.frames import frame_of_rows
 from tartan.functions.batches import DenseRows, Layout
 from tartan.models import BlockModel
 from tartan.training.history import Iteration, is_finished, record_iteration, summarize
-from tartan.training.matrix import ClusterTotals, Matrix, packed
+from tartan.training.matrix import ClusterTotals, Matrix, cached_matrix
 from tartan.training.settings import TOPOLOGICAL, FitSettings
 from tartan.training.steps import block_prototypes, cheapest_col_clusters
 
@@ -128,7 +128,7 @@ def fit_blocks(
     Rows that the layout cannot use are left out and counted. Convergence is the prototypes' squared
     change divided by the number of rows.
     """
-    with packed(rows, start.width, layout) as matrix:
+    with cached_matrix(rows, start.width, layout) as matrix:
         matrix.require_rows(start.n_row_clusters)
         [fit] = train_together(matrix, [(start, settings)])
     fit.n_left_out = matrix.n_left_out

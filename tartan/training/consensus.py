@@ -25,7 +25,7 @@ from tartan.operators.sampling import draw_key
 from tartan.storage import stage
 from tartan.training.coclustering import train_together
 from tartan.training.maps import fit_map, train_map
-from tartan.training.matrix import TaskMatrix, flagged_runs, packed
+from tartan.training.matrix import TaskMatrix, cached_matrix, flagged_runs
 from tartan.training.settings import DEFAULT_SEED, DOUBLE_KMEANS, FitSettings, Schedule
 from tartan.training.starts import random_starts
 
@@ -42,7 +42,7 @@ def fit_resamples(
         raise InvalidSettings(f"a consensus takes 1 to {MAX_FITS} fits, each on a share above 0 and at most 1")
     starts = random_starts(rows, width, [shape] * n_fits, seed)
     tag = sum(F.shiftleft((draw_key(seed, run + 1) < share).cast("bigint"), run) for run in range(n_fits))
-    with packed(rows.withColumn("tag", tag), width, audience=flagged_runs) as matrix:
+    with cached_matrix(rows.withColumn("tag", tag), width, audience=flagged_runs) as matrix:
         fits = train_together(matrix, [(start.model, settings) for start in starts])
     fits = [fit for fit in fits if fit.totals.n_rows]
     if not fits:

@@ -10,7 +10,7 @@ from tartan.functions.batches import DenseRows, Layout, sq_norms
 from tartan.functions.vectors import lookup
 from tartan.models import UnitMap
 from tartan.training.history import Iteration, is_finished, record_iteration, summarize
-from tartan.training.matrix import ClusterTotals, Matrix, packed
+from tartan.training.matrix import ClusterTotals, Matrix, cached_matrix
 from tartan.training.settings import Schedule
 from tartan.training.steps import smoothed_points
 
@@ -71,7 +71,7 @@ def fit_map(
     rows: DataFrame, start: UnitMap, schedule: Schedule = Schedule(), smooth: bool = True, layout: Layout = DenseRows
 ) -> MapFit:
     """`train_map` on the usable `rows`; the others are left out and counted."""
-    with packed(rows, start.width, layout) as matrix:
+    with cached_matrix(rows, start.width, layout) as matrix:
         fit = train_map(matrix, start, schedule, smooth)
     fit.n_left_out = matrix.n_left_out
     return fit

@@ -6,32 +6,30 @@ models can share one pass.
 """
 
 import logging
-import math
-import pickle
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
 
 from tartan.errors import TooFewRows
 from tartan.frames import cached
-from tartan.functions.batches import DenseRows, Layout, Rows, add_up, slices
+from tartan.functions.batches import DenseRows, IncompleteRows, Layout, Rows, SparseRows, add_up
+from tartan.functions.vectors import is_complete, is_incomplete
 from tartan.session import session_settings
 
 log = logging.getLogger(__name__)
 
 # Up to this many values, the tasks' totals are fetched as they are; beyond it a shuffle merges them first.
 MAX_UNMERGED_VALUES = 2_000_000
-# A task is worth starting for this many bytes.
-MIN_TASK_BYTES = 4 << 20
-# A matrix of at most this many bytes per core is cheap to deal out evenly before training.
-MAX_DEALT_BYTES_PER_CORE = 64 << 20
-# Packed slices reach Python one at a time rather than copied into ever larger buffers.
-PASS_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "512k"}
+# A task is worth starting for this many values. A matrix in smaller or too few partitions is dealt out anew.
+MIN_TASK_VALUES = 400_000
+# Small Arrow batches stay in the processor's cache, and let the JVM and Python work at the same time.
+PASS_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
 TOTALS_SCHEMA = StructType().add("run", IntegerType()).add("totals", ArrayType(DoubleType()))
 
 Audience = Callable[[np.ndarray | None, Collection[int]], Iterable[tuple[int, np.ndarray | slice]]]
@@ -86,17 +84,16 @@ class TaskMatrix:
 
 
 class SparkMatrix:
-    """Rows spread over the cluster. `scanned` and `packed` make one."""
+    """Rows spread over the cluster, in `n_tasks` partitions. `scanned_matrix` and `cached_matrix` make one."""
 
-    def __init__(self, frame: DataFrame, decode: Callable, n_tasks: int, audience: Audience = every_run):
-        self._frame, self._decode, self._n_tasks, self._audience = frame, decode, n_tasks, audience
+    def __init__(self, frame: DataFrame, n_tasks: int, layout: Layout = DenseRows, audience: Audience = every_run):
+        self._frame, self._n_tasks, self._layout, self._audience = frame, n_tasks, layout, audience
 
     def totals(self, centres: Mapping[int, np.ndarray]) -> dict[int, ClusterTotals]:
         """The totals under each run's centres, from one Spark job."""
         tables = {run: np.zeros(len(points) + 3 * points.size) for run, points in centres.items()}
-        partials = self._frame.mapInArrow(
-            partial(_task_totals, self._decode, self._audience, dict(centres)), TOTALS_SCHEMA
-        )
+        add_up_task = partial(_task_totals, self._layout, self._audience, dict(centres))
+        partials = self._frame.mapInArrow(add_up_task, TOTALS_SCHEMA)
         if self._n_tasks * sum(map(len, tables.values())) <= MAX_UNMERGED_VALUES:
             for run, values in zip(*partials.toArrow().columns):
                 tables[run.as_py()] += values.values.to_numpy()
@@ -108,11 +105,11 @@ class SparkMatrix:
         return {run: ClusterTotals(centres[run], table) for run, table in tables.items()}
 
 
-class PackedMatrix(SparkMatrix):
-    """A cached matrix, which also knows how many rows it holds and how many it left out."""
+class CachedMatrix(SparkMatrix):
+    """A cached matrix, which also knows how many usable rows it holds and how many it left out."""
 
-    def __init__(self, frame: DataFrame, decode: Callable, n_tasks: int, audience: Audience, n_rows, n_left_out):
-        super().__init__(frame, decode, n_tasks, audience)
+    def __init__(self, frame: DataFrame, n_tasks: int, layout: Layout, audience: Audience, n_rows, n_left_out):
+        super().__init__(frame, n_tasks, layout, audience)
         self.n_rows, self.n_left_out = n_rows, n_left_out
 
     def require_rows(self, n_clusters: int) -> None:
@@ -127,71 +124,55 @@ class PackedMatrix(SparkMatrix):
 Matrix = TaskMatrix | SparkMatrix
 
 
-def _task_totals(decode: Callable, audience: Audience, centres: dict, batches: Iterable[pa.RecordBatch]):
-    tables = {}
+def _task_totals(layout: Layout, audience: Audience, centres: dict, batches: Iterable[pa.RecordBatch]):
+    tables, width = {}, next(iter(centres.values())).shape[1]
     with np.errstate(over="ignore", invalid="ignore"):
         for batch in batches:
-            for rows, tags in decode(batch):
-                for run, chosen in audience(tags, centres):
-                    tables[run] = tables.get(run, 0.0) + add_up(rows[chosen], centres[run])
+            rows, kept = layout.from_arrow(width, *batch.columns[: len(layout.COLUMNS)])
+            tags = batch.column("tag").to_numpy()[kept] if "tag" in batch.schema.names else None
+            for run, chosen in audience(tags, centres):
+                tables[run] = tables.get(run, 0.0) + add_up(rows[chosen], centres[run])
     if tables:
         totals = pa.array([table.ravel() for table in tables.values()])
         yield pa.record_batch({"run": pa.array(list(tables), pa.int32()), "totals": totals})
 
 
-def _decode_columns(layout: Layout, width: int, batch: pa.RecordBatch):
-    yield layout.from_arrow(width, *batch.columns)[0], None
-
-
-def _decode_slices(layout: Layout, batch: pa.RecordBatch):
-    for value in batch.column("slice"):
-        parts, tags = pickle.loads(value.as_buffer())
-        yield layout(*parts), tags
-
-
-def _encode_slices(layout: Layout, width: int, batches: Iterable[pa.RecordBatch]):
-    for batch in batches:
-        rows, kept = layout.from_arrow(width, *batch.columns[: len(layout.COLUMNS)])
-        tags = batch.column("tag").to_numpy()[kept] if "tag" in batch.schema.names else None
-        n_left_out = len(batch) - len(rows)
-        for part in slices(max(len(rows), 1), rows.values_per_row):
-            some = rows[part]
-            encoded = pickle.dumps((some.parts, None if tags is None else tags[part]), pickle.HIGHEST_PROTOCOL)
-            sizes = {"n_rows": [len(some)], "n_left_out": [n_left_out], "n_bytes": [len(encoded)]}
-            yield pa.record_batch({**sizes, "slice": [encoded]})
-            n_left_out = 0
+def _is_usable(layout: Layout, width: int) -> Column:
+    if layout is SparseRows:
+        return F.lit(True)
+    complete = is_complete(F.col("features"), width)
+    return complete | is_incomplete(F.col("features"), width) if layout is IncompleteRows else complete
 
 
-def scanned(rows: DataFrame, width: int) -> SparkMatrix:
-    """The usable `rows`, read afresh by every pass: right for one or two passes over a stored table."""
+def scanned_matrix(rows: DataFrame) -> SparkMatrix:
+    """The complete `rows`, read afresh by every pass: right for one or two passes over a stored table."""
     frame = rows.selectExpr(*DenseRows.COLUMNS)
-    return SparkMatrix(frame, partial(_decode_columns, DenseRows, width), frame.rdd.getNumPartitions())
+    return SparkMatrix(frame, frame.rdd.getNumPartitions())
 
 
 @contextmanager
-def packed(
+def cached_matrix(
     rows: DataFrame, width: int, layout: Layout = DenseRows, audience: Audience = every_run
-) -> Iterator[PackedMatrix]:
-    """Cache the usable `rows` inside the block, as contiguous slices that a pass need not convert again.
+) -> Iterator[CachedMatrix]:
+    """Cache just the columns that training reads, inside the block.
 
-    Any audience but `every_run` reads the integer column `tag`.
+    Any audience but `every_run` also reads the integer column `tag`.
     """
     spark = rows.sparkSession
     columns = layout.COLUMNS if audience is every_run else (*layout.COLUMNS, "tag")
-    frame = rows.selectExpr(*columns).mapInArrow(
-        partial(_encode_slices, layout, width), "n_rows bigint, n_left_out bigint, n_bytes bigint, slice binary"
-    )
     with ExitStack() as stack:
-        stack.enter_context(cached(frame))
-        sizes = frame.selectExpr("*", "spark_partition_id() AS task").selectExpr(
-            "sum(n_rows)", "sum(n_left_out)", "sum(n_bytes)", "max(task) + 1"
+        frame = stack.enter_context(cached(rows.selectExpr(*columns).withColumn("usable", _is_usable(layout, width))))
+        n_values = "size(amounts)" if layout is SparseRows else width
+        sizes = frame.selectExpr("usable", f"{n_values} AS n_values", "spark_partition_id() AS task").selectExpr(
+            "count_if(usable)", "count_if(NOT usable)", "sum(n_values)", "max(task) - min(task) + 1"
         )
-        n_rows, n_left_out, n_bytes, n_tasks = (size or 0 for size in sizes.collect()[0])
+        n_rows, n_left_out, n_values, n_tasks = (size or 0 for size in sizes.collect()[0])
         log.info("training on %d rows; %d rows were left out", n_rows, n_left_out)
 
-        frame, n_cores = frame.select("slice"), spark.sparkContext.defaultParallelism
-        if n_bytes <= n_cores * MAX_DEALT_BYTES_PER_CORE and (n_tasks > 1 or n_bytes > MIN_TASK_BYTES):
-            n_tasks = min(n_cores, math.ceil(n_bytes / MIN_TASK_BYTES))
+        frame, n_cores = frame.where("usable").drop("usable"), spark.sparkContext.defaultParallelism
+        n_worthwhile = max(1, round(n_values / MIN_TASK_VALUES))
+        if n_worthwhile < n_cores or not n_cores <= n_tasks <= n_worthwhile:
+            n_tasks = min(n_cores, n_worthwhile) if n_tasks <= n_worthwhile else n_worthwhile
             frame = stack.enter_context(cached(frame.repartition(n_tasks)))
         stack.enter_context(session_settings(spark, PASS_SETTINGS))
-        yield PackedMatrix(frame, partial(_decode_slices, layout), n_tasks, audience, n_rows, n_left_out)
+        yield CachedMatrix(frame, n_tasks, layout, audience, n_rows, n_left_out)

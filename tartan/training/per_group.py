@@ -23,7 +23,7 @@ from tartan.operators.ordering import with_positions
 from tartan.sources.keyed_table import NumberedParts
 from tartan.storage import stage, work_folder
 from tartan.training.coclustering import BlockFit, train_together
-from tartan.training.matrix import TaskMatrix, packed, tagged_run
+from tartan.training.matrix import TaskMatrix, cached_matrix, tagged_run
 from tartan.training.settings import DOUBLE_KMEANS, FitSettings
 
 MAX_TASK_CELLS = 4_000_000
@@ -67,7 +67,7 @@ def _fit_large_groups(
         own_rows = waves.where(f"wave = {wave}")
         if len(numbers) > 1:
             own_rows = own_rows.sortWithinPartitions("tag")
-        with packed(own_rows, start.width, audience=tagged_run) as matrix:
+        with cached_matrix(own_rows, start.width, audience=tagged_run) as matrix:
             fits = train_together(matrix, [(start, settings)] * len(numbers))
         trained = ((number, *_describe(fit)) for number, fit in zip(numbers, fits) if fit.totals.n_rows)
         models.write(wave, frame_of_rows(spark, schema, trained))

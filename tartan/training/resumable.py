@@ -9,7 +9,7 @@ from tartan.models import BlockModel
 from tartan.sources.model_store import load_with_details, pin_model, save_model
 from tartan.training.coclustering import BlockFit, iterate, score
 from tartan.training.history import Iteration
-from tartan.training.matrix import packed
+from tartan.training.matrix import cached_matrix
 from tartan.training.settings import FitSettings
 
 
@@ -52,7 +52,7 @@ def fit_resumably(
 
     last = (saved_iterations(spark, folder) or [SavedIteration(start, [], 0)])[-1]
     fit = BlockFit(last.model, settings, last.history)
-    with packed(rows, start.width) as matrix:
+    with cached_matrix(rows, start.width) as matrix:
         matrix.require_rows(start.n_row_clusters)
         while not fit.finished and (stop_after is None or len(fit.history) < stop_after):
             iterate(matrix, {0: fit})

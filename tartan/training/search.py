@@ -12,7 +12,7 @@ from tartan.operators.assignment import assign_under_each
 from tartan.operators.matrix import complete_rows
 from tartan.operators.sampling import first_draws, sample_share
 from tartan.training.coclustering import BlockFit, fit_blocks, train_together
-from tartan.training.matrix import packed
+from tartan.training.matrix import cached_matrix
 from tartan.training.settings import DEFAULT_SEED, DOUBLE_KMEANS, FitSettings
 from tartan.training.starts import random_starts
 
@@ -26,7 +26,7 @@ def fit_random_starts(
 ) -> list[BlockFit]:
     """Train one model per (row clusters, column clusters), each from its own random start, over shared passes."""
     starts = random_starts(rows, width, shapes, seed)
-    with packed(rows, width) as matrix:
+    with cached_matrix(rows, width) as matrix:
         fits = train_together(matrix, [(start.model, settings) for start in starts])
     for fit in fits:
         fit.n_left_out = matrix.n_left_out
@@ -89,7 +89,7 @@ def fit_on_sample(
     if not 0 < share <= 1:
         raise InvalidSettings(f"share must be above 0 and at most 1, but is {share}")
     usable = complete_rows(rows, start.width)
-    with packed(sample_share(usable, share, seed), start.width) as matrix:
+    with cached_matrix(sample_share(usable, share, seed), start.width) as matrix:
         if matrix.n_rows >= max(min_rows, start.n_row_clusters):
             return train_together(matrix, [(start, settings)])[0]
     return fit_blocks(first_draws(usable, min_rows, seed), start, settings)
