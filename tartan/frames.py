@@ -4,8 +4,9 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,3 +49,19 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame.persist()
     finally:
         frame.unpersist()
+
+
+class Observed:
+    """`rows` is `frame`, except that the first action on it also computes some SQL `aggregates`, at no extra scan."""
+
+    def __init__(self, frame: DataFrame, *aggregates: str):
+        self._frame, self._aggregates, self._observation = frame, aggregates, Observation()
+        self.rows = frame.observe(self._observation, *map(F.expr, aggregates))
+
+    def values(self) -> dict:
+        """The aggregates by name. Waits until an action has run."""
+        try:
+            return self._observation.get
+        except Py4JJavaError:
+            # Adaptive execution drops a stage that gave no rows from the plan, and its metrics with it.
+            return self._frame.selectExpr(*self._aggregates).first().asDict()

@@ -17,13 +17,14 @@ class BlockModel:
 
     def __init__(self, prototypes, col_clusters):
         self.prototypes = prototype_table(prototypes)
-        self.col_clusters = np.array(col_clusters, dtype=np.int32)
-        self.col_clusters.setflags(write=False)
         self.n_row_clusters, self.n_col_clusters = self.prototypes.shape
-        self.width = len(self.col_clusters)
+        self.width = len(col_clusters)
         check_size(max(self.prototypes.shape), self.width)
-        if self.col_clusters.min() < 0 or self.col_clusters.max() >= self.n_col_clusters:
-            raise InvalidModel(f"column clusters must lie between 0 and {self.n_col_clusters - 1}")
+        clusters = np.asarray(col_clusters)
+        if clusters.dtype.kind not in "iu" or clusters.min() < 0 or clusters.max() >= self.n_col_clusters:
+            raise InvalidModel(f"column clusters must be whole numbers from 0 to {self.n_col_clusters - 1}")
+        self.col_clusters = clusters.astype(np.int32)
+        self.col_clusters.setflags(write=False)
 
     def __eq__(self, other) -> bool:
         return isinstance(other, BlockModel) and self.to_dict() == other.to_dict()

@@ -14,10 +14,11 @@ from tartan.operators.matrix import complete_rows, to_cells
 
 
 def with_match(rows: DataFrame, match: Column, cluster_name: str = "row_cluster") -> DataFrame:
-    """Add the fields of a nearest-centre struct as columns."""
-    expanded = rows.withColumn("_match", match).selectExpr("* EXCEPT (_match)", "_match.*")
-    n_kept = len(rows.columns)
-    return expanded.toDF(*rows.columns, cluster_name, *expanded.columns[n_kept + 1 :])
+    """Add the fields of a nearest-centre struct as columns, in place of any columns of those names."""
+    matched = rows.withColumn("_match", match)
+    names = {field: cluster_name if field == "cluster" else field for field in matched.schema["_match"].dataType.names}
+    replaced = ", ".join(["_match", *(name for name in names.values() if name in matched.columns)])
+    return matched.selectExpr(f"* EXCEPT ({replaced})", *(f"_match.{field} AS {name}" for field, name in names.items()))
 
 
 def score_rows(rows: DataFrame, model: BlockModel, tolerance: float = 0.0, layout: Layout = DenseRows) -> DataFrame:

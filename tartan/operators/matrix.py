@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tartan.frames import Observed
 from tartan.functions.numbers import is_finite, parse_number
 from tartan.functions.vectors import all_finite, is_complete
 
@@ -14,16 +15,17 @@ class UsageCounter:
     """Counts the rows that a filter keeps and leaves out, during the first action and with no scan of its own."""
 
     def __init__(self):
-        self._observation = Observation()
+        self._observed: Observed | None = None
 
     def keep(self, frame: DataFrame, usable: Column) -> DataFrame:
         """The `usable` rows of `frame`."""
-        counts = F.expr("count_if(_usable) AS n_used"), F.expr("count_if(NOT _usable) AS n_left_out")
-        return frame.withColumn("_usable", usable).observe(self._observation, *counts).where("_usable").drop("_usable")
+        counts = "count_if(_usable) AS n_used", "count_if(NOT _usable) AS n_left_out"
+        self._observed = Observed(frame.withColumn("_usable", usable), *counts)
+        return self._observed.rows.where("_usable").drop("_usable")
 
     def counts(self) -> dict[str, int]:
         """`n_used` and `n_left_out`. Waits until an action has run on the kept rows."""
-        return self._observation.get
+        return self._observed.values()
 
 
 def complete_rows(rows: DataFrame, width: int) -> DataFrame:

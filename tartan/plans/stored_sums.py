@@ -23,9 +23,12 @@ class BatchSums:
         self._spark, self._path, self._model = spark, f"{folder}/sums", model
 
     def process(self, rows: DataFrame, batch: Column) -> None:
-        """Store the sums of every `batch` among `rows`, from one scan, in place of any that it had before."""
-        sums = block_sums(rows.withColumn("batch", batch.cast("string")), self._model, "batch")
-        replace_partitions(sums.hint("rebalance", "batch"), self._path, "batch")
+        """Store the sums of every `batch` among `rows`, in place of any that it had before."""
+        batched = rows.withColumn("batch", batch.cast("string"))
+        # A row of zeros for every batch also clears those that have no usable rows any more.
+        zeros = batched.select("batch").distinct().selectExpr("batch", "0", "0", "0L", "0D")
+        sums = block_sums(batched, self._model, "batch").union(zeros)
+        replace_partitions(sums.repartition(self._spark.sparkContext.defaultParallelism, "batch"), self._path, "batch")
 
     def merged(self) -> DataFrame:
         """All batches together, as `merge_block_sums` gives them, from the stored sums alone."""

@@ -4,10 +4,10 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tartan.frames import cached
+from tartan.frames import Observed, cached
 from tartan.functions.numbers import parse_numbers, truncate
 from tartan.functions.vectors import all_finite
 from tartan.storage import write_table
@@ -75,9 +75,9 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 def quarantining(parsed: DataFrame, path: str) -> Iterator[DataFrame]:
     """Write the rejected lines to the table at `path`, and hold the kept ones for the block, parsing only once."""
     with cached(parsed):
-        observation = Observation()
-        write_table(rejected_lines(parsed).observe(observation, F.expr("count(*) AS n_lines")), path)
-        log.info("%d lines were set aside in %s", observation.get["n_lines"], path)
+        rejected = Observed(rejected_lines(parsed), "count(*) AS n_lines")
+        write_table(rejected.rows, path)
+        log.info("%d lines were set aside in %s", rejected.values()["n_lines"], path)
         yield kept_lines(parsed)
 
 

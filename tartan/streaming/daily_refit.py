@@ -4,11 +4,11 @@ from dataclasses import replace
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tartan.frames import frame_of_rows
+from tartan.frames import Observed, frame_of_rows
 from tartan.models import BlockModel
 from tartan.operators.matrix import complete_rows
 from tartan.sources.model_store import has_model, load_model, load_with_details, save_model
@@ -66,10 +66,9 @@ class DailyRefit(StreamJob):
         return f"{self.folder}/versions/{day}"
 
     def _file_batch(self, rows: DataFrame, batch_no: int) -> None:
-        observation = Observation()
-        observed = rows.observe(observation, F.expr("min(day) AS earliest")).withColumn("batch", F.lit(batch_no))
-        replace_partitions(observed, f"{self.folder}/rows", "day", "batch")
-        self._train(self._days()[:-1], observation.get["earliest"] or date.max)
+        observed = Observed(rows.withColumn("batch", F.lit(batch_no)), "min(day) AS earliest")
+        replace_partitions(observed.rows, f"{self.folder}/rows", "day", "batch")
+        self._train(self._days()[:-1], observed.values()["earliest"] or date.max)
 
     def _train(self, days: list[date], changed_from: date = date.max) -> None:
         """Bring the versions of `days` up to date. Saved versions of days before `changed_from` still hold."""

@@ -3,11 +3,11 @@
 import logging
 from dataclasses import asdict, astuple, dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tartan.frames import frame_of_rows
+from tartan.frames import Observed, frame_of_rows
 from tartan.functions.batches import TIE_TOLERANCE
 from tartan.models import BlockModel
 from tartan.operators.assignment import score_rows
@@ -80,12 +80,10 @@ class DriftMonitor(StreamJob):
     def apply_batch(self, rows: DataFrame, batch_no: int) -> None:
         """Score and judge one batch. It depends only on the check before it, so a replay gives the same result."""
         last = self._check(batch_no - 1) if batch_no else Check(baseline=self._baseline)
-        observation = Observation()
-        scored = score_rows(rows, self.version(last.next_version), TIE_TOLERANCE).observe(
-            observation, F.expr("count(*) AS n_rows"), F.expr("coalesce(sum(sq_dist), 0) AS error")
-        )
-        self._scores.write(batch_no, scored.withColumn("model_version", F.lit(last.next_version)))
-        n_rows, error = observation.get["n_rows"], observation.get["error"]
+        scored = score_rows(rows, self.version(last.next_version), TIE_TOLERANCE)
+        observed = Observed(scored, "count(*) AS n_rows", "coalesce(sum(sq_dist), 0) AS error")
+        self._scores.write(batch_no, observed.rows.withColumn("model_version", F.lit(last.next_version)))
+        n_rows, error = observed.values().values()
 
         window = last if last.verdict == "waiting" else Check(window_start=batch_no)
         check = Check(
