@@ -118,7 +118,8 @@ def _train_map(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Export labelled text files as JSON, every row with its nearest unit of a saved map."""
-    return {"n_rows": export_labeled(spark, args.input, args.output, load_map(spark, args.model), args.separator).count()}
+    exported = export_labeled(spark, args.input, args.output, load_map(spark, args.model), args.separator)
+    return {"n_rows": exported.count()}
 
 
 def _parser() -> argparse.ArgumentParser:

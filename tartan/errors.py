@@ -22,4 +22,4 @@ class TooFewRows(TartanError):
 
 
 class StateConflict(TartanError):
-    """A folder holds state that was built with another model or other settings."""
+    """A folder holds someone else's files, or state that was built with another model or other settings."""

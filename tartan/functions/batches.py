@@ -11,6 +11,10 @@ import pyarrow as pa
 
 # Temporaries of about a megabyte stay in the processor's cache.
 SLICE_VALUES = 1 << 17
+# However many centres there are, a slice keeps enough rows for the matrix product to run at full speed.
+MIN_SLICE_ROWS = 512
+# Up to this many labels, a product with a one-hot matrix adds rows up faster than counting does.
+MAX_ONE_HOT_LABELS = 24
 # Smoothing makes some prototypes mathematically equal, so training counts costs this close as tied.
 TIE_TOLERANCE = 1e-9
 # From this many centres on, and for values up to this size, screening runs in single precision.
@@ -24,6 +28,11 @@ def slices(count: int, values_each: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, count, step))
 
 
+def row_slices(n_rows: int, values_per_row: int, n_centres: int) -> Iterator[slice]:
+    """`slices` for rows that are about to be compared with `n_centres` centres."""
+    return slices(n_rows, max(values_per_row, min(n_centres, SLICE_VALUES // MIN_SLICE_ROWS)))
+
+
 def sq_norms(vectors: np.ndarray) -> np.ndarray:
     """Each vector's sum of squares."""
     return np.einsum("ij,ij->i", vectors, vectors)
@@ -36,6 +45,16 @@ def one_hot(labels: np.ndarray, n_labels: int) -> np.ndarray:
     return members
 
 
+def sum_by_label(labels: np.ndarray, n_labels: int, *tables: np.ndarray) -> list[np.ndarray]:
+    """For each of several tables of one shape, the sums of its rows by label."""
+    if n_labels <= MAX_ONE_HOT_LABELS:
+        members = one_hot(labels, n_labels)
+        return [members @ table for table in tables]
+    width = tables[0].shape[1]
+    places = (labels[:, None] * width + np.arange(width)).ravel()
+    return [np.bincount(places, table.ravel(), n_labels * width).reshape(n_labels, width) for table in tables]
+
+
 def first_minimum(costs: np.ndarray, tolerance: float) -> np.ndarray:
     """Per row, the lowest index whose cost is within the relative `tolerance` of the least."""
     return (costs <= costs.min(axis=1, keepdims=True) * (1 + tolerance)).argmax(axis=1)
@@ -87,9 +106,9 @@ class DenseRows:
 
     def totals(self, centres: np.ndarray, clusters: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
         """Per cluster and column: the cells' count, their sum, and their squared error around the centre."""
-        members, errors = one_hot(clusters, len(centres)), self.residuals(centres, clusters)
+        errors = self.residuals(centres, clusters)
         errors *= errors
-        return [sizes.repeat(centres.shape[1], axis=1), members @ self.cells, members @ errors]
+        return [sizes.repeat(centres.shape[1], axis=1), *sum_by_label(clusters, len(centres), self.cells, errors)]
 
 
 class IncompleteRows(DenseRows):
@@ -98,7 +117,11 @@ class IncompleteRows(DenseRows):
     def __init__(self, cells: np.ndarray):
         super().__init__(cells)
         self.present = ~np.isnan(cells)
-        self.filled = np.where(self.present, cells, 0.0)
+
+    @property
+    def filled(self) -> np.ndarray:
+        """The cells with zeros for the missing ones."""
+        return np.where(self.present, self.cells, 0.0)
 
     @staticmethod
     def _usable(cells: np.ndarray) -> np.ndarray:
@@ -111,8 +134,8 @@ class IncompleteRows(DenseRows):
         return np.where(self.present, super().residuals(centres, clusters), 0.0)
 
     def totals(self, centres, clusters, sizes):
-        members = one_hot(clusters, len(centres))
-        return [members @ self.present, members @ self.filled, members @ np.square(self.residuals(centres, clusters))]
+        errors = np.square(self.residuals(centres, clusters))
+        return sum_by_label(clusters, len(centres), self.present, self.filled, errors)
 
 
 class SparseRows:
@@ -206,9 +229,11 @@ def rank_centres(rows: Rows, centres: np.ndarray, count: int = 1, tolerance: flo
 
 def add_up(rows: Rows, centres: np.ndarray) -> np.ndarray:
     """Assign the rows; return per centre its row count, then per column the count, sum and squared error."""
+    if isinstance(rows, IncompleteRows) and (whole := rows.present.all(axis=1)).any():
+        return add_up(DenseRows(rows.cells[whole]), centres) + add_up(rows[~whole], centres)
     n_centres, width = centres.shape
     table = np.zeros((n_centres, 1 + 3 * width))
-    for part in slices(len(rows), max(n_centres, rows.values_per_row)):
+    for part in row_slices(len(rows), rows.values_per_row, n_centres):
         some = rows[part]
         [clusters] = rank_centres(some, centres, tolerance=TIE_TOLERANCE)
         sizes = np.bincount(clusters, minlength=n_centres)[:, None]

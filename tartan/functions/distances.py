@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tartan.functions.batches import DenseRows, Layout, Rows, rank_centres, slices, sq_norms
+from tartan.functions.batches import DenseRows, Layout, Rows, rank_centres, row_slices, sq_norms
 
 INT, DOUBLE, DOUBLES = pa.int32(), pa.float64(), pa.list_(pa.float64())
 
@@ -31,15 +31,15 @@ def _per_row(
     columns: Sequence[Column] = (),
 ) -> Column:
     """Turn `compute`, which gives one array per field for a model of this `shape`, into a struct column."""
-    struct = pa.struct(fields)
+    struct, (n_centres, width) = pa.struct(fields), shape
 
     def compare_with_model(*batch: pa.Array) -> pa.Array:
         n_rows = len(batch[0])
-        rows, kept = layout.from_arrow(shape[1], *batch)
+        rows, kept = layout.from_arrow(width, *batch)
         if not len(kept):
             return pa.nulls(n_rows, struct)
         with np.errstate(over="ignore", invalid="ignore"):
-            results = zip(*(compute(rows[part]) for part in slices(len(rows), max(shape))))
+            results = zip(*(compute(rows[part]) for part in row_slices(len(rows), width, n_centres)))
         arrays = [_to_arrow(np.concatenate(pieces), field.type) for pieces, field in zip(results, struct)]
         answers = pa.StructArray.from_arrays(arrays, fields=list(struct))
         if len(kept) == n_rows:

@@ -27,7 +27,11 @@ class BlockModel:
         self.col_clusters.setflags(write=False)
 
     def __eq__(self, other) -> bool:
-        return isinstance(other, BlockModel) and self.to_dict() == other.to_dict()
+        return (
+            isinstance(other, BlockModel)
+            and np.array_equal(self.col_clusters, other.col_clusters)
+            and np.array_equal(self.prototypes, other.prototypes)
+        )
 
     def __repr__(self) -> str:
         return f"BlockModel({self.n_row_clusters} x {self.n_col_clusters} blocks, width {self.width})"

@@ -1,6 +1,6 @@
 """Judging block models: by their error, by known classes, by separation, against each other and over time.
 
-Each operator reduces the rows with one partial aggregate; its windows see only the aggregated table.
+Each operator reduces the rows with one partial aggregate; its windows see only that model-sized result.
 """
 
 from collections.abc import Mapping
@@ -34,9 +34,9 @@ def cluster_errors(rows: DataFrame, model: BlockModel, tolerance: float = 0.0) -
         .groupBy("row_cluster")
         .agg(F.expr("count(*) AS n_rows"), F.expr("sum(sq_dist) AS squared_error"))
     )
-    clusters = frame_of_rows(rows.sparkSession, "row_cluster int, prototypes array<double>", enumerate(model.prototypes))
     return (
-        clusters.withColumn("col_clusters", constant_array(model.col_clusters, "int"))
+        frame_of_rows(rows.sparkSession, "row_cluster int, prototypes array<double>", enumerate(model.prototypes))
+        .withColumn("col_clusters", constant_array(model.col_clusters, "int"))
         .join(broadcast_if_small(errors, 3 * model.n_row_clusters), "row_cluster", "left")
         .fillna(0, ["n_rows", "squared_error"])
     )
@@ -53,7 +53,7 @@ def compare_models(rows: DataFrame, models: Mapping[str, BlockModel]) -> DataFra
         .groupBy("model_no")
         .agg(
             F.expr("sum(sq_dist) AS squared_error"),
-            F.expr("size(collect_set(row_cluster)) AS used_row_clusters"),
+            F.expr("int(count(DISTINCT row_cluster)) AS used_row_clusters"),
             F.expr(f"sum(own.spreads[0]) + {width} * count(*) * var_pop(own.means[0]) AS variation"),
         )
     )
@@ -160,8 +160,8 @@ def cluster_migration(rows: DataFrame, old: BlockModel, new: BlockModel) -> Data
         nearest_centre(old.centres)["cluster"].alias("from_cluster"),
         nearest_centre(new.centres)["cluster"].alias("to_cluster"),
     )
-    schema = "axis string, from_cluster int, to_cluster int"
-    column_moves = frame_of_columns(rows.sparkSession, schema, ["column"] * old.width, old.col_clusters, new.col_clusters)
+    schema, axes = "axis string, from_cluster int, to_cluster int", ["column"] * old.width
+    column_moves = frame_of_columns(rows.sparkSession, schema, axes, old.col_clusters, new.col_clusters)
     origin = "PARTITION BY axis, from_cluster"
     return (
         row_moves.union(column_moves)

@@ -70,7 +70,7 @@ def matrix_shape(rows: DataFrame) -> DataFrame:
         "coalesce(sum(n_rows), 0) AS n_rows",
         "coalesce(sum(n_rows) FILTER (WHERE width IS NULL), 0) AS n_null",
         "min_by(width, first_id) FILTER (WHERE width IS NOT NULL) AS first_width",
-        "max_by(struct(width, n_rows, n_finite, low, high), (n_rows, -width)) FILTER (WHERE width IS NOT NULL) AS common",
+        "max_by(struct(*), (n_rows, -width)) FILTER (WHERE width IS NOT NULL) AS common",
     )
     return overall.selectExpr(
         "n_rows",

@@ -46,6 +46,7 @@ def outlier_cells(rows: DataFrame, model: BlockModel, threshold: float = 5.0) ->
     return (
         assigned_cells(rows, model, "row_id")
         .join(broadcast_if_small(moments, 4 * model.prototypes.size), BLOCK)
-        .selectExpr("row_id", "col_index", *BLOCK, "cell_value", "try_divide(cell_value - mean_value, std_value) AS score")
+        .withColumn("score", F.expr("try_divide(cell_value - mean_value, std_value)"))
         .where(F.abs("score") > threshold)
+        .select("row_id", "col_index", *BLOCK, "cell_value", "score")
     )

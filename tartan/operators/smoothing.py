@@ -10,7 +10,8 @@ from tartan.functions.vectors import constant_array
 
 def at_temperatures(frame: DataFrame, temperatures: Sequence[float]) -> DataFrame:
     """Repeat a model-sized table for every `temperature`, numbered from 0 in `iteration`."""
-    return frame.select("*", F.posexplode(constant_array(list(temperatures), "double")).alias("iteration", "temperature"))
+    schedule = constant_array(list(temperatures), "double")
+    return frame.select("*", F.posexplode(schedule).alias("iteration", "temperature"))
 
 
 def smooth_over_grid(

@@ -14,7 +14,7 @@ from tartan.models import BlockModel
 from tartan.sources.model_store import models_in, save_model
 from tartan.storage import write_json
 from tartan.training.coclustering import train_together
-from tartan.training.matrix import cached_matrix
+from tartan.training.passes import cached_matrix
 from tartan.training.settings import FitSettings
 
 log = logging.getLogger(__name__)

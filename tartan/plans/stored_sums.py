@@ -1,4 +1,4 @@
-"""Block sums that are kept in storage, so that new or changed rows never mean reading all the others again."""
+"""Block sums that are kept in storage, so that new or changed rows never mean assigning all the others again."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,13 +7,11 @@ from tartan.errors import StateConflict
 from tartan.frames import cached
 from tartan.models import BlockModel
 from tartan.operators.blocks import BLOCK, BLOCK_SUMS_SCHEMA, block_sums, merge_block_sums
+from tartan.sources.feed import VERSION, VERSIONED_ID_SCHEMA, first_versions, versions_in
 from tartan.sources.keyed_table import KeyedTable, NumberedParts, latest_versions
 from tartan.sources.model_store import pin_model
 from tartan.storage import replace_partitions
 
-VERSION = ["sent_at", "arrival_id"]
-VERSIONED_ROW_SCHEMA = "row_id bigint, sent_at timestamp_ntz, arrival_id bigint, features array<double>"
-
 
 class BatchSums:
     """A table of block sums per batch of rows, such as a day's, all under one model."""
@@ -45,16 +43,15 @@ class RevisableSums:
 
     def __init__(self, spark: SparkSession, folder: str, model: BlockModel):
         pin_model(spark, f"{folder}/model", model)
-        self._model = model
-        self._matrix = KeyedTable(spark, f"{folder}/matrix", VERSIONED_ROW_SCHEMA, ["row_id"], VERSION)
+        self._model, schema = model, f"{VERSIONED_ID_SCHEMA}, features array<double>"
+        self._matrix = KeyedTable(spark, f"{folder}/matrix", schema, ["row_id"], VERSION)
         self._sums = NumberedParts(spark, f"{folder}/sums", BLOCK_SUMS_SCHEMA)
 
     def load(self, rows: DataFrame) -> None:
         """Store the first `rows` and their sums as revision 0. Any message is newer than these rows."""
         if self._sums.latest():
             raise StateConflict("the matrix has been revised since it was loaded")
-        unversioned = "CAST(NULL AS timestamp_ntz) AS sent_at", "CAST(NULL AS bigint) AS arrival_id"
-        self._matrix.load(rows.selectExpr("row_id", *unversioned, "features"))
+        self._matrix.load(first_versions(rows))
         self._sums.write(0, block_sums(rows, self._model))
 
     def apply(self, messages: DataFrame) -> int:
@@ -63,7 +60,7 @@ class RevisableSums:
         The sums lose the replaced rows and gain the new ones. If nothing is newer, nothing is written.
         """
         revision = self._revision()
-        offered = messages.selectExpr("row_id", *VERSION, "IF(withdrawn, NULL, features) AS features")
+        offered = versions_in(messages)
         stored = self._matrix.look_up(offered.select("row_id").distinct(), up_to=revision)
         changes = (
             latest_versions(offered, ["row_id"], VERSION)

@@ -60,7 +60,8 @@ def compress_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COMPRESSED_ROWS_SQL = f"""{sql.under_model("wide", sql.WIDE_ROWS)}
-SELECT row_id, col_cluster, avg(cell_value) AS mean_value, var_pop(cell_value) * count(*) AS lost
+SELECT row_id, col_cluster, {sql.zero_below("avg(cell_value)", 1e-9)} AS mean_value,
+    {sql.zero_below("var_pop(cell_value) * count(*)", 1e-9)} AS lost
 FROM cells GROUP BY ALL"""
 
 

@@ -1,13 +1,22 @@
 """The end-to-end jobs: text in, model applied or trained, text out."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tartan.functions.vectors import constant_array
+from tartan.operators.assignment import assign_units
+from tartan.operators.ordering import reorganize_lines
 from tartan.plans.csv_jobs import apply_model_to_csv, cocluster_csv
 from tartan.plans.labeled_jobs import export_labeled, train_and_export_labeled
 from tartan.queries import sql
-from tartan.queries.tables import LABELED_WIDTH, WIDTH, read_table, saved_map, saved_model
-from tartan.sources.sinks import attribute_columns
+from tartan.queries.tables import LABELED_WIDTH, WIDTH, observations, read_table, saved_map, saved_model
+from tartan.sources.sinks import (
+    attribute_columns,
+    read_assignment_json,
+    read_ordered_csv,
+    write_assignment_json,
+    write_ordered_csv,
+)
 from tartan.storage import work_folder
 from tartan.training.coclustering import BlockFit
 from tartan.training.settings import DOUBLE_KMEANS, FAR_WEIGHTED, TOPOLOGICAL
@@ -67,3 +76,27 @@ def labeled_map_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     output = work_folder(spark, "labeled-training")
     exported, fit = train_and_export_labeled(spark, lines, output, probe, width=LABELED_WIDTH)
     return exported.selectExpr("line_id", *EXPORTED_LABELS, f"{len(fit.history)} AS iterations")
+
+
+def matrix_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the observations, reordered by 'base', as CSV with full values; return what a reader of the files gets."""
+    path, model = work_folder(spark, "matrix-csv"), saved_model(spark, data_dir, "base")
+    write_ordered_csv(reorganize_lines(observations(spark, data_dir), model, truncate=False), path)
+    return read_ordered_csv(spark, path, WIDTH)
+
+
+REORDERED_MATRIX_SQL = f"""{sql.under_model("base")}
+SELECT row_number() OVER (ORDER BY row_cluster, row_id) - 1 AS row_pos, list(cell_value ORDER BY col_pos) AS features
+FROM cells GROUP BY row_id, row_cluster"""
+
+
+def assignment_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the observations with their unit of the 'main' map as JSON; return the files' control totals."""
+    path, main = work_folder(spark, "assignment-json"), saved_map(spark, data_dir, "main")
+    write_assignment_json(assign_units(observations(spark, data_dir), main), WIDTH, path)
+    totals = F.expr("count(*) AS n_rows"), F.expr("sum(aggregate(features, 0D, (a, b) -> a + b)) AS cell_sum")
+    return read_assignment_json(spark, path, WIDTH).groupBy("unit_id", "cls").agg(*totals)
+
+
+EXPORT_TOTALS_SQL = f"""{sql.on_map("main")}
+SELECT unit_id, cls, count(*) AS n_rows, sum(list_sum(features)) AS cell_sum FROM placed GROUP BY ALL"""

@@ -51,5 +51,5 @@ HEATMAP_SQL = f"""{sql.under_model("base")},
 bands AS (
     SELECT row_id, (200 * (row_number() OVER (ORDER BY row_cluster, row_id) - 1) // count(*) OVER ())::INT AS band
     FROM assigned)
-SELECT band, col_pos, col_index, count(*) AS n_rows, avg(cell_value) AS mean_value
+SELECT band, col_pos, col_index, count(*) AS n_rows, {sql.zero_below("avg(cell_value)", 1e-12)} AS mean_value
 FROM cells JOIN bands USING (row_id) GROUP BY ALL"""

@@ -25,6 +25,11 @@ def whole_number(value: str) -> str:
     return f"CASE WHEN isnan({value}) THEN 0 WHEN {value} IS NOT NULL THEN trunc({clamped})::INT END"
 
 
+def zero_below(value: str, size: float) -> str:
+    """`value`, or 0 if it is smaller than `size` either way."""
+    return f"CASE WHEN abs({value}) < {size} THEN 0 ELSE {value} END"
+
+
 def sq_distance(left: str, right: str) -> str:
     """The squared Euclidean distance between two lists."""
     return f"list_sum(list_transform(list_zip({left}, {right}), lambda p: (p[1] - p[2]) * (p[1] - p[2])))"

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tartan.models import BlockModel, UnitMap
 from tartan.operators.sparse import SparseLog
+from tartan.sources.feed import FEED_SCHEMA
 from tartan.sources.model_store import map_named, model_named, models_in
-from tartan.streaming.base import FEED_SCHEMA
 
 # The declared widths of `observations` (with its feed and CSV files), `wide_rows` and `labeled_lines`.
 WIDTH, WIDE_WIDTH, LABELED_WIDTH = 40, 1000, 8
-# Observations that meet this condition train a model; all others are held out to judge it.
+# Observations that meet this condition train a model; all others are held out to test it.
 EARLY_ROW = "measured_at < TIMESTAMP_NTZ '2025-03-24 00:00:00'"
 
 LINES_SCHEMA = "line_id bigint, file_name string, line_no bigint, raw_text string"

@@ -4,17 +4,18 @@ from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tartan.frames import frame_of_rows
 from tartan.functions.batches import IncompleteRows, SparseRows
-from tartan.plans.requests import run_requests
+from tartan.plans.fit_requests import run_requests
 from tartan.plans.scoring import store_message_scores, store_sparse_rows
 from tartan.queries.tables import WIDE_WIDTH, WIDTH, observations, read_table, saved_model, usage_log
 from tartan.sources.model_store import save_model
 from tartan.storage import stage, work_folder
 from tartan.training.coclustering import fit_blocks, train_together
 from tartan.training.history import history_frame
-from tartan.training.matrix import cached_matrix
+from tartan.training.passes import cached_matrix
 from tartan.training.per_group import fit_per_group
 from tartan.training.resumable import fit_resumably, saved_iterations
 from tartan.training.settings import DOUBLE_KMEANS, FAR_WEIGHTED, TOPOLOGICAL, FitSettings
@@ -79,7 +80,8 @@ def fit_with_missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """One double k-means model per source, each from 'rival'. The models are stored as a table."""
     models = fit_per_group(observations(spark, data_dir), "source_id", saved_model(spark, data_dir, "rival"))
-    return stage(models, "source-models").drop("prototypes")
+    error = F.expr("IF(squared_error < 1e-9, 0D, squared_error)")
+    return stage(models, "source-models").drop("prototypes").withColumn("squared_error", error)
 
 
 def continue_training(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,8 @@ def parse_labeled(lines: DataFrame, separator: str = SEMICOLONS_OR_SPACES, width
 
     Without a `width`, lines may differ in length. Empty fields are allowed only at the end of a line.
     """
-    split = lines.withColumn("pieces", F.split("raw_text", separator)).withColumn("fields", F.array_remove("pieces", ""))
+    pieces = lines.withColumn("pieces", F.split("raw_text", separator))
+    split = pieces.withColumn("fields", F.array_remove("pieces", ""))
     right_width = F.size("fields") >= 2 if width is None else F.size("fields") == width + 1
     no_gaps = F.expr("NOT array_position(pieces, '') BETWEEN 1 AND size(fields)")
     return _parse_fields(split, right_width, True, no_gaps).drop("pieces")

@@ -43,7 +43,7 @@ class NumberedParts:
 
 
 def latest_versions(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """Each key's row with the greatest `version`, nulls lowest. Tasks reduce their own rows first, so hot keys are safe."""
+    """Each key's row with the greatest `version`, nulls lowest. Hot keys are reduced before the shuffle."""
     latest = F.max_by(F.struct("*"), F.struct(*version)).alias("latest")
     return rows.groupBy(*key).agg(latest).select("latest.*")
 

@@ -1,13 +1,23 @@
-"""Text exports. Both are written by the tasks in parallel, and replace an earlier run's files."""
+"""Text exports and their readers. Tasks write the exports in parallel, in place of an earlier run's files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tartan.operators.ordering import Ordered
+from tartan.operators.ordering import Ordered, with_positions
+from tartan.sources.delimited import parse_csv
+from tartan.sources.lines import read_lines
+from tartan.storage import output_writer
 
 
 def write_ordered_csv(lines: Ordered, path: str) -> None:
     """Write `out_line` without a header. Read in name order, the files give the lines in `row_pos` order."""
-    lines.rows.select("out_line").write.mode("overwrite").text(path)
+    with output_writer(lines.rows.select("out_line"), path) as writer:
+        writer.text(path)
+
+
+def read_ordered_csv(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """The rows that `write_ordered_csv` wrote: `row_pos`, found from the order of files and lines, and `features`."""
+    rows = parse_csv(read_lines(spark, path), width, has_class=False, has_header=False)
+    return with_positions(rows.select("line_id", "features"), "line_id").rows.select("row_pos", "features")
 
 
 def attribute_columns(width: int) -> list[str]:
@@ -18,4 +28,13 @@ def attribute_columns(width: int) -> list[str]:
 def write_assignment_json(placed: DataFrame, width: int, path: str) -> None:
     """Write rows placed on a map as JSON lines: their attributes, `cls` as text, and their unit as `clusterId`."""
     records = placed.selectExpr(*attribute_columns(width), "CAST(cls AS string) AS cls", "unit_id AS clusterId")
-    records.write.mode("overwrite").json(path)
+    with output_writer(records, path) as writer:
+        writer.json(path, ignoreNullFields=False)
+
+
+def read_assignment_json(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """The rows that `write_assignment_json` wrote: `features`, `cls` and `unit_id`."""
+    names = [f"attr{col_index}" for col_index in range(width)]
+    schema = ", ".join([*(f"{name} double" for name in names), "cls string", "clusterId bigint"])
+    records = spark.read.json(path, schema, mode="FAILFAST")
+    return records.selectExpr(f"array({', '.join(names)}) AS features", "int(cls) AS cls", "clusterId AS unit_id")

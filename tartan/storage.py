@@ -8,12 +8,15 @@ import json
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from tartan.errors import InvalidSettings
+from tartan.errors import InvalidSettings, StateConflict
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+OUTPUT_MARKER = "_TARTAN"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,9 +46,21 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def write_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
+@contextmanager
+def output_writer(frame: DataFrame, path: str) -> Iterator[DataFrameWriter]:
+    """A writer that may replace an earlier run's output at `path`, which is known by its marker, but nothing else."""
+    spark, marker = frame.sparkSession, f"{path}/{OUTPUT_MARKER}"
+    if not exists(spark, marker) and list_names(spark, path):
+        raise StateConflict(f"{path} holds files that are not the output of an earlier run")
+    yield frame.write.mode("overwrite")
+    file_system, location = _locate(spark, marker)
+    file_system.createNewFile(location)
+
+
+def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Store `frame` as the Parquet table at `path`, in place of an earlier run's, and return the stored table."""
-    frame.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    with output_writer(frame, path) as writer:
+        writer.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -56,7 +71,9 @@ def replace_partitions(frame: DataFrame, path: str, *partition_by: str) -> None:
 
 def stage(frame: DataFrame, label: str, *partition_by: str) -> DataFrame:
     """Compute `frame` once into a table in the shared folder, for plans that read it several times."""
-    return write_table(frame, work_folder(frame.sparkSession, label), *partition_by)
+    path = work_folder(frame.sparkSession, label)
+    frame.write.partitionBy(*partition_by).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def _locate(spark: SparkSession, path: str):

@@ -5,11 +5,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tartan.models import BlockModel
 from tartan.operators.assignment import assign_rows, score_rows
+from tartan.sources.feed import VERSION, VERSIONED_ID_SCHEMA, first_versions, versions_in
 from tartan.sources.keyed_table import KeyedTable, latest_versions
 from tartan.streaming.base import StreamJob, first_deliveries
 
-VERSION = ["sent_at", "arrival_id"]
-
 
 class AssignmentLog(StreamJob):
     """Appends every message that is not a withdrawal exactly once: assigned, or quarantined if its row is broken.
@@ -51,7 +50,7 @@ class CurrentAssignments(StreamJob):
     message that comes late from reviving it.
     """
 
-    SCHEMA = "row_id bigint, sent_at timestamp_ntz, arrival_id bigint, row_cluster int, sq_dist double"
+    SCHEMA = f"{VERSIONED_ID_SCHEMA}, row_cluster int, sq_dist double"
 
     def __init__(self, spark: SparkSession, folder: str, model: BlockModel):
         super().__init__(spark, folder, model)
@@ -60,16 +59,14 @@ class CurrentAssignments(StreamJob):
     def load(self, rows: DataFrame) -> None:
         """Fill the table from the stored matrix, before the first batch. Once it is filled, this does nothing."""
         if not self._table.is_loaded:
-            unversioned = "CAST(NULL AS timestamp_ntz) AS sent_at", "CAST(NULL AS bigint) AS arrival_id"
-            self._table.load(assign_rows(rows, self.model).selectExpr("row_id", *unversioned, "row_cluster", "sq_dist"))
+            self._table.load(assign_rows(first_versions(rows), self.model).drop("features"))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.apply_batch)
 
     def apply_batch(self, messages: DataFrame, batch_no: int) -> None:
         """Upsert each row's latest message of one batch."""
-        rows = messages.selectExpr("row_id", *VERSION, "IF(withdrawn, NULL, features) AS features")
-        scored = score_rows(rows, self.model).drop("features")
+        scored = score_rows(versions_in(messages), self.model).drop("features")
         self._table.upsert(batch_no + 1, latest_versions(scored, ["row_id"], VERSION))
 
     def assignments(self) -> DataFrame:

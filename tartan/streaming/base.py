@@ -1,35 +1,40 @@
-"""The feed's schema, and what all streaming jobs share."""
+"""What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import BooleanType
 
 from tartan.models import BlockModel
 from tartan.session import session_settings
 from tartan.sources.model_store import pin_model
 
-FEED_SCHEMA = (
-    "arrival_id bigint, row_id bigint, source_id bigint, sent_at timestamp_ntz, received_at timestamp_ntz,"
-    " withdrawn boolean, features array<double>"
-)
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-# Message ids are remembered for good, so state lives on disk rather than on the heap.
+# Message ids are remembered for good, so state lives on disk unless the session has chosen a store itself.
 DISK_STATE_SETTINGS = {
     STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
-def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The messages in a folder of Parquet files, as a stream that takes the oldest files first."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("recursiveFileLookup", True)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+def _is_first_in_batch(ids: pa.Array) -> pa.Array:
+    is_first = np.zeros(len(ids), dtype=bool)
+    is_first[np.unique(ids.to_numpy(), return_index=True)[1]] = True
+    return pa.array(is_first)
 
 
 def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Each `arrival_id` once. The feed sets no limit on lateness, so there is no watermark and nothing is dropped."""
-    return messages.dropDuplicates(["arrival_id"])
+    """Each `arrival_id` once. The feed sets no limit on lateness, so there is no watermark and nothing is dropped.
+
+    Streaming deduplication has no map-side step, so tasks first thin out the copies within each Arrow
+    batch. A message that is redelivered without end then cannot swamp the task that owns its id.
+    """
+    is_first = F.arrow_udf(_is_first_in_batch, BooleanType()).asNondeterministic()
+    return messages.where(is_first("arrival_id")).dropDuplicates(["arrival_id"])
 
 
 class StreamJob(ABC):

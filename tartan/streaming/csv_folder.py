@@ -15,8 +15,8 @@ from tartan.streaming.base import StreamJob
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of the files that appear in `folder` or below it. Files must be moved in whole, not written there."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    return with_origin((reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).text(folder))
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return with_origin(spark.readStream.options(recursiveFileLookup=True, **limit).text(folder))
 
 
 class CsvFolderCounts(StreamJob):

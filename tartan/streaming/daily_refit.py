@@ -15,7 +15,7 @@ from tartan.sources.model_store import has_model, load_model, load_with_details,
 from tartan.storage import list_names, replace_partitions
 from tartan.streaming.base import StreamJob, first_deliveries
 from tartan.training.coclustering import BlockFit, iterate
-from tartan.training.matrix import scanned_matrix
+from tartan.training.passes import scanned_matrix
 from tartan.training.settings import DOUBLE_KMEANS, FitSettings
 
 ONE_ITERATION = replace(DOUBLE_KMEANS, iterations=1)

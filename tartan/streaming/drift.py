@@ -43,11 +43,12 @@ class Check:
 
 
 class DriftMonitor(StreamJob):
-    """Scores every message once with the current model, and judges that model on each window of `min_rows` rows.
+    """Scores every message once with the current model, and checks that model on each window of `min_rows` rows.
 
-    The first window sets the baseline unless one is given ('baseline'). A later window whose mean error
-    is within `max_ratio` times the baseline is 'steady'. Otherwise the model is trained further on that
-    window ('retrained'): it scores from the next batch on, and its error there is the new baseline.
+    A window whose mean error is within `max_ratio` times the baseline is 'steady'. Otherwise the model
+    is trained further on that window ('retrained'): it scores from the next batch on, and its error
+    there is the new baseline. `baseline` is the first model's known mean error per row. Without one,
+    that model is fitted to the first window ('calibrated'), as a poor fit's error would hide the drift.
     """
 
     SCORES_SCHEMA = (
@@ -78,7 +79,7 @@ class DriftMonitor(StreamJob):
         return first_deliveries(rows).writeStream.foreachBatch(self.apply_batch)
 
     def apply_batch(self, rows: DataFrame, batch_no: int) -> None:
-        """Score and judge one batch. It depends only on the check before it, so a replay gives the same result."""
+        """Score and check one batch. It depends only on the check before it, so a replay gives the same result."""
         last = self._check(batch_no - 1) if batch_no else Check(baseline=self._baseline)
         scored = score_rows(rows, self.version(last.next_version), TIE_TOLERANCE)
         observed = Observed(scored, "count(*) AS n_rows", "coalesce(sum(sq_dist), 0) AS error")
@@ -98,7 +99,7 @@ class DriftMonitor(StreamJob):
             window_error=window.window_error + error,
         )
         if check.window_rows >= self._min_rows:
-            self._judge(check)
+            self._decide(check)
         write_json(self.spark, f"{self.folder}/checks/{batch_no}.json", asdict(check))
 
     def version(self, number: int) -> BlockModel:
@@ -118,16 +119,14 @@ class DriftMonitor(StreamJob):
     def _check(self, batch_no: int) -> Check:
         return Check(**read_json(self.spark, f"{self.folder}/checks/{batch_no}.json"))
 
-    def _judge(self, check: Check) -> None:
+    def _decide(self, check: Check) -> None:
         error = check.window_error / check.window_rows
-        if check.baseline is None:
-            check.verdict, check.baseline = "baseline", error
-        elif error <= self._max_ratio * check.baseline:
+        if check.baseline is not None and error <= self._max_ratio * check.baseline:
             check.verdict = "steady"
-        else:
-            log.info("batch %d: error %.6g against a baseline of %.6g; retraining", check.batch_no, error, check.baseline)
-            window = self._scores.read(*range(check.window_start, check.batch_no + 1))
-            fit = fit_blocks(window, self.version(check.model_version), self._settings)
-            check.verdict, check.next_version = "retrained", check.model_version + 1
-            check.baseline = fit.totals.squared_error / fit.totals.n_rows
-            save_model(self.spark, f"{self.folder}/versions/{check.next_version}", fit.model, fit.report())
+            return
+        log.info("batch %d: error %.6g against a baseline of %s; training", check.batch_no, error, check.baseline)
+        window = self._scores.read(*range(check.window_start, check.batch_no + 1))
+        fit = fit_blocks(window, self.version(check.model_version), self._settings)
+        check.verdict = "calibrated" if check.baseline is None else "retrained"
+        check.next_version, check.baseline = check.model_version + 1, fit.totals.squared_error / fit.totals.n_rows
+        save_model(self.spark, f"{self.folder}/versions/{check.next_version}", fit.model, fit.report())

@@ -11,7 +11,7 @@ from tartan.frames import frame_of_rows
 from tartan.functions.batches import DenseRows, Layout
 from tartan.models import BlockModel
 from tartan.training.history import Iteration, is_finished, record_iteration, summarize
-from tartan.training.matrix import ClusterTotals, Matrix, cached_matrix
+from tartan.training.passes import ClusterTotals, Matrix, cached_matrix
 from tartan.training.settings import TOPOLOGICAL, FitSettings
 from tartan.training.steps import block_prototypes, cheapest_col_clusters
 
@@ -23,6 +23,8 @@ class BlockFit:
         self.model, self.settings, self.history = model, settings, list(history)
         self.totals: ClusterTotals | None = None
         self.n_left_out = 0
+        # The hard kernel is the same in every iteration, so once one changes nothing, none after it can.
+        self.at_rest = False
 
     @property
     def finished(self) -> bool:
@@ -99,15 +101,18 @@ def iterate(matrix: Matrix, fits: Mapping[int, BlockFit]) -> None:
     started = time.monotonic()
     score(matrix, fits)
     active = {run: fit for run, fit in fits.items() if not fit.finished}
-    before = {run: fit.model.prototypes for run, fit in active.items()}
-    for fit in active.values():
+    before = {run: fit.model for run, fit in active.items()}
+    moving = {run: fit for run, fit in active.items() if not fit.at_rest}
+    for fit in moving.values():
         if fit.settings.step_order == "four_step":
             fit.update_prototypes()
         fit.move_columns()
-    _assign_rows(matrix, {run: fit for run, fit in active.items() if fit.settings.step_order == "columns_first"})
-    for run, fit in active.items():
+    _assign_rows(matrix, {run: fit for run, fit in moving.items() if fit.settings.step_order == "columns_first"})
+    for run, fit in moving.items():
         fit.update_prototypes()
-        shift = np.square(fit.model.prototypes - before[run]).sum()
+        fit.at_rest = fit.settings.kernel == "hard" and fit.model == before[run]
+    for run, fit in active.items():
+        shift = np.square(fit.model.prototypes - before[run].prototypes).sum()
         record_iteration(fit.history, fit.settings, shift / fit.totals.n_rows, started)
 
 

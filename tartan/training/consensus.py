@@ -25,7 +25,7 @@ from tartan.operators.sampling import draw_key
 from tartan.storage import stage
 from tartan.training.coclustering import train_together
 from tartan.training.maps import fit_map, train_map
-from tartan.training.matrix import TaskMatrix, cached_matrix, flagged_runs
+from tartan.training.passes import TaskMatrix, cached_matrix, flagged_runs
 from tartan.training.settings import DEFAULT_SEED, DOUBLE_KMEANS, FitSettings, Schedule
 from tartan.training.starts import random_starts
 

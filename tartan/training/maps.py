@@ -10,7 +10,7 @@ from tartan.functions.batches import DenseRows, Layout, sq_norms
 from tartan.functions.vectors import lookup
 from tartan.models import UnitMap
 from tartan.training.history import Iteration, is_finished, record_iteration, summarize
-from tartan.training.matrix import ClusterTotals, Matrix, cached_matrix
+from tartan.training.passes import ClusterTotals, Matrix, cached_matrix
 from tartan.training.settings import Schedule
 from tartan.training.steps import smoothed_points
 

@@ -162,17 +162,16 @@ def cached_matrix(
     columns = layout.COLUMNS if audience is every_run else (*layout.COLUMNS, "tag")
     with ExitStack() as stack:
         frame = stack.enter_context(cached(rows.selectExpr(*columns).withColumn("usable", _is_usable(layout, width))))
-        n_values = "size(amounts)" if layout is SparseRows else width
-        sizes = frame.selectExpr("usable", f"{n_values} AS n_values", "spark_partition_id() AS task").selectExpr(
+        per_row = "size(amounts)" if layout is SparseRows else width
+        sizes = frame.selectExpr("usable", f"{per_row} AS n_values", "spark_partition_id() AS task").selectExpr(
             "count_if(usable)", "count_if(NOT usable)", "sum(n_values)", "max(task) - min(task) + 1"
         )
-        n_rows, n_left_out, n_values, n_tasks = (size or 0 for size in sizes.collect()[0])
-        log.info("training on %d rows; %d rows were left out", n_rows, n_left_out)
+        n_rows, n_left_out, n_values, n_filled = (size or 0 for size in sizes.collect()[0])
+        (log.warning if n_left_out else log.info)("training on %d rows; %d were left out", n_rows, n_left_out)
 
         frame, n_cores = frame.where("usable").drop("usable"), spark.sparkContext.defaultParallelism
-        n_worthwhile = max(1, round(n_values / MIN_TASK_VALUES))
-        if n_worthwhile < n_cores or not n_cores <= n_tasks <= n_worthwhile:
-            n_tasks = min(n_cores, n_worthwhile) if n_tasks <= n_worthwhile else n_worthwhile
+        n_tasks = min(max(1, round(n_values / MIN_TASK_VALUES)), max(n_filled, n_cores))
+        if n_tasks != n_filled:
             frame = stack.enter_context(cached(frame.repartition(n_tasks)))
         stack.enter_context(session_settings(spark, PASS_SETTINGS))
         yield CachedMatrix(frame, n_tasks, layout, audience, n_rows, n_left_out)

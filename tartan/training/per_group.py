@@ -23,7 +23,7 @@ from tartan.operators.ordering import with_positions
 from tartan.sources.keyed_table import NumberedParts
 from tartan.storage import stage, work_folder
 from tartan.training.coclustering import BlockFit, train_together
-from tartan.training.matrix import TaskMatrix, cached_matrix, tagged_run
+from tartan.training.passes import TaskMatrix, cached_matrix, tagged_run
 from tartan.training.settings import DOUBLE_KMEANS, FitSettings
 
 MAX_TASK_CELLS = 4_000_000

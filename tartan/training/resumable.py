@@ -9,7 +9,7 @@ from tartan.models import BlockModel
 from tartan.sources.model_store import load_with_details, pin_model, save_model
 from tartan.training.coclustering import BlockFit, iterate, score
 from tartan.training.history import Iteration
-from tartan.training.matrix import cached_matrix
+from tartan.training.passes import cached_matrix
 from tartan.training.settings import FitSettings
 
 

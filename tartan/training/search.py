@@ -12,7 +12,7 @@ from tartan.operators.assignment import assign_under_each
 from tartan.operators.matrix import complete_rows
 from tartan.operators.sampling import first_draws, sample_share
 from tartan.training.coclustering import BlockFit, fit_blocks, train_together
-from tartan.training.matrix import cached_matrix
+from tartan.training.passes import cached_matrix
 from tartan.training.settings import DEFAULT_SEED, DOUBLE_KMEANS, FitSettings
 from tartan.training.starts import random_starts
 

@@ -5,7 +5,7 @@ import numpy as np
 from tartan.errors import InvalidSettings
 from tartan.functions.batches import TIE_TOLERANCE, first_minimum, one_hot, slices
 from tartan.models import UnitMap
-from tartan.training.matrix import ClusterTotals
+from tartan.training.passes import ClusterTotals
 from tartan.training.settings import FitSettings
 
 KERNEL_SIGNS = {"exponential": -1, "inverse": 1}

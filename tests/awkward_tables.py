@@ -1,4 +1,4 @@
-"""A small version of every table, with as many traps as fit. All of it, junk text included, is made up for the tests."""
+"""A small version of every table, full of traps. All of it, junk text included, is made up for the tests."""
 
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -72,13 +72,14 @@ def csv_lines(random) -> list[tuple]:
     header = ",".join(f"x{number}" for number in range(41))
     odd = [line, f"{line},,", f"{line}, ", f",{line}", f"{line},1", tail, "", " \t", ",,,", header, f"{line[:-1]}yes"]
     lines = [*sound, *odd, *(f"{field},{tail}" for field in NUMBERS + NOT_NUMBERS)]
-    return _files(["a b+c.csv", "A B+C.csv", "header only.csv"], lines, ["﻿" + header, line])
+    return _files(["a b+c.csv", "A B+C.csv", "header only.csv"], lines, ["\N{BYTE ORDER MARK}" + header, line])
 
 
 def labeled_lines(random) -> list[tuple]:
     sound = [";".join(f"{value:.3f}" for value in row) for row in planted(random, 90, 8)]
     line = sound[0]
-    odd = [f";{line};1", f"{line}; 1 ;\t", line.replace(";", " \t") + " 2", f"{line} 1", line, "3", "", ";", "3 4"]
+    odd = [f";{line};1", f"{line}; 1 ;\t", line.replace(";", " \t") + " 2", f"{line}\N{NO-BREAK SPACE}1"]
+    odd += [line, "3", "", ";", "3 4"]
     classes = [f"{line};{field}" for field in ["1.9", "-0.7", "-4e10", "4e10", *NOT_NUMBERS]]
     return _files(["one.txt", "two.txt"], [*(f"{text};2" for text in sound), *odd, *classes], [])
 
@@ -113,7 +114,8 @@ def block_models(random) -> list[tuple]:
     for name, shape in {**shapes, "wide": (6, 20), "sparse": (8, 10)}.items():
         prototypes = random.exponential(0.1, shape) if name == "sparse" else planted(random, *shape)
         prototypes[3:4] = prototypes[0]
-        col_clusters = np.arange(widths.get(name, 40)) % 4 + 4 * random.integers(shape[1] // 4, size=widths.get(name, 40))
+        width = widths.get(name, 40)
+        col_clusters = np.arange(width) % 4 + 4 * random.integers(shape[1] // 4, size=width)
         col_clusters[::5] = random.integers(shape[1], size=len(col_clusters[::5]))
         rows.append((name, np.minimum(col_clusters, shape[1] - 2).tolist(), prototypes.tolist()))
     return rows
@@ -181,7 +183,8 @@ def write_all(folder: Path) -> None:
     write("cell_entries", cell_entries(random), row_id=LONG, col_id=LONG, amount=DOUBLE)
     columns = [(1000 + number, number * 7 % 600, [None, " Ä ", "same"][number % 3]) for number in range(600)]
     write("sparse_columns", columns, col_id=LONG, col_index=INT, col_name=TEXT)
-    write("block_models", block_models(random), model_name=TEXT, col_clusters=pa.list_(INT), prototypes=pa.list_(VECTOR))
+    models = block_models(random)
+    write("block_models", models, model_name=TEXT, col_clusters=pa.list_(INT), prototypes=pa.list_(VECTOR))
     write("map_units", map_units(random), unit_id=LONG, map_name=TEXT, grid_row=INT, grid_col=INT, point=VECTOR)
     words = dict.fromkeys(["request_name", "model_name", "kernel", "step_order"], TEXT)
     write("fit_requests", FIT_REQUESTS, **words, iterations=INT, t_max=DOUBLE, t_min=DOUBLE)

@@ -143,6 +143,12 @@ def k_means(matrix, points, iterations=100, tolerance=0.001) -> tuple[np.ndarray
     return points, iteration + 1
 
 
+def within_blocks(matrix: np.ndarray, block_of_cell: np.ndarray) -> float:
+    """The cells' squared error around the means of their blocks."""
+    groups = (matrix[block_of_cell == block] for block in np.unique(block_of_cell))
+    return sum(cells.var() * cells.size for cells in groups)
+
+
 def most_frequent(values):
     counts = Counter(value for value in values if value is not None)
     return min(counts, key=lambda value: (-counts[value], value), default=None)

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tartan.functions.batches import DenseRows, IncompleteRows, SparseRows, add_up, rank_centres, sq_norms
-from tartan.training.matrix import ClusterTotals
+from tartan.training.passes import ClusterTotals
 from tests import brute_force as brute
 
 

@@ -48,7 +48,8 @@ def test_permute(evaluate):
 
 def test_distances_to_a_square_of_centres(evaluate):
     rows = [[0.5, 0.0], None, [2.0, 3.0], [1.0, 1.0]]
-    assert evaluate(nearest_two_centres(SQUARE_MAP.points), rows) == [(0, 0.25, 2, 2.25), None, (3, 1, 1, 5), (0, 2, 1, 2)]
+    nearest_two = [(0, 0.25, 2, 2.25), None, (3, 1, 1, 5), (0, 2, 1, 2)]
+    assert evaluate(nearest_two_centres(SQUARE_MAP.points), rows) == nearest_two
     assert evaluate(centre_distances(SQUARE_MAP.points)["sq_dists"], rows)[:2] == [[0.25, 4.25, 2.25, 6.25], None]
     assert evaluate(nearest_two_centres(SQUARE_MAP.points[:1]), rows)[:2] == [(0, 0.25, None, None), None]
 

@@ -12,13 +12,13 @@ from tartan.errors import StateConflict, TooFewRows, WidthMismatch
 from tartan.frames import frame_of_rows
 from tartan.operators.sparse import SparseLog
 from tartan.plans.csv_jobs import apply_model_to_csv, cocluster_csv
-from tartan.plans.requests import request_folder, run_requests
+from tartan.plans.fit_requests import request_folder, run_requests
 from tartan.plans.scoring import store_assignments, store_message_scores, store_placements, store_sparse_rows
 from tartan.plans.stored_sums import BatchSums, RevisableSums
 from tartan.queries.tables import SCHEMAS, read_table, saved_model, usage_log
+from tartan.sources.feed import FEED_SCHEMA
 from tartan.sources.keyed_table import NumberedParts
 from tartan.sources.model_store import load_map, load_model, save_model
-from tartan.streaming.base import FEED_SCHEMA
 from tests.awkward_tables import damaged
 from tests.comparison import assert_rows
 from tests.small import FITTED_MODEL, FOUR_ROWS, ROUGH_MODEL, SQUARE_MAP, matrix_frame, written_lines
@@ -100,6 +100,14 @@ def test_output_files_in_name_order_follow_the_positions(spark, awkward_dir, tmp
     assert result.count() + spark.read.parquet(f"{tmp_path}/quarantine").count() == lines.where("line_no > 1").count()
 
 
+def test_a_job_never_replaces_files_that_it_did_not_write(spark, tmp_path):
+    (tmp_path / "table").mkdir()
+    (tmp_path / "table" / "mine.txt").write_text("kept")
+    with pytest.raises(StateConflict, match="not the output of an earlier run"):
+        store_assignments(matrix_frame(spark, FOUR_ROWS), 4, FITTED_MODEL, str(tmp_path))
+    assert (tmp_path / "table" / "mine.txt").read_text() == "kept"
+
+
 def test_a_folder_without_data_fails_clearly(spark, tmp_path):
     (tmp_path / "in").mkdir()
     with pytest.raises(TooFewRows):
@@ -158,7 +166,8 @@ def test_processing_a_batch_again_replaces_its_sums(spark, tmp_path):
 def test_revisions_survive_repeats_late_messages_and_a_crash(spark, tmp_path, monkeypatch):
     def messages(*listed):
         at = [datetime(2025, 4, day) for day in range(1, 9)]
-        return frame_of_rows(spark, FEED_SCHEMA, ((n, row_id, None, at[n], at[n], *rest) for n, row_id, *rest in listed))
+        rows = ((number, row_id, None, at[number], at[number], *rest) for number, row_id, *rest in listed)
+        return frame_of_rows(spark, FEED_SCHEMA, rows)
 
     def crash_before_sums(parts, number, frame, write=NumberedParts.write):
         if "cell_sum" in frame.columns:

@@ -120,7 +120,7 @@ def test_customers_and_brands_fall_into_blocks(spark, data_dir):
     assert all(len(set(predicted[blocks == block])) == 1 for block in np.unique(blocks))
     errors = ((matrix - predicted) ** 2).sum(axis=1)
     assert errors == pytest.approx(brute.distances(matrix, np.unique(predicted, axis=0)).min(axis=1))
-    within = sum(matrix[blocks == block].var() * (blocks == block).sum() for block in np.unique(blocks))
+    within = brute.within_blocks(matrix, blocks)
     assert errors.sum() <= 1.01 * within and errors.sum() < matrix.var() * matrix.size
 
 

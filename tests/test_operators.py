@@ -10,8 +10,9 @@ from tartan import frames
 from tartan.errors import TartanError, WidthMismatch
 from tartan.frames import frame_of_rows
 from tartan.models import BlockModel
-from tartan.operators import assignment, blocks, columns, evaluation, maps, matrix, ordering, outliers, sampling
+from tartan.operators import assignment, blocks, columns, evaluation, joins, maps, matrix, ordering, outliers, sampling
 from tartan.queries import evaluation as evaluation_queries
+from tartan.session import session_settings
 from tests.comparison import assert_rows
 from tests.small import FITTED_MODEL, FOUR_ROWS, ROUGH_MODEL, SQUARE_MAP, matrix_frame, physical_plan
 
@@ -24,7 +25,8 @@ def four_rows(spark):
 def test_misplaced_column_moves(four_rows):
     costs = [(0, 0, 2), (0, 1, 138), (1, 0, 138), (1, 1, 2), (2, 0, 2), (2, 1, 138), (3, 0, 126), (3, 1, 6)]
     assert_rows(columns.column_costs(four_rows, ROUGH_MODEL), costs)
-    assert_rows(columns.assign_columns(four_rows, ROUGH_MODEL), [(0, 0, 0, 2), (1, 1, 1, 2), (2, 0, 0, 2), (3, 0, 1, 6)])
+    moves = [(0, 0, 0, 2), (1, 1, 1, 2), (2, 0, 0, 2), (3, 0, 1, 6)]
+    assert_rows(columns.assign_columns(four_rows, ROUGH_MODEL), moves)
 
 
 @pytest.mark.parametrize(
@@ -90,6 +92,18 @@ def test_quantiles_of_a_block_far_larger_than_its_sketch(spark, monkeypatch):
     assert [found.low / 400_000, found.mid / 400_000] == pytest.approx([0.05, 0.5], abs=0.005)
 
 
+def test_a_hot_key_is_salted_when_the_table_is_too_large_to_broadcast(spark, monkeypatch):
+    facts = spark.range(6000, numPartitions=4).selectExpr("id", "IF(id % 3 = 0, 7, nullif(id, 1)) AS key")
+    table = spark.range(5000).selectExpr("id AS key", "string(id) AS name")
+    expected = facts.join(table, "key").collect()
+    assert_rows(joins.join_spreading_hot_keys(facts, table, "key"), expected)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_VALUES", 100)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        salted = joins.join_spreading_hot_keys(facts, table, "key")
+        assert_rows(salted, expected)
+        assert len({task for key, task in salted.select("key", F.spark_partition_id()).collect() if key == 7}) > 1
+
+
 def test_a_draw_depends_on_the_seed_alone(spark, monkeypatch):
     rows = spark.range(5000).toDF("row_id")
     drawn = sampling.sample_rows(rows, 20, seed=1).collect()
@@ -108,7 +122,8 @@ def test_reports_on_a_matrix_without_usable_rows(spark):
     assert_rows(evaluation.class_agreement(rows, models), [("only", 0, None, None, None, None)])
     assert_rows(maps.map_quality(rows, {"only": SQUARE_MAP}, 2), [("only", 0, None, None, 4)])
     assert_rows(maps.neighborhood_weights(rows, SQUARE_MAP, [1.0]), [(0, unit, 0, 0) for unit in range(4)])
-    assert_rows(blocks.smoothed_prototypes(sums, FITTED_MODEL, [1.0]), [(0, *at, 1, 0, 0, 0) for at in np.ndindex(2, 2)])
+    zeros = [(0, *block, 1, 0, 0, 0) for block in np.ndindex(2, 2)]
+    assert_rows(blocks.smoothed_prototypes(sums, FITTED_MODEL, [1.0]), zeros)
     for operator in (outliers.outlier_rows, outliers.outlier_cells, evaluation.cluster_silhouette):
         assert operator(rows, FITTED_MODEL).collect() == []
     assert ordering.reordered_heatmap(rows, FITTED_MODEL, 10).collect() == []

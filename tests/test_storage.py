@@ -30,7 +30,8 @@ def test_lines_are_numbered_alike_however_files_are_split(spark, tmp_path):
     whole = sorted(read_lines(spark, str(tmp_path)).collect())
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}):
         assert sorted(read_lines(spark, str(tmp_path)).collect()) == whole
-    assert [row[1:] for row in whole] == [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
+    numbered = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
+    assert [row[1:] for row in whole] == numbered
     assert len({row.line_id for row in whole}) == len(whole)
 
 
@@ -44,12 +45,13 @@ def test_csv_lines_get_the_first_reason_that_fits(spark):
     texts = ["1,2,3", " -1.9 ,.4,2.7,,", " \t", "1,2", "1,2,3, ", "1,,3", "1,2,NaN"]
     reasons = ["blank", "wrong_width", "wrong_width", "bad_number", "bad_number"]
     assert outcomes(spark, lambda lines: parse_csv(lines, 2), texts) == [([-1.9, 0.4], 2), *reasons]
-    assert outcomes(spark, lambda lines: parse_csv(lines, 3, has_class=False), texts) == [([-1.9, 0.4, 2.7], None), *reasons]
+    classless = outcomes(spark, lambda lines: parse_csv(lines, 3, has_class=False), texts)
+    assert classless == [([-1.9, 0.4, 2.7], None), *reasons]
 
 
 def test_labeled_lines_split_at_any_pattern(spark):
     # Made-up lines, some broken on purpose.
-    texts = ["0.5;0 2.0", "2   3;1.9;", ";1;2", "1 2 3", "7", ""]
+    texts = ["0.5;0 2.0", "2   3;1.9;", ";1;2", "1\N{NO-BREAK SPACE}2 3", "7", ""]
     expected = [([0.5, 0.0], 2), ([2.0, 3.0], 1), "bad_number", "bad_number", "wrong_width", "blank"]
     assert outcomes(spark, parse_labeled, texts) == expected
     found = outcomes(spark, lambda lines: parse_labeled(lines, r"\|", width=1), ["1 | -4e10||", "1||2", "1|2|3"])

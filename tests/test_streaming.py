@@ -10,9 +10,10 @@ import pytest
 
 from tartan.errors import StateConflict
 from tartan.frames import frame_of_rows
+from tartan.sources.feed import FEED_SCHEMA, read_feed
 from tartan.streaming.aggregates import HourlyLoad, RunningPrototypes
 from tartan.streaming.assignments import AssignmentLog, CurrentAssignments
-from tartan.streaming.base import FEED_SCHEMA, StreamJob, read_feed
+from tartan.streaming.base import StreamJob
 from tartan.streaming.csv_folder import CsvFolderCounts, watch_folder
 from tartan.streaming.daily_refit import DailyRefit
 from tartan.streaming.drift import DriftMonitor
@@ -145,17 +146,17 @@ def test_a_degraded_model_is_replaced_while_the_stream_runs(spark, folder, deliv
     def batch(first_id: int, rows, shift: float = 0.0) -> list[tuple]:
         return [message(first_id + number, [cell + shift for cell in row]) for number, row in enumerate(rows)]
 
-    job = DriftMonitor(spark, folder, FITTED_MODEL, min_rows=4)
+    job = DriftMonitor(spark, folder, ROUGH_MODEL, min_rows=4)
     deliver(job, batch(0, FOUR_ROWS), batch(0, FOUR_ROWS), batch(10, [A, B], 1.0), batch(20, [C, D], 1.0))
     forget_last_commit(job)
     deliver(job, batch(30, FOUR_ROWS, 1.0))
     expected = [
-        (0, 4, 1.25, 0, "baseline", 0, 1.25),
-        (1, 0, None, 0, "waiting", 0, 1.25),
-        (2, 2, 4.25, 0, "waiting", 0, 1.25),
-        (3, 2, 6.25, 0, "retrained", 1, 1.25),
-        (4, 4, 1.25, 1, "steady", 1, 1.25),
+        (0, 4, 33.0, 0, "calibrated", 1, 1.25),
+        (1, 0, None, 1, "waiting", 1, 1.25),
+        (2, 2, 4.25, 1, "waiting", 1, 1.25),
+        (3, 2, 6.25, 1, "retrained", 2, 1.25),
+        (4, 4, 1.25, 2, "steady", 2, 1.25),
     ]
     assert_rows(job.checks(), expected)
-    assert job.version(1).prototypes == pytest.approx(FITTED_MODEL.prototypes + 1)
-    assert_rows(job.scores().groupBy("model_version").count(), [(0, 8), (1, 4)])
+    assert job.version(2).prototypes == pytest.approx(FITTED_MODEL.prototypes + 1)
+    assert_rows(job.scores().groupBy("model_version").count(), [(0, 4), (1, 4), (2, 4)])

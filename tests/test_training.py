@@ -1,6 +1,9 @@
 """Training: worked examples, invariants, the paths that only large data takes, and recovery."""
 
+import subprocess
+import sys
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -8,17 +11,17 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import functions as F
 
 from tartan.errors import InvalidModel, InvalidSettings, StateConflict, TooFewRows
 from tartan.functions.batches import DenseRows
 from tartan.models import BlockModel, UnitMap
 from tartan.queries.tables import observations, saved_model
-from tartan.training import matrix as matrix_module
+from tartan.training import passes
 from tartan.training.coclustering import BlockFit, fit_blocks, iterate, train_together
 from tartan.training.consensus import column_consensus, row_consensus
-from tartan.training.matrix import TaskMatrix, cached_matrix, flagged_runs
+from tartan.training.passes import TaskMatrix, cached_matrix, flagged_runs
 from tartan.training.per_group import fit_per_group
 from tartan.training.resumable import fit_resumably, saved_iterations
 from tartan.training.search import best_fit, fit_on_sample, fit_random_starts, try_shapes
@@ -85,22 +88,22 @@ def test_a_constant_matrix_falls_into_the_first_block():
 
 
 def test_runs_share_passes_and_settled_runs_need_none():
-    passes = []
+    runs_per_pass = []
 
     class CountingMatrix(TaskMatrix):
         def totals(self, centres):
-            passes.append(sorted(centres))
+            runs_per_pass.append(sorted(centres))
             return super().totals(centres)
 
     runs = [(FITTED_MODEL, DOUBLE_KMEANS), (ROUGH_MODEL, replace(TOPOLOGICAL, iterations=2))]
     train_together(CountingMatrix(DenseRows(np.array(FOUR_ROWS))), runs)
-    assert passes == [[0, 1], [1], [1]]
+    assert runs_per_pass == [[0, 1], [1], [1]]
 
 
 @pytest.mark.parametrize("max_unmerged", [0, 10**6], ids=["merged by a shuffle", "fetched from tasks"])
 def test_many_tasks_train_the_same_model_as_one(spark, monkeypatch, max_unmerged):
-    monkeypatch.setattr(matrix_module, "MIN_TASK_VALUES", 10)
-    monkeypatch.setattr(matrix_module, "MAX_UNMERGED_VALUES", max_unmerged)
+    monkeypatch.setattr(passes, "MIN_TASK_VALUES", 10)
+    monkeypatch.setattr(passes, "MAX_UNMERGED_VALUES", max_unmerged)
     runs = [(START, replace(settings, iterations=3)) for settings in (TOPOLOGICAL, DOUBLE_KMEANS)]
     with cached_matrix(matrix_frame(spark, PLANTED).repartition(7), 12) as matrix:
         for fit, run in zip(train_together(matrix, runs), runs):
@@ -113,7 +116,7 @@ def test_training_survives_failed_tasks_and_a_lost_cache(spark, monkeypatch):
             raise OSError("this task is made to fail once")
         yield from batches
 
-    monkeypatch.setattr(matrix_module, "MIN_TASK_VALUES", 10)
+    monkeypatch.setattr(passes, "MIN_TASK_VALUES", 10)
     rows, fit = matrix_frame(spark, PLANTED), BlockFit(START, replace(TOPOLOGICAL, iterations=2))
     with cached_matrix(rows.mapInArrow(fail_first_attempt, rows.schema), 12) as matrix:
         iterate(matrix, {0: fit})
@@ -122,6 +125,13 @@ def test_training_survives_failed_tasks_and_a_lost_cache(spark, monkeypatch):
     assert_same_model(fit.model, fit_in_memory(PLANTED, START, fit.settings).model)
 
 
+def test_task_code_runs_where_the_package_is_not_installed():
+    task = partial(train_together, TaskMatrix(DenseRows(np.array(FOUR_ROWS))), [(ROUGH_MODEL, DOUBLE_KMEANS)])
+    script = "import pickle, sys; sys.modules['tartan'] = None; print(pickle.load(sys.stdin.buffer)()[0].model)"
+    printed = subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(task), capture_output=True)
+    assert printed.stdout.decode().strip() == repr(FITTED_MODEL), printed.stderr
+
+
 def test_training_leaves_no_cache_or_setting_behind(spark):
     before = spark.conf.getAll, spark.sparkContext._jsc.getPersistentRDDs().size()
     fit_blocks(matrix_frame(spark, PLANTED), START, replace(TOPOLOGICAL, iterations=1))
@@ -196,7 +206,8 @@ def test_resuming_skips_finished_iterations_and_half_written_states(spark, tmp_p
         fit_resumably(rows, folder, settings, BlockModel(START.prototypes + 1, START.col_clusters))
     resumed, unbroken = fit_resumably(rows, folder, settings), fit_in_memory(PLANTED, START, settings)
     assert_same_model(resumed.model, unbroken.model)
-    assert [entry.squared_error for entry in resumed.history] == pytest.approx([e.squared_error for e in unbroken.history])
+    errors, unbroken_errors = ([entry.squared_error for entry in fit.history] for fit in (resumed, unbroken))
+    assert errors == pytest.approx(unbroken_errors)
     assert fit_resumably(rows, folder, settings).model == resumed.model
     assert [saved.attempt for saved in saved_iterations(spark, folder)] == [1, 1, 2, 2]
 
@@ -204,14 +215,14 @@ def test_resuming_skips_finished_iterations_and_half_written_states(spark, tmp_p
 @pytest.mark.parametrize("features", [[], [None], [FOUR_ROWS[0], [1.0]]])
 def test_too_few_rows_fail_clearly(spark, features):
     rows = matrix_frame(spark, features)
-    for train in (lambda: fit_blocks(rows, ROUGH_MODEL), lambda: random_model(rows, 4, 2, 2), lambda: random_map(rows, 4, 1, 2)):
+    for function, *arguments in ((fit_blocks, ROUGH_MODEL), (random_model, 4, 2, 2), (random_map, 4, 1, 2)):
         with pytest.raises(TooFewRows, match="2 clusters"):
-            train()
+            function(rows, *arguments)
 
 
 @pytest.mark.parametrize(
     "options",
-    [{"kernel": "Hard"}, {"step_order": "rows"}, {"iterations": -1}, {"t_min": 0}, {"t_max": np.nan}, {"tolerance": -1}],
+    [{"kernel": "Hard"}, {"step_order": ""}, {"iterations": -1}, {"t_min": 0}, {"t_max": np.nan}, {"tolerance": -1}],
 )
 def test_bad_settings_are_refused(options):
     with pytest.raises(InvalidSettings, match=next(iter(options))):

@@ -174,6 +174,5 @@ def test_csv_job_from_a_random_start_finds_tight_blocks(spark, data_dir):
     [col_clusters] = {tuple(row.col_clusters) for row in found.values()}
     row_clusters = np.array([found[line["line_id"]].row_cluster for line in lines])
     assert_rows(result.drop("col_clusters"), reordered_lines(lines, row_clusters, col_clusters))
-    block_of_cell = row_clusters[:, None] * 100 + np.array(col_clusters)
-    within = sum(matrix[block_of_cell == block].var() * (block_of_cell == block).sum() for block in np.unique(block_of_cell))
+    within = brute.within_blocks(matrix, row_clusters[:, None] * 100 + np.array(col_clusters))
     assert within <= 0.2 * matrix.var() * matrix.size
