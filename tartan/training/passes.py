@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 
 # Up to this many values, the tasks' totals are fetched as they are; beyond it a shuffle merges them first.
 MAX_UNMERGED_VALUES = 2_000_000
-# A task is worth starting for this many values. A matrix in smaller or too few partitions is dealt out anew.
+# A task is worth starting for this many values.
 MIN_TASK_VALUES = 400_000
 # Small Arrow batches stay in the processor's cache, and let the JVM and Python work at the same time.
 PASS_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
@@ -108,7 +108,9 @@ class SparkMatrix:
 class CachedMatrix(SparkMatrix):
     """A cached matrix, which also knows how many usable rows it holds and how many it left out."""
 
-    def __init__(self, frame: DataFrame, n_tasks: int, layout: Layout, audience: Audience, n_rows, n_left_out):
+    def __init__(
+        self, frame: DataFrame, n_tasks: int, layout: Layout, audience: Audience, n_rows: int, n_left_out: int
+    ):
         super().__init__(frame, n_tasks, layout, audience)
         self.n_rows, self.n_left_out = n_rows, n_left_out
 
@@ -144,6 +146,12 @@ def _is_usable(layout: Layout, width: int) -> Column:
     return complete | is_incomplete(F.col("features"), width) if layout is IncompleteRows else complete
 
 
+def _task_count(n_values: int, n_partitions: int, n_cores: int) -> int:
+    """One task per partition, unless the partitions are clearly too small, or too few to keep the cores busy."""
+    ideal = min(max(1, round(n_values / MIN_TASK_VALUES)), max(n_partitions, n_cores))
+    return n_partitions if ideal / 1.5 <= n_partitions <= ideal * 1.5 else ideal
+
+
 def scanned_matrix(rows: DataFrame) -> SparkMatrix:
     """The complete `rows`, read afresh by every pass: right for one or two passes over a stored table."""
     frame = rows.selectExpr(*DenseRows.COLUMNS)
@@ -169,8 +177,8 @@ def cached_matrix(
         n_rows, n_left_out, n_values, n_filled = (size or 0 for size in sizes.collect()[0])
         (log.warning if n_left_out else log.info)("training on %d rows; %d were left out", n_rows, n_left_out)
 
-        frame, n_cores = frame.where("usable").drop("usable"), spark.sparkContext.defaultParallelism
-        n_tasks = min(max(1, round(n_values / MIN_TASK_VALUES)), max(n_filled, n_cores))
+        frame = frame.where("usable").drop("usable")
+        n_tasks = _task_count(n_values, n_filled, spark.sparkContext.defaultParallelism)
         if n_tasks != n_filled:
             frame = stack.enter_context(cached(frame.repartition(n_tasks)))
         stack.enter_context(session_settings(spark, PASS_SETTINGS))
