@@ -97,11 +97,12 @@ def test_a_hot_key_is_salted_when_the_table_is_too_large_to_broadcast(spark, mon
     table = spark.range(5000).selectExpr("id AS key", "string(id) AS name")
     expected = facts.join(table, "key").collect()
     assert_rows(joins.join_spreading_hot_keys(facts, table, "key"), expected)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_VALUES", 100)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         salted = joins.join_spreading_hot_keys(facts, table, "key")
         assert_rows(salted, expected)
         assert len({task for key, task in salted.select("key", F.spark_partition_id()).collect() if key == 7}) > 1
+        assert joins.join_spreading_hot_keys(table.select("key"), table, "key").count() == 5000
 
 
 def test_a_draw_depends_on_the_seed_alone(spark, monkeypatch):
