@@ -1,6 +1,7 @@
 """Text sources, saved models, updatable tables and the shared folder."""
 
 import gzip
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -105,3 +106,11 @@ def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(InvalidSettings, match="spark.checkpoint.dir"):
         storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_local_session_without_one_gets_a_folder_of_its_own():
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    folder = storage.shared_folder(session)
+    assert Path(folder).is_dir() and storage.shared_folder(session) == folder and chosen == [None, folder]
