@@ -110,7 +110,8 @@ def merge_spans(covered: DataFrame) -> DataFrame:
 
     No range may lie strictly inside another, which holds for runs of windows of one length.
     """
-    gathered = covered.groupBy("row_key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges"))
+    span = F.struct("start", "end").cast("struct<start: int, end: int>")
+    gathered = covered.groupBy("row_key").agg(F.sort_array(F.collect_set(span)).alias("ranges"))
     return gathered.selectExpr(
         "row_key",
         """zip_with(

@@ -7,14 +7,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tartan.llm.decontamination import contamination_report, find_leaks
 from tartan.llm.exact_dedup import ExactDeduplicator
+from tartan.llm.jaccard_join import near_duplicate_groups
 from tartan.llm.language_id import train_language_identifier
 from tartan.llm.line_dedup import remove_repeated_lines
 from tartan.llm.mixing import mix_sources
+from tartan.llm.quality import train_quality_model
+from tartan.llm.substring_dedup import remove_repeated_strings
 from tartan.llm.token_files import read_tokens, tokenizer_file, write_tokens
 from tartan.storage import work_folder
 
 VOCABULARY = "byte_bpe_50k.json"
+JUNK, ABUSIVE, CLEAN = 0, 1, 2
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "benchmark": "item_id bigint, text string",
@@ -45,6 +50,39 @@ def packed_token_ids(spark: SparkSession, data_dir: str, output: str | None = No
     return write_and_audit_tokens(read_table(spark, data_dir, "documents"), output)
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group under links of Jaccard index 0.8 or more between sets of five-word shingles."""
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id", "component_size")
+
+
+def deduplicated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document when all strings of 200 bytes that occur twice are removed."""
+    return remove_repeated_strings(read_table(spark, data_dir, "documents"), min_bytes=200).selectExpr(
+        "doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and the evidence."""
+    documents = read_table(spark, data_dir, "documents")
+    return contamination_report(documents, find_leaks(documents, read_table(spark, data_dir, "benchmark")))
+
+
+def graded_labels(labels: DataFrame) -> DataFrame:
+    """The two labels as one scale: junk, then well-written but abusive, then clean. The grade is null if unknown."""
+    well_written = F.when(F.col("toxic") == 1, ABUSIVE).when(F.col("toxic") == 0, CLEAN)
+    grade = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, well_written)
+    return labels.select("doc_id", grade.alias("grade"))
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's expected grade, its probability of being clean, and whether that keeps it."""
+    documents = read_table(spark, data_dir, "documents")
+    model = train_quality_model(documents, graded_labels(read_table(spark, data_dir, "labels")))
+    return model.score(documents, min_grade=CLEAN)
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by models that have not seen the fifth of the documents that is held out."""
     documents = read_table(spark, data_dir, "documents")
