@@ -37,13 +37,15 @@ def _splits_at_words(definition: dict) -> bool:
     return is_standard and not is_altered
 
 
-def _safe_cuts(data: np.ndarray) -> np.ndarray:
+def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Marks the positions at which cutting a text changes no match of the byte-level pattern.
 
     They lie before a space, and on both sides of a line feed, that a visible character follows, and between a
     letter and punctuation.
     """
     kinds = BYTE_KINDS.take(data)
+    # The first byte of a text does not follow the last one of the text before.
+    kinds[offsets[offsets < len(data)]] = 0
     before_visible = (kinds[1:] & VISIBLE) > 0
     line_feed = (data[:-1] == 0x0A) & before_visible
     cuts = np.zeros(len(data), dtype=bool)
@@ -70,7 +72,7 @@ class Encoder:
         data, offsets = text_bytes(texts)
         cuts = np.zeros(len(data) + 1, dtype=bool)
         if self._may_cut:
-            cuts[:-1] = _safe_cuts(data)
+            cuts[:-1] = _safe_cuts(data, offsets)
             # Added tokens are matched before the pattern applies, so a text that holds one stays in one piece.
             for token in self._added:
                 for row in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
