@@ -53,7 +53,10 @@ class Passages:
     def scales(self, idf: np.ndarray) -> np.ndarray:
         """What brings each passage's TF-IDF vector to unit length; 0 if it does not exist or has no words."""
         squares = np.square(idf.take(self.blocks)).sum(axis=1)
-        lengths = np.sqrt(squares[:-1] + squares[1:])
+        terms = np.sort(np.hstack([self.blocks[:-1], self.blocks[1:]]))
+        passage, place = np.nonzero((terms[:, 1:] == terms[:, :-1]) & (terms[:, 1:] != NO_TERM))
+        in_both_blocks = np.bincount(passage, np.square(idf[terms[passage, place]]), len(terms)).astype(np.float32)
+        lengths = np.sqrt(squares[:-1] + squares[1:] + 2 * in_both_blocks)
         return np.divide(1, lengths, out=np.zeros_like(lengths), where=self.exists & (lengths > 0))
 
     def words_of(self, text: int) -> np.ndarray:
@@ -159,3 +162,13 @@ def randomised_svd(
     squares, rotation = np.linalg.eigh(basis.T @ multiply(basis))
     leading = np.argsort(-squares)[:rank]
     return np.sqrt(np.maximum(squares[leading], 0)), basis @ rotation[:, leading]
+
+
+def with_remainder(directions: np.ndarray, n_more: int, seed: int = 1) -> np.ndarray:
+    """Orthonormal `directions`, followed by a random projection of all that they leave out.
+
+    Rare words lie mostly outside the leading directions, and they are what tells passages apart. With the remainder,
+    a product of projections is an unbiased estimate of the cosine however many passages the space has to serve.
+    """
+    more = np.random.default_rng(seed).standard_normal((len(directions), n_more)) / np.sqrt(n_more)
+    return np.hstack([directions, more - directions @ (directions.T @ more)])
