@@ -28,7 +28,9 @@ from tartan.storage import stage
 # One side of a tile has about this many texts, or fewer if their sketches would take more than so many bytes.
 TILE_ROWS, TILE_BYTES = 512, 4 << 20
 CELL = ["pivot", "band"]
-BAND_SKETCH = pa.struct({"band": pa.int32(), "segments": pa.list_(pa.int64()), "spare": pa.int64(), "bits": pa.binary()})
+BAND_SKETCH = pa.struct(
+    {"band": pa.int32(), "segments": pa.list_(pa.int64()), "spare": pa.int64(), "bits": pa.binary()}
+)
 SKETCHES = pa.struct({"n_shingles": pa.int64(), "bands": pa.list_(BAND_SKETCH)})
 
 
@@ -45,7 +47,8 @@ def _sketches(similarity: Similarity, whole: bool) -> Column:
 
     def sketch_texts(texts: pa.Array) -> pa.Array:
         sets = similarity.hashed_sets(texts)
-        return pa.array([(len(own), [sketch(own, band) for band in similarity.bands(len(own))]) for own in sets], SKETCHES)
+        sketched = [(len(own), [sketch(own, band) for band in similarity.bands(len(own))]) for own in sets]
+        return pa.array(sketched, SKETCHES)
 
     return F.arrow_udf(sketch_texts, from_arrow_type(SKETCHES))("text").alias("sketches")
 
@@ -98,7 +101,7 @@ def _tiles(members: DataFrame, sketches: DataFrame, scratch: Scratch) -> DataFra
     is_main, drawn = F.col("label") == F.col("main.label"), F.xxhash64("node")
     block = F.when(is_main, n_other + F.pmod(drawn, n_main)).otherwise(F.pmod(drawn, n_other))
     partners = F.sequence(F.lit(0), F.when(is_main, n_other).otherwise(n_other + n_main) - 1)
-    return rows.select(*CELL, "node", "label", "n_shingles", "bits", block.alias("block"), F.explode(partners).alias("partner"))
+    return rows.withColumns({"block": block, "partner": F.explode(partners)}).drop("main", "count")
 
 
 @dataclass(frozen=True)
@@ -124,8 +127,8 @@ class _Candidates:
         classes = classes.select("*", "first.row_key", "first.node").join(texts.drop("doc_id"), "row_key")
         classes = scratch.stage(classes.dropDuplicates(["row_key"]).drop("row_key"), "classes")
 
-        sketches = classes.select("node", _sketches(similarity, whole=True))
-        sketches = scratch.stage(sketches.select("node", "sketches.n_shingles", F.inline_outer("sketches.bands")), "sketches")
+        sketches = classes.select("node", _sketches(similarity, whole=True)).select("node", "sketches.*")
+        sketches = scratch.stage(sketches.select("node", "n_shingles", F.inline_outer("bands")), "sketches")
         members = scratch.stage(_cell_members(sketches, scratch), "members")
         return cls(similarity, scratch, rows.drop("bands"), classes, sketches, members)
 

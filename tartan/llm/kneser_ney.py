@@ -79,8 +79,8 @@ def count_ngrams(texts: DataFrame, order: int) -> DataFrame:
             for part in batch["part"].unique():
                 own = batch["text"].filter(pc.equal(batch["part"], part))
                 for grams, which in (step for run in runs_of(own) for step in Characters(own[run], order).steps()):
-                    strings = pa.array(grams.view(f"<U{order}").ravel())
-                    yield pa.record_batch({"part": pa.repeat(part, len(grams)), "gram": strings, "n": np.bincount(which)})
+                    strings, counts = pa.array(grams.view(f"<U{order}").ravel()), np.bincount(which)
+                    yield pa.record_batch({"part": pa.repeat(part, len(grams)), "gram": strings, "n": counts})
 
     partial = texts.select("part", F.make_valid_utf8("text").alias("text")).mapInArrow(
         count, "part int, gram string, n bigint"

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tartan.frames import broadcast_if_small, frame_of_rows
-from tartan.llm.corpus import Scratch, scratch_tables, spread_join, text_or_empty
+from tartan.llm.corpus import scratch_tables, spread_join, text_or_empty
 from tartan.llm.license_templates import RESERVED, TEMPLATES
 from tartan.storage import stage
 
@@ -57,7 +57,7 @@ def _postings(templates: DataFrame) -> DataFrame:
     return weighted.groupBy("term", "idf").agg(F.collect_list(posting).alias("postings"))
 
 
-def _own_licenses(files: DataFrame, postings: DataFrame, min_similarity: float, scratch: Scratch) -> DataFrame:
+def _own_licenses(files: DataFrame, postings: DataFrame, min_similarity: float) -> DataFrame:
     """The `license` and `similarity` of each `row` whose own notices match a template.
 
     A notice takes its most similar template. Of a file's notices, a grant beats a bare reservation of rights, and
@@ -65,35 +65,41 @@ def _own_licenses(files: DataFrame, postings: DataFrame, min_similarity: float,
     """
     n_postings = postings.agg(F.sum(F.size("postings"))).first()[0] or 0
     notices = files.select("row", F.posexplode("notices").alias("notice", "passage"))
-    terms = _term_frequencies(notices, "row", "notice").join(broadcast_if_small(postings, 8 * n_postings), "term", "left")
+    terms = _term_frequencies(notices, "row", "notice")
+    terms = terms.join(broadcast_if_small(postings, 8 * n_postings), "term", "left")
     terms = terms.withColumn("value", F.col("tf") * F.coalesce("idf", F.lit(OTHER_TERM_IDF)))
     # The extra null posting of every term sums up to the squared length of the notice itself.
     products = terms.withColumn("posting", F.explode_outer(F.array_append("postings", F.lit(None))))
     sums = products.groupBy("row", "notice", "posting.license", "posting.template", "posting.length").agg(
         F.sum(F.expr("value * coalesce(posting.weight, value)")).alias("product")
     )
+    match = F.struct(F.round("product", 9).alias("product"), "license", F.round("length", 6).alias("length"))
     best = sums.groupBy("row", "notice").agg(
         F.max(F.when(F.col("license").isNull(), F.sqrt("product"))).alias("own_length"),
-        F.max(F.when(F.col("license").isNotNull(), F.struct(F.round("product", 9).alias("product"), "license", "length"))).alias("best"),
+        F.max(F.when(F.col("license").isNotNull(), match)).alias("best"),
     )
     matched = best.selectExpr("row", "best.license", "best.length", "round(best.product / own_length, 6) AS similarity")
-    strength = F.struct(F.col("license") != RESERVED, F.col("similarity") * F.round("length", 6), "license", "similarity")
+    strength = F.struct(F.col("license") != RESERVED, F.expr("similarity * length"), "license", "similarity")
     strongest = matched.where(F.col("similarity") >= min_similarity).groupBy("row").agg(F.max(strength).alias("own"))
-    return scratch.stage(strongest.select("row", "own.license", "own.similarity"), "own")
+    return strongest.select("row", "own.license", "own.similarity")
+
+
+def _statement() -> Column:
+    """What a file states, ordered so that the most similar match is the greatest."""
+    return F.struct("similarity", F.coalesce("license", F.lit(UNRECOGNISED)).alias("license"), "path")
 
 
 def _inherited(files: DataFrame, directories: DataFrame) -> DataFrame:
     """For each of the `directories` that has a licence file in or above it, the nearest one as `donor`."""
-    donor = F.struct("similarity", F.coalesce("license", F.lit(UNRECOGNISED)).alias("license"), "path")
     licensed = files.where("is_license_file").groupBy("repo", F.col("directory").alias("ancestor"))
     ancestry = directories.select(*DIRECTORY, F.expr("explode(sequence(0, size(directory))) AS depth"))
     ancestry = ancestry.withColumn("ancestor", F.expr("slice(directory, 1, depth)"))
-    above = spread_join(ancestry, licensed.agg(F.max(donor).alias("donor")), ["repo", "ancestor"])
+    above = spread_join(ancestry, licensed.agg(F.max(_statement()).alias("donor")), ["repo", "ancestor"])
     return above.groupBy(*DIRECTORY).agg(F.max_by("donor", "depth").alias("donor"))
 
 
 def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_similarity: float = 0.6) -> DataFrame:
-    """One row per row of `files` (doc_id, repo, path, text): doc_id, repo, path, license, similarity, origin, stated_in.
+    """The rows of `files` (doc_id, repo, path, text) with license, similarity, origin and stated_in for their text.
 
     `templates` (license, text) replace the built-in ones; a licence may have several. origin is "header",
     "license_file", "inherited" or "none", and stated_in is the path of the file that states the licence. A file that
@@ -108,11 +114,14 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_simi
     templates = frame_of_rows(spark, "license string, text string", TEMPLATES) if templates is None else templates
     is_license_file = F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False)).alias("is_license_file")
     directory = F.expr("filter(split(regexp_replace(path, '[^/]*$', ''), '/'), part -> part NOT IN ('', '.'))")
-    located = files.select("doc_id", "repo", "path", directory.alias("directory"), is_license_file, F.lower(text_or_empty()).alias("text"))
-    located = located.withColumns({"row": F.monotonically_increasing_id(), "notices": _notices(F.col("text"), F.col("is_license_file"))})
+    lowered = F.lower(text_or_empty()).alias("text")
+    located = files.select("doc_id", "repo", "path", directory.alias("directory"), is_license_file, lowered)
+    located = located.withColumns(
+        {"row": F.monotonically_increasing_id(), "notices": _notices(F.col("text"), F.col("is_license_file"))}
+    )
     with scratch_tables(spark, "license-scan") as scratch:
         located = scratch.stage(located.drop("text"), "notices")
-        own = _own_licenses(located, scratch.stage(_postings(templates), "postings"), min_similarity, scratch)
+        own = _own_licenses(located, scratch.stage(_postings(templates), "postings"), min_similarity)
         scanned = scratch.stage(located.drop("notices").join(own, "row", "left"), "scanned")
         directories = scratch.stage(scanned.groupBy(*DIRECTORY).count(), "directories")
         placed = spread_join(scanned, _inherited(scanned, directories), DIRECTORY, counts=directories, how="left")
@@ -122,7 +131,6 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_simi
             .when(F.col("donor").isNotNull(), "inherited")
             .otherwise("none")
         )
-        stated = F.struct("similarity", F.coalesce("license", F.lit(UNRECOGNISED)).alias("license"), "path")
-        source = F.when(origin.isin("license_file", "header"), stated).otherwise(F.col("donor"))
+        source = F.when(origin.isin("license_file", "header"), _statement()).otherwise(F.col("donor"))
         found = [source["license"].alias("license"), source["similarity"].alias("similarity"), origin.alias("origin")]
         return stage(placed.select("doc_id", "repo", "path", *found, source["path"].alias("stated_in")), "licenses")

@@ -81,7 +81,8 @@ def _mix_key() -> Column:
 
 
 def _with_sources(sizes: DataFrame, sources: DataFrame) -> DataFrame:
-    return sizes.withColumn("source_key", F.col("key.source_key")).join(F.broadcast(sources.drop("source")), "source_key")
+    keyed = sizes.withColumn("source_key", F.col("key.source_key"))
+    return keyed.join(F.broadcast(sources.drop("source")), "source_key")
 
 
 def _source_targets(totals: DataFrame, weight: Column, n_words: float, settings: MixSettings) -> DataFrame:

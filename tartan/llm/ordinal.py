@@ -64,7 +64,7 @@ def _thresholds(free: np.ndarray) -> np.ndarray:
 def penalised_loss(
     point: np.ndarray, features: SparseRows, levels: np.ndarray, n_columns: int, penalty: float
 ) -> tuple[float, np.ndarray]:
-    """The negative log likelihood plus a ridge on the weights, and its gradient. `point` is weights, then thresholds."""
+    """The negative log likelihood plus a ridge penalty, and its gradient. `point` is weights, then thresholds."""
     weights, free = point[:n_columns], point[n_columns:]
     bounds = np.concatenate([[-np.inf], _thresholds(free), [np.inf]])
     scores, low, high = features.times(weights), bounds[levels], bounds[levels + 1]

@@ -48,7 +48,7 @@ def hashed_features(texts: pa.Array) -> SparseRows:
         most / n_tokens,
         n_capitals / np.maximum(np.diff(original_offsets), 1),
     ]
-    shapes = [number * (SHAPE_STEPS + 1) + (share * SHAPE_STEPS).astype(np.int64) for number, share in enumerate(shares)]
+    shapes = [kind * (SHAPE_STEPS + 1) + (share * SHAPE_STEPS).astype(np.int64) for kind, share in enumerate(shares)]
     return SparseRows(
         np.concatenate([rows, np.tile(np.arange(n_rows), len(shapes))]),
         np.concatenate([columns, *shapes]),
