@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -188,7 +188,8 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
         found = _Candidates.find(documents, similarity, scratch)
         best = found.members.groupBy("node").agg(F.max(F.struct("reach", "pivot"))["pivot"].alias("pivot"))
         joined = found.links_among(best.where("node != pivot").select(F.array("node", "pivot").alias("nodes")))
-        stars = found.classes.drop("text").join(joined.selectExpr("nodes[0] AS node", "nodes[1] AS label"), "node", "left")
+        joined = joined.selectExpr("nodes[0] AS node", "nodes[1] AS label")
+        stars = found.classes.drop("text").join(joined, "node", "left")
         stars = scratch.stage(stars.withColumn("label", F.coalesce("label", "node")), "stars")
 
         bridges = found.links_among(found.close_pairs(found.members.join(stars.select("node", "label"), "node")))

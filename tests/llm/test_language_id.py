@@ -11,7 +11,7 @@ from tests.llm import brute_force as brute
 from tests.llm.samples import documents, odd_rows, prose, stored_rows
 
 SCHEMA = "doc_id bigint, text string, lang string"
-OTHER_SYLLABLES = "str pf ank ork wy zz ugh".split()
+OTHER_SYLLABLES = "str pf ank ork wy zh ugh".split()
 TRAINING_TEXTS = [prose(1, 200), "Ba, ko; 12 MI-tu!", "?"]
 
 
