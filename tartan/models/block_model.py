@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tartan.errors import InvalidModel, WidthMismatch
 from tartan.frames import frame_of_columns
-from tartan.models.limits import check_size, prototype_table
+from tartan.models.limits import check_block_size, prototype_table
 
 
 class BlockModel:
@@ -19,7 +19,7 @@ class BlockModel:
         self.prototypes = prototype_table(prototypes)
         self.n_row_clusters, self.n_col_clusters = self.prototypes.shape
         self.width = len(col_clusters)
-        check_size(max(self.prototypes.shape), self.width)
+        check_block_size(*self.prototypes.shape, self.width)
         clusters = np.asarray(col_clusters)
         if clusters.dtype.kind not in "iu" or clusters.min() < 0 or clusters.max() >= self.n_col_clusters:
             raise InvalidModel(f"column clusters must be whole numbers from 0 to {self.n_col_clusters - 1}")

@@ -16,6 +16,12 @@ def check_size(n_clusters: int, width: int) -> None:
         raise InvalidModel(f"a model has 1 to {MAX_MODEL_VALUES} values, not {n_clusters} x {width}")
 
 
+def check_block_size(n_row_clusters: int, n_col_clusters: int, width: int) -> None:
+    """Fail unless a block model's two tables are within the bound: its prototypes, and its centres."""
+    check_size(n_row_clusters, width)
+    check_size(n_col_clusters, n_row_clusters)
+
+
 def prototype_table(values) -> np.ndarray:
     """`values` as a read-only rectangle of finite doubles within the bound."""
     try:

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most rows that all tasks together may hand to the last step of a fixed-size draw.
-MAX_CANDIDATES = 100_000
+# A fixed-size draw scans in at most this many tasks, each of which hands its own best rows to the last step.
+MAX_DRAW_TASKS = 4096
 
 
 def draw_key(seed: int, stream: int = 0) -> Column:
@@ -14,11 +14,9 @@ def draw_key(seed: int, stream: int = 0) -> Column:
 
 def first_draws(rows: DataFrame, size: int, seed: int) -> DataFrame:
     """The `size` rows with the lowest `draw_key`, in that order: a uniform sample without replacement."""
-    keyed = rows.withColumn("draw_key", draw_key(seed))
-    if rows.rdd.getNumPartitions() * size > MAX_CANDIDATES:
-        # Every task would send its own best rows. The winners lie under this bar but for odds below 1e-80.
-        keyed = keyed.where(F.col("draw_key") < (2 * size + 400) / max(rows.count(), 1))
-    return keyed.orderBy("draw_key", "row_id").limit(size)
+    keyed = rows.withColumn("draw_key", draw_key(seed)).coalesce(MAX_DRAW_TASKS)
+    # Ending in one partition makes an executor merge the tasks' best rows, so only the winners are ever fetched.
+    return keyed.orderBy("draw_key", "row_id").limit(size).coalesce(1)
 
 
 def sample_rows(rows: DataFrame, size: int, seed: int) -> DataFrame:

@@ -3,7 +3,7 @@
 import numpy as np
 
 from tartan.errors import InvalidSettings
-from tartan.functions.batches import TIE_TOLERANCE, first_minimum, one_hot, slices
+from tartan.functions.batches import TIE_TOLERANCE, first_minimum, slices
 from tartan.models import UnitMap
 from tartan.training.passes import ClusterTotals
 from tartan.training.settings import FitSettings
@@ -19,21 +19,21 @@ def cheapest_col_clusters(totals: ClusterTotals, prototypes: np.ndarray) -> np.n
     """
     means = totals.means
     spread = np.maximum(totals.errors - totals.counts * np.square(means - totals.centres), 0).sum(axis=0)
-    costs = np.concatenate(
-        [
-            np.einsum("kc,kcl->cl", totals.counts[:, part], np.square(means[:, part, None] - prototypes[:, None]))
-            for part in slices(len(spread), prototypes.size)
-        ]
-    )
-    return first_minimum(costs + spread[:, None], TIE_TOLERANCE)
+    cheapest = []
+    for part in slices(len(spread), prototypes.size):
+        costs = np.einsum("kc,kcl->cl", totals.counts[:, part], np.square(means[:, part, None] - prototypes[:, None]))
+        cheapest.append(first_minimum(costs + spread[part, None], TIE_TOLERANCE))
+    return np.concatenate(cheapest)
 
 
 def block_prototypes(
     totals: ClusterTotals, col_clusters: np.ndarray, n_col_clusters: int, settings: FitSettings, iteration: int
 ) -> np.ndarray:
     """Every block's mean of all cells, weighted by the kernel of their block's grid distance from it."""
-    members = one_hot(col_clusters, n_col_clusters).T
-    sums, counts = totals.sums @ members, totals.counts @ members
+    sums, counts = (
+        np.array([np.bincount(col_clusters, row, n_col_clusters) for row in table])
+        for table in (totals.sums, totals.counts)
+    )
     if settings.kernel == "hard":
         return _ratio(sums, counts, sums.sum() / counts.sum())
 
