@@ -16,6 +16,7 @@ from tartan.operators.smoothing import at_temperatures, smooth_over_grid
 
 BLOCK = ["row_cluster", "col_cluster"]
 BLOCK_SUMS_SCHEMA = "row_cluster int, col_cluster int, n_cells bigint, cell_sum double"
+EXACT_SUMS_SCHEMA = "row_cluster int, col_cluster int, scale int, n_cells bigint, units decimal(38, 0)"
 TASKS_PER_MERGE = 1000
 
 
@@ -31,6 +32,25 @@ def block_sums(rows: DataFrame, model: BlockModel, *by: str) -> DataFrame:
     return cells.groupBy(*by, *BLOCK).agg(F.expr("count(*) AS n_cells"), F.expr("sum(cell_value) AS cell_sum"))
 
 
+def exact_block_sums(signed_rows: DataFrame, model: BlockModel) -> DataFrame:
+    """Block sums that lose no digit, of rows that are added or, with a `sign` of -1, taken away.
+
+    Cells are grouped by magnitude. With the `scale` of its group, every double is a whole number of `units` of
+    2^scale that fits 62 bits, and whole numbers add up exactly.
+    """
+    cells = assigned_cells(signed_rows, model, "sign")
+    scaled = cells.withColumn("scale", F.expr("int(greatest(8 * floor(log2(abs(cell_value)) / 8) - 53, -1074))"))
+    return scaled.groupBy(*BLOCK, "scale").agg(
+        F.expr("sum(sign) AS n_cells"),
+        F.expr("sum(CAST(sign * bigint(cell_value / pow(2, scale)) AS decimal(28, 0))) AS units"),
+    )
+
+
+def rounded_sums(exact_sums: DataFrame) -> DataFrame:
+    """`exact_block_sums` in the form of `block_sums`, with one row per scale."""
+    return exact_sums.selectExpr(*BLOCK, "n_cells", "double(units) * pow(2, scale) AS cell_sum")
+
+
 def merge_block_sums(sums: DataFrame, model: BlockModel) -> DataFrame:
     """Add up several batches' sums: per block `n_batches`, `n_cells`, `cell_sum` and their mean, all 0 if empty."""
     merged = sums.groupBy(*BLOCK).agg(

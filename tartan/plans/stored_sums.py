@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from tartan.errors import StateConflict
 from tartan.frames import cached
 from tartan.models import BlockModel
-from tartan.operators.blocks import BLOCK, BLOCK_SUMS_SCHEMA, block_sums, merge_block_sums
+from tartan.operators.blocks import (
+    BLOCK,
+    BLOCK_SUMS_SCHEMA,
+    EXACT_SUMS_SCHEMA,
+    block_sums,
+    exact_block_sums,
+    merge_block_sums,
+    rounded_sums,
+)
 from tartan.sources.feed import VERSION, VERSIONED_ID_SCHEMA, first_versions, versions_in
 from tartan.sources.keyed_table import KeyedTable, NumberedParts, latest_versions
 from tartan.sources.model_store import pin_model
@@ -37,22 +45,22 @@ class BatchSums:
 class RevisableSums:
     """A stored matrix and its block sums, which follow messages that add, correct and withdraw rows.
 
-    Every call of `apply` makes a revision. Its sums are written last and mark it complete, so a call
-    that fails halfway is simply made again.
+    The sums are exact, so a value of any size leaves no trace once it is withdrawn. Every call of `apply`
+    makes a revision, which counts once the matrix has taken it. A call that fails halfway is simply made again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: BlockModel):
         pin_model(spark, f"{folder}/model", model)
         self._model, schema = model, f"{VERSIONED_ID_SCHEMA}, features array<double>"
         self._matrix = KeyedTable(spark, f"{folder}/matrix", schema, ["row_id"], VERSION)
-        self._sums = NumberedParts(spark, f"{folder}/sums", BLOCK_SUMS_SCHEMA)
+        self._sums = NumberedParts(spark, f"{folder}/sums", EXACT_SUMS_SCHEMA)
 
     def load(self, rows: DataFrame) -> None:
         """Store the first `rows` and their sums as revision 0. Any message is newer than these rows."""
-        if self._sums.latest():
+        if self._matrix.step:
             raise StateConflict("the matrix has been revised since it was loaded")
+        self._sums.write(0, exact_block_sums(rows.withColumn("sign", F.lit(1)), self._model))
         self._matrix.load(first_versions(rows))
-        self._sums.write(0, block_sums(rows, self._model))
 
     def apply(self, messages: DataFrame) -> int:
         """Merge each row's latest message if it is newer than the stored row, and return the revision reached.
@@ -61,7 +69,7 @@ class RevisableSums:
         """
         revision = self._revision()
         offered = versions_in(messages)
-        stored = self._matrix.look_up(offered.select("row_id").distinct(), up_to=revision)
+        stored = self._matrix.look_up(offered.select("row_id").distinct())
         changes = (
             latest_versions(offered, ["row_id"], VERSION)
             .join(stored.selectExpr("row_id", "struct(*) AS old"), "row_id", "left")
@@ -70,24 +78,24 @@ class RevisableSums:
         with cached(changes):
             if changes.isEmpty():
                 return revision
-            self._matrix.upsert(revision + 1, changes.drop("old"))
             signed = changes.selectExpr("stack(2, 1, features, -1, old.features) AS (sign, features)")
-            deltas = block_sums(signed, self._model, "sign").selectExpr(*BLOCK, "sign * n_cells", "sign * cell_sum")
-            revised = merge_block_sums(self._sums.read(revision).union(deltas), self._model)
-            self._sums.write(revision + 1, revised.select(*BLOCK, "n_cells", "cell_sum").coalesce(1))
+            terms = self._sums.read(revision).union(exact_block_sums(signed, self._model)).groupBy(*BLOCK, "scale")
+            revised = terms.agg(F.sum("n_cells").alias("n_cells"), F.sum("units").alias("units"))
+            self._sums.write(revision + 1, revised.where("n_cells > 0").coalesce(1))
+            self._matrix.upsert(revision + 1, changes.drop("old"))
         return revision + 1
 
     def matrix(self) -> DataFrame:
         """The current rows, broken ones included, with the version of the message that last set each."""
-        return self._matrix.read(up_to=self._revision()).where(F.col("features").isNotNull())
+        return self._matrix.read().where(F.col("features").isNotNull())
 
     def blocks(self, revision: int | None = None) -> DataFrame:
         """Every block's `n_cells`, `cell_sum` and mean `prototype`, now or at an earlier revision."""
         sums = self._sums.read(self._revision() if revision is None else revision)
-        return merge_block_sums(sums, self._model).drop("n_batches")
+        return merge_block_sums(rounded_sums(sums), self._model).drop("n_batches")
 
     def _revision(self) -> int:
-        revision = self._sums.latest()
+        revision = self._matrix.step
         if revision is None:
             raise StateConflict("no matrix has been loaded yet")
         return revision

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tartan.frames import frame_of_rows
-from tartan.storage import exists, list_names
+from tartan.frames import Observed, cached, frame_of_rows
+from tartan.functions.vectors import lookup
+from tartan.storage import exists, folders_holding, read_json, replace_partitions, write_json
 
 
 class NumberedParts:
@@ -20,13 +21,14 @@ class NumberedParts:
         writer = frame.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self._folder}/{number}")
 
-    def numbers(self, after: int = -1, up_to: int | None = None) -> list[int]:
-        """The numbers of the complete parts in a range, ascending."""
-        return [number for number in self._listed(up_to) if number > after and self._is_complete(number)]
+    def numbers(self, up_to: int | None = None) -> list[int]:
+        """The numbers of the complete parts, ascending."""
+        numbers = (int(name) for name in folders_holding(self._spark, self._folder, "_SUCCESS") if name.isdecimal())
+        return sorted(number for number in numbers if up_to is None or number <= up_to)
 
     def latest(self, up_to: int | None = None) -> int | None:
         """The highest number of a complete part, if there is one."""
-        return next(filter(self._is_complete, reversed(self._listed(up_to))), None)
+        return max(self.numbers(up_to), default=None)
 
     def read(self, *numbers: int) -> DataFrame:
         """The rows of these parts."""
@@ -34,13 +36,6 @@ class NumberedParts:
             return frame_of_rows(self._spark, self._schema, [])
         return self._spark.read.schema(self._schema).parquet(*(f"{self._folder}/{number}" for number in numbers))
 
-    def _listed(self, up_to: int | None) -> list[int]:
-        numbers = (int(name) for name in list_names(self._spark, self._folder) if name.isdecimal())
-        return sorted(number for number in numbers if up_to is None or number <= up_to)
-
-    def _is_complete(self, number: int) -> bool:
-        return exists(self._spark, f"{self._folder}/{number}/_SUCCESS")
-
 
 def latest_versions(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest `version`, nulls lowest. Hot keys are reduced before the shuffle."""
@@ -51,46 +46,101 @@ def latest_versions(rows: DataFrame, key: Sequence[str], version: Sequence[str])
 class KeyedTable:
     """A table in which every key has one current row, the one with the greatest `version`.
 
-    It is a snapshot plus the changes of later steps, so an update writes only the changed rows. Which
-    row wins depends on versions alone: changes may come late, twice or out of order. A deletion is a
-    row like any other, which readers filter out and which keeps older versions from coming back.
+    Which row wins depends on versions alone: changes may come late, twice or out of order. A deletion is a row like
+    any other, which readers filter out and which keeps older versions from coming back.
+
+    Keys are hashed to buckets, and a step touches only the buckets of its keys. Each bucket has a fixed set of
+    folders, its *slots*. Slots 0 and 1 take turns at holding its merged rows, and the others hold the changes since,
+    so storage is bounded. A step writes only to slots that are not in use, and then names them in the manifest.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], version: Sequence[str]):
-        self._snapshots = NumberedParts(spark, f"{folder}/snapshots", schema)
-        self._changes = NumberedParts(spark, f"{folder}/changes", schema)
-        self._key, self._version = list(key), list(version)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        key: Sequence[str],
+        version: Sequence[str],
+        n_buckets: int | None = None,
+        max_changes: int = 15,
+    ):
+        """A new table gets `n_buckets`, by default one per shuffle partition. Each holds `max_changes` unmerged."""
+        self._spark, self._folder, self._schema = spark, folder, schema
+        self._key, self._version, self._max_changes = list(key), list(version), max_changes
+        self._n_new_buckets = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     @property
-    def is_loaded(self) -> bool:
-        """Whether there is a snapshot."""
-        return self._snapshots.latest() is not None
+    def step(self) -> int | None:
+        """The number of the last step that was completed, if any."""
+        return self._manifest()["step"]
 
     def load(self, rows: DataFrame) -> None:
-        """Store the first rows, one per key, as step 0."""
-        self._snapshots.write(0, rows)
-
-    def upsert(self, step: int, rows: DataFrame, compact_every: int = 32) -> None:
-        """Store the changed rows of `step`, counting from 1. Now and then fold all changes into a new snapshot."""
-        self._changes.write(step, rows)
-        if step % compact_every == 0 and self._snapshots.latest(up_to=step) != step:
-            self._snapshots.write(step, self.read(up_to=step))
-
-    def read(self, up_to: int | None = None) -> DataFrame:
-        """The current rows, or those as of a step. Only keys that changed are regrouped."""
-        snapshot, changes = self._layers(up_to)
-        changed_keys = changes.select(*self._key).distinct()
-        changed = snapshot.join(changed_keys, self._key, "left_semi").unionByName(changes)
-        unchanged = snapshot.join(changed_keys, self._key, "left_anti")
-        return unchanged.unionByName(latest_versions(changed, self._key, self._version))
-
-    def look_up(self, keys: DataFrame, up_to: int | None = None) -> DataFrame:
-        """The current rows of the distinct `keys` alone."""
-        snapshot, changes = self._layers(up_to)
-        found = snapshot.unionByName(changes).join(keys.select(*self._key), self._key, "left_semi")
-        return latest_versions(found, self._key, self._version)
-
-    def _layers(self, up_to: int | None) -> tuple[DataFrame, DataFrame]:
-        base = self._snapshots.latest(up_to)
-        snapshot = self._snapshots.read() if base is None else self._snapshots.read(base)
-        return snapshot, self._changes.read(*self._changes.numbers(base or 0, up_to))
+        """Store the first rows, one per key, as step 0, in place of all others."""
+        old = self._manifest()["slots"]
+        self._commit(0, rows, {bucket: [_spare_slot(slots)] for bucket, slots in enumerate(old)}, old)
+
+    def upsert(self, step: int, rows: DataFrame) -> None:
+        """Store the changed rows of `step`, one per key. A bucket with no room for more changes is merged."""
+        old = self._manifest()["slots"]
+        with cached(rows):
+            touched = self._buckets_of(rows, len(old))
+            full = {bucket: old[bucket] for bucket in touched if not 0 < len(old[bucket]) <= self._max_changes}
+            new = {bucket: [*old[bucket], len(old[bucket]) + 1] for bucket in touched}
+            new |= {bucket: [_spare_slot(slots)] for bucket, slots in full.items()}
+            written = rows
+            if any(full.values()):
+                is_full = self._bucket(len(old)).isin(list(full))
+                merged = self._latest(rows.where(is_full).unionByName(self._scan(full)))
+                written = rows.where(~is_full).unionByName(merged)
+            self._commit(step, written, new, old)
+
+    def read(self) -> DataFrame:
+        """The current rows, from one scan. Only buckets with unmerged changes are regrouped."""
+        buckets = list(enumerate(self._manifest()["slots"]))
+        merged = self._scan({bucket: slots for bucket, slots in buckets if len(slots) == 1})
+        changed = self._scan({bucket: slots for bucket, slots in buckets if len(slots) > 1})
+        return merged.unionByName(self._latest(changed))
+
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The current rows of the distinct `keys`, from their buckets alone."""
+        slots = self._manifest()["slots"]
+        stored = self._scan({bucket: slots[bucket] for bucket in self._buckets_of(keys, len(slots))})
+        return self._latest(stored.join(keys.select(*self._key), self._key, "left_semi"))
+
+    def _manifest(self) -> dict:
+        """The last `step`, and for each bucket the `slots` in use, that of its merged rows first."""
+        path = f"{self._folder}/manifest.json"
+        if exists(self._spark, path):
+            return read_json(self._spark, path)
+        return {"step": None, "slots": [[]] * self._n_new_buckets}
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self._key), F.lit(n_buckets)).cast("int")
+
+    def _buckets_of(self, rows: DataFrame, n_buckets: int) -> list[int]:
+        return [row[0] for row in rows.select(self._bucket(n_buckets)).distinct().collect()]
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_versions(rows, self._key, self._version)
+
+    def _scan(self, slots: dict[int, list[int]]) -> DataFrame:
+        paths = [f"{self._folder}/rows/bucket={bucket}/slot={slot}" for bucket in slots for slot in slots[bucket]]
+        if not paths:
+            return frame_of_rows(self._spark, self._schema, [])
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def _commit(self, step: int, rows: DataFrame, new: dict[int, list[int]], old: list[list[int]]) -> None:
+        """Write each row to the last of its bucket's `new` slots. A bucket that gets no row is left without slots."""
+        targets = [new.get(bucket, [0])[-1] for bucket in range(len(old))]
+        placed = rows.withColumn("bucket", self._bucket(len(old))).withColumn("slot", lookup(targets, "int", "bucket"))
+        observed = Observed(placed.repartition("bucket"), "collect_set(bucket) AS buckets")
+        replace_partitions(observed.rows, f"{self._folder}/rows", "bucket", "slot")
+        filled = set(observed.values()["buckets"])
+        changed = {bucket: slots if bucket in filled else [] for bucket, slots in new.items()}
+        manifest = {"step": step, "slots": [changed.get(bucket, slots) for bucket, slots in enumerate(old)]}
+        write_json(self._spark, f"{self._folder}/manifest.json", manifest)
+
+
+def _spare_slot(slots: list[int]) -> int:
+    """Of the two slots for merged rows, one that is not in use."""
+    return 1 - slots[0] if slots else 0

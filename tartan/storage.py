@@ -5,6 +5,8 @@ Every path goes through Hadoop's file system layer, so local, HDFS and object st
 
 import atexit
 import json
+import logging
+import re
 import shutil
 import tempfile
 import uuid
@@ -15,6 +17,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tartan.errors import InvalidSettings, StateConflict
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 OUTPUT_MARKER = "_TARTAN"
 
@@ -38,6 +42,14 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, output: str | None, label: str) -> str:
+    """The folder that the caller chose for a job's results, or else a new work folder, whose path is logged."""
+    if output is None:
+        output = work_folder(spark, label)
+        log.info("no output folder was given; results go to %s", output)
+    return output
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """A new work folder that is removed when the block ends."""
@@ -60,13 +72,20 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def output_writer(frame: DataFrame, path: str) -> Iterator[DataFrameWriter]:
-    """A writer that may replace an earlier run's output at `path`, which is known by its marker, but nothing else."""
+    """A writer that may replace an earlier run's output at `path`, but nothing else.
+
+    Finished output is known by a marker inside it. Overwriting removes that marker, so for the length of the write a
+    claim stands beside the folder. A run that dies leaves its claim, and the next one may replace what it wrote.
+    """
     spark, marker = frame.sparkSession, f"{path}/{OUTPUT_MARKER}"
-    if not exists(spark, marker) and list_names(spark, path):
+    file_system, folder = _locate(spark, path)
+    _, claim = _locate(spark, f"{file_system.makeQualified(folder).getParent()}/{OUTPUT_MARKER}.{folder.getName()}")
+    if not (exists(spark, marker) or file_system.exists(claim)) and list_names(spark, path):
         raise StateConflict(f"{path} holds files that are not the output of an earlier run")
+    file_system.create(claim).close()
     yield frame.write.mode("overwrite")
-    file_system, location = _locate(spark, marker)
-    file_system.createNewFile(location)
+    file_system.createNewFile(_locate(spark, marker)[1])
+    file_system.delete(claim, False)
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
@@ -114,6 +133,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def folders_holding(spark: SparkSession, folder: str, file_name: str) -> list[str]:
+    """The names of the folders directly in `folder` that hold a file of this name, from one listing."""
+    escaped = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, pattern = _locate(spark, f"{escaped}/*/{file_name}")
+    return [status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or []]
+
+
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
     """Write a small document under a hidden name and rename it, so readers never see half of it."""
     file_system, target = _locate(spark, path)

@@ -57,8 +57,8 @@ class CurrentAssignments(StreamJob):
         self._table = KeyedTable(spark, f"{folder}/table", self.SCHEMA, ["row_id"], VERSION)
 
     def load(self, rows: DataFrame) -> None:
-        """Fill the table from the stored matrix, before the first batch. Once it is filled, this does nothing."""
-        if not self._table.is_loaded:
+        """Fill the table from the stored matrix, before the first batch. Later, this does nothing."""
+        if self._table.step is None:
             self._table.load(assign_rows(first_versions(rows), self.model).drop("features"))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
