@@ -3,7 +3,6 @@
 from dataclasses import replace
 from datetime import date
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,7 +11,7 @@ from tartan.frames import Observed, frame_of_rows
 from tartan.models import BlockModel
 from tartan.operators.matrix import complete_rows
 from tartan.sources.model_store import has_model, load_model, load_with_details, save_model
-from tartan.storage import list_names, replace_partitions
+from tartan.storage import exists, list_names, replace_partitions
 from tartan.streaming.base import StreamJob, first_deliveries
 from tartan.training.coclustering import BlockFit, iterate
 from tartan.training.passes import scanned_matrix
@@ -49,14 +48,16 @@ class DailyRefit(StreamJob):
 
     def blocks_by_day(self) -> DataFrame:
         """Per trained day and block: its `prototype` and `n_cols` after that day."""
-        return frame_of_rows(
-            self.spark,
-            "received_day date, row_cluster int, col_cluster int, prototype double, n_cols int",
-            (
-                (day, row_cluster, col_cluster, prototype, model.column_counts[col_cluster])
-                for day, model in self.versions().items()
-                for (row_cluster, col_cluster), prototype in np.ndenumerate(model.prototypes)
-            ),
+        schema = "model struct<prototypes: array<array<double>>, col_clusters: array<int>>"
+        if exists(self.spark, f"{self.folder}/versions"):
+            saved = self.spark.read.json(f"{self.folder}/versions", schema, recursiveFileLookup=True)
+            saved = saved.selectExpr("date(element_at(split(_metadata.file_path, '/'), -2)) AS received_day", "model")
+        else:
+            saved = frame_of_rows(self.spark, f"received_day date, {schema}", [])
+        return (
+            saved.selectExpr("received_day", "model.col_clusters", "posexplode(model.prototypes) AS (row_cluster, row)")
+            .selectExpr("* EXCEPT (row)", "posexplode(row) AS (col_cluster, prototype)")
+            .selectExpr("* EXCEPT (col_clusters)", "size(filter(col_clusters, own -> own = col_cluster)) AS n_cols")
         )
 
     def _days(self) -> list[date]:

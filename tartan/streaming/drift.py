@@ -1,33 +1,61 @@
 """Scoring the feed with a model that is retrained, without stopping the stream, when its error degrades."""
 
 import logging
-from dataclasses import asdict, astuple, dataclass
+import math
+from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tartan.frames import Observed, frame_of_rows
-from tartan.functions.batches import TIE_TOLERANCE
+from tartan.functions.batches import HUGE, TIE_TOLERANCE
 from tartan.models import BlockModel
 from tartan.operators.assignment import score_rows
 from tartan.operators.matrix import complete_rows
 from tartan.sources.keyed_table import NumberedParts
 from tartan.sources.model_store import load_model, save_model
-from tartan.storage import list_names, read_json, write_json
+from tartan.storage import exists, read_json, write_json
 from tartan.streaming.base import StreamJob, first_deliveries
 from tartan.training.coclustering import fit_blocks
 from tartan.training.settings import DOUBLE_KMEANS, FitSettings
 
 log = logging.getLogger(__name__)
 
+# An error below this share of the model's mean squared value counts as that much, so that it has a logarithm.
+ERROR_FLOOR = 1e-9
+
+
+class Errors(NamedTuple):
+    """Moments of the logarithms of some rows' squared errors. On that scale a few wild rows cannot sway the mean."""
+
+    n_rows: int = 0
+    total: float = 0.0
+    squares: float = 0.0
+
+    def plus(self, other: "Errors") -> "Errors":
+        """The moments of both sets of rows together."""
+        return Errors(*map(sum, zip(self, other)))
+
+    @property
+    def mean(self) -> float:
+        """The logarithm of the typical error, which is the geometric mean."""
+        return self.total / self.n_rows
+
+    @property
+    def standard_error(self) -> float:
+        """By how much `mean` varies by chance."""
+        return math.sqrt(max(self.squares - self.total * self.mean, 0) / (self.n_rows - 1) / self.n_rows)
+
 
 @dataclass
 class Check:
     """What the monitor knew after a batch: all that is needed to go on with the next one.
 
-    The window is the run of batches since the last verdict. `baseline` is the mean error per row that
-    the model in `next_version` is expected to keep.
+    The `window` is the run of batches since the last verdict. `expected` is the first window that the
+    model in `next_version` scored, once there is one.
     """
 
     batch_no: int = -1
@@ -36,27 +64,30 @@ class Check:
     model_version: int = 0
     verdict: str = "waiting"
     next_version: int = 0
+    typical_error: float | None = None
     baseline: float | None = None
     window_start: int = 0
-    window_rows: int = 0
-    window_error: float = 0.0
+    window: Errors = Errors()
+    expected: Errors = Errors()
+
+    def __post_init__(self):
+        self.window, self.expected = Errors(*self.window), Errors(*self.expected)
 
 
 class DriftMonitor(StreamJob):
     """Scores every message once with the current model, and checks that model on each window of `min_rows` rows.
 
-    A window whose mean error is within `max_ratio` times the baseline is 'steady'. Otherwise the model
-    is trained further on that window ('retrained'): it scores from the next batch on, and its error
-    there is the new baseline. `baseline` is the first model's known mean error per row. Without one,
-    that model is fitted to the first window ('calibrated'), as a poor fit's error would hide the drift.
+    The first window that a model scores sets its 'baseline', so that comes from rows it was not trained on. A later
+    window is 'steady' unless its typical error is above `max_ratio` times the baseline, and above the baseline by
+    more than `min_deviations` standard errors. Then the model is trained further on that window ('retrained'), and
+    scores from the next batch on. Features are kept only for the current window.
     """
 
-    SCORES_SCHEMA = (
-        "arrival_id bigint, row_id bigint, features array<double>, row_cluster int, sq_dist double, model_version int"
-    )
+    WINDOW_SCHEMA = "arrival_id bigint, row_id bigint, features array<double>"
+    SCORES_SCHEMA = "arrival_id bigint, row_id bigint, row_cluster int, sq_dist double, model_version int"
     CHECKS_SCHEMA = (
         "batch_no int, n_rows bigint, mean_sq_dist double, model_version int, verdict string, next_version int,"
-        " baseline double, window_start int, window_rows bigint, window_error double"
+        " typical_error double, baseline double"
     )
 
     def __init__(
@@ -64,14 +95,16 @@ class DriftMonitor(StreamJob):
         spark: SparkSession,
         folder: str,
         model: BlockModel,
-        baseline: float | None = None,
         max_ratio: float = 1.1,
+        min_deviations: float = 3.0,
         min_rows: int = 1000,
         settings: FitSettings = DOUBLE_KMEANS,
     ):
-        super().__init__(spark, folder, model)
-        self._baseline, self._max_ratio, self._settings = baseline, max_ratio, settings
-        self._min_rows = max(min_rows, model.n_row_clusters)
+        rule = {"max_ratio": max_ratio, "min_deviations": min_deviations, "min_rows": min_rows}
+        super().__init__(spark, folder, model, rule | settings.to_dict())
+        self._max_ratio, self._min_deviations, self._settings = max_ratio, min_deviations, settings
+        self._min_rows = max(min_rows, model.n_row_clusters, 2)
+        self._window = NumberedParts(spark, f"{folder}/window", self.WINDOW_SCHEMA)
         self._scores = NumberedParts(spark, f"{folder}/scores", self.SCORES_SCHEMA)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -80,25 +113,22 @@ class DriftMonitor(StreamJob):
 
     def apply_batch(self, rows: DataFrame, batch_no: int) -> None:
         """Score and check one batch. It depends only on the check before it, so a replay gives the same result."""
-        last = self._check(batch_no - 1) if batch_no else Check(baseline=self._baseline)
-        scored = score_rows(rows, self.version(last.next_version), TIE_TOLERANCE)
-        observed = Observed(scored, "count(*) AS n_rows", "coalesce(sum(sq_dist), 0) AS error")
-        self._scores.write(batch_no, observed.rows.withColumn("model_version", F.lit(last.next_version)))
-        n_rows, error = observed.values().values()
-
-        window = last if last.verdict == "waiting" else Check(window_start=batch_no)
+        last = Check(**read_json(self.spark, f"{self.folder}/checks/{batch_no - 1}.json")) if batch_no else Check()
+        open_window = last if last.verdict == "waiting" else Check(window_start=batch_no)
+        part = batch_no - open_window.window_start
+        self._window.write(part, rows)
+        mean_sq_dist, errors = self._score(self._window.read(part), batch_no, last.next_version)
         check = Check(
             batch_no=batch_no,
-            n_rows=n_rows,
-            mean_sq_dist=error / n_rows if n_rows else None,
+            n_rows=errors.n_rows,
+            mean_sq_dist=mean_sq_dist,
             model_version=last.next_version,
             next_version=last.next_version,
-            baseline=last.baseline,
-            window_start=window.window_start,
-            window_rows=window.window_rows + n_rows,
-            window_error=window.window_error + error,
+            window_start=open_window.window_start,
+            window=open_window.window.plus(errors),
+            expected=last.expected,
         )
-        if check.window_rows >= self._min_rows:
+        if check.window.n_rows >= self._min_rows:
             self._decide(check)
         write_json(self.spark, f"{self.folder}/checks/{batch_no}.json", asdict(check))
 
@@ -112,21 +142,29 @@ class DriftMonitor(StreamJob):
 
     def checks(self) -> DataFrame:
         """One row per batch: its size and error, the version that scored it, and what was decided after it."""
-        n_batches = len(list_names(self.spark, f"{self.folder}/checks"))
-        checks = (astuple(self._check(batch_no)) for batch_no in range(n_batches))
-        return frame_of_rows(self.spark, self.CHECKS_SCHEMA, checks).drop("window_start", "window_rows", "window_error")
-
-    def _check(self, batch_no: int) -> Check:
-        return Check(**read_json(self.spark, f"{self.folder}/checks/{batch_no}.json"))
+        if not exists(self.spark, f"{self.folder}/checks"):
+            return frame_of_rows(self.spark, self.CHECKS_SCHEMA, [])
+        return self.spark.read.json(f"{self.folder}/checks", self.CHECKS_SCHEMA)
+
+    def _score(self, rows: DataFrame, batch_no: int, version: int) -> tuple[float | None, Errors]:
+        model = self.version(version)
+        floor = max(ERROR_FLOOR * float(np.square(model.centres).mean()), 1 / HUGE)
+        log_error = f"ln(least(greatest(sq_dist, {floor!r}D), {HUGE!r}D))"
+        moments = "count(*) AS n_rows", f"sum({log_error}) AS total", f"sum(pow({log_error}, 2)) AS squares"
+        scored = Observed(score_rows(rows, model, TIE_TOLERANCE).drop("features"), "avg(sq_dist) AS mean", *moments)
+        self._scores.write(batch_no, scored.rows.withColumn("model_version", F.lit(version)))
+        found = scored.values()
+        return found["mean"], Errors(*(found[name] or 0 for name in Errors._fields))
 
     def _decide(self, check: Check) -> None:
-        error = check.window_error / check.window_rows
-        if check.baseline is not None and error <= self._max_ratio * check.baseline:
-            check.verdict = "steady"
+        check.verdict = "steady" if check.expected.n_rows else "baseline"
+        window, expected = check.window, check.expected if check.expected.n_rows else check.window
+        check.typical_error, check.baseline, check.expected = math.exp(window.mean), math.exp(expected.mean), expected
+        by_chance = self._min_deviations * math.hypot(window.standard_error, expected.standard_error)
+        if window.mean - expected.mean <= max(math.log(self._max_ratio), by_chance):
             return
-        log.info("batch %d: error %.6g against a baseline of %s; training", check.batch_no, error, check.baseline)
-        window = self._scores.read(*range(check.window_start, check.batch_no + 1))
-        fit = fit_blocks(window, self.version(check.model_version), self._settings)
-        check.verdict = "calibrated" if check.baseline is None else "retrained"
-        check.next_version, check.baseline = check.model_version + 1, fit.totals.squared_error / fit.totals.n_rows
+        log.info("batch %d: error %.6g against %.6g; training", check.batch_no, check.typical_error, check.baseline)
+        rows = self._window.read(*range(check.batch_no - check.window_start + 1))
+        fit = fit_blocks(rows, self.version(check.model_version), self._settings)
+        check.verdict, check.next_version, check.expected = "retrained", check.model_version + 1, Errors()
         save_model(self.spark, f"{self.folder}/versions/{check.next_version}", fit.model, fit.report())

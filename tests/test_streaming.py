@@ -142,21 +142,39 @@ def test_each_day_is_trained_once_on_all_of_its_rows(spark, folder, deliver):
     assert_trained_on(slice(None), [1, 2, 5])
 
 
-def test_a_degraded_model_is_replaced_while_the_stream_runs(spark, folder, deliver):
-    def batch(first_id: int, rows, shift: float = 0.0) -> list[tuple]:
-        return [message(first_id + number, [cell + shift for cell in row]) for number, row in enumerate(rows)]
+def noisy_batch(random, number: int, shift: float = 0.0, size: int = 40) -> list[tuple]:
+    rows = random.normal(np.tile(FOUR_ROWS, (size // 4, 1)) + shift)
+    return [message(1000 * number + place, row.tolist()) for place, row in enumerate(rows)]
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_a_feed_without_drift_causes_no_training(spark, folder, seed):
+    job, random = DriftMonitor(spark, folder, FITTED_MODEL, min_rows=40), np.random.default_rng(seed)
+    for number in range(6):
+        wild = [message(-number, [1e6] * 4)] * (number % 2)
+        job.apply_batch(frame_of_rows(spark, FEED_SCHEMA, noisy_batch(random, number) + wild), number)
+    assert [check.verdict for check in sorted(job.checks().collect())] == ["baseline"] + ["steady"] * 5
+    assert [path.name for path in Path(folder, "window").iterdir()] == ["0"]
 
-    job = DriftMonitor(spark, folder, ROUGH_MODEL, min_rows=4)
-    deliver(job, batch(0, FOUR_ROWS), batch(0, FOUR_ROWS), batch(10, [A, B], 1.0), batch(20, [C, D], 1.0))
+
+def test_a_degraded_model_is_replaced_while_the_stream_runs(spark, folder, deliver):
+    job, random = DriftMonitor(spark, folder, FITTED_MODEL, min_rows=40), np.random.default_rng(0)
+    assert job.checks().collect() == []
+    first = noisy_batch(random, 0)
+    deliver(job, first, first, noisy_batch(random, 1, 2.0, size=20), noisy_batch(random, 2, 2.0, size=20))
     forget_last_commit(job)
-    deliver(job, batch(30, FOUR_ROWS, 1.0))
-    expected = [
-        (0, 4, 33.0, 0, "calibrated", 1, 1.25),
-        (1, 0, None, 1, "waiting", 1, 1.25),
-        (2, 2, 4.25, 1, "waiting", 1, 1.25),
-        (3, 2, 6.25, 1, "retrained", 2, 1.25),
-        (4, 4, 1.25, 2, "steady", 2, 1.25),
+    deliver(job, noisy_batch(random, 3, 2.0), noisy_batch(random, 4, 2.0))
+    checks = sorted(job.checks().collect())
+    assert [(check.n_rows, check.model_version, check.verdict) for check in checks] == [
+        (40, 0, "baseline"),
+        (0, 0, "waiting"),
+        (20, 0, "waiting"),
+        (20, 0, "retrained"),
+        (40, 1, "baseline"),
+        (40, 1, "steady"),
     ]
-    assert_rows(job.checks(), expected)
-    assert job.version(2).prototypes == pytest.approx(FITTED_MODEL.prototypes + 1)
-    assert_rows(job.scores().groupBy("model_version").count(), [(0, 4), (1, 4), (2, 4)])
+    assert max(check.mean_sq_dist for check in checks[4:]) < checks[3].mean_sq_dist / 2
+    assert job.version(1).prototypes == pytest.approx(FITTED_MODEL.prototypes + 2, abs=0.5)
+    assert_rows(job.scores().groupBy("model_version").count(), [(0, 80), (1, 80)])
+    with pytest.raises(StateConflict, match="settings"):
+        DriftMonitor(spark, folder, FITTED_MODEL, min_rows=40, max_ratio=2.0)
