@@ -9,14 +9,14 @@ from dataclasses import fields, replace
 
 from pyspark.sql import SparkSession
 
-from tartan.errors import TartanError
+from tartan.errors import TartanError, TooFewRows
 from tartan.functions.batches import TIE_TOLERANCE
+from tartan.operators.matrix import matrix_shape
 from tartan.plans.csv_jobs import apply_model_to_csv, cocluster_csv, load_csv
 from tartan.plans.labeled_jobs import export_labeled, train_and_export_labeled
-from tartan.plans.scoring import store_assignments
+from tartan.plans.scoring import store_assignments, store_reorganized
 from tartan.session import create_session
-from tartan.sources.delimited import SEMICOLONS_OR_SPACES, validate_csv
-from tartan.sources.lines import read_lines
+from tartan.sources.delimited import SEMICOLONS_OR_SPACES, common_width, validate_csv
 from tartan.sources.model_store import load_map, load_model, save_model
 from tartan.storage import write_table
 from tartan.streaming.csv_folder import CsvFolderCounts, watch_folder
@@ -26,12 +26,14 @@ from tartan.training.maps import UNTIL_CONVERGED, MapFit
 from tartan.training.resumable import fit_resumably
 from tartan.training.settings import (
     DEFAULT_SEED,
+    DEFAULT_SHAPE,
     DOUBLE_KMEANS,
     FAR_WEIGHTED,
     KERNELS,
     STEP_ORDERS,
     TOPOLOGICAL,
     Schedule,
+    shape_of_map,
 )
 from tartan.training.starts import random_model
 
@@ -43,13 +45,31 @@ def _settings(defaults: Schedule, args: argparse.Namespace) -> Schedule:
     return replace(defaults, **{name: value for name, value in given.items() if value is not None})
 
 
+def _shape(args: argparse.Namespace) -> tuple[int, int]:
+    """The cluster counts. A far-weighted model is sized as a map, 10 by 10 unless another is given."""
+    map_size = args.map_size or (DEFAULT_SHAPE if args.method == "far-weighted" else None)
+    defaults = shape_of_map(*map_size) if map_size else DEFAULT_SHAPE
+    given = args.row_clusters, args.col_clusters
+    return tuple(default if count is None else count for count, default in zip(given, defaults))
+
+
+def _width_of_input(spark: SparkSession, args: argparse.Namespace) -> int:
+    if "separator" in args:
+        return common_width(spark, args.input, args.separator)
+    if "has_class" in args:
+        return common_width(spark, args.input, has_class=args.has_class)
+    if width := matrix_shape(spark.read.parquet(args.input)).first().common_width:
+        return width
+    raise TooFewRows("the matrix has no rows to take the width from")
+
+
 def _outcome(fit: BlockFit | MapFit) -> dict:
     return {**summarize(fit.history), "n_rows": fit.totals.n_rows, "squared_error": fit.totals.squared_error}
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Report per CSV file how many lines would load and why the others would not."""
-    report = validate_csv(read_lines(spark, args.input), args.width, args.has_class)
+    report = validate_csv(spark, args.input, args.width, args.has_class)
     stored = write_table(report, f"{args.output}/validation")
     return stored.selectExpr(*(f"sum({name}) AS {name}" for name in stored.columns[1:])).first().asDict()
 
@@ -61,13 +81,14 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def _cocluster(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Train on CSV files and write them back with rows and columns reordered."""
+    n_row_clusters, n_col_clusters = _shape(args)
     _, fit = cocluster_csv(
         spark,
         args.input,
         args.output,
         width=args.width,
-        n_row_clusters=args.row_clusters,
-        n_col_clusters=args.col_clusters,
+        n_row_clusters=n_row_clusters,
+        n_col_clusters=n_col_clusters,
         settings=_settings(METHODS[args.method], args),
         start=args.start and load_model(spark, args.start),
         seed=args.seed,
@@ -97,7 +118,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> dict:
     if args.start:
         start = load_model(spark, args.start).require_width(args.width)
     else:
-        start = random_model(rows, args.width, args.row_clusters, args.col_clusters, args.seed)
+        start = random_model(rows, args.width, *_shape(args), args.seed)
     fit = fit_resumably(rows, f"{args.output}/progress", settings, start)
     save_model(spark, f"{args.output}/model", fit.model, fit.report())
     return _outcome(fit) | {"n_left_out": fit.n_left_out}
@@ -109,6 +130,12 @@ def _assign(spark: SparkSession, args: argparse.Namespace) -> dict:
     return {"n_rows": store_assignments(rows, args.width, model, args.output, TIE_TOLERANCE).count()}
 
 
+def _reorganize(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Store a Parquet matrix with rows and columns reordered by a saved model."""
+    rows, model = spark.read.parquet(args.input), load_model(spark, args.model)
+    return {"n_rows": store_reorganized(rows, args.width, model, args.output, args.truncate, TIE_TOLERANCE).count()}
+
+
 def _train_map(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Train a self-organizing map on labelled text files, and export every row with its unit as JSON."""
     start = load_map(spark, args.start) if args.start else tuple(args.grid)
@@ -118,27 +145,29 @@ def _train_map(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Export labelled text files as JSON, every row with its nearest unit of a saved map."""
-    exported = export_labeled(spark, args.input, args.output, load_map(spark, args.model), args.separator)
-    return {"n_rows": exported.count()}
+    export_labeled(spark, args.input, args.output, load_map(spark, args.model), args.separator)
+    return {"n_rows": spark.read.text(f"{args.output}/assignments").count()}
 
 
 def _parser() -> argparse.ArgumentParser:
-    width, model, csv, text, whole, training, blocks, grid, watching = (
-        argparse.ArgumentParser(add_help=False) for _ in range(9)
+    width, model, csv, text, whole, cut, training, blocks, grid, watching = (
+        argparse.ArgumentParser(add_help=False) for _ in range(10)
     )
-    width.add_argument("--width", type=int, required=True, help="number of columns, not counting the class")
+    width.add_argument("--width", type=int, help="number of columns without the class; by default the most common")
     model.add_argument("--model", required=True, help="folder of a saved model")
     csv.add_argument("--no-class", dest="has_class", action="store_false", help="lines do not end in a class")
     text.add_argument("--separator", default=SEMICOLONS_OR_SPACES, help="pattern between fields (%(default)s)")
     whole.add_argument("--keep-decimals", dest="truncate", action="store_false", help="do not cut to whole numbers")
+    cut.add_argument("--truncate", action="store_true", help="cut values to whole numbers")
     training.add_argument("--start", help="folder of a saved model to go on from, instead of a random start")
     training.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the random start (%(default)s)")
     training.add_argument("--iterations", type=int, help="most iterations to run")
     training.add_argument("--tolerance", type=float, help="stop once convergence is at most this")
     training.add_argument("--t-max", type=float, help="temperature of the first iteration")
     training.add_argument("--t-min", type=float, help="temperature that training cools towards")
-    blocks.add_argument("--row-clusters", type=int, default=10, help="number of row clusters (%(default)s)")
-    blocks.add_argument("--col-clusters", type=int, default=10, help="number of column clusters (%(default)s)")
+    blocks.add_argument("--row-clusters", type=int, help="number of row clusters (10)")
+    blocks.add_argument("--col-clusters", type=int, help="number of column clusters (10; 100 if far-weighted)")
+    blocks.add_argument("--map-size", type=int, nargs=2, metavar=("A", "B"), help="A row and A * B column clusters")
     blocks.add_argument("--method", choices=METHODS, default="topological", help="preset settings (%(default)s)")
     blocks.add_argument("--kernel", choices=KERNELS, help="overrides the method's neighbourhood")
     blocks.add_argument("--step-order", choices=STEP_ORDERS, help="overrides the method's order of steps")
@@ -156,6 +185,7 @@ def _parser() -> argparse.ArgumentParser:
         ("watch", _watch, [width, model, csv, watching]),
         ("train", _train, [width, blocks, training]),
         ("assign", _assign, [width, model]),
+        ("reorganize", _reorganize, [width, model, cut]),
         ("train-map", _train_map, [width, text, grid, training]),
         ("export", _export, [model, text]),
     ):
@@ -172,7 +202,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tartan").setLevel(logging.INFO)
     try:
-        print(json.dumps(args.run(SparkSession.getActiveSession() or create_session(args.master), args)))
+        spark = SparkSession.getActiveSession() or create_session(args.master)
+        if "width" in args and args.width is None:
+            args.width = _width_of_input(spark, args)
+        print(json.dumps(args.run(spark, args)))
     except TartanError as error:
         print(f"tartan: {error}", file=sys.stderr)
         return 1

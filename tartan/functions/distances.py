@@ -48,11 +48,18 @@ def _per_row(
         sources[kept] = np.arange(len(kept))
         return answers.take(pa.array(sources, mask=sources < 0))
 
-    # The function is deterministic. The flag only stops Catalyst from copying it into filters on its result.
-    function = F.arrow_udf(compare_with_model, from_arrow_type(struct)).asNondeterministic()
+    function = F.arrow_udf(compare_with_model, from_arrow_type(struct))
     return function(*(columns or map(F.expr, layout.COLUMNS)))
 
 
+def computed_once(match: Column) -> Column:
+    """`match`, for `withColumn`, in a form that Catalyst does not copy into later filters on its result.
+
+    Filters on other columns still pass it and reach the scan.
+    """
+    return F.explode(F.array(match))
+
+
 def nearest_centre(
     centres: np.ndarray, tolerance: float = 0.0, layout: Layout = DenseRows, columns: Sequence[Column] = ()
 ) -> Column:

@@ -15,15 +15,25 @@ from pyspark.sql import functions as F
 
 from tartan.errors import TooFewRows
 from tartan.functions.batches import TIE_TOLERANCE, DenseRows, IncompleteRows, Layout
-from tartan.functions.distances import nearest_centre
+from tartan.functions.distances import computed_once, nearest_centre
 from tartan.functions.vectors import constant_array
 from tartan.models import BlockModel, UnitMap
 from tartan.operators.matrix import matrix_shape
 from tartan.operators.ordering import reorganize_rows
 from tartan.sources.model_store import load_with_details, save_model
+from tartan.storage import checkpoint
 from tartan.training.coclustering import fit_blocks
-from tartan.training.maps import UNTIL_CONVERGED, fit_map
-from tartan.training.settings import DEFAULT_SEED, DOUBLE_KMEANS, TOPOLOGICAL, FitSettings, Schedule
+from tartan.training.maps import fit_map
+from tartan.training.settings import (
+    DEFAULT_SEED,
+    DEFAULT_SHAPE,
+    DOUBLE_KMEANS,
+    FAR_WEIGHTED,
+    TOPOLOGICAL,
+    FitSettings,
+    Schedule,
+    shape_of_map,
+)
 from tartan.training.starts import random_map, random_model
 
 
@@ -59,10 +69,13 @@ class _TrainingParams(HasFeaturesCol, HasPredictionCol, HasMaxIter, HasTol, HasS
         is_vector = isinstance(dataset.schema[name].dataType, VectorUDT)
         return vector_to_array(dataset[name]) if is_vector else dataset[name].cast("array<double>")
 
+    def _has_ids(self, dataset: DataFrame) -> bool:
+        return self.getOrDefault(self.idCol) in dataset.columns or self.isSet(self.idCol)
+
     def _matrix(self, dataset: DataFrame) -> DataFrame:
-        """The dataset as (row_id, features). Without an id column, a hash of the values stands in."""
-        features, id_name = self._features(dataset), self.getOrDefault(self.idCol)
-        row_id = dataset[id_name] if id_name in dataset.columns or self.isSet(self.idCol) else F.xxhash64(features)
+        """The dataset as (row_id, features). Without an id column, a hash of the values seeds the random start."""
+        features = self._features(dataset)
+        row_id = dataset[self.getOrDefault(self.idCol)] if self._has_ids(dataset) else F.xxhash64(features)
         return dataset.select(row_id.alias("row_id"), features.alias("features"))
 
     def _width(self, rows: DataFrame) -> int:
@@ -75,7 +88,7 @@ class _TrainingParams(HasFeaturesCol, HasPredictionCol, HasMaxIter, HasTol, HasS
         outputs = {self.getPredictionCol(): prediction}
         if self.isDefined(self.distanceCol):
             outputs[self.getOrDefault(self.distanceCol)] = F.col("_match.sq_dist")
-        return dataset.withColumn("_match", match).withColumns(outputs).drop("_match")
+        return dataset.withColumn("_match", computed_once(match)).withColumns(outputs).drop("_match")
 
 
 class _CoClusteringParams(_TrainingParams):
@@ -138,9 +151,16 @@ class CoClusteringModel(_FittedModel, _CoClusteringParams):
         """Every column's cluster and its place after reordering."""
         return self.state.columns(SparkSession.active())
 
-    def reorganize(self, dataset: DataFrame) -> DataFrame:
-        """The dataset's complete rows with both axes ordered so that blocks are contiguous."""
-        return reorganize_rows(self._matrix(dataset), self.state, TIE_TOLERANCE)
+    def reorganize(self, dataset: DataFrame, truncate: bool = False) -> DataFrame:
+        """The dataset's complete rows with both axes ordered so that blocks are contiguous.
+
+        `truncate` cuts the values to whole numbers. Rows without an id column get distinct ids in the order in which
+        they come, and are stored with them first so that a repeated task cannot give out others.
+        """
+        rows = self._matrix(dataset)
+        if not self._has_ids(dataset):
+            rows = checkpoint(rows.withColumn("row_id", F.monotonically_increasing_id()))
+        return reorganize_rows(rows, self.state, TIE_TOLERANCE, truncate)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         match = nearest_centre(self.state.centres, TIE_TOLERANCE, self._layout(), [self._features(dataset)])
@@ -154,13 +174,13 @@ class TopologicalCoClustering(Estimator, _CoClusteringParams, DefaultParamsReada
     is not saved with the estimator.
     """
 
-    DEFAULTS = TOPOLOGICAL
+    DEFAULTS, SHAPE = TOPOLOGICAL, DEFAULT_SHAPE
 
     def __init__(self, *, initialModel: BlockModel | None = None, **params):
         super().__init__()
         self.initialModel = initialModel
         steps = {"kernel": self.DEFAULTS.kernel, "stepOrder": self.DEFAULTS.step_order}
-        self._configure(self.DEFAULTS, params, numRowClusters=10, numColClusters=10, **steps)
+        self._configure(self.DEFAULTS, params, numRowClusters=self.SHAPE[0], numColClusters=self.SHAPE[1], **steps)
 
     def _fit(self, dataset: DataFrame) -> CoClusteringModel:
         kernel, step_order = self.getOrDefault(self.kernel), self.getOrDefault(self.stepOrder)
@@ -177,6 +197,18 @@ class DoubleKMeans(TopologicalCoClustering):
     DEFAULTS = DOUBLE_KMEANS
 
 
+class FarWeightedCoClustering(TopologicalCoClustering):
+    """Co-clustering in which distant blocks weigh most, for reproducing models that were trained this way."""
+
+    DEFAULTS, SHAPE = FAR_WEIGHTED, shape_of_map(*DEFAULT_SHAPE)
+
+    @classmethod
+    def forMap(cls, mapRows: int, mapCols: int, **params) -> "FarWeightedCoClustering":
+        """The estimator for a size that is given as a map; see `shape_of_map`."""
+        n_row_clusters, n_col_clusters = shape_of_map(mapRows, mapCols)
+        return cls(numRowClusters=n_row_clusters, numColClusters=n_col_clusters, **params)
+
+
 class SelfOrganizingMapModel(_FittedModel, _MapParams):
     """Predicts the id of a row's nearest unit."""
 
@@ -193,12 +225,16 @@ class SelfOrganizingMapModel(_FittedModel, _MapParams):
 
 
 class SelfOrganizingMap(Estimator, _MapParams, DefaultParamsReadable, DefaultParamsWritable):
-    """A batch self-organizing map, trained until it converges. Parameters are as for `TopologicalCoClustering`."""
+    """A batch self-organizing map. Parameters are as for `TopologicalCoClustering`.
+
+    It cools through all `maxIter` iterations unless `tol` is set: a map that is still hot moves little and looks
+    converged long before it fits.
+    """
 
     def __init__(self, *, initialModel: UnitMap | None = None, **params):
         super().__init__()
         self.initialModel = initialModel
-        self._configure(UNTIL_CONVERGED, params, gridRows=10, gridCols=10, tol=UNTIL_CONVERGED.tolerance)
+        self._configure(Schedule(), params, gridRows=10, gridCols=10)
 
     def _fit(self, dataset: DataFrame) -> SelfOrganizingMapModel:
         rows, grid = self._matrix(dataset), (self.getOrDefault(self.gridRows), self.getOrDefault(self.gridCols))

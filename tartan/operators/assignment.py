@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tartan.functions.batches import DenseRows, Layout
-from tartan.functions.distances import centre_distances, nearest_centre, nearest_two_centres
+from tartan.functions.distances import centre_distances, computed_once, nearest_centre, nearest_two_centres
 from tartan.functions.vectors import lookup
 from tartan.models import BlockModel, UnitMap
 from tartan.operators.matrix import complete_rows, to_cells
@@ -15,7 +15,7 @@ from tartan.operators.matrix import complete_rows, to_cells
 
 def with_match(rows: DataFrame, match: Column, cluster_name: str = "row_cluster") -> DataFrame:
     """Add the fields of a nearest-centre struct as columns, in place of any columns of those names."""
-    matched = rows.withColumn("_match", match)
+    matched = rows.withColumn("_match", computed_once(match))
     names = {field: cluster_name if field == "cluster" else field for field in matched.schema["_match"].dataType.names}
     replaced = ", ".join(["_match", *(name for name in names.values() if name in matched.columns)])
     return matched.selectExpr(f"* EXCEPT ({replaced})", *(f"_match.{field} AS {name}" for field, name in names.items()))

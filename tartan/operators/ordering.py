@@ -3,12 +3,12 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tartan.frames import broadcast_if_small, cached
+from tartan.frames import cached
 from tartan.functions.numbers import truncate_all
-from tartan.functions.vectors import lookup, permute
+from tartan.functions.vectors import constant_array, lookup, permute
 from tartan.models import BlockModel
 from tartan.operators.assignment import assign_rows
 from tartan.operators.matrix import complete_rows, to_cells
@@ -16,6 +16,7 @@ from tartan.storage import checkpoint
 
 # Part files carry five-digit numbers, so their names sort like their rows for this many partitions.
 MAX_ORDERED_PARTITIONS = 100_000
+SLOT_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -26,44 +27,48 @@ class Ordered:
     n_rows: int
 
 
-def with_positions(rows: DataFrame, *order: str, cluster: str | None = None) -> Ordered:
-    """Sort by `order`, which must tell all rows apart, and number the rows from 0 in `row_pos`.
+def in_slots(rows: DataFrame, *keys: str) -> DataFrame:
+    """Sort by `keys`, which must tell all rows apart, and add a `slot` that rises with them, though not without gaps.
 
-    A `cluster` column leads the sort, and adds `cluster_pos`, the place within the cluster. Range
-    partitions are cut by the whole key, so a cluster of any size spreads over many tasks. Each task
-    numbers its own rows, and only the partitions' sizes are fetched to offset those numbers. The
-    sorted rows are checkpointed, since a recomputed sort could cut its ranges elsewhere.
+    Range partitions are cut by the whole key, so a cluster of any size spreads over many tasks. Store the result
+    before using its slots, since a recomputed sort could cut its ranges elsewhere.
     """
-    keys = (cluster, *order) if cluster else order
     too_many = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MAX_ORDERED_PARTITIONS
-    with cached(rows):
-        ranged = rows.repartitionByRange(MAX_ORDERED_PARTITIONS, *keys) if too_many else rows.repartitionByRange(*keys)
-        slots = checkpoint(
-            ranged.sortWithinPartitions(*keys).selectExpr(
-                "*", "spark_partition_id() AS _task", "monotonically_increasing_id() AS _slot"
-            )
-        )
-    runs = slots.groupBy("_task", cluster or F.lit(0).alias("cluster")).agg(F.min("_slot"), F.count("*")).collect()
-
-    shifts = np.zeros(max((run[0] for run in runs), default=0) + 1, dtype=np.int64)
-    sizes = np.zeros(max((run[1] for run in runs), default=0) + 1, dtype=np.int64)
-    n_rows = 0
-    for task, number, first_slot, size in sorted(runs):
-        shifts[task] = n_rows - first_slot
-        sizes[number] += size
-        n_rows += size
-
-    numbered = slots.withColumn("row_pos", F.col("_slot") + lookup(shifts, "bigint", "_task")).drop("_task", "_slot")
+    ranged = rows.repartitionByRange(MAX_ORDERED_PARTITIONS, *keys) if too_many else rows.repartitionByRange(*keys)
+    return ranged.sortWithinPartitions(*keys).withColumn("slot", F.monotonically_increasing_id())
+
+
+def positions_from_slots(stored: DataFrame, cluster: str | None = None) -> Ordered:
+    """Turn the slots of stored rows into `row_pos` from 0, and `cluster_pos` if a `cluster` column led the sort.
+
+    A slot is a task's number followed by 33 bits that count its rows. Only the sizes of the runs of one task and
+    cluster are fetched. As the rows are sorted, there are no more of these than tasks plus clusters.
+    """
+    stored = stored.withColumn("_task", F.shiftright("slot", SLOT_BITS).cast("int"))
+    runs = np.array(stored.groupBy("_task", cluster or F.lit(0).alias("cluster")).count().collect(), dtype=np.int64)
+    tasks, clusters, sizes = runs.reshape(-1, 3).T
+
+    def rows_before(numbers: np.ndarray, name: str) -> Column:
+        totals = np.bincount(numbers, sizes, 1).astype(np.int64)
+        return lookup(np.cumsum(totals) - totals, "bigint", name)
+
+    numbered = stored.withColumn("row_pos", F.col("slot") % (1 << SLOT_BITS) + rows_before(tasks, "_task"))
     if cluster:
-        first_position = lookup(np.cumsum(sizes) - sizes, "bigint", cluster)
-        numbered = numbered.withColumn("cluster_pos", F.col("row_pos") - first_position)
-    return Ordered(numbered, n_rows)
+        numbered = numbered.withColumn("cluster_pos", F.col("row_pos") - rows_before(clusters, cluster))
+    return Ordered(numbered.drop("_task", "slot"), int(sizes.sum()))
+
+
+def with_positions(rows: DataFrame, *order: str, cluster: str | None = None) -> Ordered:
+    """Sort by an optional `cluster` column and then by `order`, keep one stored copy, and number its rows."""
+    keys = (cluster, *order) if cluster else order
+    return positions_from_slots(checkpoint(in_slots(rows, *keys)), cluster)
 
 
-def reorder_rows(rows: DataFrame, model: BlockModel, *keep: str, tolerance: float = 0.0) -> Ordered:
-    """`row_id`, `row_cluster`, the `keep` columns and both positions, in the order (row_cluster, row_id)."""
-    assigned = assign_rows(rows, model, tolerance).select("row_id", "row_cluster", *keep)
-    return with_positions(assigned, "row_id", cluster="row_cluster")
+def reorder_rows(rows: DataFrame, model: BlockModel, tolerance: float = 0.0) -> Ordered:
+    """`row_id`, `row_cluster` and both positions, in the order (row_cluster, row_id)."""
+    # Holding two numbers per row spares the sort's sampling a second scoring of all rows.
+    with cached(assign_rows(rows, model, tolerance).select("row_id", "row_cluster")) as assigned:
+        return with_positions(assigned, "row_id", cluster="row_cluster")
 
 
 def reorder_columns(rows: DataFrame, model: BlockModel) -> DataFrame:
@@ -76,9 +81,18 @@ def reorder_columns(rows: DataFrame, model: BlockModel) -> DataFrame:
     return reordered.withMetadata("features", {"column_order": order})
 
 
-def reorganize_rows(rows: DataFrame, model: BlockModel, tolerance: float = 0.0) -> DataFrame:
+def reorganized_slots(rows: DataFrame, model: BlockModel, tolerance: float = 0.0, truncate: bool = False) -> DataFrame:
+    """Both axes reordered, for storing: `row_id`, `row_cluster`, the permuted `features`, and a `slot`."""
+    order = model.column_order.tolist()
+    cells = permute(F.col("features"), order)
+    features = (truncate_all(cells) if truncate else cells).alias("features", metadata={"column_order": order})
+    assigned = assign_rows(rows, model, tolerance).select("row_id", "row_cluster", "features")
+    return in_slots(assigned, "row_cluster", "row_id").select("row_id", "row_cluster", features, "slot")
+
+
+def reorganize_rows(rows: DataFrame, model: BlockModel, tolerance: float = 0.0, truncate: bool = False) -> DataFrame:
     """Both axes reordered: `row_id`, `row_cluster`, the permuted `features` and both positions, in row order."""
-    return reorder_columns(reorder_rows(rows, model, "features", tolerance=tolerance).rows, model)
+    return positions_from_slots(checkpoint(reorganized_slots(rows, model, tolerance, truncate)), "row_cluster").rows
 
 
 def reorganized_cells(reorganized: DataFrame, model: BlockModel) -> DataFrame:
@@ -101,29 +115,31 @@ def reorganize_lines(rows: DataFrame, model: BlockModel, truncate: bool = True,
     return with_positions(lines, "row_id", cluster="row_cluster")
 
 
+def _with_bands(assigned: DataFrame, starts: list[Row]) -> DataFrame:
+    """Add each row's `band`, by a binary search among the bands' sorted first (row_cluster, row_id, band)."""
+    table = constant_array([start.asDict() for start in starts], "struct<row_cluster: int, row_id: bigint, band: int>")
+    has_begun = F.expr("_next IS NOT NULL AND (_next.row_cluster, _next.row_id) <= (row_cluster, row_id)")
+    banded = assigned.withColumn("_found", F.lit(0))
+    for power in reversed(range(len(starts).bit_length())):
+        probed = banded.withColumn("_next", F.get(table, F.col("_found") + (1 << power)))
+        banded = probed.withColumn("_found", F.col("_found") + F.when(has_begun, 1 << power).otherwise(0))
+    return banded.withColumn("band", F.get(table, "_found")["band"])
+
+
 def reordered_heatmap(rows: DataFrame, model: BlockModel, n_bands: int) -> DataFrame:
     """The reordered matrix shrunk to `n_bands` equal bands of rows: one mean per band and column.
 
-    Only ids are sorted. That gives the id at which each band starts within each cluster, and a second
-    scan adds the cells up by band where they lie.
+    Only ids are sorted. That gives the row at which each band starts, and a second scan adds the cells
+    up by band where they lie.
     """
     ordered = reorder_rows(rows, model)
     n_rows = max(ordered.n_rows, 1)
-    spans = (
+    starts = (
         ordered.rows.withColumn("band", F.expr(f"CAST(row_pos * {n_bands:d} DIV {n_rows} AS int)"))
-        .where(f"cluster_pos = 0 OR band > (row_pos - 1) * {n_bands:d} DIV {n_rows}")
-        .selectExpr(
-            "row_cluster",
-            "band",
-            "row_id AS first_id",
-            "lead(row_id) OVER (PARTITION BY row_cluster ORDER BY row_id) AS next_id",
-        )
-    )
-    banded = (
-        assign_rows(rows, model)
-        .join(broadcast_if_small(spans, 4 * (n_bands + model.n_row_clusters)), "row_cluster")
-        .where("row_id >= first_id AND (next_id IS NULL OR row_id < next_id)")
+        .where(f"row_pos = 0 OR band > (row_pos - 1) * {n_bands:d} DIV {n_rows}")
+        .select("row_cluster", "row_id", "band")
     )
+    banded = _with_bands(assign_rows(rows, model), sorted(starts.collect()))
     return (
         to_cells(banded, "band")
         .groupBy("band", "col_index")

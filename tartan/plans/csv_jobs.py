@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tartan.functions.batches import TIE_TOLERANCE
 from tartan.models import BlockModel
 from tartan.operators.ordering import reorganize_lines
-from tartan.sources.delimited import parse_csv, quarantining
-from tartan.sources.lines import LineSource, lines_of
+from tartan.sources.delimited import IS_DATA, parse_csv, quarantine
+from tartan.sources.lines import LineSource, parsed_lines
 from tartan.sources.model_store import save_model
 from tartan.sources.sinks import write_ordered_csv
 from tartan.storage import write_table
@@ -25,8 +25,8 @@ from tartan.training.starts import random_model
 
 @contextmanager
 def _csv_rows(spark: SparkSession, source: LineSource, output: str, width: int, has_class: bool) -> Iterator[DataFrame]:
-    with quarantining(parse_csv(lines_of(spark, source), width, has_class), f"{output}/quarantine") as kept:
-        yield kept.withColumnRenamed("line_id", "row_id")
+    with parsed_lines(spark, source, lambda lines: parse_csv(lines, width, has_class, has_header=False)) as parsed:
+        yield quarantine(parsed.where(IS_DATA), f"{output}/quarantine").withColumnRenamed("line_id", "row_id")
 
 
 def _write_reorganized(rows: DataFrame, model: BlockModel, output: str, truncate: bool, tolerance: float) -> DataFrame:
@@ -63,7 +63,8 @@ def cocluster_csv(
     if start:
         start.require_width(width)
     with _csv_rows(spark, source, output, width, has_class) as rows:
-        fit = fit_blocks(rows, start or random_model(rows, width, n_row_clusters, n_col_clusters, seed), settings)
+        start = start or random_model(rows, width, n_row_clusters, n_col_clusters, seed)
+        fit = fit_blocks(rows, start, settings, from_cache=True)
         save_model(spark, f"{output}/model", fit.model, fit.report())
         return _write_reorganized(rows, fit.model, output, truncate, TIE_TOLERANCE), fit
 

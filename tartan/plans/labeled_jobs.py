@@ -4,27 +4,34 @@
 a job writes `quarantine` (rejected lines and why), `matrix` or `assignments`, and, if it trains, `map`.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tartan.functions.batches import TIE_TOLERANCE
 from tartan.models import UnitMap
 from tartan.operators.assignment import assign_units
-from tartan.sources.delimited import SEMICOLONS_OR_SPACES, parse_labeled, quarantining
-from tartan.sources.lines import LineSource, lines_of
+from tartan.sources.delimited import SEMICOLONS_OR_SPACES, parse_labeled, quarantine
+from tartan.sources.lines import LineSource, parsed_lines
 from tartan.sources.model_store import save_model
 from tartan.sources.sinks import write_assignment_json
-from tartan.storage import checkpoint, write_table
+from tartan.storage import write_table
 from tartan.training.maps import UNTIL_CONVERGED, MapFit, fit_map
 from tartan.training.settings import DEFAULT_SEED, Schedule
 from tartan.training.starts import random_map
 
 
-def _labeled_rows(spark: SparkSession, source: LineSource, output: str, separator: str, width: int | None):
-    return quarantining(parse_labeled(lines_of(spark, source), separator, width), f"{output}/quarantine")
+@contextmanager
+def _labeled_rows(
+    spark: SparkSession, source: LineSource, output: str, separator: str, width: int | None
+) -> Iterator[DataFrame]:
+    with parsed_lines(spark, source, lambda lines: parse_labeled(lines, separator, width)) as parsed:
+        yield quarantine(parsed, f"{output}/quarantine")
 
 
 def _export(rows: DataFrame, unit_map: UnitMap, output: str, tolerance: float) -> DataFrame:
-    placed = checkpoint(assign_units(rows, unit_map, tolerance).select("line_id", "features", "cls", "unit_id"))
+    placed = assign_units(rows, unit_map, tolerance).select("line_id", "features", "cls", "unit_id")
     write_assignment_json(placed, unit_map.width, f"{output}/assignments")
     return placed
 
@@ -62,6 +69,6 @@ def train_and_export_labeled(
     with _labeled_rows(spark, source, output, separator, width) as rows:
         if not isinstance(start, UnitMap):
             start = random_map(rows.withColumnRenamed("line_id", "row_id"), width, *start, seed)
-        fit = fit_map(rows, start, schedule)
+        fit = fit_map(rows, start, schedule, from_cache=True)
         save_model(spark, f"{output}/map", fit.model, fit.report())
         return _export(rows, fit.model, output, TIE_TOLERANCE), fit

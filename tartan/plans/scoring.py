@@ -2,14 +2,15 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tartan.functions.batches import TIE_TOLERANCE
 from tartan.functions.vectors import is_complete
 from tartan.models import BlockModel, UnitMap
-from tartan.operators.assignment import assign_rows, assign_units, assign_with_runner_up
+from tartan.operators.assignment import assign_units, assign_with_runner_up, score_rows
 from tartan.operators.matrix import UsageCounter
+from tartan.operators.ordering import positions_from_slots, reorganized_slots
 from tartan.operators.sparse import SparseLog
 from tartan.sources.model_store import load_model
 from tartan.storage import write_json, write_table
@@ -22,10 +23,14 @@ def _counted(rows: DataFrame, width: int) -> tuple[DataFrame, UsageCounter]:
     return counter.keep(rows, is_complete(F.col("features"), width)), counter
 
 
-def _deliver(result: DataFrame, counter: UsageCounter, output: str) -> DataFrame:
-    stored, counts = write_table(result, f"{output}/table"), counter.counts()
-    write_json(result.sparkSession, f"{output}/report.json", counts)
+def _report(spark: SparkSession, counts: dict[str, int], output: str) -> None:
+    write_json(spark, f"{output}/report.json", counts)
     log.info("%s: %d input rows were used and %d left out", output, counts["n_used"], counts["n_left_out"])
+
+
+def _deliver(result: DataFrame, counter: UsageCounter, output: str) -> DataFrame:
+    stored = write_table(result, f"{output}/table")
+    _report(result.sparkSession, counter.counts(), output)
     return stored
 
 
@@ -47,9 +52,28 @@ def store_placements(rows: DataFrame, width: int, unit_map: UnitMap, output: str
 def store_message_scores(messages: DataFrame, width: int, model_folder: str, output: str) -> DataFrame:
     """Score each message that carries a complete row once, by the model in a folder, breaking ties as training did."""
     model = load_model(messages.sparkSession, model_folder).require_width(width)
-    usable, counter = _counted(messages.where("NOT withdrawn"), width)
-    scores = assign_rows(usable, model, TIE_TOLERANCE).select("arrival_id", "row_id", "row_cluster", "sq_dist")
-    return _deliver(scores.dropDuplicates(["arrival_id"]), counter, output)
+    scored, counter = score_rows(messages.where("NOT withdrawn"), model, TIE_TOLERANCE), UsageCounter()
+    scores = scored.select("arrival_id", "row_id", "row_cluster", "sq_dist").dropDuplicates(["arrival_id"])
+    return _deliver(counter.keep(scores, F.col("row_cluster").isNotNull()), counter, output)
+
+
+def store_reorganized(
+    rows: DataFrame, width: int, model: BlockModel, output: str, truncate: bool = False, tolerance: float = 0.0
+) -> DataFrame:
+    """The complete rows with both axes reordered, as whole numbers if `truncate` is set. Returns `read_reorganized`.
+
+    The sorted rows are written once, straight to the table, whose files follow one another in name order.
+    """
+    # The sort samples its input in a pass of its own, which a counter on the way would count too.
+    sorted_rows = reorganized_slots(rows, model.require_width(width), tolerance, truncate)
+    ordered = positions_from_slots(write_table(sorted_rows, f"{output}/table"), "row_cluster")
+    _report(rows.sparkSession, {"n_used": ordered.n_rows, "n_left_out": rows.count() - ordered.n_rows}, output)
+    return ordered.rows
+
+
+def read_reorganized(spark: SparkSession, output: str) -> DataFrame:
+    """What `store_reorganized` stored: row_id, row_cluster, features, row_pos and cluster_pos."""
+    return positions_from_slots(spark.read.parquet(f"{output}/table"), "row_cluster").rows
 
 
 def store_sparse_rows(sparse: SparseLog, output: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Ready-made queries over a folder of tables, each a function of (spark, data_dir).
 
-They show how the library's parts fit together. Those that store something do so in a new folder under
-`spark.checkpoint.dir`. Where plain SQL can state a result, that statement stands beside the query, in
-DuckDB's dialect, and the tests hold the query to it.
+They show how the library's parts fit together. Those that store something take its folder as `output`;
+without one they use a new folder under `spark.checkpoint.dir`, and log its path. Where plain SQL can state a
+result, that statement stands beside the query, in DuckDB's dialect, and the tests hold the query to it.
 """

@@ -6,7 +6,7 @@ from tartan.operators import assignment, columns, missing
 from tartan.plans.scoring import store_assignments
 from tartan.queries import sql
 from tartan.queries.tables import WIDE_WIDTH, WIDTH, observations, read_table, saved_model
-from tartan.storage import stage, work_folder
+from tartan.storage import output_folder, write_table
 
 
 def row_block_distances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,10 +18,10 @@ def row_block_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 ROW_BLOCK_DISTANCES_SQL = f"{sql.under_model('base')} SELECT row_id, row_cluster, sq_dist FROM distances"
 
 
-def assign_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every observation's best and second-best row cluster under 'base', stored with a count of the rows left out."""
     rows, model = observations(spark, data_dir), saved_model(spark, data_dir, "base")
-    return store_assignments(rows, WIDTH, model, work_folder(spark, "assignments"))
+    return store_assignments(rows, WIDTH, model, output_folder(spark, output, "assignments"))
 
 
 ROW_ASSIGNMENTS_SQL = f"""{sql.under_model("base")}
@@ -65,10 +65,10 @@ SELECT row_id, col_cluster, {sql.zero_below("avg(cell_value)", 1e-9)} AS mean_va
 FROM cells GROUP BY ALL"""
 
 
-def fill_missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_missing_cells(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The value that 'base' predicts for every missing cell of the observations. The completed rows are stored."""
     completed = missing.fill_incomplete_rows(observations(spark, data_dir), saved_model(spark, data_dir, "base"))
-    return missing.filled_cells(stage(completed, "completed-rows"))
+    return missing.filled_cells(write_table(completed, output_folder(spark, output, "completed-rows")))
 
 
 _ROWS_WITH_PRESENT_CELLS = """

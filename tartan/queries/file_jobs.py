@@ -17,39 +17,39 @@ from tartan.sources.sinks import (
     write_assignment_json,
     write_ordered_csv,
 )
-from tartan.storage import work_folder
+from tartan.storage import output_folder
 from tartan.training.coclustering import BlockFit
 from tartan.training.settings import DOUBLE_KMEANS, FAR_WEIGHTED, TOPOLOGICAL
 
 EXPORTED_LABELS = ("CAST(cls AS string) AS cls", "unit_id AS cluster_id")
 
 
-def _cocluster(spark: SparkSession, data_dir: str, **options) -> tuple[DataFrame, BlockFit]:
+def _cocluster(spark: SparkSession, data_dir: str, output: str | None, **options) -> tuple[DataFrame, BlockFit]:
     lines = read_table(spark, data_dir, "csv_lines")
-    return cocluster_csv(spark, lines, work_folder(spark, "csv-cocluster"), width=WIDTH, **options)
+    return cocluster_csv(spark, lines, output_folder(spark, output, "csv-cocluster"), width=WIDTH, **options)
 
 
-def csv_cocluster_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_cocluster_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train the 10 by 100 'grid' model on the CSV lines with far blocks weighing most, and write them reordered."""
-    return _cocluster(spark, data_dir, start=saved_model(spark, data_dir, "grid"), settings=FAR_WEIGHTED)[0]
+    return _cocluster(spark, data_dir, output, start=saved_model(spark, data_dir, "grid"), settings=FAR_WEIGHTED)[0]
 
 
-def csv_topological_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_topological_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train the 'cold' model on the CSV lines with a shrinking neighbourhood, and write them reordered."""
-    return _cocluster(spark, data_dir, start=saved_model(spark, data_dir, "cold"), settings=TOPOLOGICAL)[0]
+    return _cocluster(spark, data_dir, output, start=saved_model(spark, data_dir, "cold"), settings=TOPOLOGICAL)[0]
 
 
-def csv_double_kmeans_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_double_kmeans_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train 100 by 100 double k-means on the CSV lines from a random start, and write them reordered."""
-    lines, fit = _cocluster(spark, data_dir, n_row_clusters=100, n_col_clusters=100, settings=DOUBLE_KMEANS)
+    lines, fit = _cocluster(spark, data_dir, output, n_row_clusters=100, n_col_clusters=100, settings=DOUBLE_KMEANS)
     col_clusters = constant_array(fit.model.col_clusters, "int").alias("col_clusters")
     return lines.select("line_id", "row_cluster", col_clusters, "row_pos", "out_line")
 
 
-def csv_apply_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_apply_model_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the CSV lines reordered by the 'base' model, without training."""
     lines, model = read_table(spark, data_dir, "csv_lines"), saved_model(spark, data_dir, "base")
-    return apply_model_to_csv(spark, lines, work_folder(spark, "csv-apply"), model, width=WIDTH)
+    return apply_model_to_csv(spark, lines, output_folder(spark, output, "csv-apply"), model, width=WIDTH)
 
 
 REORDERED_CSV_SQL = f"""{sql.under_model("base", sql.CSV_ROWS, "line_id")}
@@ -58,10 +58,10 @@ SELECT line_id, row_cluster, row_number() OVER (ORDER BY row_cluster, line_id) -
 FROM cells GROUP BY line_id, row_cluster"""
 
 
-def labeled_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def labeled_export_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the labelled lines as JSON, each with its attributes, class and nearest unit of the 'probe' map."""
     lines, probe = read_table(spark, data_dir, "labeled_lines"), saved_map(spark, data_dir, "probe", LABELED_WIDTH)
-    exported = export_labeled(spark, lines, work_folder(spark, "labeled-export"), probe)
+    exported = export_labeled(spark, lines, output_folder(spark, output, "labeled-export"), probe)
     return exported.selectExpr("line_id", *attribute_columns(LABELED_WIDTH), *EXPORTED_LABELS)
 
 
@@ -70,17 +70,17 @@ SELECT line_id, {", ".join(f"features[{c + 1}] AS attr{c}" for c in range(8))},
 FROM placed"""
 
 
-def labeled_map_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def labeled_map_training_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train the 'probe' map on the labelled lines until it converges, and export each line's class and unit."""
     lines, probe = read_table(spark, data_dir, "labeled_lines"), saved_map(spark, data_dir, "probe", LABELED_WIDTH)
-    output = work_folder(spark, "labeled-training")
+    output = output_folder(spark, output, "labeled-training")
     exported, fit = train_and_export_labeled(spark, lines, output, probe, width=LABELED_WIDTH)
     return exported.selectExpr("line_id", *EXPORTED_LABELS, f"{len(fit.history)} AS iterations")
 
 
-def matrix_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def matrix_csv_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the observations, reordered by 'base', as CSV with full values; return what a reader of the files gets."""
-    path, model = work_folder(spark, "matrix-csv"), saved_model(spark, data_dir, "base")
+    path, model = output_folder(spark, output, "matrix-csv"), saved_model(spark, data_dir, "base")
     write_ordered_csv(reorganize_lines(observations(spark, data_dir), model, truncate=False), path)
     return read_ordered_csv(spark, path, WIDTH)
 
@@ -90,9 +90,9 @@ SELECT row_number() OVER (ORDER BY row_cluster, row_id) - 1 AS row_pos, list(cel
 FROM cells GROUP BY row_id, row_cluster"""
 
 
-def assignment_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def assignment_json_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the observations with their unit of the 'main' map as JSON; return the files' control totals."""
-    path, main = work_folder(spark, "assignment-json"), saved_map(spark, data_dir, "main")
+    path, main = output_folder(spark, output, "assignment-json"), saved_map(spark, data_dir, "main")
     write_assignment_json(assign_units(observations(spark, data_dir), main), WIDTH, path)
     totals = F.expr("count(*) AS n_rows"), F.expr("sum(aggregate(features, 0D, (a, b) -> a + b)) AS cell_sum")
     return read_assignment_json(spark, path, WIDTH).groupBy("unit_id", "cls").agg(*totals)

@@ -10,14 +10,15 @@ from tartan.plans.labeled_jobs import load_labeled
 from tartan.queries import sql
 from tartan.queries.tables import WIDTH, observations, read_table
 from tartan.sources.delimited import validate_csv
-from tartan.storage import work_folder
+from tartan.storage import output_folder
 
 VARIABLES = [f"x{number}" for number in range(1, 9)]
 
 
-def csv_matrix_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_matrix_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The CSV lines as a stored numeric matrix, without headers and classes; bad lines go to a quarantine."""
-    rows = load_csv(spark, read_table(spark, data_dir, "csv_lines"), work_folder(spark, "csv-matrix"), width=WIDTH)
+    lines = read_table(spark, data_dir, "csv_lines")
+    rows = load_csv(spark, lines, output_folder(spark, output, "csv-matrix"), width=WIDTH)
     return rows.selectExpr("row_id AS line_id", "file_name", "features")
 
 
@@ -26,7 +27,7 @@ CSV_MATRIX_SQL = sql.CSV_ROWS
 
 def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per CSV file, how many lines would load and why the others would not."""
-    return validate_csv(read_table(spark, data_dir, "csv_lines"), WIDTH)
+    return validate_csv(spark, read_table(spark, data_dir, "csv_lines"), WIDTH)
 
 
 CSV_FILE_VALIDATION_SQL = f"""
@@ -47,9 +48,10 @@ FROM (
 GROUP BY file_name"""
 
 
-def labeled_text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def labeled_text_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The labelled lines as vectors with a whole-number class; bad lines go to a quarantine."""
-    rows = load_labeled(spark, read_table(spark, data_dir, "labeled_lines"), work_folder(spark, "labeled-matrix"))
+    lines = read_table(spark, data_dir, "labeled_lines")
+    rows = load_labeled(spark, lines, output_folder(spark, output, "labeled-matrix"))
     return rows.select("line_id", "features", "cls")
 
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tartan.operators import ordering
+from tartan.plans.scoring import store_reorganized
 from tartan.queries import sql
-from tartan.queries.tables import WIDE_WIDTH, observations, read_table, saved_model
-from tartan.storage import stage
+from tartan.queries.tables import WIDE_WIDTH, WIDTH, observations, read_table, saved_model
+from tartan.storage import output_folder
 
 
 def reorder_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,11 +30,10 @@ REORDERED_COLUMNS_SQL = f"""{sql.under_model("wide", sql.WIDE_ROWS)}
 SELECT row_id, list(cell_value ORDER BY col_cluster, col_index) AS features FROM cells GROUP BY row_id"""
 
 
-def reorganize_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def reorganize_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the observations with both axes ordered by 'rival', and list every cell with its block and new place."""
-    model = saved_model(spark, data_dir, "rival")
-    stored = stage(ordering.reorganize_rows(observations(spark, data_dir), model), "reorganized")
-    return ordering.reorganized_cells(stored, model)
+    model, folder = saved_model(spark, data_dir, "rival"), output_folder(spark, output, "reorganized")
+    return ordering.reorganized_cells(store_reorganized(observations(spark, data_dir), WIDTH, model, folder), model)
 
 
 REORGANIZED_CELLS_SQL = f"""{sql.under_model("rival")}

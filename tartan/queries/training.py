@@ -12,7 +12,7 @@ from tartan.plans.fit_requests import run_requests
 from tartan.plans.scoring import store_message_scores, store_sparse_rows
 from tartan.queries.tables import WIDE_WIDTH, WIDTH, observations, read_table, saved_model, usage_log
 from tartan.sources.model_store import save_model
-from tartan.storage import stage, work_folder
+from tartan.storage import output_folder, write_table
 from tartan.training.coclustering import fit_blocks, train_together
 from tartan.training.history import history_frame
 from tartan.training.passes import cached_matrix
@@ -37,12 +37,12 @@ def fit_double_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_until_converged(
-    spark: SparkSession, data_dir: str, max_iterations: int = 100, tolerance: float = 0.001
+    spark: SparkSession, data_dir: str, max_iterations: int = 100, tolerance: float = 0.001, output: str | None = None
 ) -> DataFrame:
     """The history of double k-means from 'grid' until its prototypes settle. The model is saved with it."""
     settings = replace(DOUBLE_KMEANS, iterations=max_iterations, tolerance=tolerance)
     fit = fit_blocks(observations(spark, data_dir), saved_model(spark, data_dir, "grid"), settings)
-    save_model(spark, work_folder(spark, "converged-model"), fit.model, fit.report())
+    save_model(spark, output_folder(spark, output, "converged-model"), fit.model, fit.report())
     return history_frame(spark, fit.history).select("iteration", "convergence", "squared_error", "duration_ms")
 
 
@@ -63,11 +63,11 @@ def fit_wide_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_blocks(rows, start, TOPOLOGICAL).blocks(spark)
 
 
-def fit_sparse_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_sparse_cells(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The blocks of 'sparse' after double k-means on the usage log, whose zeros count but are never written out."""
     usage = usage_log(spark, data_dir)
     start = saved_model(spark, data_dir, "sparse", usage.width)
-    rows = store_sparse_rows(usage, work_folder(spark, "usage-rows"))
+    rows = store_sparse_rows(usage, output_folder(spark, output, "usage-rows"))
     return fit_blocks(rows, start, DOUBLE_KMEANS, SparseRows).blocks(spark)
 
 
@@ -77,11 +77,12 @@ def fit_with_missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_blocks(rows, start, DOUBLE_KMEANS, IncompleteRows).blocks(spark)
 
 
-def fit_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_per_source(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One double k-means model per source, each from 'rival'. The models are stored as a table."""
     models = fit_per_group(observations(spark, data_dir), "source_id", saved_model(spark, data_dir, "rival"))
     error = F.expr("IF(squared_error < 1e-9, 0D, squared_error)")
-    return stage(models, "source-models").drop("prototypes").withColumn("squared_error", error)
+    stored = write_table(models, output_folder(spark, output, "source-models"))
+    return stored.drop("prototypes").withColumn("squared_error", error)
 
 
 def continue_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,9 +94,9 @@ def continue_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return second.blocks(spark)
 
 
-def resume_fit_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_fit_after_stop(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every iteration's prototypes of a run from 'base' that is stopped after four and resumed from its folder."""
-    rows, folder = observations(spark, data_dir), work_folder(spark, "resumable-fit")
+    rows, folder = observations(spark, data_dir), output_folder(spark, output, "resumable-fit")
     fit_resumably(rows, folder, TOPOLOGICAL, saved_model(spark, data_dir, "base"), stop_after=4)
     fit_resumably(rows, folder, TOPOLOGICAL)
     return frame_of_rows(
@@ -109,17 +110,17 @@ def resume_fit_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def train_save_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_save_score_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train 'base' on the observations and save it; then score the feed's messages from the saved folder alone."""
-    folder = work_folder(spark, "train-and-score")
+    folder = output_folder(spark, output, "train-and-score")
     fit = fit_blocks(observations(spark, data_dir), saved_model(spark, data_dir, "base"), DOUBLE_KMEANS)
     save_model(spark, f"{folder}/model", fit.model, fit.report())
     messages = read_table(spark, data_dir, "row_arrivals")
     return store_message_scores(messages, WIDTH, f"{folder}/model", f"{folder}/scores")
 
 
-def run_fit_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_fit_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The outcome of every training request. Trained models, and the reasons for rejections, are saved."""
     requests, catalog = read_table(spark, data_dir, "fit_requests"), read_table(spark, data_dir, "block_models")
-    outcomes = run_requests(requests, catalog, observations(spark, data_dir), WIDTH, work_folder(spark, "requests"))
-    return outcomes.drop("reason")
+    folder = output_folder(spark, output, "requests")
+    return run_requests(requests, catalog, observations(spark, data_dir), WIDTH, folder).drop("reason")

@@ -7,7 +7,7 @@ from tartan.operators.blocks import BLOCK, block_sums, hard_prototypes, smoothed
 from tartan.plans.stored_sums import BatchSums, RevisableSums
 from tartan.queries import sql
 from tartan.queries.tables import observations, read_table, saved_model
-from tartan.storage import work_folder
+from tartan.storage import output_folder
 from tartan.training.settings import TOPOLOGICAL
 
 
@@ -53,9 +53,9 @@ SELECT row_cluster, col_cluster, count(cell_value) AS n_cells,
 FROM blocks LEFT JOIN cells USING (row_cluster, col_cluster) GROUP BY row_cluster, col_cluster"""
 
 
-def merge_block_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_block_sums(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each day's block sums under 'base', undated rows forming one more batch, and merge what is stored."""
-    daily = BatchSums(spark, work_folder(spark, "daily-sums"), saved_model(spark, data_dir, "base"))
+    daily = BatchSums(spark, output_folder(spark, output, "daily-sums"), saved_model(spark, data_dir, "base"))
     daily.process(observations(spark, data_dir), F.expr("coalesce(string(to_date(measured_at)), 'undated')"))
     return daily.merged()
 
@@ -67,9 +67,9 @@ SELECT row_cluster, col_cluster,
 FROM blocks LEFT JOIN cells USING (row_cluster, col_cluster) GROUP BY ALL"""
 
 
-def revise_block_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+def revise_block_sums(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the observations with their block sums, then revise both by the feed's latest message for each row."""
-    stored = RevisableSums(spark, work_folder(spark, "revised-sums"), saved_model(spark, data_dir, "base"))
+    stored = RevisableSums(spark, output_folder(spark, output, "revised-sums"), saved_model(spark, data_dir, "base"))
     stored.load(observations(spark, data_dir))
     stored.apply(read_table(spark, data_dir, "row_arrivals"))
     return stored.blocks(revision=0).selectExpr(*BLOCK, "n_cells AS old_n_cells").join(stored.blocks(), BLOCK)

@@ -7,7 +7,7 @@ from tartan.operators import sparse
 from tartan.plans.scoring import store_sparse_rows
 from tartan.queries import sql
 from tartan.queries.tables import saved_model, usage_log
-from tartan.storage import work_folder
+from tartan.storage import output_folder
 
 
 def _log_and_model(spark: SparkSession, data_dir: str) -> tuple[sparse.SparseLog, BlockModel]:
@@ -15,10 +15,10 @@ def _log_and_model(spark: SparkSession, data_dir: str) -> tuple[sparse.SparseLog
     return usage, saved_model(spark, data_dir, "sparse", usage.width)
 
 
-def cells_to_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def cells_to_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The log as dense rows. They are stored without their zeros, with a count of the entries left out."""
     usage = usage_log(spark, data_dir)
-    rows = store_sparse_rows(usage, work_folder(spark, "usage-rows"))
+    rows = store_sparse_rows(usage, output_folder(spark, output, "usage-rows"))
     return rows.select("row_id", sparse.dense_features(usage.width).alias("features"), "n_entries")
 
 

@@ -1,21 +1,22 @@
 """Parsing lines of delimited numbers. A bad line never fails a job: it gets a `reason` and is set aside."""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tartan.frames import Observed, cached
+from tartan.errors import TooFewRows
+from tartan.frames import Observed
 from tartan.functions.numbers import parse_numbers, truncate
 from tartan.functions.vectors import all_finite
-from tartan.storage import write_table
+from tartan.sources.lines import LineSource, parsed_lines, raw_lines
+from tartan.storage import checkpoint, write_table
 
 log = logging.getLogger(__name__)
 
 REASONS = ("blank", "wrong_width", "bad_number")
 SEMICOLONS_OR_SPACES = r"[;\s]+"
+IS_DATA = "line_no <> 1"
 
 
 def _parse_fields(lines: DataFrame, right_width: Column, has_class: bool, well_formed: Column) -> DataFrame:
@@ -45,7 +46,7 @@ def parse_csv(lines: DataFrame, width: int, has_class: bool = True, has_header:
 
     Blanks around a number and empty fields at the end of a line are ignored. Quotes are not special.
     """
-    data = lines.where("line_no <> 1") if has_header else lines
+    data = lines.where(IS_DATA) if has_header else lines
     split = data.withColumn("fields", F.expr("split(trim(TRAILING ',' FROM raw_text), ',')"))
     return _parse_fields(split, F.size("fields") == width + has_class, has_class, F.lit(True))
 
@@ -72,24 +73,32 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").drop("features", "cls")
 
 
-@contextmanager
-def quarantining(parsed: DataFrame, path: str) -> Iterator[DataFrame]:
-    """Write the rejected lines to the table at `path`, and hold the kept ones for the block, parsing only once."""
-    with cached(parsed):
-        rejected = Observed(rejected_lines(parsed), "count(*) AS n_lines")
-        write_table(rejected.rows, path)
-        log.info("%d lines were set aside in %s", rejected.values()["n_lines"], path)
-        yield kept_lines(parsed)
+def quarantine(parsed: DataFrame, path: str) -> DataFrame:
+    """Write the rejected lines to the table at `path`, and return the kept ones."""
+    rejected = Observed(rejected_lines(parsed), "count(*) AS n_lines")
+    write_table(rejected.rows, path)
+    log.info("%d lines were set aside in %s", rejected.values()["n_lines"], path)
+    return kept_lines(parsed)
 
 
-def validate_csv(lines: DataFrame, width: int, has_class: bool = True) -> DataFrame:
+def common_width(spark: SparkSession, source: LineSource, separator: str = ",", has_class: bool = True) -> int:
+    """The width that most lines of numbers have, the smaller on ties. It costs a scan that a declared width saves."""
+    rows = kept_lines(parse_labeled(raw_lines(spark, source), separator))
+    most = rows.groupBy(F.size("features").alias("width")).count().orderBy(F.desc("count"), "width").first()
+    if most is None:
+        raise TooFewRows("no line holds two or more numbers to take the width from")
+    return most.width + (not has_class)
+
+
+def validate_csv(spark: SparkSession, source: LineSource, width: int, has_class: bool = True) -> DataFrame:
     """Per file, even one with only a header: how many lines would load, and how many would not for each reason."""
-    outcomes = {**{reason: f"reason = '{reason}'" for reason in REASONS}, "valid": "reason IS NULL"}
-    return (
-        parse_csv(lines, width, has_class, has_header=False)
-        .groupBy("file_name")
-        .agg(
-            F.expr("count_if(line_no <> 1) AS n_lines"),
-            *(F.expr(f"count_if(line_no <> 1 AND {test}) AS n_{name}") for name, test in outcomes.items()),
-        )
-    )
+    outcomes = {"lines": "true", **{reason: f"reason = '{reason}'" for reason in REASONS}, "valid": "reason IS NULL"}
+    counts = [F.expr(f"count_if({IS_DATA} AND {test}) AS n_{name}") for name, test in outcomes.items()]
+
+    def judge(lines: DataFrame) -> DataFrame:
+        return parse_csv(lines, width, has_class, has_header=False).drop("features", "cls", "raw_text")
+
+    if not isinstance(source, str):
+        return judge(source).groupBy("file_name").agg(*counts)
+    with parsed_lines(spark, source, judge) as judged:
+        return checkpoint(judged.groupBy("file_name").agg(*counts))

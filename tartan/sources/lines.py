@@ -1,20 +1,20 @@
 """Text files as a table of numbered lines: line_id, file_name, line_no, raw_text.
 
-Large files are read in splits by many tasks. Each task numbers its own lines, and the splits' sizes
-turn those numbers into line numbers, so no file passes through a single task.
+Large files are read in splits by many tasks, which parse their lines as they scan them. The splits' sizes then turn
+each task's own count into line numbers. Text is neither copied nor shuffled, and no file passes through one task.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tartan.operators.ordering import with_positions
-from tartan.storage import stage
-
-SPLIT = ["file_path", "split_start"]
-# A line's id is its file's rank by path, followed by this many bits of line number.
-LINE_NO_BITS = 36
+from tartan.frames import broadcast_if_small, cached
 
 LineSource = str | DataFrame
+Parser = Callable[[DataFrame], DataFrame]
+"""Derives columns from `raw_text`, keeping every row and all other columns."""
 
 
 def with_origin(text: DataFrame) -> DataFrame:
@@ -27,32 +27,44 @@ def with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def with_slots(lines: DataFrame) -> DataFrame:
-    """Record the order in which `with_origin` lines are read. Store or cache the result before numbering it."""
-    return lines.withColumn("slot", F.monotonically_increasing_id())
+@contextmanager
+def numbered_lines(lines: DataFrame, parse: Parser) -> Iterator[DataFrame]:
+    """`with_origin` lines, parsed and cached for the block, with `line_no` and `line_id`.
 
+    Both count from 1: `line_no` in every file, and `line_id` through all files in the order of their paths. They come
+    from a table with one row per split. If that is too large to broadcast, rows meet it split by split.
+    """
+    # A slot is the task's number followed by 33 bits that count its rows.
+    slots = parse(lines.withColumn("slot", F.monotonically_increasing_id()))
+    split = {"task": F.shiftright("slot", 33), "split": F.xxhash64("file_path", "split_start")}
+    with cached(slots):
+        sizes = slots.groupBy("file_path", "split_start").agg(F.max("slot").alias("slot"), F.count("*").alias("size"))
+        shifts = sizes.withColumns(split).selectExpr(
+            *split,
+            "sum(size) OVER (ORDER BY file_path, split_start) - slot AS id_shift",
+            "sum(size) OVER (PARTITION BY file_path ORDER BY split_start) - slot AS no_shift",
+        )
+        with cached(shifts):
+            shifted = slots.withColumns(split).join(broadcast_if_small(shifts, 4 * shifts.count()), list(split))
+            yield shifted.selectExpr(
+                "slot + id_shift AS line_id",
+                "file_name",
+                "slot + no_shift AS line_no",
+                "* EXCEPT (file_name, split_start, slot, task, split, id_shift, no_shift)",
+            )
 
-def with_line_numbers(slots: DataFrame) -> DataFrame:
-    """Turn slots into `line_no`, which counts from 1 in every file."""
-    shifts = (
-        slots.groupBy(*SPLIT)
-        .agg(F.expr("max(slot) AS last_slot"), F.expr("count(*) AS n_lines"))
-        .selectExpr(*SPLIT, "sum(n_lines) OVER (PARTITION BY file_path ORDER BY split_start) - last_slot AS shift")
-    )
-    return slots.join(shifts, SPLIT).selectExpr("* EXCEPT (split_start, slot, shift)", "slot + shift AS line_no")
 
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the file, folder or glob at `path`. `line_id` rises with (file path, line number)."""
-    slots = stage(with_slots(with_origin(spark.read.text(path))), "lines")
-    ranks = with_positions(slots.select("file_path").distinct(), "file_path").rows
-    return (
-        with_line_numbers(slots)
-        .join(ranks, "file_path")
-        .selectExpr(f"shiftleft(row_pos, {LINE_NO_BITS}) + line_no AS line_id", "file_name", "line_no", "raw_text")
-    )
+@contextmanager
+def parsed_lines(spark: SparkSession, source: LineSource, parse: Parser) -> Iterator[DataFrame]:
+    """Every line of the file, folder or glob at a path, or of a table of lines, parsed once and held for the block."""
+    if isinstance(source, str):
+        with numbered_lines(with_origin(spark.read.text(source)), parse) as lines:
+            yield lines.drop("file_path")
+    else:
+        with cached(parse(source)) as lines:
+            yield lines
 
 
-def lines_of(spark: SparkSession, source: LineSource) -> DataFrame:
-    """The lines of the files at a path, or a table of lines as it is."""
-    return read_lines(spark, source) if isinstance(source, str) else source
+def raw_lines(spark: SparkSession, source: LineSource) -> DataFrame:
+    """Just the `raw_text` of every line."""
+    return spark.read.text(source).toDF("raw_text") if isinstance(source, str) else source.select("raw_text")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tartan.operators.ordering import Ordered, with_positions
 from tartan.sources.delimited import parse_csv
-from tartan.sources.lines import read_lines
+from tartan.sources.lines import parsed_lines
 from tartan.storage import output_writer
 
 
@@ -16,8 +16,8 @@ def write_ordered_csv(lines: Ordered, path: str) -> None:
 
 def read_ordered_csv(spark: SparkSession, path: str, width: int) -> DataFrame:
     """The rows that `write_ordered_csv` wrote: `row_pos`, found from the order of files and lines, and `features`."""
-    rows = parse_csv(read_lines(spark, path), width, has_class=False, has_header=False)
-    return with_positions(rows.select("line_id", "features"), "line_id").rows.select("row_pos", "features")
+    with parsed_lines(spark, path, lambda lines: parse_csv(lines, width, has_class=False, has_header=False)) as rows:
+        return with_positions(rows.select("line_id", "features"), "line_id").rows.select("row_pos", "features")
 
 
 def attribute_columns(width: int) -> list[str]:

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tartan.frames import cached
 from tartan.models import BlockModel
 from tartan.operators.assignment import score_rows
-from tartan.sources.delimited import kept_lines, parse_csv, rejected_lines
+from tartan.sources.delimited import IS_DATA, kept_lines, parse_csv, rejected_lines
 from tartan.sources.keyed_table import NumberedParts
-from tartan.sources.lines import with_line_numbers, with_origin, with_slots
+from tartan.sources.lines import numbered_lines, with_origin
 from tartan.streaming.base import StreamJob
 
 
@@ -42,9 +41,12 @@ class CsvFolderCounts(StreamJob):
         """The rejected lines, with their file, `line_no` and `reason`."""
         return self._quarantine.read(*self._quarantine.numbers())
 
+    def _parse(self, lines: DataFrame) -> DataFrame:
+        return parse_csv(lines, self.model.width, self._has_class, has_header=False)
+
     def _count_files(self, lines: DataFrame, batch_no: int) -> None:
-        with cached(parse_csv(with_slots(lines), self.model.width, self._has_class, has_header=False)) as parsed:
-            data = with_line_numbers(parsed).where("line_no <> 1")
+        with numbered_lines(lines, self._parse) as parsed:
+            data = parsed.where(IS_DATA)
             self._quarantine.write(batch_no, rejected_lines(data))
             counts = (
                 score_rows(kept_lines(data), self.model)

@@ -126,14 +126,18 @@ def train_together(matrix: Matrix, runs: Sequence[tuple[BlockModel, FitSettings]
 
 
 def fit_blocks(
-    rows: DataFrame, start: BlockModel, settings: FitSettings = TOPOLOGICAL, layout: Layout = DenseRows
+    rows: DataFrame,
+    start: BlockModel,
+    settings: FitSettings = TOPOLOGICAL,
+    layout: Layout = DenseRows,
+    from_cache: bool = False,
 ) -> BlockFit:
     """Train on `rows` from `start`, which may be random, hand-made or the result of an earlier call.
 
     Rows that the layout cannot use are left out and counted. Convergence is the prototypes' squared
-    change divided by the number of rows.
+    change divided by the number of rows. Rows that come `from_cache` are not cached again.
     """
-    with cached_matrix(rows, start.width, layout) as matrix:
+    with cached_matrix(rows, start.width, layout, from_cache=from_cache) as matrix:
         matrix.require_rows(start.n_row_clusters)
         [fit] = train_together(matrix, [(start, settings)])
     fit.n_left_out = matrix.n_left_out

@@ -68,10 +68,15 @@ def train_map(matrix: Matrix, start: UnitMap, schedule: Schedule, smooth: bool =
 
 
 def fit_map(
-    rows: DataFrame, start: UnitMap, schedule: Schedule = Schedule(), smooth: bool = True, layout: Layout = DenseRows
+    rows: DataFrame,
+    start: UnitMap,
+    schedule: Schedule = Schedule(),
+    smooth: bool = True,
+    layout: Layout = DenseRows,
+    from_cache: bool = False,
 ) -> MapFit:
     """`train_map` on the usable `rows`; the others are left out and counted."""
-    with cached_matrix(rows, start.width, layout) as matrix:
+    with cached_matrix(rows, start.width, layout, from_cache=from_cache) as matrix:
         fit = train_map(matrix, start, schedule, smooth)
     fit.n_left_out = matrix.n_left_out
     return fit

@@ -26,6 +26,8 @@ log = logging.getLogger(__name__)
 
 # Up to this many values, the tasks' totals are fetched as they are; beyond it a shuffle merges them first.
 MAX_UNMERGED_VALUES = 2_000_000
+# That shuffle moves the totals in chunks of this many values.
+MERGE_VALUES = 1024
 # A task is worth starting for this many values.
 MIN_TASK_VALUES = 400_000
 # Small Arrow batches stay in the processor's cache, and let the JVM and Python work at the same time.
@@ -98,10 +100,11 @@ class SparkMatrix:
             for run, values in zip(*partials.toArrow().columns):
                 tables[run.as_py()] += values.values.to_numpy()
         else:
-            merged = partials.selectExpr("run", "posexplode(totals)").groupBy("run", "pos").sum("col")
-            fetched = merged.toArrow().sort_by([("run", "ascending"), ("pos", "ascending")])
-            runs, starts = np.unique(fetched["run"].to_numpy(), return_index=True)
-            tables.update(zip(runs.tolist(), np.split(fetched["sum(col)"].to_numpy(), starts[1:])))
+            chunks = partials.selectExpr("*", f"explode(sequence(0, size(totals) - 1, {MERGE_VALUES})) AS start")
+            chunks = chunks.withColumn("totals", F.expr(f"slice(totals, start + 1, {MERGE_VALUES})"))
+            merged = chunks.groupBy("run", "start").applyInArrow(_add_chunks, chunks.schema).toArrow()
+            for run, values, start in zip(*merged.columns):
+                tables[run.as_py()][start.as_py() :][:MERGE_VALUES] = values.values.to_numpy()
         return {run: ClusterTotals(centres[run], table) for run, table in tables.items()}
 
 
@@ -139,6 +142,11 @@ def _task_totals(layout: Layout, audience: Audience, centres: dict, batches: Ite
         yield pa.record_batch({"run": pa.array(list(tables), pa.int32()), "totals": totals})
 
 
+def _add_chunks(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = sum(batch["totals"].flatten().to_numpy().reshape(len(batch), -1).sum(axis=0) for batch in batches)
+    yield pa.record_batch({"run": pa.repeat(key[0], 1), "totals": [total], "start": pa.repeat(key[1], 1)})
+
+
 def _is_usable(layout: Layout, width: int) -> Column:
     if layout is SparseRows:
         return F.lit(True)
@@ -160,16 +168,19 @@ def scanned_matrix(rows: DataFrame) -> SparkMatrix:
 
 @contextmanager
 def cached_matrix(
-    rows: DataFrame, width: int, layout: Layout = DenseRows, audience: Audience = every_run
+    rows: DataFrame, width: int, layout: Layout = DenseRows, audience: Audience = every_run, from_cache: bool = False
 ) -> Iterator[CachedMatrix]:
-    """Cache just the columns that training reads, inside the block.
+    """Hold one cached copy of just the columns that training reads, inside the block.
 
-    Any audience but `every_run` also reads the integer column `tag`.
+    Rows that come `from_cache` of the caller's are read from there, and not copied. Any audience but
+    `every_run` also reads the integer column `tag`.
     """
     spark = rows.sparkSession
     columns = layout.COLUMNS if audience is every_run else (*layout.COLUMNS, "tag")
-    with ExitStack() as stack:
-        frame = stack.enter_context(cached(rows.selectExpr(*columns).withColumn("usable", _is_usable(layout, width))))
+    with ExitStack() as stack, ExitStack() as first_copy:
+        frame = rows.selectExpr(*columns).withColumn("usable", _is_usable(layout, width))
+        if not from_cache:
+            first_copy.enter_context(cached(frame))
         per_row = "size(amounts)" if layout is SparseRows else width
         sizes = frame.selectExpr("usable", f"{per_row} AS n_values", "spark_partition_id() AS task").selectExpr(
             "count_if(usable)", "count_if(NOT usable)", "sum(n_values)", "max(task) - min(task) + 1"
@@ -177,9 +188,13 @@ def cached_matrix(
         n_rows, n_left_out, n_values, n_filled = (size or 0 for size in sizes.collect()[0])
         (log.warning if n_left_out else log.info)("training on %d rows; %d were left out", n_rows, n_left_out)
 
-        frame = frame.where("usable").drop("usable")
+        frame = (frame.where("usable") if n_left_out else frame).drop("usable")
         n_tasks = _task_count(n_values, n_filled, spark.sparkContext.defaultParallelism)
-        if n_tasks != n_filled:
+        if n_tasks < n_filled:
+            frame = frame.coalesce(n_tasks)
+        elif n_tasks > n_filled and not from_cache:
             frame = stack.enter_context(cached(frame.repartition(n_tasks)))
+            frame.write.format("noop").mode("overwrite").save()
+            first_copy.close()
         stack.enter_context(session_settings(spark, PASS_SETTINGS))
         yield CachedMatrix(frame, n_tasks, layout, audience, n_rows, n_left_out)

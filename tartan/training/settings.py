@@ -12,6 +12,12 @@ WeightRule = Callable[[int, int, int], float]
 KERNELS = ("exponential", "inverse", "hard")
 STEP_ORDERS = ("four_step", "columns_first")
 DEFAULT_SEED = 42
+DEFAULT_SHAPE = (10, 10)
+
+
+def shape_of_map(n_map_rows: int, n_map_cols: int) -> tuple[int, int]:
+    """The cluster counts for a size that is given as a map: a row cluster per map row, a column cluster per unit."""
+    return n_map_rows, n_map_rows * n_map_cols
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -1,5 +1,6 @@
 """Tiny inputs whose results can be worked out by hand."""
 
+import re
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -26,3 +27,9 @@ def written_lines(folder) -> list[str]:
 
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_columns(frame: DataFrame) -> set[str]:
+    """The names of the columns that enter any shuffle of the plan."""
+    plan = frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\d+\) Exchange\nInput.*", plan))))

@@ -13,12 +13,20 @@ from tartan.frames import frame_of_rows
 from tartan.operators.sparse import SparseLog
 from tartan.plans.csv_jobs import apply_model_to_csv, cocluster_csv
 from tartan.plans.fit_requests import request_folder, run_requests
-from tartan.plans.scoring import store_assignments, store_message_scores, store_placements, store_sparse_rows
+from tartan.plans.scoring import (
+    read_reorganized,
+    store_assignments,
+    store_message_scores,
+    store_placements,
+    store_reorganized,
+    store_sparse_rows,
+)
 from tartan.plans.stored_sums import BatchSums, RevisableSums
 from tartan.queries.tables import SCHEMAS, read_table, saved_model, usage_log
 from tartan.sources.feed import FEED_SCHEMA
-from tartan.sources.keyed_table import NumberedParts
+from tartan.sources.keyed_table import KeyedTable, NumberedParts
 from tartan.sources.model_store import load_map, load_model, save_model
+from tartan.training.passes import SparkMatrix
 from tests.awkward_tables import damaged
 from tests.comparison import assert_rows
 from tests.small import FITTED_MODEL, FOUR_ROWS, ROUGH_MODEL, SQUARE_MAP, matrix_frame, written_lines
@@ -74,6 +82,34 @@ def test_csv_files_are_validated_loaded_trained_on_and_assigned(spark, run, csv_
     assert run("watch", csv_folder, tmp_path / "watched", *with_model) == {"n_files": 2, "n_rows": 4}
 
 
+def test_a_stored_matrix_is_reorganized_with_the_width_taken_from_the_data(spark, run, csv_folder, tmp_path):
+    assert run("load", csv_folder, tmp_path) == {"n_rows": 4}
+    save_model(spark, f"{tmp_path}/model", FITTED_MODEL)
+    options = f"--model={tmp_path}/model", "--truncate"
+    assert run("reorganize", tmp_path / "matrix", tmp_path / "out", *options) == {"n_rows": 4}
+    stored = read_reorganized(spark, f"{tmp_path}/out")
+    assert stored.schema["features"].metadata == {"column_order": [0, 2, 1, 3]}
+    found = [(row.row_pos, row.cluster_pos, ",".join(map(str, row.features))) for row in stored.collect()]
+    assert sorted(found) == list(zip(range(4), [0, 1, 0, 1], REORDERED))
+
+
+def test_a_far_weighted_model_is_sized_as_a_map_and_trained_from_one_cache(spark, run, tmp_path, monkeypatch):
+    def cached_tables() -> set[str]:
+        return {rdd.name() for rdd in spark.sparkContext._jsc.getPersistentRDDs().values()}
+
+    def totals(matrix, centres, plain=SparkMatrix.totals):
+        copies.append(sum("features" in name for name in cached_tables() - before))
+        return plain(matrix, centres)
+
+    before, copies = cached_tables(), []
+    monkeypatch.setattr(SparkMatrix, "totals", totals)
+    (tmp_path / "in.csv").write_text("a,b,class\n" + "".join(f"{number},1,0\n" for number in range(12)))
+    for options, shape in (((), (10, 100)), (("--map-size", 2, 3), (2, 6))):
+        run("cocluster", tmp_path / "in.csv", tmp_path / "out", "--method=far-weighted", "--iterations=1", *options)
+        assert load_model(spark, f"{tmp_path}/out/model").prototypes.shape == shape
+    assert set(copies) == {1}
+
+
 def test_commands_fail_with_a_message_not_a_trace(spark, csv_folder, tmp_path, capsys):
     assert main(["cocluster", str(csv_folder), str(tmp_path / "out"), "--width=4"]) == 1
     assert "10 clusters need as many usable rows, but there are 4" in capsys.readouterr().err
@@ -121,6 +157,7 @@ def test_jobs_refuse_a_model_of_another_width_before_writing(spark, csv_folder,
         lambda: apply_model_to_csv(spark, str(csv_folder), output, FITTED_MODEL, width=5),
         lambda: cocluster_csv(spark, str(csv_folder), output, width=5, start=FITTED_MODEL),
         lambda: store_assignments(rows, 5, FITTED_MODEL, output),
+        lambda: store_reorganized(rows, 5, FITTED_MODEL, output),
         lambda: store_placements(rows, 4, SQUARE_MAP, output),
         lambda: store_message_scores(rows, 5, f"{tmp_path}/model", output),
     ):
@@ -163,14 +200,37 @@ def test_processing_a_batch_again_replaces_its_sums(spark, tmp_path):
         BatchSums(spark, str(tmp_path), ROUGH_MODEL)
 
 
-def test_revisions_survive_repeats_late_messages_and_a_crash(spark, tmp_path, monkeypatch):
-    def messages(*listed):
+@pytest.fixture
+def messages(spark):
+    """Makes a feed of (arrival_id, row_id, withdrawn, features), sent in the order of their ids."""
+
+    def feed(*listed):
         at = [datetime(2025, 4, day) for day in range(1, 9)]
         rows = ((number, row_id, None, at[number], at[number], *rest) for number, row_id, *rest in listed)
         return frame_of_rows(spark, FEED_SCHEMA, rows)
 
+    return feed
+
+
+def test_the_report_counts_a_redelivered_message_once(spark, tmp_path, messages):
+    save_model(spark, f"{tmp_path}/model", FITTED_MODEL)
+    feed = messages(*[(1, 0, False, FOUR_ROWS[0]), (2, 0, False, [1.0]), (3, 0, False, FOUR_ROWS[1])] * 2)
+    assert store_message_scores(feed, 4, f"{tmp_path}/model", str(tmp_path)).count() == 2
+    assert json.loads((tmp_path / "report.json").read_text()) == {"n_used": 2, "n_left_out": 1}
+
+
+def test_huge_values_leave_no_trace_once_withdrawn_or_corrected(spark, tmp_path, messages):
+    stored = RevisableSums(spark, str(tmp_path), FITTED_MODEL)
+    extreme = [[1e18, 3.0, 6.0, 4.0], [-1.7e308, 1.7e308, 5e-324, 0.0], [0.1, 1e18, 0.2, 0.3]]
+    stored.load(matrix_frame(spark, [*FOUR_ROWS[:3], *extreme]))
+    stored.apply(messages((1, 3, False, FOUR_ROWS[3]), (2, 4, True, None), (3, 5, True, None)))
+    fresh = [(0, 0, 4, 6, 1.5), (0, 1, 4, 34, 8.5), (1, 0, 4, 26, 6.5), (1, 1, 4, 16, 4)]
+    assert sorted(map(tuple, stored.blocks().collect())) == fresh
+
+
+def test_revisions_survive_repeats_late_messages_and_a_crash(spark, tmp_path, monkeypatch, messages):
     def crash_before_sums(parts, number, frame, write=NumberedParts.write):
-        if "cell_sum" in frame.columns:
+        if "n_cells" in frame.columns:
             raise OSError("this write is made to fail")
         write(parts, number, frame)
 
@@ -180,6 +240,9 @@ def test_revisions_survive_repeats_late_messages_and_a_crash(spark, tmp_path, mo
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(NumberedParts, "write", crash_before_sums)
         stored.apply(first)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(KeyedTable, "upsert", lambda *_: 1 / 0)
+        stored.apply(first)
     assert [stored.apply(first), stored.apply(first), stored.apply(messages((2, 1, False, FOUR_ROWS[1])))] == [1, 1, 1]
     assert_rows(stored.blocks(), [(0, 0, 6, 6, 1), (0, 1, 6, 52, 52 / 6), (1, 0, 0, 0, 0), (1, 1, 0, 0, 0)])
 

@@ -1,12 +1,24 @@
 """The estimators inside `pyspark.ml`."""
 
+import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import functions as F
 
 from tartan.errors import TooFewRows
 from tartan.frames import frame_of_rows
-from tartan.ml import CoClusteringModel, DoubleKMeans, SelfOrganizingMap, TopologicalCoClustering
+from tartan.ml import (
+    CoClusteringModel,
+    DoubleKMeans,
+    FarWeightedCoClustering,
+    SelfOrganizingMap,
+    TopologicalCoClustering,
+)
+from tartan.queries.tables import WIDTH, observations
+from tartan.training.maps import fit_map
+from tartan.training.settings import Schedule
+from tartan.training.starts import random_map
 from tests.small import FITTED_MODEL, FOUR_ROWS, ROUGH_MODEL, matrix_frame
 
 
@@ -48,3 +60,28 @@ def test_a_model_trained_with_a_weight_rule_can_be_saved(spark, tmp_path):
 def test_a_dataset_without_vectors_is_refused(spark):
     with pytest.raises(TooFewRows):
         SelfOrganizingMap().fit(matrix_frame(spark, [None]))
+
+
+def test_equal_rows_without_ids_get_distinct_ones_and_spread_over_tasks(spark):
+    rows = matrix_frame(spark, [[1.9, 9.0, 2.0, 8.0]] * 900).drop("row_id")
+    reorganized = CoClusteringModel(FITTED_MODEL).reorganize(rows, truncate=True)
+    found = reorganized.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.row_id for row in found}) == 900 and {tuple(row.features) for row in found} == {(1, 2, 9, 8)}
+    assert np.bincount([row.task for row in found]).max() < 450
+
+
+def test_the_default_map_fits_about_as_well_as_a_slowly_cooled_one(spark, sample_dir):
+    rows = observations(spark, sample_dir)
+    default = SelfOrganizingMap(distanceCol="error").fit(rows).transform(rows).agg(F.sum("error")).first()[0]
+    assert default <= 1.1 * fit_map(rows, random_map(rows, WIDTH, 10, 10), Schedule(iterations=20)).totals.squared_error
+
+
+def test_a_map_size_gives_a_column_cluster_per_unit(spark):
+    model = FarWeightedCoClustering.forMap(2, 3, maxIter=1).fit(matrix_frame(spark, FOUR_ROWS))
+    assert model.state.prototypes.shape == (2, 6) and model.summary["settings"]["kernel"] == "inverse"
+
+
+def test_many_column_clusters_train_on_very_wide_rows(spark):
+    rows = spark.range(12).selectExpr("id AS row_id", "transform(sequence(1, 100000), c -> sin(c * id)) AS features")
+    state = FarWeightedCoClustering(maxIter=1, width=100_000).fit(rows).state
+    assert state.prototypes.shape == (10, 100) and state.width == 100_000

@@ -2,11 +2,14 @@
 
 from collections import Counter, defaultdict
 from datetime import datetime
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from tartan.queries import evaluation, from_scratch, maps
+from tartan.sources.model_store import load_map, load_model
+from tartan.training import search
 from tests import brute_force as brute
 from tests.comparison import assert_rows, run_sql
 
@@ -16,6 +19,11 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def larger_dir(sample_dir) -> str:
+    return str(Path(sample_dir).with_name("sf0.01"))
+
+
 def is_early(rows) -> np.ndarray:
     return np.array([(row["measured_at"] or datetime.max) < datetime(2025, 3, 24) for row in rows])
 
@@ -59,6 +67,19 @@ def test_sampled_fit_loses_little(spark, data_dir):
     assert error <= 1.05 * brute.squared_error(matrix, *full)
 
 
+@pytest.mark.parametrize("share", [0.1, 0.5])
+def test_a_true_sample_loses_little(spark, larger_dir, monkeypatch, share):
+    def recording_fit(*arguments, **options):
+        fits.append(search.fit_on_sample(*arguments, **options))
+        return fits[-1]
+
+    fits, (_, matrix) = [], brute.observations(larger_dir)
+    monkeypatch.setattr(from_scratch, "fit_on_sample", recording_fit)
+    _, error = check_cluster_errors(from_scratch.sampled_fit_full_assign(spark, larger_dir, share), matrix)
+    full = brute.cocluster(matrix, brute.state(larger_dir, "base"), **brute.DOUBLE_KMEANS)
+    assert 2000 <= fits[0].totals.n_rows < 0.55 * len(matrix) and error <= 1.05 * brute.squared_error(matrix, *full)
+
+
 def test_smoothed_fit_from_scratch_is_close_and_ordered(spark, data_dir):
     _, matrix = brute.observations(data_dir)
     prototypes, error = check_cluster_errors(from_scratch.fit_topological_random_start(spark, data_dir), matrix)
@@ -67,20 +88,21 @@ def test_smoothed_fit_from_scratch_is_close_and_ordered(spark, data_dir):
     assert adjacent.mean() < np.abs(prototypes.reshape(-1, 1) - prototypes.ravel()).mean()
 
 
-def test_best_random_start_is_marked(spark, data_dir):
+def test_best_random_start_is_marked(spark, data_dir, tmp_path):
     _, matrix = brute.observations(data_dir)
-    starts = sorted(from_scratch.best_of_random_starts(spark, data_dir).collect())
+    starts = sorted(from_scratch.best_of_random_starts(spark, data_dir, output=str(tmp_path)).collect())
     errors = [row.squared_error for row in starts]
     assert errors == pytest.approx([brute.squared_error(matrix, row.prototypes, row.col_clusters) for row in starts])
     assert [row.start_no for row in starts if row.is_best] == [np.argmin(errors)]
+    assert load_model(spark, str(tmp_path)).prototypes.tolist() == starts[np.argmin(errors)].prototypes
     assert len(starts) == 8 and len(set(errors)) > 1
     assert min(errors) <= 0.25 * matrix.var() * matrix.size
 
 
-def test_cluster_counts_are_chosen_on_held_out_rows(spark, data_dir):
+def test_cluster_counts_are_chosen_on_held_out_rows(spark, data_dir, tmp_path):
     rows, matrix = brute.observations(data_dir)
     train, holdout = matrix[is_early(rows)], matrix[~is_early(rows)]
-    found = from_scratch.select_cluster_counts(spark, data_dir).collect()
+    found = from_scratch.select_cluster_counts(spark, data_dir, output=str(tmp_path)).collect()
     assert len(found) == 9
     for row in found:
         assert np.shape(row.prototypes) == (row.n_row_clusters, row.n_col_clusters)
@@ -90,6 +112,7 @@ def test_cluster_counts_are_chosen_on_held_out_rows(spark, data_dir):
     least = min(row.holdout_mse for row in found)
     good = [row for row in found if row.holdout_mse <= 1.1 * least]
     assert [row for row in found if row.chosen] == [min(good, key=lambda row: (np.size(row.prototypes), row[0]))]
+    assert [row.prototypes for row in found if row.chosen] == [load_model(spark, str(tmp_path)).prototypes.tolist()]
     assert least <= 0.35 * holdout.var()
 
 
@@ -104,7 +127,7 @@ def test_consensus_covers_every_row_and_column(spark, data_dir):
     assert ((matrix - means[row_clusters][:, col_clusters]) ** 2).mean() <= 0.3 * matrix.var()
 
 
-def test_customers_and_brands_fall_into_blocks(spark, data_dir):
+def test_customers_and_brands_fall_into_blocks(spark, data_dir, tmp_path):
     purchases = run_sql(
         """SELECT o_custkey, p_brand, sum(l_quantity) FROM lineitem
            JOIN orders ON l_orderkey = o_orderkey JOIN part ON l_partkey = p_partkey
@@ -112,7 +135,9 @@ def test_customers_and_brands_fall_into_blocks(spark, data_dir):
         data_dir,
     ).to_pandas()
     matrix = purchases.pivot(index="o_custkey", columns="p_brand").fillna(0).to_numpy()
-    cells = from_scratch.customer_brand_blocks(spark, data_dir).toPandas().pivot(index="o_custkey", columns="p_brand")
+    found = from_scratch.customer_brand_blocks(spark, data_dir, output=str(tmp_path))
+    cells = found.toPandas().pivot(index="o_custkey", columns="p_brand")
+    assert sum(row.n_customers * row.n_brands for row in spark.read.parquet(str(tmp_path)).collect()) == matrix.size
     assert np.array_equal(cells["quantity"], matrix)
     assert (cells["row_cluster"].nunique(axis=1) == 1).all() and (cells["col_cluster"].nunique() == 1).all()
 
@@ -124,14 +149,15 @@ def test_customers_and_brands_fall_into_blocks(spark, data_dir):
     assert errors.sum() <= 1.01 * within and errors.sum() < matrix.var() * matrix.size
 
 
-def test_embedding_map_keeps_neighbours_close(spark, data_dir):
+def test_embedding_map_keeps_neighbours_close(spark, data_dir, tmp_path):
     vectors = [{"vec_id": row["vec_id"], "features": row["embedding"]} for row in brute.table(data_dir, "embeddings")]
     rows, matrix = brute.complete(vectors, 64)
-    found = {row.vec_id: row for row in maps.embedding_map(spark, data_dir).collect()}
+    found = {row.vec_id: row for row in maps.embedding_map(spark, data_dir, output=str(tmp_path)).collect()}
     assert len(found) == len(rows)
     units = {(row.grid_row, row.grid_col, tuple(row.point)) for row in found.values()}
     places, points = np.array([unit[:2] for unit in units]), np.array([unit[2] for unit in units])
     assert len(np.unique(places, axis=0)) == len(units)
+    assert {unit[2] for unit in units} <= set(map(tuple, load_map(spark, str(tmp_path)).points.tolist()))
     own = [found[row["vec_id"]].sq_dist for row in rows]
     assert own == pytest.approx(brute.distances(matrix, points).min(axis=1))
     assert sum(own) < matrix.var(axis=0).sum() * len(matrix)
@@ -153,6 +179,12 @@ def test_map_predicts_the_class_of_held_out_rows(spark, data_dir):
     assert np.mean([row.cls == row.predicted_cls for row in found if not row.is_train and row.cls is not None]) >= 0.7
 
 
+def test_map_predicts_most_classes_once_it_has_enough_rows(spark, larger_dir, tmp_path):
+    found = maps.map_class_prediction(spark, larger_dir, output=str(tmp_path)).where("NOT is_train").dropna().collect()
+    assert np.mean([row.cls == row.predicted_cls for row in found]) >= 0.85
+    assert load_map(spark, str(tmp_path)).n_units > max(row.unit_no for row in found)
+
+
 def test_every_row_gets_its_closest_unit_of_the_large_map(spark, data_dir):
     (rows, matrix), (unit_ids, _, points) = brute.observations(data_dir), brute.units(data_dir, "large")
     distances = brute.distances(matrix, points)

@@ -12,6 +12,7 @@ from tartan.frames import frame_of_rows
 from tartan.models import BlockModel
 from tartan.operators import assignment, blocks, columns, evaluation, joins, maps, matrix, ordering, outliers, sampling
 from tartan.queries import evaluation as evaluation_queries
+from tartan.queries.tables import observations, saved_model
 from tartan.session import session_settings
 from tests.comparison import assert_rows
 from tests.small import FITTED_MODEL, FOUR_ROWS, ROUGH_MODEL, SQUARE_MAP, matrix_frame, physical_plan
@@ -111,8 +112,9 @@ def test_a_draw_depends_on_the_seed_alone(spark, monkeypatch):
     assert sampling.sample_rows(rows.repartition(7), 20, seed=1).collect() == drawn
     assert sampling.sample_rows(rows, 20, seed=-2).collect() != drawn
     assert sampling.sample_rows(rows.limit(5), 20, seed=1).count() == 5
-    monkeypatch.setattr(sampling, "MAX_CANDIDATES", 10)
+    monkeypatch.setattr(sampling, "MAX_DRAW_TASKS", 2)
     assert sampling.sample_rows(rows, 20, seed=1).collect() == drawn
+    assert [row.row_id for row in sampling.first_draws(rows, 20, seed=1).collect()] == [row.row_id for row in drawn]
 
 
 def test_reports_on_a_matrix_without_usable_rows(spark):
@@ -171,6 +173,19 @@ def test_filters_and_projections_reach_the_scan(spark, awkward_dir):
     assert "IsNotNull(cls)" in plan and "ReadSchema: struct<features:array<double>,cls:int>" in plan
 
 
+def test_a_filter_after_scoring_reaches_the_scan(spark, awkward_dir):
+    assigned = assignment.assign_rows(observations(spark, awkward_dir), saved_model(spark, awkward_dir, "base"))
+    assert "EqualTo(source_id,5)" in physical_plan(assigned.where("source_id = 5"))
+
+
+def test_the_heatmap_finds_bands_without_a_join(spark):
+    rows = matrix_frame(spark, [[1.0, 9.0, 2.0, 8.0 + number / 100] for number in range(70)] + [FOUR_ROWS[1]] * 30)
+    heatmap = ordering.reordered_heatmap(rows, FITTED_MODEL, 4)
+    means = [8.12, 8.37, (20 * 8.595 + 5 * 4) / 25, 4.0]
+    assert_rows(heatmap.where("col_index = 3"), [(band, 3, 3, 25, mean) for band, mean in enumerate(means)])
+    assert "Join" not in physical_plan(heatmap)
+
+
 def test_exemplars_are_cut_down_before_the_shuffle(four_rows):
     _, before_shuffle = physical_plan(outliers.cluster_exemplars(four_rows, FITTED_MODEL, 1)).split("Exchange")
     assert "WindowGroupLimit" in before_shuffle

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tartan import storage
 from tartan.errors import InvalidModel, InvalidSettings
@@ -13,12 +14,18 @@ from tartan.frames import frame_of_rows
 from tartan.models import BlockModel
 from tartan.queries.tables import LINES_SCHEMA, read_table
 from tartan.session import session_settings
+from tartan.sources import keyed_table
 from tartan.sources.delimited import parse_csv, parse_labeled
 from tartan.sources.keyed_table import KeyedTable
-from tartan.sources.lines import read_lines
+from tartan.sources.lines import parsed_lines
 from tartan.sources.model_store import load_map, load_model, model_named, save_model
 from tests.comparison import assert_rows
-from tests.small import FITTED_MODEL, SQUARE_MAP
+from tests.small import FITTED_MODEL, SQUARE_MAP, shuffled_columns
+
+
+def all_lines(spark, path) -> list:
+    with parsed_lines(spark, str(path), lambda lines: lines) as lines:
+        return sorted(lines.collect())
 
 
 def test_lines_are_numbered_alike_however_files_are_split(spark, tmp_path):
@@ -28,14 +35,30 @@ def test_lines_are_numbered_alike_however_files_are_split(spark, tmp_path):
     files["d.csv.gz"] = ["1"] * 300
     (tmp_path / "d.csv.gz").write_bytes(gzip.compress(b"1\n" * 300))
 
-    whole = sorted(read_lines(spark, str(tmp_path)).collect())
+    whole = all_lines(spark, tmp_path)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}):
-        assert sorted(read_lines(spark, str(tmp_path)).collect()) == whole
+        assert all_lines(spark, tmp_path) == whole
     numbered = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
     assert [row[1:] for row in whole] == numbered
     assert len({row.line_id for row in whole}) == len(whole)
 
 
+def test_a_large_file_is_parsed_in_its_splits_without_a_shuffle_or_a_copy(spark, tmp_path):
+    texts = ["a,b,class", *(f"{number},0.5,1" if number % 999 else "made-up junk" for number in range(5000))]
+    (tmp_path / "large.csv").write_text("\n".join(texts))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "5500"}
+    stored_before = set(shared.rglob("*"))
+    with session_settings(spark, settings):
+        with parsed_lines(spark, str(tmp_path), lambda lines: parse_csv(lines, 2, has_header=False)) as parsed:
+            placed = parsed.withColumn("task", F.spark_partition_id())
+            found = placed.collect()
+            assert not shuffled_columns(placed) & {"raw_text", "value", "features"}
+    assert set(shared.rglob("*")) == stored_before and np.bincount([row.task for row in found]).max() < 600
+    table = frame_of_rows(spark, LINES_SCHEMA, ((no, "large.csv", no, text) for no, text in enumerate(texts, 1)))
+    assert_rows(parse_csv(table, 2, has_header=False), [row[:-1] for row in found])
+
+
 def outcomes(spark, parse, texts) -> list[tuple]:
     lines = frame_of_rows(spark, LINES_SCHEMA, ((number, "f", number, text) for number, text in enumerate(texts, 1)))
     return [row.reason or (row.features, row.cls) for row in parse(lines).orderBy("line_id").collect()]
@@ -77,23 +100,48 @@ def test_missing_models_fail_clearly(spark, tmp_path, awkward_dir):
         model_named(read_table(spark, awkward_dir, "block_models"), "retired")
 
 
-def test_keyed_table_keeps_the_greatest_version_through_replays_and_compaction(spark, tmp_path):
-    schema = "key int, version int, value string"
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], ["version"])
-    assert table.read().collect() == []
-    table.load(frame_of_rows(spark, schema, [(1, None, "first"), (2, None, "first")]))
+KEYED_SCHEMA = "key int, version int, value string"
+
+
+def test_keyed_table_keeps_the_greatest_version_through_replays_compaction_and_a_crash(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), KEYED_SCHEMA, ["key"], ["version"], max_changes=1)
+    assert table.read().collect() == [] and table.step is None
+    table.load(frame_of_rows(spark, KEYED_SCHEMA, [(1, None, "first"), (2, None, "first")]))
     steps = [(1, [(1, 5, "newer"), (3, 1, "added")]), (2, [(1, 4, "late")]), (2, [(1, 4, "late")]), (3, [(3, 2, None)])]
-    for step, rows in steps:
-        table.upsert(step, frame_of_rows(spark, schema, rows), compact_every=2)
-    (tmp_path / "changes" / "4").mkdir()
-    (tmp_path / "changes" / "4" / "part-0.parquet").write_text("a half-written file, made up for the test")
+    for step, rows in [*steps, (4, [])]:
+        table.upsert(step, frame_of_rows(spark, KEYED_SCHEMA, rows))
+    monkeypatch.setattr(keyed_table, "write_json", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        table.upsert(5, frame_of_rows(spark, KEYED_SCHEMA, [(key, 9, "never committed") for key in range(9)]))
 
-    assert (tmp_path / "snapshots" / "2" / "_SUCCESS").exists()
+    assert table.step == 4
     assert_rows(table.read(), [(1, 5, "newer"), (2, None, "first"), (3, 2, None)])
-    assert_rows(table.read(up_to=1), [(1, 5, "newer"), (2, None, "first"), (3, 1, "added")])
     assert_rows(table.look_up(frame_of_rows(spark, "key int", [(1,), (9,)])), [(1, 5, "newer")])
 
 
+def test_a_change_to_one_key_touches_one_bucket_and_storage_stays_bounded(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), KEYED_SCHEMA, ["key"], ["version"], n_buckets=8, max_changes=2)
+    table.load(frame_of_rows(spark, KEYED_SCHEMA, [(key, 0, "first") for key in range(200)]))
+    loaded = set(tmp_path.rglob("*.parquet"))
+    for step in range(1, 11):
+        table.upsert(step, frame_of_rows(spark, KEYED_SCHEMA, [(7, step, "changed")]))
+    files, found = set(tmp_path.rglob("*.parquet")), table.look_up(frame_of_rows(spark, "key int", [(7,)]))
+    assert len(loaded) == 8 and len(files) == 8 + 3
+    assert len({Path(path).parents[1].name for path in [*(files ^ loaded), *found.inputFiles()]}) == 1
+    assert_rows(found, [(7, 10, "changed")])
+    assert table.read().count() == 200
+
+
+def test_a_run_that_dies_after_its_commit_can_be_made_again(spark, tmp_path):
+    path = tmp_path / "table"
+    for n_rows in (3, 5):
+        with pytest.raises(OSError), storage.output_writer(spark.range(9), str(path)) as writer:
+            writer.parquet(str(path))
+            raise OSError("this run is made to fail")
+        assert storage.write_table(spark.range(n_rows), str(path)).count() == n_rows
+    assert list(tmp_path.iterdir()) == [path]
+
+
 def test_work_goes_to_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert storage.work_folder(spark, "job").startswith(shared)
