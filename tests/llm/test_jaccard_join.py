@@ -63,7 +63,7 @@ def test_groups_match_brute_force_on_hard_and_odd_rows(spark, monkeypatch):
 
 def test_pairs_match_brute_force_at_another_threshold(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "TILE_ROWS", 16)
-    rows = hard_rows()
+    rows = list(enumerate(dict.fromkeys(text for _, text in hard_rows())))
     links, membership = similar_pairs(documents(spark, [*rows, (999, rows[5][1])]), Similarity(3, 70))
     assert_rows(links, [(rows[i][0], rows[j][0], jaccard) for (i, j), jaccard in brute.links(rows, 3, 70).items()])
     assert_rows(membership, [*((doc_id, doc_id) for doc_id, _ in rows), (999, rows[5][0])])
