@@ -1,6 +1,5 @@
 """Inside a task: encoding texts with a `tokenizers` vocabulary, calling the library once per distinct word."""
 
-import json
 import os
 from itertools import chain
 from string import ascii_letters, punctuation
@@ -9,12 +8,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tartan.llm.text import offsets_of, ranges, runs_of, text_bytes
 
 # The remembered pieces are forgotten when they and their ids take more room than this.
 MAX_CACHE_BYTES = 32 << 20
 ENCODE_BYTES = 1 << 16
+WORDS_PER_CALL = 64
 LETTER, PUNCTUATION, VISIBLE = 1, 2, 4
 # First bytes of the UTF-8 forms of white space beyond ASCII.
 WHITE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -29,12 +31,14 @@ BYTE_KINDS = np.array(
 )
 
 
-def _splits_at_words(definition: dict) -> bool:
-    """Whether texts reach the model through the standard byte-level pattern and nothing else."""
-    splitter = definition.get("pre_tokenizer") or {}
-    is_standard = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    is_altered = splitter.get("add_prefix_space") or definition.get("normalizer") or definition["model"].get("dropout")
-    return is_standard and not is_altered
+def _splits_at_words(tokenizer: Tokenizer) -> bool:
+    """Whether texts reach a plain BPE model that knows all bytes through the standard byte-level pattern alone."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    if not (isinstance(splitter, ByteLevel) and splitter.use_regex and isinstance(model, BPE)):
+        return False
+    options = splitter.add_prefix_space, model.dropout, model.continuing_subword_prefix, model.end_of_word_suffix
+    knows_all_bytes = None not in map(model.token_to_id, ByteLevel.alphabet())
+    return tokenizer.normalizer is None and not any(options) and knows_all_bytes
 
 
 def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -54,6 +58,10 @@ def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return cuts
 
 
+def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+
+
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never truncated or padded."""
 
@@ -63,48 +71,65 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._may_cut = _splits_at_words(json.loads(definition))
+        self._may_cut = _splits_at_words(self._tokenizer)
         self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that cut them apart."""
         data, offsets = text_bytes(texts)
         cuts = np.zeros(len(data) + 1, dtype=bool)
-        if self._may_cut:
-            cuts[:-1] = _safe_cuts(data, offsets)
-            # Added tokens are matched before the pattern applies, so a text that holds one stays in one piece.
-            for token in self._added:
-                for row in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
-                    cuts[offsets[row] : offsets[row + 1]] = False
+        cuts[:-1] = self._cuts_in(texts)
         cuts[offsets] = True
         bounds = np.flatnonzero(cuts)
-        pieces = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
-        pieces = pieces.dictionary_encode()
+        pieces = _strings(data, bounds).dictionary_encode()
         entries = self._look_up(pieces.dictionary)[pieces.indices.to_numpy()]
         lengths = self._lengths[entries]
         ids = self._ids[ranges(offsets_of(self._lengths)[entries], lengths)]
         return ids, offsets_of(lengths)[np.searchsorted(bounds, offsets)]
 
+    def _cuts_in(self, texts: pa.Array) -> np.ndarray:
+        """The safe cuts. Added tokens are matched before the pattern applies, so a text that holds one has none."""
+        data, offsets = text_bytes(texts)
+        cuts = _safe_cuts(data, offsets) & self._may_cut
+        for token in self._added:
+            for row in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
+                cuts[offsets[row] : offsets[row + 1]] = False
+        return cuts
+
     def _look_up(self, pieces: pa.Array) -> np.ndarray:
         """The cache entry of each of some distinct pieces, after encoding those that have none."""
         if self._pieces.nbytes + self._ids.nbytes > MAX_CACHE_BYTES:
             self._forget()
         entries = np.full(len(pieces) + 1, -1)
         entries[pc.index_in(self._pieces, pieces).fill_null(len(pieces)).to_numpy()] = np.arange(len(self._pieces))
-        is_unknown = entries[:-1] < 0
-        unknown = pieces.filter(is_unknown)
-        entries[:-1][is_unknown] = len(self._pieces) + np.arange(len(unknown))
-        ids, lengths = [self._ids], [self._lengths]
-        for run in runs_of(unknown, ENCODE_BYTES):
-            encodings = self._tokenizer.encode_batch_fast(unknown[run].to_pylist(), add_special_tokens=False)
-            encoded = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
-            lengths.append(np.fromiter(map(len, encoded), np.int64))
-        self._pieces = pa.concat_arrays([self._pieces, unknown])
-        self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
+        unknown = np.flatnonzero(entries[:-1] < 0)
+        data, offsets = text_bytes(fresh := pieces.take(unknown))
+        is_word = (self._cuts_in(fresh) & (data == 0x20))[offsets[:-1]]
+        for chosen, encode in ((is_word, self._encode_words), (~is_word, self._encode_each)):
+            entries[unknown[chosen]] = len(self._pieces) + np.arange(chosen.sum())
+            ids, lengths = encode(added := fresh.filter(chosen))
+            self._pieces = pa.concat_arrays([self._pieces, added])
+            self._ids, self._lengths = np.concatenate([self._ids, ids]), np.concatenate([self._lengths, lengths])
         return entries[:-1]
 
+    def _encode_each(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces, and how many each has."""
+        encoded = [
+            encoding.ids
+            for run in runs_of(pieces, ENCODE_BYTES)
+            for encoding in self._tokenizer.encode_batch_fast(pieces[run].to_pylist(), add_special_tokens=False)
+        ]
+        return np.fromiter(chain.from_iterable(encoded), np.uint32), np.fromiter(map(len, encoded), np.int64)
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same for pieces that begin with a safe cut. They can be strung together, which halves the cost."""
+        data, offsets = text_bytes(words)
+        ids, _ = self._encode_each(_strings(data, np.append(offsets[:-1:WORDS_PER_CALL], offsets[-1])))
+        return ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
     def _forget(self) -> None:
         self._pieces = pa.array([], pa.large_string())
         self._ids, self._lengths = np.empty(0, dtype=np.uint32), np.empty(0, dtype=np.int64)
