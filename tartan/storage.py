@@ -74,8 +74,8 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def output_writer(frame: DataFrame, path: str) -> Iterator[DataFrameWriter]:
     """A writer that may replace an earlier run's output at `path`, but nothing else.
 
-    Finished output is known by a marker inside it. Overwriting removes that marker, so for the length of the write a
-    claim stands beside the folder. A run that dies leaves its claim, and the next one may replace what it wrote.
+    Finished output is known by a marker inside it. Overwriting removes that marker, so the new one waits beside
+    the folder, as a claim, until the write is done. A run that dies leaves its claim for the next one to find.
     """
     spark, marker = frame.sparkSession, f"{path}/{OUTPUT_MARKER}"
     file_system, folder = _locate(spark, path)
@@ -84,8 +84,7 @@ def output_writer(frame: DataFrame, path: str) -> Iterator[DataFrameWriter]:
         raise StateConflict(f"{path} holds files that are not the output of an earlier run")
     file_system.create(claim).close()
     yield frame.write.mode("overwrite")
-    file_system.createNewFile(_locate(spark, marker)[1])
-    file_system.delete(claim, False)
+    file_system.rename(claim, _locate(spark, marker)[1])
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
