@@ -105,15 +105,15 @@ def spread_join(
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def merge_spans(covered: DataFrame) -> DataFrame:
-    """Per `row_key`, the half-open ranges (start, end) merged into `spans`, a sorted array of maximal runs.
+def merge_spans(covered: DataFrame, key: str = "row_key") -> DataFrame:
+    """Per `key`, the half-open ranges (start, end) merged into `spans`, a sorted array of maximal runs.
 
     No range may lie strictly inside another, which holds for runs of windows of one length.
     """
     span = F.struct("start", "end").cast("struct<start: int, end: int>")
-    gathered = covered.groupBy("row_key").agg(F.sort_array(F.collect_set(span)).alias("ranges"))
+    gathered = covered.groupBy(key).agg(F.sort_array(F.collect_set(span)).alias("ranges"))
     return gathered.selectExpr(
-        "row_key",
+        key,
         """zip_with(
             filter(ranges, (this, i) -> coalesce(get(ranges, i - 1).end < this.start, true)),
             filter(ranges, (this, i) -> coalesce(get(ranges, i + 1).start > this.end, true)),

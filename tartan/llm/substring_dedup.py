@@ -56,7 +56,7 @@ class _Search:
     bucket_bytes: int
 
     def repeated_ranges(self, texts: DataFrame, scratch: Scratch) -> DataFrame:
-        """key, start and end of runs of repeated windows. Every repeated window is in exactly one run."""
+        """key, start and end of ranges of bytes that together are all that repeated windows cover."""
         pieces = scratch.stage(self._pieces(texts), "pieces")
         anchors = pieces.groupBy("anchor").agg(
             F.count("*").alias("count"), F.bool_or(F.col("recurs") | (F.col("weight") > 1)).alias("recurs")
@@ -65,10 +65,9 @@ class _Search:
         pieces = scratch.stage(spread_join(pieces, anchors, ["anchor"], counts=anchors).drop("count", "recurs"), "shared")
         strings = scratch.stage(self._strings(pieces, texts), "strings")
 
-        found = self._repeats_in(strings, scratch).groupBy("key.anchor", "key.digest")
-        found = scratch.stage(found.agg(F.collect_list(F.struct("start", "end")).alias("runs")), "repeats")
-        placed = spread_join(pieces, found, STRING, counts=strings).withColumn("run", F.explode("runs"))
-        return placed.selectExpr("key", "start + run.start AS start", "start + run.end AS end")
+        found = scratch.stage(merge_spans(self._repeats_in(strings, scratch), "key").select("key.*", "spans"), "repeats")
+        placed = spread_join(pieces, found, STRING, counts=strings).withColumn("span", F.explode("spans"))
+        return placed.selectExpr("key", "start + span.start AS start", "start + span.end AS end")
 
     def _pieces(self, texts: DataFrame) -> DataFrame:
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
