@@ -3,8 +3,8 @@
 A transform has one *row* per suffix of its shard, in sorted order. The merge never changes that order. It only finds
 the *interleave*: how the shards' rows alternate in the order of all suffixes (Holt and McMillan 2014). Rows that agree
 in their first h symbols form a block, and each pass splits the blocks by the block of the row h symbols further on.
-Where blocks split tells the common prefixes (Egidi and Manzini 2017). Here h doubles with every pass, so 200 symbols
-take eight passes.
+Where blocks split tells the common prefixes (Egidi and Manzini 2017). Here h starts at the seven symbols that fit
+one number and doubles with every pass, so 200 symbols take six passes.
 """
 
 from collections.abc import Sequence
@@ -29,40 +29,42 @@ class Transform:
     lengths: np.ndarray
 
 
-def _run_starts(heads: np.ndarray) -> np.ndarray:
-    """For each element, the place of the last marked one up to it."""
-    return np.maximum.accumulate(np.arange(len(heads)) * heads)
+class _Order:
+    """Rows in an order that is being refined. A block of rows that are still tied is named by its first place."""
 
+    def __init__(self, n_rows: int):
+        self.rows, self.block = np.arange(n_rows), np.zeros(n_rows, dtype=np.int64)
+        self.tied = self._tied_places = np.arange(n_rows)
 
-def _split_blocks(block: np.ndarray, rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Give `rows`, which are whole blocks in the order of `keys`, a block per key. Returns those still tied.
-
-    A block is named by the rank of its first row.
-    """
-    old, heads = block[rows], is_new(keys)
-    block[rows] = old + _run_starts(heads) - _run_starts(is_new(old))
-    heads[:-1] &= heads[1:]
-    return rows[~heads]
+    def split(self, keys: np.ndarray, sort_kind: str, is_final: np.ndarray | None = None) -> None:
+        """Order the `tied` rows by their `keys`, which must rise with their blocks. Rows marked final tie with none."""
+        order = np.argsort(keys, kind=sort_kind)
+        rows, heads = self.tied[order], is_new(keys[order])
+        if is_final is not None:
+            heads |= is_final[order]
+        self.rows[self._tied_places], self.block[rows] = rows, np.maximum.accumulate(self._tied_places * heads)
+        heads[:-1] &= heads[1:]
+        still_tied = np.flatnonzero(~heads)
+        self.tied, self._tied_places = rows[still_tied], self._tied_places[still_tied]
 
 
 def transform(data: np.ndarray, offsets: np.ndarray) -> Transform:
     """The transform of one shard of strings, none of them empty. Its suffixes are sorted by prefix doubling."""
-    symbols = np.insert(data.astype(np.int64) + 1, offsets[1:], 0)
+    symbols = np.insert(data.astype(np.uint16) + 1, offsets[1:], 0)
     size = len(symbols)
     keys = np.zeros(size, dtype=np.int64)
     for shift in range(SYMBOLS_PER_KEY):
         keys <<= SYMBOL_BITS
         keys[: max(size - shift, 0)] |= symbols[shift:]
-    rank, tied, depth = np.append(np.zeros(size, dtype=np.int64), -1), np.arange(size), SYMBOLS_PER_KEY
-    while len(tied):
-        order = np.argsort(keys)
-        tied = _split_blocks(rank, tied[order], keys[order])
-        keys = (rank[tied] << 32) + rank.take(tied + depth, mode="clip")
+    suffixes, depth = _Order(size), SYMBOLS_PER_KEY
+    while len(suffixes.tied):
+        suffixes.split(keys, "quicksort")
+        # The last terminator, which sorts first, also stands for what lies past the end.
+        keys = (suffixes.block[suffixes.tied] << 32) + suffixes.block.take(suffixes.tied + depth, mode="clip")
         depth *= 2
-    preceding = np.empty(size, dtype=np.uint8)
-    preceding[rank[:-1]] = np.roll(symbols, 1) - 1
     lengths = np.diff(offsets)
-    return Transform(preceding, rank[offsets_of(lengths + 1)[:-1]], lengths)
+    preceding = (symbols[suffixes.rows - 1] - 1).astype(np.uint8)
+    return Transform(preceding, suffixes.block[offsets_of(lengths + 1)[:-1]], lengths)
 
 
 class Merge:
@@ -72,45 +74,56 @@ class Merge:
         bases = offsets_of(np.array([len(shard.preceding) for shard in shards]))
         self.lengths = np.concatenate([shard.lengths for shard in shards])
         self._start_rows = np.concatenate([shard.start_rows + base for shard, base in zip(shards, bases)])
-        first_symbols, self._next_row = np.empty(bases[-1], dtype=np.uint16), np.empty(bases[-1], dtype=np.int64)
-        for shard, base, end in zip(shards, bases, bases[1:]):
-            symbols = shard.preceding.astype(np.uint16) + 1
-            symbols[shard.start_rows] = 0
-            # The k-th row that begins with a symbol is followed by the k-th row that this symbol precedes.
-            following = np.argsort(symbols, kind="stable")
-            first_symbols[base:end], self._next_row[base:end] = symbols[following], following + base
-        self._refine(first_symbols, depth)
-
-    def _refine(self, first_symbols: np.ndarray, depth: int) -> None:
-        self.interleave = np.argsort(first_symbols, kind="stable")
-        keys = first_symbols[self.interleave].astype(np.int64)
-        # Each terminator is a block of its own, so that no common prefix runs past the end of a string.
-        keys[: len(self.lengths)] = np.arange(-len(self.lengths), 0)
-        block, jump = np.zeros(len(keys), dtype=np.int64), self._next_row
-        tied = _split_blocks(block, self.interleave, keys)
-        self._levels = [(block, jump)]
-        while 1 << (len(self._levels) - 1) < depth:
-            keys = (block[tied] << 32) + block[jump[tied]]
-            # A block holds one sorted run of keys per shard, and the stable sort merges these runs.
-            order = np.argsort(keys, kind="stable")
-            block, half_jump, jump = block.copy(), jump, jump.copy()
-            tied = _split_blocks(block, tied[order], keys[order])
-            jump[tied] = half_jump[half_jump[tied]]
-            self._levels.append((block, jump))
-        rank = block.copy()
-        rank[tied] += np.arange(len(tied)) - _run_starts(is_new(block[tied]))
-        self.interleave[rank] = np.arange(len(rank))
+        self._next_row, self._openings, jump = map(np.concatenate, zip(*map(self._decode, shards, bases)))
+
+        # Keys come in one sorted run per shard and block, so all that the stable sort does is merge these runs.
+        # A row that has reached its terminator is final: no common prefix runs past the end of a string.
+        order = _Order(bases[-1])
+        order.split(self._openings, "stable", is_final=self._openings & ((1 << SYMBOL_BITS) - 1) == 0)
+        self._levels = []
+        while SYMBOLS_PER_KEY << len(self._levels) <= depth:
+            block, half_jump, jump = order.block.copy(), jump, jump.copy()
+            self._levels.append((block, half_jump))
+            order.split((block[order.tied] << 32) + block[half_jump[order.tied]], "stable")
+            jump[order.tied] = half_jump[half_jump[order.tied]]
+        self._levels.append((order.block, jump))
+        self.interleave = order.rows
+
+    @staticmethod
+    def _decode(shard: Transform, base: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each row: the row one symbol on, its first seven symbols as a number, and the row after those."""
+        symbols = shard.preceding.astype(np.uint16) + 1
+        symbols[shard.start_rows] = 0
+        # The k-th row that begins with a symbol is followed by the k-th row that this symbol precedes.
+        following = np.argsort(symbols, kind="stable")
+        first_symbols = symbols[following]
+        following[: len(shard.lengths)] = np.arange(len(shard.lengths))
+        openings, reached = first_symbols.astype(np.int64), following
+        for _ in range(1, SYMBOLS_PER_KEY):
+            openings <<= SYMBOL_BITS
+            openings |= first_symbols[reached]
+            reached = following[reached]
+        return following + base, openings, reached + base
 
     def common_prefixes(self, limit: int) -> np.ndarray:
-        """For each place in the interleave, how many bytes, up to `limit`, its suffix shares with the one before."""
+        """For each place in the interleave, how many bytes, up to `limit`, its suffix shares with the one before.
+
+        Two rows that share a block skip its depth together, deepest level first. Their openings tell the rest.
+        """
         above, below = self.interleave[:-1].copy(), self.interleave[1:].copy()
-        lengths = np.zeros(len(self.interleave), dtype=np.int64)
-        for level in reversed(range(limit.bit_length())):
-            block, jump = self._levels[level]
-            agree = np.flatnonzero(block[above] == block[below])
-            lengths[agree + 1] += 1 << level
+        lengths, pairs = np.zeros(len(above), dtype=np.int32), [np.arange(len(above))]
+        for block, _ in self._levels:
+            pairs.append(pairs[-1].compress(block[below[pairs[-1]]] <= pairs[-1]))
+        for level, (block, jump) in reversed(list(enumerate(self._levels))):
+            deep = pairs[level + 1]
+            agree = deep.compress(block[above[deep]] == block[below[deep]])
+            lengths[agree] += SYMBOLS_PER_KEY << level
             above[agree], below[agree] = jump[above[agree]], jump[below[agree]]
-        return np.minimum(lengths, limit)
+        openings = self._openings[above]
+        differences = openings ^ self._openings[below]
+        for shift in range(0, SYMBOLS_PER_KEY * SYMBOL_BITS, SYMBOL_BITS):
+            lengths += (differences < 1 << shift) & (openings & ((1 << SYMBOL_BITS) - 1 << shift) > 0)
+        return np.concatenate([[0], np.minimum(lengths, limit)])
 
     def repeated_rows(self, length: int, weights: np.ndarray) -> np.ndarray:
         """A table with a row per string, saying for each position if the `length` bytes from there occur twice.
