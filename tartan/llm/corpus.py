@@ -34,7 +34,8 @@ def row_key() -> Column:
 
     Only repeated rows, equal in id and text, share a key.
     """
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_or_empty()).alias("version"))
+    # This is exactly the type of a key that was stored. A join of two types would cast, and lose its partitioning.
+    return F.struct("doc_id", F.xxhash64(text_or_empty())).cast("struct<doc_id: bigint, version: bigint>")
 
 
 def spare_name(frame: DataFrame, stem: str) -> str:

@@ -77,7 +77,8 @@ def _source_key() -> Column:
 
 
 def _mix_key() -> Column:
-    return row_key().withField("source_key", _source_key())
+    key = row_key().withField("source_key", _source_key())
+    return key.cast("struct<doc_id: bigint, version: bigint, source_key: string>")
 
 
 def _with_sources(sizes: DataFrame, sources: DataFrame) -> DataFrame:
