@@ -1,6 +1,6 @@
 """What the corpus operators share: the identity of a row, scratch tables, spans, and joins that split hot keys."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
 from itertools import count
@@ -134,7 +134,11 @@ def covered_length(spans: Column) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
 
 
-def uncovered_parts(whole: Column, length: Column, spans: Column, cut) -> Column:
-    """The parts of `whole` between its spans. `cut` is `F.slice` for an array and `F.substring` for bytes."""
-    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], length)
-    return F.zip_with(starts, ends, lambda start, end: cut(whole, start + 1, end - start))
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with the value computed once. Inside a lambda, Spark would compute or copy it at every use."""
+    return F.transform(F.array(value), body)[0]
+
+
+def uncovered_parts(spans: Column, length: Column, cut: Callable[[Column, Column], Column]) -> Column:
+    """`cut(start, end)` of each range, empty ones too, that lies before, between or after the spans."""
+    return F.zip_with(F.array_prepend(spans["end"], 0), F.array_append(spans["start"], length), cut)

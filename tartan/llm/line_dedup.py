@@ -42,6 +42,11 @@ def _line_windows(texts: DataFrame, n_lines: int) -> DataFrame:
     return filled.select("row_key", F.inline(F.transform(firsts, window)).alias("start", "end", *WINDOW_HASH))
 
 
+def _lines_between(start: Column, end: Column) -> Column:
+    # `slice` would copy all lines of the document for every part.
+    return F.transform(F.array_repeat(start, end - start), lambda first, step: F.col("lines")[first + step])
+
+
 def remove_repeated_lines(documents: DataFrame, window_lines: int = 3) -> DataFrame:
     """Remove every line that lies in a later occurrence of some window of `window_lines` consecutive lines.
 
@@ -72,7 +77,7 @@ def remove_repeated_lines(documents: DataFrame, window_lines: int = 3) -> DataFr
         .withColumn("lines", F.when(F.col("text") != "", F.split("text", "\n")).otherwise(F.array()))
         .select(
             "doc_id",
-            F.array_join(F.flatten(uncovered_parts(lines, F.size(lines), removed, F.slice)), "\n").alias("text"),
+            F.array_join(F.flatten(uncovered_parts(removed, F.size(lines), _lines_between)), "\n").alias("text"),
             F.size(lines).cast("long").alias("n_lines"),
             covered_length(removed).alias("n_removed"),
             removed,

@@ -4,21 +4,16 @@ The shards get the same distribution of counts as if all blocks were shuffled to
 are drawn, so the work grows with shards times sources and needs no global sort.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tartan.llm.corpus import let
+
 # Outcomes further from the mean than this many standard deviations have no weight in double precision.
 TAIL_DEVIATIONS = 9
 LEVELS_PER_SHUFFLE = 6
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with the value computed once. Spark shares no subexpressions inside a lambda."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _record(**fields: Column) -> Column:
     return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))
 
@@ -53,7 +48,7 @@ def _left_counts(seed: int) -> Column:
 
     def draw(urn: Column, quota: Column) -> Column:
         key = F.xxhash64(F.lit(seed), "shard", "n_shards", quota["source_rank"])
-        return _let(
+        return let(
             hypergeometric(urn["population"], quota["n_blocks"], urn["draws"], key),
             lambda drawn: _record(
                 population=urn["population"] - quota["n_blocks"],

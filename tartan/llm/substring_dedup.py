@@ -10,16 +10,17 @@ that keeps equal windows together (see `anchors`):
    reads the repeated windows off the intervals that these form.
 
 An anchor with too many strings for a bucket sends them through the same steps again with longer anchors. In the end
-the anchor is the whole window, which has a single string.
+the anchor is the whole window, which leaves one string, or a few runs of one byte that differ in length.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -30,6 +31,7 @@ from tartan.llm.anchors import cut_pieces
 from tartan.llm.corpus import (
     Scratch,
     covered_length,
+    let,
     merge_spans,
     scratch_tables,
     spread_join,
@@ -47,6 +49,14 @@ STRING = ["anchor", "digest"]
 STRING_TYPE = "struct<anchor: bigint, digest: bigint>"
 
 
+def _bytes_between(data: Column, start: Column, end: Column) -> Column:
+    return F.substring(data, start + 1, end - start)
+
+
+def _with_bytes(data: Column, piece: Column) -> Column:
+    return piece.withField("bytes", _bytes_between(data, piece["start"], piece["start"] + piece["length"]))
+
+
 @dataclass(frozen=True)
 class _Search:
     """One level of the search for repeated windows. Texts are (key, bytes, weight), and a weight is 1 or 2."""
@@ -62,10 +72,12 @@ class _Search:
             F.count("*").alias("count"), F.bool_or(F.col("recurs") | (F.col("weight") > 1)).alias("recurs")
         )
         anchors = scratch.stage(anchors.where("count > 1 OR recurs").drop("recurs"), "anchors")
-        pieces = scratch.stage(spread_join(pieces, anchors, ["anchor"], counts=anchors).drop("count", "recurs"), "shared")
+        shared = spread_join(pieces.drop("recurs"), anchors, ["anchor"], counts=anchors)
+        pieces = scratch.stage(shared.drop("count"), "shared")
         strings = scratch.stage(self._strings(pieces, texts), "strings")
 
-        found = scratch.stage(merge_spans(self._repeats_in(strings, scratch), "key").select("key.*", "spans"), "repeats")
+        found = merge_spans(self._repeats_in(strings, scratch), "key")
+        found = scratch.stage(found.select("key.*", "spans"), "repeats")
         placed = spread_join(pieces, found, STRING, counts=strings).withColumn("span", F.explode("spans"))
         return placed.selectExpr("key", "start + span.start AS start", "start + span.end AS end")
 
@@ -95,13 +107,13 @@ class _Search:
         order = F.struct(*STRING, "weight", "count", "place.start", "place.length")
         orders = distinct.groupBy("place.key").agg(F.collect_list(order).alias("orders"))
         holders = texts.select("key", "bytes").join(orders, "key").dropDuplicates(["key"])
-        cut = F.transform("orders", lambda one: one.withField("bytes", F.substring("bytes", one["start"] + 1, one["length"])))
+        cut = let(F.col("bytes"), lambda data: F.transform("orders", partial(_with_bytes, data)))
         return holders.select(F.inline(cut)).drop("start")
 
     def _repeats_in(self, strings: DataFrame, scratch: Scratch) -> DataFrame:
         """The runs of repeated windows within the distinct strings, whose key is their anchor and digest."""
-        loads = strings.groupBy("anchor").agg(F.sum("length").alias("load"), F.count("*").alias("count"))
-        is_hot = (F.col("load") > self.bucket_bytes) & (F.col("count") > 1)
+        loads = strings.groupBy("anchor").agg(F.sum("length").alias("load"))
+        is_hot = (F.col("load") > self.bucket_bytes) & F.lit(self.anchor_bytes < self.window)
         n_bytes, n_hot = loads.agg(F.sum(F.when(~is_hot, F.col("load"))), F.count_if(is_hot)).first()
         n_buckets = math.ceil((n_bytes or 1) / self.bucket_bytes)
         texts = strings.select("anchor", F.struct(*STRING).alias("key"), "bytes", "weight")
@@ -109,7 +121,7 @@ class _Search:
             return self._merge_buckets(texts, n_buckets)
 
         hot = scratch.stage(loads.where(is_hot), "hot-anchors")
-        marked = texts.join(broadcast_if_small(hot, 3 * n_hot), "anchor", "left")
+        marked = texts.join(broadcast_if_small(hot, 2 * n_hot), "anchor", "left")
         longer = _Search(self.window, self.window - (self.window - self.anchor_bytes) // 16, self.bucket_bytes)
         crowded = longer.repeated_ranges(marked.where("load IS NOT NULL").select("key", "bytes", "weight"), scratch)
         return self._merge_buckets(marked.where("load IS NULL").select(texts.columns), n_buckets).unionByName(crowded)
@@ -120,7 +132,8 @@ class _Search:
             built = bwt.transform(*text_bytes(strings))
             fields = {"key": keys, "weight": weights, "start_row": built.start_rows, "length": built.lengths}
             listed = pa.ListArray.from_arrays([0, len(shard)], pa.record_batch(fields).to_struct_array())
-            return pa.table({"bucket": shard["bucket"][:1], "preceding": [built.preceding.tobytes()], "strings": listed})
+            preceding = [built.preceding.tobytes()]
+            return pa.table({"bucket": shard["bucket"][:1], "preceding": preceding, "strings": listed})
 
         def merge_shards(shards: pa.Table) -> pa.Table:
             listed = [strings.values for strings in shards["strings"]]
@@ -166,7 +179,7 @@ def remove_repeated_strings(documents: DataFrame, min_bytes: int = 200, bucket_b
         spans = stage(merge_spans(covered.withColumnRenamed("key", "row_key")), "byte-spans")
 
     whole, removed = F.col("bytes"), F.col("spans")
-    parts = uncovered_parts(whole, F.length(whole), removed, F.substring)
+    parts = let(whole, lambda data: uncovered_parts(removed, F.length(data), partial(_bytes_between, data)))
     return with_spans(texts, spans).select(
         "doc_id",
         F.length(whole).cast("long").alias("n_bytes"),

@@ -86,7 +86,8 @@ def test_borderline_and_odd_rows(spark):
 def test_an_anchor_that_most_texts_hold_is_split_exactly(spark):
     draw = random.Random(0)
     texts = ["a line that all texts share".join(f"{draw.getrandbits(12):012b}" for _ in "12") for _ in range(300)]
-    assert_matches_brute_force(spark, list(enumerate(texts + texts[:1] * 200)), 44, bucket_bytes=2000)
+    texts += texts[:1] * 200 + ["=" * length for length in range(44, 90)]
+    assert_matches_brute_force(spark, list(enumerate(texts)), 44, bucket_bytes=2000)
 
 
 def test_an_empty_table_stays_empty(spark):
