@@ -221,18 +221,24 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
     """The join itself: every link between different texts, and the membership of rows in classes of equal texts.
 
-    Links are (doc_id, other_id, jaccard) between the smallest ids of two classes, and membership is (doc_id,
-    class_id). A group of n near copies has up to n(n - 1)/2 links; `near_duplicate_groups` avoids listing them.
+    Links are (doc_id, other_id, jaccard) between the smallest ids of two classes. Membership is (doc_id, class_id,
+    n_links), which counts the other rows that a row links with, its copies included. A group of n near copies has up
+    to n(n - 1)/2 links; `near_duplicate_groups` avoids listing them, and says what becomes of odd rows.
     """
     with scratch_tables(documents.sparkSession, "jaccard-join") as scratch:
         found = _Candidates.find(documents, similarity, scratch)
         links = found.links_among(found.close_pairs(found.members.withColumn("label", F.col("node"))).select("nodes"))
-        ends = scratch.stage(links.withColumn("node", F.explode("nodes")), "links")
-        names = found.classes.select("node", "digest", F.col("first.row_key.doc_id").alias("class_id"))
-        named = spread_join(ends, names, ["node"]).groupBy("nodes", "jaccard")
-        named = named.agg(F.sort_array(F.collect_list("class_id")).alias("ids"))
-        rows = spread_join(found.rows, names.drop("node"), ["digest"], counts=found.classes, how="left")
-        return (
-            stage(named.selectExpr("get(ids, 0) AS doc_id", "get(ids, 1) AS other_id", "jaccard"), "links"),
-            stage(rows.selectExpr("row_key.doc_id", "coalesce(class_id, row_key.doc_id) AS class_id"), "membership"),
+        ends = scratch.stage(links.withColumn("node", F.explode("nodes")), "ends")
+        classes = found.classes.selectExpr("node", "digest", "first.row_key.doc_id AS class_id", "count AS size")
+        both = F.sort_array(F.collect_list(F.struct("class_id", "node", "size"))).alias("ends")
+        links = scratch.stage(spread_join(ends, classes, ["node"]).groupBy("nodes", "jaccard").agg(both), "links")
+
+        partners = links.selectExpr("stack(2, ends[0].node, ends[1].size, ends[1].node, ends[0].size) AS (node, size)")
+        classes = classes.join(partners.groupBy("node").agg(F.sum("size").alias("n_others")), "node", "left")
+        rows = spread_join(found.rows, classes.drop("node"), ["digest"], counts=found.classes, how="left").selectExpr(
+            "row_key.doc_id",
+            "coalesce(class_id, row_key.doc_id) AS class_id",
+            "coalesce(size - 1, 0) + coalesce(n_others, 0) AS n_links",
         )
+        named = links.selectExpr("ends[0].class_id AS doc_id", "ends[1].class_id AS other_id", "jaccard")
+        return stage(named, "links"), stage(rows, "membership")

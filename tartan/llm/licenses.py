@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tartan.frames import broadcast_if_small, frame_of_rows
-from tartan.llm.corpus import scratch_tables, spread_join, text_or_empty
+from tartan.llm.corpus import Scratch, scratch_tables, spread_join, text_or_empty
 from tartan.llm.license_templates import RESERVED, TEMPLATES
 from tartan.storage import stage
 
@@ -57,31 +57,36 @@ def _postings(templates: DataFrame) -> DataFrame:
     return weighted.groupBy("term", "idf").agg(F.collect_list(posting).alias("postings"))
 
 
-def _own_licenses(files: DataFrame, postings: DataFrame, min_similarity: float) -> DataFrame:
-    """The `license` and `similarity` of each `row` whose own notices match a template.
-
-    A notice takes its most similar template. Of a file's notices, a grant beats a bare reservation of rights, and
-    then the one that matches the most wording wins, so that a licence outweighs others that it mentions in passing.
-    """
+def _best_templates(passages: DataFrame, postings: DataFrame) -> DataFrame:
+    """For each `notice` and its passage: the `license`, `length` and cosine `similarity` of the closest template."""
     n_postings = postings.agg(F.sum(F.size("postings"))).first()[0] or 0
-    notices = files.select("row", F.posexplode("notices").alias("notice", "passage"))
-    terms = _term_frequencies(notices, "row", "notice")
-    terms = terms.join(broadcast_if_small(postings, 8 * n_postings), "term", "left")
+    terms = _term_frequencies(passages, "notice").join(broadcast_if_small(postings, 8 * n_postings), "term", "left")
     terms = terms.withColumn("value", F.col("tf") * F.coalesce("idf", F.lit(OTHER_TERM_IDF)))
     # The extra null posting of every term sums up to the squared length of the notice itself.
     products = terms.withColumn("posting", F.explode_outer(F.array_append("postings", F.lit(None))))
-    sums = products.groupBy("row", "notice", "posting.license", "posting.template", "posting.length").agg(
+    sums = products.groupBy("notice", "posting.license", "posting.template", "posting.length").agg(
         F.sum(F.expr("value * coalesce(posting.weight, value)")).alias("product")
     )
     match = F.struct(F.round("product", 9).alias("product"), "license", F.round("length", 6).alias("length"))
-    best = sums.groupBy("row", "notice").agg(
+    best = sums.groupBy("notice").agg(
         F.max(F.when(F.col("license").isNull(), F.sqrt("product"))).alias("own_length"),
         F.max(F.when(F.col("license").isNotNull(), match)).alias("best"),
     )
-    matched = best.selectExpr("row", "best.license", "best.length", "round(best.product / own_length, 6) AS similarity")
+    return best.selectExpr("notice", "best.license", "best.length", "round(best.product / own_length, 6) AS similarity")
+
+
+def _own_licenses(files: DataFrame, postings: DataFrame, min_similarity: float, scratch: Scratch) -> DataFrame:
+    """The `license` and `similarity` of each `row` whose own notices match a template. Equal notices are matched once.
+
+    Of a file's notices, a grant beats a bare reservation of rights, and then the one that matches the most wording
+    wins, so that a licence outweighs others that it mentions in passing.
+    """
+    held = files.select("row", F.explode("notices").alias("passage")).withColumn("notice", F.unhex(F.md5("passage")))
+    distinct = scratch.stage(held.groupBy("notice", "passage").count(), "distinct-notices")
+    matched = _best_templates(distinct, postings).where(F.col("similarity") >= min_similarity)
     strength = F.struct(F.col("license") != RESERVED, F.expr("similarity * length"), "license", "similarity")
-    strongest = matched.where(F.col("similarity") >= min_similarity).groupBy("row").agg(F.max(strength).alias("own"))
-    return strongest.select("row", "own.license", "own.similarity")
+    by_file = spread_join(held.drop("passage"), matched, ["notice"], counts=distinct).groupBy("row")
+    return by_file.agg(F.max(strength).alias("own")).select("row", "own.license", "own.similarity")
 
 
 def _statement() -> Column:
@@ -99,7 +104,7 @@ def _inherited(files: DataFrame, directories: DataFrame) -> DataFrame:
 
 
 def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_similarity: float = 0.6) -> DataFrame:
-    """The rows of `files` (doc_id, repo, path, text) with license, similarity, origin and stated_in for their text.
+    """Per row of `files` (doc_id, repo, path, text): doc_id, repo, path, license, similarity, origin, stated_in.
 
     `templates` (license, text) replace the built-in ones; a licence may have several. origin is "header",
     "license_file", "inherited" or "none", and stated_in is the path of the file that states the licence. A file that
@@ -121,7 +126,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_simi
     )
     with scratch_tables(spark, "license-scan") as scratch:
         located = scratch.stage(located.drop("text"), "notices")
-        own = _own_licenses(located, scratch.stage(_postings(templates), "postings"), min_similarity)
+        own = _own_licenses(located, scratch.stage(_postings(templates), "postings"), min_similarity, scratch)
         scanned = scratch.stage(located.drop("notices").join(own, "row", "left"), "scanned")
         directories = scratch.stage(scanned.groupBy(*DIRECTORY).count(), "directories")
         placed = spread_join(scanned, _inherited(scanned, directories), DIRECTORY, counts=directories, how="left")

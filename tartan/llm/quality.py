@@ -18,6 +18,8 @@ FEATURE_BITS = 20
 N_FEATURES = 1 << FEATURE_BITS
 SHAPE_STEPS, SHAPE_VALUE = 16, 0.25
 MAX_GRADES = 32
+# At most this many tasks hand their first ids to the last step of drawing the sample.
+MAX_SAMPLE_TASKS = 512
 # A feature must beat this G statistic per threshold to get a weight. Chance gives 1 on average.
 MIN_EVIDENCE = 6.0
 
@@ -106,7 +108,8 @@ def _rated_sample(documents: DataFrame, ratings: DataFrame, max_rows: int, max_b
     rated = rated.where(F.abs("grade") < float("inf")).distinct()
     sizes = texts.select("doc_id", "row_key", F.octet_length("text").alias("size")).where(F.col("size") <= max_bytes)
     drawn = sizes.distinct().join(rated, "doc_id").withColumn("turn", F.xxhash64("row_key", "grade"))
-    first = drawn.orderBy("turn").limit(max_rows).withColumn("so_far", F.sum("size").over(Window.orderBy("turn")))
+    first = drawn.coalesce(MAX_SAMPLE_TASKS).orderBy("turn").limit(max_rows)
+    first = first.withColumn("so_far", F.sum("size").over(Window.orderBy("turn")))
     chosen = first.where(F.col("so_far") <= max_bytes).select("row_key", "turn", "grade")
     return texts.join(F.broadcast(chosen), "row_key").select("turn", "grade", F.make_valid_utf8("text").alias("text"))
 

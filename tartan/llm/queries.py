@@ -84,7 +84,7 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's language, by models that have not seen the fifth of the documents that is held out."""
+    """Every document's language, by models that have not seen a fifth of the documents, nor those without an id."""
     documents = read_table(spark, data_dir, "documents")
     fold = F.crc32(F.col("doc_id").cast("string")) % 5
     found = train_language_identifier(documents.where(fold != 0)).identify(documents)

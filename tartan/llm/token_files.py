@@ -7,7 +7,7 @@ repeated task can therefore leave a spare file behind, but never a wrong one.
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -133,7 +133,12 @@ def _read_documents(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.
             yield rows.select(["doc_id", "start"]).append_column("ids", lists)
 
 
-def read_tokens(index: DataFrame, folder: str, transform=None, schema: str | None = None) -> DataFrame:
+def read_tokens(
+    index: DataFrame,
+    folder: str,
+    transform: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda batch: batch,
+    schema: str = "doc_id bigint, start bigint, ids array<int>",
+) -> DataFrame:
     """doc_id, start and `ids` for the rows of `index`, which may be any part of the folder's index.
 
     `transform`, a function from one Arrow batch of these to a batch of the given `schema`, is applied where the
@@ -141,10 +146,5 @@ def read_tokens(index: DataFrame, folder: str, transform=None, schema: str | Non
     """
     spark = index.sparkSession
     uri = qualified_uri(spark, f"{folder}/tokens")
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents = _read_documents(batches, uri)
-        return map(transform, documents) if transform else documents
-
     dealt = index.repartition(shuffle_partitions(spark), F.expr(f"start DIV {READ_IDS}")).sortWithinPartitions("start")
-    return dealt.mapInArrow(read, schema or "doc_id bigint, start bigint, ids array<int>")
+    return dealt.mapInArrow(lambda batches: map(transform, _read_documents(batches, uri)), schema)

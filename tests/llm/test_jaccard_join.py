@@ -1,5 +1,7 @@
 """The parity-sketch join finds exactly the links that comparing all pairs finds."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -64,9 +66,11 @@ def test_groups_match_brute_force_on_hard_and_odd_rows(spark, monkeypatch):
 def test_pairs_match_brute_force_at_another_threshold(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "TILE_ROWS", 16)
     rows = list(enumerate(dict.fromkeys(text for _, text in hard_rows())))
-    links, membership = similar_pairs(documents(spark, [*rows, (999, rows[5][1])]), Similarity(3, 70))
+    with_copy = [*rows, (len(rows), rows[5][1])]
+    links, membership = similar_pairs(documents(spark, with_copy), Similarity(3, 70))
     assert_rows(links, [(rows[i][0], rows[j][0], jaccard) for (i, j), jaccard in brute.links(rows, 3, 70).items()])
-    assert_rows(membership, [*((doc_id, doc_id) for doc_id, _ in rows), (999, rows[5][0])])
+    n_links = Counter(row for pair in brute.links(with_copy, 3, 70) for row in pair)
+    assert_rows(membership, [(row, 5 if row == len(rows) else row, n_links[row]) for row, _ in with_copy])
 
 
 def test_query_matches_brute_force(spark, sample_dir):

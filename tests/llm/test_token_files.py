@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from tartan.errors import StateConflict, TartanError
@@ -105,5 +106,19 @@ def test_odd_rows_make_a_round_trip(spark, tmp_path, sort_by_id):
         write_tokens(documents(spark, rows), folder, tokenizer_file(queries.VOCABULARY))
 
 
+def test_a_task_that_dies_leaves_a_spare_file_but_no_wrong_one(spark, tmp_path, monkeypatch):
+    def finish_on_second_attempt(writer, finish=TokenWriter.finish):
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("this attempt is made to fail")
+        finish(writer)
+
+    failing = type("FailingWriter", (TokenWriter,), {"finish": finish_on_second_attempt})
+    monkeypatch.setattr("tartan.llm.token_files.TokenWriter", failing)
+    rows = [(seed, prose(seed, 20)) for seed in range(30)]
+    index = write_tokens(documents(spark, rows), str(tmp_path), tokenizer_file(queries.VOCABULARY))
+    assert_rows(read_tokens(index, str(tmp_path)).drop("start"), [(key, [*plain_ids(text), 0]) for key, text in rows])
+    assert len(list((tmp_path / "tokens").iterdir())) == 2 * index.select("file").distinct().count()
+
+
 def test_an_empty_table_gives_no_tokens(spark):
     assert queries.write_and_audit_tokens(documents(spark, [])).collect() == []
