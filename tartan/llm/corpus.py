@@ -3,7 +3,8 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
-from itertools import count
+from itertools import count, groupby
+from operator import itemgetter
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -81,28 +82,35 @@ def scratch_tables(spark: SparkSession, label: str) -> Iterator[Scratch]:
         yield Scratch(folder)
 
 
+def _salts_per_key(counts: DataFrame, key_hash: str) -> Column:
+    """1, or for a key with more than half a task's share of all rows, a power of two that brings it below that.
+
+    There are at most two such keys per shuffle partition, which bounds the hashes that are fetched and inlined.
+    """
+    total, largest = counts.agg(F.sum("count"), F.max("count")).first()
+    share = max(MIN_ROWS_PER_SALT, (total or 0) // (2 * shuffle_partitions(counts.sparkSession)))
+    n_salts = F.lit(1)
+    if (largest or 0) > share:
+        hot = counts.where(f"count > {share}").selectExpr(f"ceil(log2(count / {share}))", key_hash)
+        for power, rows in groupby(sorted(hot.collect()), itemgetter(0)):
+            hashes = ", ".join(str(hashed) for _, hashed in rows)
+            n_salts = F.when(F.expr(f"{key_hash} IN ({hashes})"), 1 << power).otherwise(n_salts)
+    return n_salts
+
+
 def spread_join(
     facts: DataFrame, table: DataFrame, keys: list[str], counts: DataFrame | None = None, how: str = "inner"
 ) -> DataFrame:
     """The inner or left join with a `table` that has one row per key, with no task left holding a hot key.
 
-    `counts` has the keys and their `count` of facts, where the caller knows them already. A key with more than
-    half a task's share of the facts is salted, and its table row repeated to match. There are at most two such keys
-    per shuffle partition, which bounds what is broadcast.
+    The facts of a hot key are salted, and its table row is repeated to match. `counts` has the keys and their
+    `count` of facts, where the caller knows them already. They decide how the work is spread, never the result.
     """
-    counts = facts.groupBy(*keys).count() if counts is None else counts
-    total, largest = counts.agg(F.sum("count"), F.max("count")).first()
-    share = max(MIN_ROWS_PER_SALT, (total or 0) // (2 * shuffle_partitions(facts.sparkSession)))
-    if (largest or 0) <= share:
-        return facts.join(table, keys, how)
-    hot = counts.where(F.col("count") > share).select(*keys, F.ceil(F.col("count") / share).alias("_n_salts"))
-    n_salts = F.coalesce("_n_salts", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(F.broadcast(hot), keys, "left").withColumn("_salt", salt).drop("_n_salts")
-
-    spread = salted(facts, F.pmod(F.xxhash64(*facts.columns), n_salts))
-    repeated = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    types = dict(facts.dtypes)
+    key_hash = f"xxhash64({', '.join(f'CAST({key} AS {types[key]})' for key in keys)})"
+    n_salts = _salts_per_key(facts.groupBy(*keys).count() if counts is None else counts, key_hash)
+    spread = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), n_salts))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
