@@ -17,6 +17,8 @@ STATE_SETTINGS = {
     **DISK_STATE_SETTINGS,
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    # Otherwise every state partition reserves some megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 SOURCE_SCHEMA = "doc_id bigint, text string"
 LOCATOR = "struct<file: string, row: bigint>"
