@@ -10,7 +10,9 @@ import pytest
 
 from tartan.errors import StateConflict
 from tartan.frames import frame_of_rows
+from tartan.session import session_settings
 from tartan.sources.feed import FEED_SCHEMA, read_feed
+from tartan.sources.keyed_table import NumberedParts
 from tartan.streaming.aggregates import HourlyLoad, RunningPrototypes
 from tartan.streaming.assignments import AssignmentLog, CurrentAssignments
 from tartan.streaming.base import StreamJob
@@ -19,7 +21,7 @@ from tartan.streaming.daily_refit import DailyRefit
 from tartan.streaming.drift import DriftMonitor
 from tests import brute_force as brute
 from tests.comparison import assert_rows
-from tests.small import FITTED_MODEL, FOUR_ROWS, ROUGH_MODEL, matrix_frame
+from tests.small import FITTED_MODEL, FOUR_ROWS, ROUGH_MODEL, matrix_frame, shuffled_columns
 
 A, B, C, D = FOUR_ROWS
 
@@ -112,6 +114,23 @@ def test_each_csv_file_counts_once(spark, folder, tmp_path):
     assert_rows(job.quarantine().drop("file_path"), [("a.csv", 3, "", "blank")])
 
 
+def test_a_large_csv_file_is_counted_in_its_splits_without_shuffling_lines(spark, folder, tmp_path, monkeypatch):
+    def write(parts, number, frame, plain=NumberedParts.write):
+        shuffled.update(shuffled_columns(frame))
+        plain(parts, number, frame)
+
+    shuffled, job = set(), CsvFolderCounts(spark, folder, FITTED_MODEL)
+    monkeypatch.setattr(NumberedParts, "write", write)
+    (tmp_path / "drop").mkdir()
+    (tmp_path / "drop" / "a.csv").write_text("1,9,2,8,0\n" * 3000 + "made-up junk\n")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "4000"}
+    with session_settings(spark, settings):
+        job.catch_up(watch_folder(spark, f"{tmp_path}/drop"))
+    assert "row_cluster" in shuffled and not shuffled & {"raw_text", "features"}
+    assert_rows(job.counts().drop("file_path"), [("a.csv", 0, 2999, 2999.0)])
+    assert_rows(job.quarantine().select("line_no", "reason"), [(3001, "wrong_width")])
+
+
 def test_each_day_is_trained_once_on_all_of_its_rows(spark, folder, deliver):
     matrix = np.random.default_rng(0).normal(np.tile(FOUR_ROWS, (6, 1)))
     days = np.repeat([1, 2, 5], 8)
