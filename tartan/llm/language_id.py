@@ -117,7 +117,9 @@ def _calibrate(identifier: LanguageIdentifier, measured: DataFrame, false_reject
     if not medians:
         return replace(identifier, usual_bits=(np.inf,) * len(identifier.languages))
     usual = tuple(medians.get(language, medians[None]) for language in range(len(identifier.languages)))
-    excess = (F.col("own") - F.lit(list(usual))[F.col("language")]) / F.sqrt(1 + SHORT_TEXT_CHARS / F.col("n_chars"))
+    # As in rejection, the excess is that under the best language, so wrong labels do not widen the margin.
+    usual_of_best = F.lit(list(usual))[F.array_position("entropies", F.col("least")) - 1]
+    excess = (F.col("least") - usual_of_best) / F.sqrt(1 + SHORT_TEXT_CHARS / F.col("n_chars"))
 
     def squared_error(sharpness: float) -> Column:
         odds = f"pow(2, {-sharpness} * sqrt(n_chars) * (entropy - least))"

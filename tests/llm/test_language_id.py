@@ -51,8 +51,9 @@ def test_held_out_documents_are_identified_and_seldom_rejected(spark, larger_dir
 
 
 def test_unknown_languages_are_rejected_and_odd_rows_have_a_result(spark):
-    labelled = [(seed, prose(seed, 50), "aa") for seed in range(100, 160)]
-    labelled += [(seed, prose(seed, 50, OTHER_SYLLABLES), "bb") for seed in range(200, 260)]
+    # One label in twenty is wrong on purpose.
+    labelled = [(seed, prose(seed, 50), "aa" if seed % 10 else "bb") for seed in range(1000, 1400)]
+    labelled += [(seed, prose(seed, 50, OTHER_SYLLABLES), "bb") for seed in range(2000, 2400)]
     labelled += [(*row, None) for row in odd_rows()] + [(300, "1234", "digits"), (301, None, "nothing")]
     identifier = train_language_identifier(documents(spark, labelled, SCHEMA))
     assert identifier.languages == ("aa", "bb")
