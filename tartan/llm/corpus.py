@@ -132,9 +132,12 @@ def merge_spans(covered: DataFrame, key: str = "row_key") -> DataFrame:
 
 
 def with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
-    """Every row of `texts` with its `spans`, an empty array where it has none."""
+    """Every row of `texts` with its `spans`, an empty array where it has none.
+
+    Spans grow with the corpus, so they are never broadcast. A hash join spares the texts a sort.
+    """
     no_spans = F.array().cast(spans.schema["spans"].dataType)
-    return texts.join(spans, "row_key", "left").withColumn("spans", F.coalesce("spans", no_spans))
+    return texts.join(spans.hint("shuffle_hash"), "row_key", "left").withColumn("spans", F.coalesce("spans", no_spans))
 
 
 def covered_length(spans: Column) -> Column:
