@@ -38,11 +38,21 @@ def _notices(lowered: Column, is_license_file: Column) -> Column:
 
 
 def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
-    """The damped frequency `tf` of each `term` of each lower-case `passage`. A version such as 2.0 is one word."""
-    worded = passages.select(*keys, F.regexp_extract_all("passage", F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0).alias("words"))
-    terms = "concat(words, transform(words, (word, i) -> word || ' ' || get(words, i + 1)))"
-    listed = worded.select(*keys, F.explode(F.expr(terms)).alias("term")).where("term IS NOT NULL")
-    return listed.groupBy(*keys, F.xxhash64("term").alias("term")).agg((1 + F.log(F.count("*"))).alias("tf"))
+    """The damped frequency `tf` of each hashed `term` of each lower-case `passage`. A version such as 2.0 is one word.
+
+    Terms are counted as runs in a sorted array, so a passage's terms are never shuffled apart.
+    """
+    words = F.regexp_extract_all("passage", F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)
+    pairs = "transform(slice(words, 2, size(words)), (word, i) -> xxhash64(words[i], word))"
+    terms = f"sort_array(concat(transform(words, word -> xxhash64(word)), {pairs}))"
+    stops = "filter(transform(terms, (term, i) -> i + 1), stop -> NOT terms[stop - 1] <=> get(terms, stop))"
+    run = "named_struct('term', terms[stop - 1], 'tf', 1 + ln(stop - coalesce(get(stops, i - 1), 0)))"
+    return (
+        passages.withColumn("words", words)
+        .withColumn("terms", F.expr(terms))
+        .withColumn("stops", F.expr(stops))
+        .selectExpr(*keys, f"inline(transform(stops, (stop, i) -> {run}))")
+    )
 
 
 def _postings(templates: DataFrame) -> DataFrame:
