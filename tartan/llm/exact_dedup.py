@@ -138,7 +138,8 @@ class ExactDeduplicator:
         files = [row.file for row in locators.select("locator.file").distinct().collect()]
         source = self.spark.read.schema(SOURCE_SCHEMA).parquet(self.source, recursiveFileLookup=True)
         rows = source.where(_file_name().isin(files)).select(_locator(), "text")
-        return rows.join(locators, "locator", "left_semi").withColumn("text", _normalised_text())
+        # Locators compress so well that Spark would take them for small, and broadcast them.
+        return rows.join(locators.hint("shuffle_hash"), "locator", "left_semi").withColumn("text", _normalised_text())
 
     def _stream(self, path: str, schema: str, **options) -> DataFrame:
         # A file counts as new however old its timestamp is.
