@@ -16,7 +16,7 @@ from tartan.sources.delimited import SEMICOLONS_OR_SPACES, parse_labeled, quaran
 from tartan.sources.lines import LineSource, parsed_lines
 from tartan.sources.model_store import save_model
 from tartan.sources.sinks import write_assignment_json
-from tartan.storage import write_table
+from tartan.storage import checkpoint, write_table
 from tartan.training.maps import UNTIL_CONVERGED, MapFit, fit_map
 from tartan.training.settings import DEFAULT_SEED, Schedule
 from tartan.training.starts import random_map
@@ -31,7 +31,8 @@ def _labeled_rows(
 
 
 def _export(rows: DataFrame, unit_map: UnitMap, output: str, tolerance: float) -> DataFrame:
-    placed = assign_units(rows, unit_map, tolerance).select("line_id", "features", "cls", "unit_id")
+    # The export has no line ids, so the rows that are returned need a copy that outlives the parsed lines' cache.
+    placed = checkpoint(assign_units(rows, unit_map, tolerance).select("line_id", "features", "cls", "unit_id"))
     write_assignment_json(placed, unit_map.width, f"{output}/assignments")
     return placed
 
