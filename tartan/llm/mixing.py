@@ -163,6 +163,7 @@ def mix_sources(documents: DataFrame, weight: Column, settings: MixSettings = Mi
     sources = stage(_source_targets(totals, weight, n_words, settings), "mix-sources")
 
     shards = _block_shards(sources, max(MIN_SHARDS, math.ceil(n_words / settings.shard_words)), settings.seed)
-    placed = _copies_in_blocks(sizes, sources, settings).join(shards, ["source_rank", "block"])
+    # There is a row per block. Spark would guess its size from the few sources that it comes from, and broadcast it.
+    placed = _copies_in_blocks(sizes, sources, settings).join(shards.hint("merge"), ["source_rank", "block"])
     turn = F.xxhash64(F.lit(settings.seed), "source_rank", "place").alias("turn")
     return Mix(documents, sizes, sources, placed.select("row", "key", "source_rank", "block", "shard", turn))
