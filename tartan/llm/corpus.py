@@ -82,15 +82,20 @@ def scratch_tables(spark: SparkSession, label: str) -> Iterator[Scratch]:
         yield Scratch(folder)
 
 
+def _exceeded_share(counts: DataFrame) -> int | None:
+    """Half a task's share of all rows, if the `count` of some key is above it."""
+    total, largest = counts.agg(F.sum("count"), F.max("count")).first()
+    share = max(MIN_ROWS_PER_SALT, (total or 0) // (2 * shuffle_partitions(counts.sparkSession)))
+    return share if (largest or 0) > share else None
+
+
 def _salts_per_key(counts: DataFrame, key_hash: str) -> Column:
     """1, or for a key with more than half a task's share of all rows, a power of two that brings it below that.
 
     There are at most two such keys per shuffle partition, which bounds the hashes that are fetched and inlined.
     """
-    total, largest = counts.agg(F.sum("count"), F.max("count")).first()
-    share = max(MIN_ROWS_PER_SALT, (total or 0) // (2 * shuffle_partitions(counts.sparkSession)))
     n_salts = F.lit(1)
-    if (largest or 0) > share:
+    if share := _exceeded_share(counts):
         hot = counts.where(f"count > {share}").selectExpr(f"ceil(log2(count / {share}))", key_hash)
         for power, rows in groupby(sorted(hot.collect()), itemgetter(0)):
             hashes = ", ".join(str(hashed) for _, hashed in rows)
@@ -109,9 +114,33 @@ def spread_join(
     types = dict(facts.dtypes)
     key_hash = f"xxhash64({', '.join(f'CAST({key} AS {types[key]})' for key in keys)})"
     n_salts = _salts_per_key(facts.groupBy(*keys).count() if counts is None else counts, key_hash)
-    spread = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), n_salts))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    salt = spare_name(table, "salt")
+    # Only their partition tells equal facts apart. Unlike a random number, it is the same when a task is run again.
+    spread = facts.withColumn(salt, F.pmod(F.hash(*facts.columns, F.spark_partition_id()), n_salts))
+    repeated = table.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return spread.join(repeated, [*keys, salt], how).drop(salt)
+
+
+def has_hot_id(rows: DataFrame) -> bool:
+    """Whether one doc_id, or null, has too many rows for a task. If not, no row key has, and no text was read."""
+    return _exceeded_share(rows.groupBy("doc_id").count()) is not None
+
+
+def with_row_results(rows: DataFrame, results: DataFrame) -> DataFrame:
+    """The left join of `rows`, which have a doc_id, with `results`, which have one row per row_key."""
+    if has_hot_id(rows):
+        return spread_join(rows, results, ["row_key"], how="left")
+    return rows.join(results, "row_key", "left")
+
+
+def one_row_per_key(rows: DataFrame, wanted: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """One of the `rows`, which have a doc_id, for each row `key` in `wanted`, by an inner or a semi join.
+
+    Where a row is repeated very often, each task drops its repeats before the shuffle, at the price of a sort.
+    """
+    if has_hot_id(rows):
+        return rows.dropDuplicates([key]).join(wanted, key, how)
+    return rows.join(wanted, key, how).dropDuplicates([key])
 
 
 def merge_spans(covered: DataFrame, key: str = "row_key") -> DataFrame:
@@ -137,7 +166,7 @@ def with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
     Spans grow with the corpus, so they are never broadcast. A hash join spares the texts a sort.
     """
     no_spans = F.array().cast(spans.schema["spans"].dataType)
-    return texts.join(spans.hint("shuffle_hash"), "row_key", "left").withColumn("spans", F.coalesce("spans", no_spans))
+    return with_row_results(texts, spans.hint("shuffle_hash")).withColumn("spans", F.coalesce("spans", no_spans))
 
 
 def covered_length(spans: Column) -> Column:

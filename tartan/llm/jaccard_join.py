@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tartan.llm.components import connected_components, relabel
-from tartan.llm.corpus import Scratch, row_key, scratch_tables, spare_name, spread_join, texts_of
+from tartan.llm.corpus import Scratch, one_row_per_key, row_key, scratch_tables, spare_name, spread_join, texts_of
 from tartan.llm.parity_sketch import Similarity, bit_sketch, hamming_distances
 from tartan.llm.text import text_bytes
 from tartan.storage import stage
@@ -124,8 +124,8 @@ class _Candidates:
 
         first = F.min(F.struct(F.col("row_key.doc_id").isNull().alias("nameless"), "row_key", "node")).alias("first")
         classes = scratch.stage(_screen(rows).groupBy("digest").agg(first, F.count("*").alias("count")), "passed")
-        classes = classes.select("*", "first.row_key", "first.node").join(texts.drop("doc_id"), "row_key")
-        classes = scratch.stage(classes.dropDuplicates(["row_key"]).drop("row_key"), "classes")
+        classes = one_row_per_key(texts, classes.select("*", "first.row_key", "first.node"), "row_key")
+        classes = scratch.stage(classes.drop("row_key", "doc_id"), "classes")
 
         sketches = classes.select("node", _sketches(similarity, whole=True)).select("node", "sketches.*")
         sketches = scratch.stage(sketches.select("node", "n_shingles", F.inline_outer("bands")), "sketches")
@@ -215,7 +215,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """The first row of each of the `near_duplicate_groups`, with all its columns."""
     key = spare_name(documents, "key")
     firsts = near_duplicate_groups(documents, similarity).where("is_first").select(F.col("row_key").alias(key))
-    return documents.withColumn(key, row_key()).join(firsts, key, "left_semi").dropDuplicates([key]).drop(key)
+    return one_row_per_key(documents.withColumn(key, row_key()), firsts, key, "left_semi").drop(key)
 
 
 def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tartan.errors import InvalidSettings
-from tartan.llm.corpus import row_key, spare_name, text_or_empty
+from tartan.llm.corpus import has_hot_id, row_key, spare_name, spread_join, text_or_empty
 from tartan.llm.splitting_tree import split_quotas
 from tartan.storage import stage
 
@@ -61,7 +61,11 @@ class Mix:
         """The input's rows, each as often as it is taken, shard after shard and shuffled within each shard."""
         key, shard, turn = (spare_name(self.documents, stem) for stem in ("key", "shard", "turn"))
         distinct = self.documents.withColumn(key, _mix_key()).dropDuplicates([key])
-        placed = distinct.join(self.placements.select("key", "shard", "turn").toDF(key, shard, turn), key)
+        copies = self.placements.select("key", "shard", "turn").toDF(key, shard, turn)
+        if has_hot_id(self.sizes.select("key.doc_id")):
+            placed = spread_join(copies, distinct, [key], counts=self.sizes.groupBy(F.col("key").alias(key)).count())
+        else:
+            placed = distinct.join(copies, key)
         return placed.repartition(shard).sortWithinPartitions(shard, turn).drop(key, shard, turn)
 
 

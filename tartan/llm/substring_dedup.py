@@ -31,6 +31,7 @@ from tartan.llm.anchors import cut_pieces
 from tartan.llm.corpus import (
     Scratch,
     covered_length,
+    has_hot_id,
     let,
     merge_spans,
     scratch_tables,
@@ -160,6 +161,14 @@ class _Search:
         return transforms.groupBy("bucket").applyInArrow(merge_shards, f"key {STRING_TYPE}, start bigint, end bigint")
 
 
+def _weighted(texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """key, bytes and weight. Where a row is repeated very often, all repeats are first folded into one of weight 2."""
+    if not has_hot_id(texts):
+        return texts.selectExpr("row_key AS key", "bytes", "1 AS weight")
+    by_key, weight = texts.groupBy(F.col("row_key").alias("key")), F.least(F.count("*"), F.lit(2)).cast("int")
+    return scratch.stage(by_key.agg(F.first("bytes").alias("bytes"), weight.alias("weight")), "distinct-rows")
+
+
 def remove_repeated_strings(documents: DataFrame, min_bytes: int = 200, bucket_bytes: int = 1 << 17) -> DataFrame:
     """Remove each byte that is covered by a string of `min_bytes` which also starts anywhere else in the corpus.
 
@@ -175,7 +184,7 @@ def remove_repeated_strings(documents: DataFrame, min_bytes: int = 200, bucket_b
     texts = texts_of(documents).select("doc_id", "row_key", F.col("text").cast("binary").alias("bytes"))
     search = _Search(min_bytes, min(FIRST_ANCHOR_BYTES, (min_bytes + 1) // 2), bucket_bytes)
     with scratch_tables(documents.sparkSession, "repeated-strings") as scratch:
-        covered = search.repeated_ranges(texts.selectExpr("row_key AS key", "bytes", "1 AS weight"), scratch)
+        covered = search.repeated_ranges(_weighted(texts, scratch), scratch)
         spans = stage(merge_spans(covered.withColumnRenamed("key", "row_key")), "byte-spans")
 
     whole, removed = F.col("bytes"), F.col("spans")

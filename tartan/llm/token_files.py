@@ -97,7 +97,9 @@ def write_tokens(
 
     texts = texts_of(documents)
     if sort_by_id:
-        texts = texts.repartitionByRange(shuffle_partitions(spark), "row_key").sortWithinPartitions("row_key")
+        # Ranges may be cut among the repeats of one row, by the partitions that these come from.
+        texts = texts.withColumn("origin", F.spark_partition_id())
+        texts = texts.repartitionByRange(shuffle_partitions(spark), "row_key", "origin").sortWithinPartitions("row_key")
     written = texts.select("doc_id", F.make_valid_utf8("text").alias("text")).mapInArrow(
         lambda batches: _write_shard(iter(batches), uri, shipped, bits, end_id),
         "doc_id bigint, n_tokens bigint, shard int, file string, position bigint",
