@@ -43,13 +43,18 @@ def _open_folder(uri: str) -> tuple[FileSystem, str]:
 
 
 def _write_shard(
-    batches: Iterator[pa.RecordBatch], uri: str, definition: Broadcast, bits: int, end_id: int
+    batches: Iterator[pa.RecordBatch], uri: str, shipped: Broadcast, bits: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    """Write a partition's texts as one file, and give each document's place in it."""
+    """Write a partition's texts as one file, and give each document's place in it.
+
+    A worker keeps its copy of `shipped` between tasks. A task that ends well leaves its encoder there, so that the
+    next one starts with the words that are known already.
+    """
     first = next(batches, None)
     if first is None:
         return
-    shard, encoder = TaskContext.get().partitionId(), Encoder(definition.value)
+    definition, idle_encoders = shipped.value
+    shard, encoder = TaskContext.get().partitionId(), idle_encoders.pop() if idle_encoders else Encoder(definition)
     name = f"shard-{shard:06d}-{uuid.uuid4().hex}.bin"
     file_system, folder = _open_folder(uri)
     file_system.create_dir(folder)
@@ -71,6 +76,7 @@ def _write_shard(
                     }
                 )
         writer.finish()
+    idle_encoders.append(encoder)
 
 
 def write_tokens(
@@ -93,7 +99,7 @@ def write_tokens(
         raise StateConflict(f"{folder} already holds token files")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     bits = bits_for(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1)
-    shipped, uri = spark.sparkContext.broadcast(definition), qualified_uri(spark, f"{folder}/tokens")
+    shipped, uri = spark.sparkContext.broadcast((definition, [])), qualified_uri(spark, f"{folder}/tokens")
 
     texts = texts_of(documents)
     if sort_by_id:
