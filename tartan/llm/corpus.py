@@ -16,6 +16,8 @@ from tartan.storage import scratch_folder
 BLANKS = " \t\n\x0b\x0c\r"
 # A stored table never needs the shuffles that made it again, so their files go at once.
 DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Token ids are mostly zero bytes, which Parquet's default codec leaves in place.
+COMPACT_IDS = {"spark.sql.parquet.compression.codec": "zstd", "parquet.compression.codec.zstd.level": "1"}
 # A key with no more rows than this is not worth splitting.
 MIN_ROWS_PER_SALT = 128
 
@@ -62,6 +64,21 @@ class Shipped:
         return cloudpickle.loads(self._pickled.value)
 
 
+class PerWorker:
+    """Something costly to build, such as a tokenizer and its cache, that a worker keeps from one task to the next."""
+
+    def __init__(self, spark: SparkSession, build: Callable[[], object]):
+        self._shared = spark.sparkContext.broadcast((cloudpickle.dumps(build), []))
+
+    @contextmanager
+    def borrowed(self) -> Iterator:
+        """The worker's copy, inside a task. A task that fails does not hand it on."""
+        build, idle = self._shared.value
+        tool = idle.pop() if idle else cloudpickle.loads(build)()
+        yield tool
+        idle.append(tool)
+
+
 class Scratch:
     """Intermediate tables in the shared folder. They cut lineage, and outlive any executor."""
 

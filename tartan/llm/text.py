@@ -19,6 +19,18 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Lists of numbers as strings of little-endian unsigned 32-bit integers, which the JVM moves without decoding."""
+    buffers = pa.py_buffer((4 * offsets).astype(np.int64)), pa.py_buffer(np.ascontiguousarray(values, "<u4"))
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, *buffers]).cast(pa.binary())
+
+
+def from_binary(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets that `as_binary` was given. Null is the empty list."""
+    data, offsets = text_bytes(lists)
+    return np.require(data.view("<u4"), requirements="A"), offsets // 4
+
+
 def runs_of(texts: pa.Array, n_bytes: int = RUN_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about `n_bytes`, which bounds a task's temporaries."""
     _, offsets = text_bytes(texts)

@@ -1,6 +1,8 @@
 """Inside a task: encoding texts with a `tokenizers` vocabulary, calling the library once per distinct word."""
 
+import json
 import os
+from collections.abc import Callable
 from itertools import chain
 from string import ascii_letters, punctuation
 
@@ -29,6 +31,23 @@ BYTE_KINDS = np.array(
     ],
     dtype=np.uint8,
 )
+# The normalisers and the word pattern of vocabularies that mark word ends and drop white space.
+WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+WORD_SPLITTER = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+# Under that pattern a digit is always a token of its own.
+WORD_SEPARATOR = " 0 "
+
+Encoded = tuple[np.ndarray, np.ndarray]
+"""The ids of several strings end to end, and the offsets that cut them apart."""
 
 
 def _splits_at_words(tokenizer: Tokenizer) -> bool:
@@ -41,8 +60,16 @@ def _splits_at_words(tokenizer: Tokenizer) -> bool:
     return tokenizer.normalizer is None and not any(options) and knows_all_bytes
 
 
+def _drops_white_space(definition: dict) -> bool:
+    """Whether a BPE model sees the same words however much white space lies between them."""
+    normalizers = (definition["normalizer"] or {}).get("normalizers")
+    first, *others = (definition["pre_tokenizer"] or {}).get("pretokenizers") or [None]
+    splits_once = first == WORD_SPLITTER and [other["type"] for other in others] == ["ByteLevel"]
+    return normalizers == WORD_NORMALIZERS and splits_once and not definition["model"].get("dropout")
+
+
 def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Marks the positions at which cutting a text changes no match of the byte-level pattern.
+    """Marks the positions at which cutting a text changes no match of the byte-level or the word pattern.
 
     They lie before a space, and on both sides of a line feed, that a visible character follows, and between a
     letter and punctuation.
@@ -58,39 +85,80 @@ def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return cuts
 
 
-def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+def strings_between(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The UTF-8 bytes from each bound to the next, without a copy."""
     return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
 
 
+class PieceCache:
+    """Encodes texts piece by piece, and calls `encode_pieces` only for distinct pieces that it does not remember."""
+
+    def __init__(self, encode_pieces: Callable[[pa.Array], Encoded], max_bytes: int | None = None):
+        self._encode_pieces, self._max_bytes = encode_pieces, max_bytes
+        self._forget()
+
+    def encode(self, texts: pa.Array, inner_cuts: np.ndarray) -> Encoded:
+        """The ids of the texts, given a mark at each of their bytes that may begin a piece."""
+        data, offsets = text_bytes(texts)
+        cuts = np.append(inner_cuts, True)
+        cuts[offsets] = True
+        bounds = np.flatnonzero(cuts)
+        pieces = strings_between(data, bounds).dictionary_encode()
+        entries = self._look_up(pieces.dictionary)
+        starts, occurrences = self._offsets[entries], pieces.indices.to_numpy()
+        lengths = (self._offsets[entries + 1] - starts).take(occurrences)
+        ids = self._ids.take(ranges(starts.take(occurrences), lengths))
+        return ids, offsets_of(lengths)[np.searchsorted(bounds, offsets)]
+
+    def _look_up(self, pieces: pa.Array) -> np.ndarray:
+        """The entry of each of some distinct pieces, after encoding those that have none."""
+        if self._pieces.nbytes + self._ids.nbytes > (self._max_bytes or MAX_CACHE_BYTES):
+            self._forget()
+        entries = np.full(len(pieces) + 1, -1)
+        entries[pc.index_in(self._pieces, pieces).fill_null(len(pieces)).to_numpy()] = np.arange(len(self._pieces))
+        unknown = np.flatnonzero(entries[:-1] < 0)
+        if len(unknown):
+            entries[unknown] = len(self._pieces) + np.arange(len(unknown))
+            ids, offsets = self._encode_pieces(fresh := pieces.take(unknown))
+            self._pieces = pa.concat_arrays([self._pieces, fresh])
+            self._offsets = np.concatenate([self._offsets, offsets[1:] + len(self._ids)])
+            self._ids = np.concatenate([self._ids, ids])
+        return entries[:-1]
+
+    def _forget(self) -> None:
+        self._pieces = pa.array([], pa.large_string())
+        self._ids, self._offsets = np.empty(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
+
+
 class Encoder:
-    """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never truncated or padded."""
+    """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never truncated or padded.
 
-    def __init__(self, definition: str):
+    With `plain_specials`, the string of a special token is encoded like any other text.
+    """
+
+    def __init__(self, definition: str, plain_specials: bool = False):
         # Spark has given this task one core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._may_cut = _splits_at_words(self._tokenizer)
-        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._tokenizer.encode_special_tokens = plain_specials
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        added = [token for token in added if not (plain_specials and token.special)]
+        self._added = [token.content for token in added]
+        self.keeps_bytes = _splits_at_words(self._tokenizer)
+        self._may_cut = self.keeps_bytes or (
+            _drops_white_space(json.loads(definition)) and not any(token.normalized for token in added)
+        )
         vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
         self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
-        self._forget()
+        self._cache = PieceCache(self.encode_pieces)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the offsets that cut them apart."""
-        data, offsets = text_bytes(texts)
-        cuts = np.zeros(len(data) + 1, dtype=bool)
-        cuts[:-1] = self._cuts_in(texts)
-        cuts[offsets] = True
-        bounds = np.flatnonzero(cuts)
-        pieces = _strings(data, bounds).dictionary_encode()
-        entries = self._look_up(pieces.dictionary)[pieces.indices.to_numpy()]
-        lengths = self._lengths[entries]
-        ids = self._ids[ranges(offsets_of(self._lengths)[entries], lengths)]
-        return ids, offsets_of(lengths)[np.searchsorted(bounds, offsets)]
+    def encode(self, texts: pa.Array) -> Encoded:
+        """The ids of all texts."""
+        return self._cache.encode(texts, self.cuts_in(texts))
 
-    def _cuts_in(self, texts: pa.Array) -> np.ndarray:
+    def cuts_in(self, texts: pa.Array) -> np.ndarray:
         """The safe cuts. Added tokens are matched before the pattern applies, so a text that holds one has none."""
         data, offsets = text_bytes(texts)
         cuts = _safe_cuts(data, offsets) & self._may_cut
@@ -99,37 +167,39 @@ class Encoder:
                 cuts[offsets[row] : offsets[row + 1]] = False
         return cuts
 
-    def _look_up(self, pieces: pa.Array) -> np.ndarray:
-        """The cache entry of each of some distinct pieces, after encoding those that have none."""
-        if self._pieces.nbytes + self._ids.nbytes > MAX_CACHE_BYTES:
-            self._forget()
-        entries = np.full(len(pieces) + 1, -1)
-        entries[pc.index_in(self._pieces, pieces).fill_null(len(pieces)).to_numpy()] = np.arange(len(self._pieces))
-        unknown = np.flatnonzero(entries[:-1] < 0)
-        data, offsets = text_bytes(fresh := pieces.take(unknown))
-        is_word = (self._cuts_in(fresh) & (data == 0x20))[offsets[:-1]]
-        for chosen, encode in ((is_word, self._encode_words), (~is_word, self._encode_each)):
-            entries[unknown[chosen]] = len(self._pieces) + np.arange(chosen.sum())
-            ids, lengths = encode(added := fresh.filter(chosen))
-            self._pieces = pa.concat_arrays([self._pieces, added])
-            self._ids, self._lengths = np.concatenate([self._ids, ids]), np.concatenate([self._lengths, lengths])
-        return entries[:-1]
-
-    def _encode_each(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all pieces, and how many each has."""
+    def encode_pieces(self, pieces: pa.Array) -> Encoded:
+        """The ids of strings that are not empty, without the cache. Words are strung together to halve their cost."""
+        data, offsets = text_bytes(pieces)
+        is_word = (self.cuts_in(pieces) & (data == 0x20))[offsets[:-1]]
+        if not self.keeps_bytes:
+            is_word &= ~pc.match_substring(pieces, WORD_SEPARATOR.strip()).to_numpy(zero_copy_only=False)
+        encode_words = self._encode_adjoining if self.keeps_bytes else self._encode_separated
+        word_ids, word_offsets = (encode_words if is_word.any() else self._encode_each)(pieces.filter(is_word))
+        other_ids, other_offsets = self._encode_each(pieces.filter(~is_word))
+        found = np.concatenate([word_offsets[:-1], other_offsets + len(word_ids)])
+        places = np.where(is_word, is_word.cumsum(), is_word.sum() + (~is_word).cumsum()) - 1
+        lengths = np.diff(found)[places]
+        return np.concatenate([word_ids, other_ids])[ranges(found[places], lengths)], offsets_of(lengths)
+
+    def _encode_each(self, pieces: pa.Array) -> Encoded:
         encoded = [
             encoding.ids
             for run in runs_of(pieces, ENCODE_BYTES)
             for encoding in self._tokenizer.encode_batch_fast(pieces[run].to_pylist(), add_special_tokens=False)
         ]
-        return np.fromiter(chain.from_iterable(encoded), np.uint32), np.fromiter(map(len, encoded), np.int64)
+        return np.fromiter(chain.from_iterable(encoded), np.uint32), offsets_of(list(map(len, encoded)))
 
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The same for pieces that begin with a safe cut. They can be strung together, which halves the cost."""
+    def _encode_adjoining(self, words: pa.Array) -> Encoded:
+        """Where tokens spell out the text, their lengths show at which of them a word ends."""
         data, offsets = text_bytes(words)
-        ids, _ = self._encode_each(_strings(data, np.append(offsets[:-1:WORDS_PER_CALL], offsets[-1])))
-        return ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
-
-    def _forget(self) -> None:
-        self._pieces = pa.array([], pa.large_string())
-        self._ids, self._lengths = np.empty(0, dtype=np.uint32), np.empty(0, dtype=np.int64)
+        ids, _ = self._encode_each(strings_between(data, np.append(offsets[:-1:WORDS_PER_CALL], offsets[-1])))
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+
+    def _encode_separated(self, words: pa.Array) -> Encoded:
+        """Elsewhere a separator's token shows it."""
+        nothing, separator = (pa.scalar(text, words.type) for text in ("", WORD_SEPARATOR))
+        data, offsets = text_bytes(pc.binary_join_element_wise(words, nothing, separator))
+        ids, _ = self._encode_each(strings_between(data, np.append(offsets[:-1:WORDS_PER_CALL], offsets[-1])))
+        [separator_id] = self._tokenizer.encode(WORD_SEPARATOR, add_special_tokens=False).ids
+        ends = np.flatnonzero(ids == separator_id)
+        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
