@@ -7,23 +7,28 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tartan.llm.alignment import Alignment, align_tokenizers
 from tartan.llm.decontamination import contamination_report, find_leaks
+from tartan.llm.digests import id_list_digests, stream_digest
 from tartan.llm.exact_dedup import ExactDeduplicator
 from tartan.llm.jaccard_join import near_duplicate_groups
 from tartan.llm.language_id import train_language_identifier
 from tartan.llm.line_dedup import remove_repeated_lines
 from tartan.llm.mixing import mix_sources
+from tartan.llm.packing import pack_documents
+from tartan.llm.prefix_trie import PrefixTrie, build_prefix_trie
 from tartan.llm.quality import train_quality_model
 from tartan.llm.substring_dedup import remove_repeated_strings
 from tartan.llm.token_files import read_tokens, tokenizer_file, write_tokens
 from tartan.storage import work_folder
 
-VOCABULARY = "byte_bpe_50k.json"
+VOCABULARY, WORD_VOCABULARY, PIECE_MODEL = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 JUNK, ABUSIVE, CLEAN = 0, 1, 2
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "benchmark": "item_id bigint, text string",
     "labels": "doc_id bigint, quality int, toxic int",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 
@@ -153,3 +158,41 @@ FROM (
     FROM documents
 ) WINDOW equal AS (PARTITION BY normalised)
 """
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies when all are packed into sequences of 4,096 ids, and its checksum."""
+    packing = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file(WORD_VOCABULARY), 4096, end_id=1)
+    return packing.placed(packing.pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).drop("piece_id")
+
+
+def alignment_report(alignment: Alignment) -> DataFrame:
+    """Per document: doc_id, the alignment's `statistics`, and the checksum of its groups."""
+    described = alignment.streams.select("doc_id", alignment.statistics().alias("found"), stream_digest().alias("sum"))
+    return described.select("doc_id", "found.*", F.col("sum").alias("groups_sha256"))
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level tokens line up with its SentencePiece tokens, and how usual its links are."""
+    paths = tokenizer_file(VOCABULARY), tokenizer_file(PIECE_MODEL)
+    return alignment_report(align_tokenizers(read_table(spark, data_dir, "documents"), *paths))
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """Per node, named by its smallest member and depth: its totals, and the checksum of the ids that end there."""
+    digests = id_list_digests(trie.endings, "node_id", "conv_id")
+    return trie.nodes.join(digests.hint("shuffle_hash"), "node_id", "left").selectExpr(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_size AS saved_tokens",
+        "coalesce(digest, sha2('', 256)) AS ends_sha256",
+    )
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with the characters saved below it by storing shared turns once."""
+    return trie_report(build_prefix_trie(read_table(spark, data_dir, "conversations")))

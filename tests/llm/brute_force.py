@@ -1,10 +1,16 @@
 """The plainest possible versions of the corpus operators, on lists of (doc_id, text)."""
 
 import re
+from bisect import bisect_left, insort
 from collections import Counter, defaultdict
-from itertools import combinations, groupby
+from functools import cache
+from hashlib import sha256
+from itertools import accumulate, combinations, groupby
 from string import ascii_lowercase, ascii_uppercase
 
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ASCII_LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
@@ -103,3 +109,80 @@ def verbatim_leaks(rows, items) -> set:
 
     texts, wanted = [(key, spelled(text)) for key, text in rows], [(key, spelled(text)) for key, text in items]
     return {(doc_id, item_id) for doc_id, text in texts for item_id, item in wanted if item in text}
+
+
+def best_fit_decreasing(lengths, capacity) -> int:
+    """The number of bins when each item, longest first, goes to the tightest gap."""
+    gaps = []
+    for length in sorted(lengths, reverse=True):
+        place = bisect_left(gaps, length)
+        insort(gaps, (gaps.pop(place) if place < len(gaps) else capacity) - length)
+    return len(gaps)
+
+
+@cache
+def _tokenizers(a_path, b_path):
+    byte_level = Tokenizer.from_file(a_path)
+    byte_level.encode_special_tokens = True
+    return byte_level, SentencePieceProcessor(model_file=b_path)
+
+
+def aligned_groups(text, a_path, b_path) -> list:
+    """For each group: the bytes of the text up to its end, its A ids and its B ids."""
+    a, b = _tokenizers(a_path, b_path)
+    encoding, b_ids = a.encode(f" {text}", add_special_tokens=False), b.encode(text or "")
+    b_bytes = [
+        bytes([int(piece[3:5], 16)]) if b.is_byte(number) else piece.replace("\u2581", " ").encode()
+        for number, piece in zip(b_ids, map(b.id_to_piece, b_ids))
+    ]
+    if not text or b"".join(b_bytes) != f" {text}".encode() or a.decode(encoding.ids) != f" {text}":
+        return []
+    # A byte-level token has one character per byte.
+    a_ends, b_ends = (list(accumulate(map(len, tokens))) for tokens in (encoding.tokens, b_bytes))
+    cuts = sorted(set(a_ends) & set(b_ends))
+    groups = [(cut - 1, [], []) for cut in cuts]
+    for side, ids, ends in ((1, encoding.ids, a_ends), (2, b_ids, b_ends)):
+        for number, end in zip(ids, ends):
+            groups[bisect_left(cuts, end)][side].append(number)
+    return groups
+
+
+def alignment_report(rows, a_path, b_path) -> list:
+    aligned = [(doc_id, [group[1:] for group in aligned_groups(text, a_path, b_path)]) for doc_id, text in rows]
+    counts, highest, report = Counter((a[-1], b[-1]) for _, groups in aligned for a, b in groups), Counter(), []
+    for (_, b_id), count in counts.items():
+        highest[b_id] = max(highest[b_id], count)
+    for doc_id, groups in aligned:
+        found = [(counts[a[-1], b[-1]], highest[b[-1]]) for a, b in groups]
+        spelled = ";".join("|".join(",".join(map(str, ids)) for ids in group) for group in groups)
+        sizes = sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups), len(groups), len(found)
+        totals = sum(count == most for count, most in found), sum(count for count, _ in found)
+        report.append((doc_id, *sizes, *totals, spelled and sha256(spelled.encode()).hexdigest()))
+    return report
+
+
+def ordered_turns(rows) -> dict:
+    """Rows of (conv_id, turn, role, text) as each conversation's list of (role, text)."""
+    conversations = defaultdict(list)
+    for conv_id, *_, turn in sorted((c, t is not None, t or 0, (r or "", x or "")) for c, t, r, x in rows):
+        conversations[conv_id].append(turn)
+    return dict(conversations)
+
+
+def trie_nodes(conversations: dict) -> list:
+    """The rows of the trie report, from a dictionary of all prefixes."""
+    members = defaultdict(list)
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    n_children, n_leaves, saved, nodes = Counter(), Counter(), Counter(), []
+    for prefix in sorted(members, key=len, reverse=True):
+        own, parent = members[prefix], prefix[:-1]
+        leaves, below = n_leaves[prefix] or 1, saved[prefix] + (len(own) - 1) * len(prefix[-1][1] if prefix else "")
+        ends = sha256(",".join(str(key) for key in own if len(conversations[key]) == len(prefix)).encode())
+        names = own[0], len(prefix), members[parent][0] if prefix else None
+        nodes.append((*names, len(own), n_children[prefix], leaves, below, ends.hexdigest()))
+        n_children[parent] += 1
+        n_leaves[parent] += leaves
+        saved[parent] += below
+    return nodes
