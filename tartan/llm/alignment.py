@@ -121,14 +121,15 @@ def _align_short_texts(
 ) -> Iterator[pa.RecordBatch]:
     """A text of one chunk has no open ends, and gets its stream. A longer one is handed on as `long_text`."""
     for rows in (batch[run] for batch in batches for run in runs_of(batch["text"], RUN_BYTES)):
-        is_long = pc.greater(pc.binary_length(rows["text"]), chunk_bytes)
+        is_long, every = pc.binary_length(rows["text"]).to_numpy() > chunk_bytes, np.arange(len(rows))
+        # Arrow's if_else gives broken offsets for a slice of strings and a scalar.
+        short_texts, long_texts = (rows["text"].take(pa.array(every, mask=mask)) for mask in (is_long, ~is_long))
         with aligners.borrowed() as aligner:
-            codes, offsets = aligner.align(pc.if_else(is_long, "", rows["text"]))
+            codes, offsets = aligner.align(short_texts)
         if len(mismatches := np.flatnonzero(codes == MISMATCH)):
             lengths = np.diff(offsets)
             lengths[np.searchsorted(offsets, mismatches, "right") - 1] = 0
             codes, offsets = codes[ranges(offsets[:-1], lengths)], offsets_of(lengths)
-        long_texts = pc.if_else(is_long, rows["text"], None)
         yield pa.record_batch({"doc_id": rows["doc_id"], "stream": as_binary(codes, offsets), "long_text": long_texts})
 
 

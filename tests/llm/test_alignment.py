@@ -60,7 +60,8 @@ def test_fragments_of_any_ranges_add_up_to_the_whole_in_any_grouping(text, chunk
     assert np.frombuffer((whole.prefix or b"") + whole.closed, "<u4").tolist() == expected
 
 
-def test_query_matches_brute_force(spark, sample_dir):
+def test_query_matches_brute_force_with_batches_taken_in_several_runs(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("tartan.llm.alignment.RUN_BYTES", 100_000)
     found = queries.token_alignments(spark, sample_dir)
     assert found.columns == ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
     assert [kind for _, kind in found.dtypes] == ["bigint"] * 7 + ["string"]
