@@ -1,13 +1,27 @@
 """Plain Parquet tables that take updates in numbered steps."""
 
+import math
+import time
+from collections import deque
 from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import chain
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tartan.frames import Observed, cached, frame_of_rows
-from tartan.functions.vectors import lookup
-from tartan.storage import exists, folders_holding, read_json, replace_partitions, write_json
+from tartan.errors import StateConflict
+from tartan.frames import broadcast_if_small, cached, frame_of_rows
+from tartan.storage import OwnFiles, Snapshots, folders_holding, list_names, unique_name
+
+# Stored rows are merged with a batch if they are at most this many times as many, so no merge costs much more than
+# the changes that caused it.
+MERGE_RATIO = 2
+# A load is split over all cores if each then has at least this many rows.
+MIN_FILE_ROWS = 8192
 
 
 class NumberedParts:
@@ -43,15 +57,49 @@ def latest_versions(rows: DataFrame, key: Sequence[str], version: Sequence[str])
     return rows.groupBy(*key).agg(latest).select("latest.*")
 
 
+class _File(NamedTuple):
+    """A Parquet file whose keys rank from `low` to `high`."""
+
+    low: int
+    high: int
+    n_rows: int
+    name: str | None = None
+
+
+def _span(files: Sequence[_File]) -> _File:
+    lows, highs, sizes, _ = zip(*files)
+    return _File(min(lows), max(highs), sum(sizes))
+
+
+@dataclass(frozen=True)
+class _Snapshot:
+    """The table after a step: the `base` files, which share no key, and `runs` of files with changes, oldest first."""
+
+    number: int
+    step: int | None
+    base: list[_File]
+    runs: list[list[_File]]
+
+    def files(self) -> list[_File]:
+        return [*self.base, *chain(*self.runs)]
+
+    def base_around(self, span: _File) -> tuple[list[_File], list[_File], list[_File]]:
+        """The base files below a span of keys, those that overlap it, and those above, each in key order."""
+        parts = [], [], []
+        for file in sorted(self.base):
+            parts[(file.high >= span.low) + (file.low > span.high)].append(file)
+        return parts
+
+
 class KeyedTable:
-    """A table in which every key has one current row, the one with the greatest `version`.
+    """A table in which every key, which is never null, has one current row: the one with the greatest `version`.
 
     Which row wins depends on versions alone: changes may come late, twice or out of order. A deletion is a row like
     any other, which readers filter out and which keeps older versions from coming back.
 
-    Keys are hashed to buckets, and a step touches only the buckets of its keys. Each bucket has a fixed set of
-    folders, its *slots*. Slots 0 and 1 take turns at holding its merged rows, and the others hold the changes since,
-    so storage is bounded. A step writes only to slots that are not in use, and then names them in the manifest.
+    Rows lie in Parquet files by range of keys, and no file is ever changed. A step writes new files and then a
+    snapshot that lists the current ones with their ranges. So a batch reads only the files that may hold its keys,
+    and a DataFrame keeps showing the step at which it was made. There is one writer at a time.
     """
 
     def __init__(
@@ -61,86 +109,130 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         version: Sequence[str],
-        n_buckets: int | None = None,
-        max_changes: int = 15,
+        rank: str | None = None,
+        file_rows: int = 2_000_000,
+        retention_seconds: float = 86_400,
     ):
-        """A new table gets `n_buckets`, by default one per shuffle partition. Each holds `max_changes` unmerged."""
+        """`rank` is an integer SQL expression that rises with the key, by default its first column.
+
+        Files have up to about `file_rows` rows. Those that this object wrote are removed `retention_seconds` after
+        a step has replaced them. Replaced files of earlier runs are left for `unused_files`.
+        """
         self._spark, self._folder, self._schema = spark, folder, schema
-        self._key, self._version, self._max_changes = list(key), list(version), max_changes
-        self._n_new_buckets = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._key, self._version, self._rank = list(key), list(version), F.expr(f"bigint({rank or key[0]})")
+        self._file_rows, self._retention_seconds = file_rows, retention_seconds
+        self._snapshots, self._own, self._replaced = Snapshots(spark, f"{folder}/snapshots"), OwnFiles(spark), deque()
 
     @property
     def step(self) -> int | None:
         """The number of the last step that was completed, if any."""
-        return self._manifest()["step"]
+        return self._snapshot().step
 
     def load(self, rows: DataFrame) -> None:
         """Store the first rows, one per key, as step 0, in place of all others."""
-        old = self._manifest()["slots"]
-        self._commit(0, rows, {bucket: [_spare_slot(slots)] for bucket, slots in enumerate(old)}, old)
+        old, n_rows = self._snapshot(), rows.count()
+        n_tasks = min(n_rows // MIN_FILE_ROWS, self._spark.sparkContext.defaultParallelism)
+        self._commit(old, 0, self._write(rows, n_rows, n_tasks), [])
 
     def upsert(self, step: int, rows: DataFrame) -> None:
-        """Store the changed rows of `step`, one per key. A bucket with no room for more changes is merged."""
-        old = self._manifest()["slots"]
+        """Store the changed rows of `step`, one per key, merged with any stored rows that are not many more.
+
+        A batch takes in the latest runs of changes, which keeps their number logarithmic. It joins the base once it
+        is large beside the base files that it overlaps, and then takes in small neighbours too.
+        """
+        old = self._snapshot()
         with cached(rows):
-            touched = self._buckets_of(rows, len(old))
-            full = {bucket: old[bucket] for bucket in touched if not 0 < len(old[bucket]) <= self._max_changes}
-            new = {bucket: [*old[bucket], len(old[bucket]) + 1] for bucket in touched}
-            new |= {bucket: [_spare_slot(slots)] for bucket, slots in full.items()}
-            written = rows
-            if any(full.values()):
-                is_full = self._bucket(len(old)).isin(list(full))
-                merged = self._latest(rows.where(is_full).unionByName(self._scan(full)))
-                written = rows.where(~is_full).unionByName(merged)
-            self._commit(step, written, new, old)
-
-    def read(self) -> DataFrame:
-        """The current rows, from one scan. Only buckets with unmerged changes are regrouped."""
-        buckets = list(enumerate(self._manifest()["slots"]))
-        merged = self._scan({bucket: slots for bucket, slots in buckets if len(slots) == 1})
-        changed = self._scan({bucket: slots for bucket, slots in buckets if len(slots) > 1})
-        return merged.unionByName(self._latest(changed))
+            span = _File(*rows.agg(F.min(self._rank), F.max(self._rank), F.count("*")).first())
+            if not span.n_rows:
+                return self._commit(old, step, old.base, old.runs)
+            parts, runs = [span], list(old.runs)
+
+            def is_affordable(files: list[_File]) -> bool:
+                return sum(file.n_rows for file in files) <= MERGE_RATIO * _span(parts).n_rows
+
+            while runs and is_affordable(runs[-1]):
+                parts += runs.pop()
+            below, overlapped, above = old.base_around(_span(parts))
+            if joins_base := is_affordable(overlapped):
+                parts += overlapped
+                for files, end in ((below, -1), (above, 0)):
+                    while files and 2 * files[end].n_rows < self._file_rows and is_affordable([files[end]]):
+                        parts.append(files.pop(end))
+            merged = self._latest(rows.unionByName(self._scan(parts[1:]))) if parts[1:] else rows
+            written = self._write(merged, _span(parts).n_rows)
+        self._commit(old, step, *((below + written + above, runs) if joins_base else (old.base, [*runs, written])))
+
+    def read(self, step: int | None = None) -> DataFrame:
+        """The current rows, or those after an earlier `step`. Only the rows of changed keys are regrouped."""
+        snapshot = self._snapshot(step)
+        if not (files := list(chain(*snapshot.runs))):
+            return self._scan(snapshot.base)
+        below, overlapped, above = snapshot.base_around(span := _span(files))
+        changes, stored = self._scan(files), self._scan(overlapped)
+        keys = broadcast_if_small(changes.select(*self._key), span.n_rows * len(self._key))
+        contested = self._latest(changes.unionByName(stored.join(keys, self._key, "left_semi")))
+        return self._scan(below + above).unionByName(stored.join(keys, self._key, "left_anti")).unionByName(contested)
 
     def look_up(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the distinct `keys`, from their buckets alone."""
-        slots = self._manifest()["slots"]
-        stored = self._scan({bucket: slots[bucket] for bucket in self._buckets_of(keys, len(slots))})
-        return self._latest(stored.join(keys.select(*self._key), self._key, "left_semi"))
-
-    def _manifest(self) -> dict:
-        """The last `step`, and for each bucket the `slots` in use, that of its merged rows first."""
-        path = f"{self._folder}/manifest.json"
-        if exists(self._spark, path):
-            return read_json(self._spark, path)
-        return {"step": None, "slots": [[]] * self._n_new_buckets}
-
-    def _bucket(self, n_buckets: int) -> Column:
-        return F.pmod(F.xxhash64(*self._key), F.lit(n_buckets)).cast("int")
-
-    def _buckets_of(self, rows: DataFrame, n_buckets: int) -> list[int]:
-        return [row[0] for row in rows.select(self._bucket(n_buckets)).distinct().collect()]
+        """The current rows of the distinct `keys`, from just the files whose ranges hold one of them."""
+        files = self._snapshot().files()
+        bounds = np.array([(file.low, file.high) for file in files], dtype=np.int64).reshape(-1, 2)
+        points = np.unique(bounds)
+
+        def stretch_of(ranks: pa.Array) -> pa.Array:
+            """Numbers the files' bounds and the gaps between them in order. Only these are fetched, never keys."""
+            return pa.array(np.searchsorted(points, ranks) + np.searchsorted(points, ranks, "right"))
+
+        counts = keys.groupBy(F.arrow_udf(stretch_of, "bigint")(self._rank).alias("stretch")).count().toArrow()
+        wanted, (firsts, lasts) = np.sort(counts["stretch"]), map(stretch_of, bounds.T)
+        holds_one = wanted.searchsorted(firsts) < wanted.searchsorted(lasts, "right")
+        stored = self._scan([file for file, is_needed in zip(files, holds_one) if is_needed])
+        keys = broadcast_if_small(keys.select(*self._key), int(np.sum(counts["count"])) * len(self._key))
+        return self._latest(stored.join(keys, self._key, "left_semi"))
+
+    def unused_files(self) -> list[str]:
+        """Files that the current snapshot does not list, which may be expired once no reader or writer needs them."""
+        folders = (f"{self._folder}/data/{name}" for name in list_names(self._spark, f"{self._folder}/data"))
+        paths = {f"{folder}/{name}" for folder in folders for name in list_names(self._spark, folder)}
+        return sorted(paths.difference(self._paths(self._snapshot().files())))
+
+    def _snapshot(self, step: int | None = None) -> _Snapshot:
+        for number in reversed(self._snapshots.numbers()):
+            document = self._snapshots.read(number)
+            if step in (None, document["step"]):
+                base, *runs = ([_File(*file) for file in files] for files in (document["base"], *document["runs"]))
+                return _Snapshot(number, document["step"], base, runs)
+        if step is not None:
+            raise StateConflict(f"{self._folder} has no snapshot of step {step}")
+        if "manifest.json" in list_names(self._spark, self._folder):
+            raise StateConflict(f"{self._folder} holds a table of hash buckets; load its rows into a new folder")
+        return _Snapshot(0, None, [], [])
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_versions(rows, self._key, self._version)
 
-    def _scan(self, slots: dict[int, list[int]]) -> DataFrame:
-        paths = [f"{self._folder}/rows/bucket={bucket}/slot={slot}" for bucket in slots for slot in slots[bucket]]
-        if not paths:
+    def _paths(self, files: Sequence[_File]) -> list[str]:
+        return [f"{self._folder}/data/{file.name}" for file in files]
+
+    def _scan(self, files: Sequence[_File]) -> DataFrame:
+        if not files:
             return frame_of_rows(self._spark, self._schema, [])
-        return self._spark.read.schema(self._schema).parquet(*paths)
-
-    def _commit(self, step: int, rows: DataFrame, new: dict[int, list[int]], old: list[list[int]]) -> None:
-        """Write each row to the last of its bucket's `new` slots. A bucket that gets no row is left without slots."""
-        targets = [new.get(bucket, [0])[-1] for bucket in range(len(old))]
-        placed = rows.withColumn("bucket", self._bucket(len(old))).withColumn("slot", lookup(targets, "int", "bucket"))
-        observed = Observed(placed.repartition("bucket"), "collect_set(bucket) AS buckets")
-        replace_partitions(observed.rows, f"{self._folder}/rows", "bucket", "slot")
-        filled = set(observed.values()["buckets"])
-        changed = {bucket: slots if bucket in filled else [] for bucket, slots in new.items()}
-        manifest = {"step": step, "slots": [changed.get(bucket, slots) for bucket, slots in enumerate(old)]}
-        write_json(self._spark, f"{self._folder}/manifest.json", manifest)
-
-
-def _spare_slot(slots: list[int]) -> int:
-    """Of the two slots for merged rows, one that is not in use."""
-    return 1 - slots[0] if slots else 0
+        return self._spark.read.schema(self._schema).parquet(*self._paths(files))
+
+    def _write(self, rows: DataFrame, n_rows: int, n_tasks: int = 1) -> list[_File]:
+        name, n_files = unique_name(), max(1, n_tasks, math.ceil(n_rows / self._file_rows))
+        path = f"{self._folder}/data/{name}"
+        rows.repartitionByRange(n_files, *self._key).sortWithinPartitions(*self._key).write.parquet(path)
+        by_file = self._spark.read.schema(self._schema).parquet(path).groupBy("_metadata.file_name")
+        spans = by_file.agg(F.min(self._rank), F.max(self._rank), F.count("*")).collect()
+        files = sorted(_File(*span, f"{name}/{file_name}") for file_name, *span in spans)
+        self._own.add(self._paths(files))
+        return files
+
+    def _commit(self, old: _Snapshot, step: int, base: list[_File], runs: list[list[_File]]) -> None:
+        self._snapshots.add(old.number + 1, {"step": step, "base": base, "runs": runs})
+        self._own.add([self._snapshots.path(old.number + 1)])
+        dropped = set(old.files()).difference(base, *runs)
+        self._replaced.append((time.monotonic(), [self._snapshots.path(old.number), *self._paths(dropped)]))
+        while self._replaced and time.monotonic() - self._replaced[0][0] >= self._retention_seconds:
+            self._own.remove(self._replaced.popleft()[1])

@@ -1,17 +1,17 @@
-"""Text exports and their readers. Tasks write the exports in parallel, in place of an earlier run's files."""
+"""Text exports and their readers. Tasks write an export in parallel, and it replaces the last only when complete."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tartan.operators.ordering import Ordered, with_positions
 from tartan.sources.delimited import parse_csv
 from tartan.sources.lines import parsed_lines
-from tartan.storage import output_writer
+from tartan.storage import published
 
 
 def write_ordered_csv(lines: Ordered, path: str) -> None:
     """Write `out_line` without a header. Read in name order, the files give the lines in `row_pos` order."""
-    with output_writer(lines.rows.select("out_line"), path) as writer:
-        writer.text(path)
+    with published(lines.rows.sparkSession, path) as draft:
+        lines.rows.select("out_line").write.text(draft)
 
 
 def read_ordered_csv(spark: SparkSession, path: str, width: int) -> DataFrame:
@@ -28,8 +28,8 @@ def attribute_columns(width: int) -> list[str]:
 def write_assignment_json(placed: DataFrame, width: int, path: str) -> None:
     """Write rows placed on a map as JSON lines: their attributes, `cls` as text, and their unit as `clusterId`."""
     records = placed.selectExpr(*attribute_columns(width), "CAST(cls AS string) AS cls", "unit_id AS clusterId")
-    with output_writer(records, path) as writer:
-        writer.json(path, ignoreNullFields=False)
+    with published(placed.sparkSession, path) as draft:
+        records.write.json(draft, ignoreNullFields=False)
 
 
 def read_assignment_json(spark: SparkSession, path: str, width: int) -> DataFrame:

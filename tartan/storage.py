@@ -1,4 +1,4 @@
-"""Shared storage: work folders, lineage cuts that survive a lost executor, and small JSON documents.
+"""Shared storage: work folders, lineage cuts that survive a lost executor, published outputs and small documents.
 
 Every path goes through Hadoop's file system layer, so local, HDFS and object store URIs all work.
 """
@@ -10,10 +10,11 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tartan.errors import InvalidSettings, StateConflict
 
@@ -70,27 +71,50 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def unique_name() -> str:
+    """A file name that no other run uses. Such names sort by the time at which they were made."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
+
+
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail unless `path` is free, or holds what `published` put there."""
+    if not exists(spark, f"{path}/{OUTPUT_MARKER}") and list_names(spark, path):
+        raise StateConflict(f"{path} holds files that are not the output of an earlier run")
+
+
 @contextmanager
-def output_writer(frame: DataFrame, path: str) -> Iterator[DataFrameWriter]:
-    """A writer that may replace an earlier run's output at `path`, but nothing else.
+def published(spark: SparkSession, path: str) -> Iterator[str]:
+    """A path beside `path` to write a folder at, which takes the place of `path` only if the block ends well.
 
-    Finished output is known by a marker inside it. Overwriting removes that marker, so the new one waits beside
-    the folder, as a claim, until the write is done. A run that dies leaves its claim for the next one to find.
+    Until then an earlier run's output stays whole, and may even be the input. It is then moved to
+    `_replaced.NAME` beside the folder, and never deleted. Anything else at `path` is refused before the block runs.
     """
-    spark, marker = frame.sparkSession, f"{path}/{OUTPUT_MARKER}"
+    require_replaceable(spark, path)
     file_system, folder = _locate(spark, path)
-    _, claim = _locate(spark, f"{file_system.makeQualified(folder).getParent()}/{OUTPUT_MARKER}.{folder.getName()}")
-    if not (exists(spark, marker) or file_system.exists(claim)) and list_names(spark, path):
-        raise StateConflict(f"{path} holds files that are not the output of an earlier run")
-    file_system.create(claim).close()
-    yield frame.write.mode("overwrite")
-    file_system.rename(claim, _locate(spark, marker)[1])
+    folder, run = file_system.makeQualified(folder), unique_name()
+    draft_path = f"{folder.getParent()}/_draft.{folder.getName()}.{run}"
+    _, draft = _locate(spark, draft_path)
+    _, replaced = _locate(spark, f"{folder.getParent()}/_replaced.{folder.getName()}/{run}")
+    try:
+        yield draft_path
+        file_system.create(_locate(spark, f"{draft_path}/{OUTPUT_MARKER}")[1]).close()
+        require_replaceable(spark, path)
+        if file_system.exists(folder):
+            file_system.mkdirs(replaced.getParent())
+            _rename(spark, folder, replaced)
+        _rename(spark, draft, folder)
+    except BaseException:
+        if file_system.exists(replaced) and not file_system.exists(folder):
+            _rename(spark, replaced, folder)
+        file_system.delete(draft, True)
+        raise
+    spark.catalog.refreshByPath(path)
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Store `frame` as the Parquet table at `path`, in place of an earlier run's, and return the stored table."""
-    with output_writer(frame, path) as writer:
-        writer.parquet(path)
+    with published(frame.sparkSession, path) as draft:
+        frame.write.parquet(draft)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -139,7 +163,17 @@ def folders_holding(spark: SparkSession, folder: str, file_name: str) -> list[st
     return [status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or []]
 
 
-def write_json(spark: SparkSession, path: str, document: dict) -> None:
+def _rename(spark: SparkSession, source, target, overwrite: bool = False) -> None:
+    """Unlike the file system's own rename, this raises if it fails, and never moves a folder into an existing one."""
+    file_system = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    rename_option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename_option, 1)
+    options[0] = rename_option.OVERWRITE if overwrite else rename_option.NONE
+    file_context = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+    file_context.getFileContext(file_system.getUri(), file_system.getConf()).rename(source, target, options)
+
+
+def write_json(spark: SparkSession, path: str, document: dict, overwrite: bool = True) -> None:
     """Write a small document under a hidden name and rename it, so readers never see half of it."""
     file_system, target = _locate(spark, path)
     _, draft = _locate(spark, f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}.draft")
@@ -148,11 +182,7 @@ def write_json(spark: SparkSession, path: str, document: dict) -> None:
         stream.write(json.dumps(document).encode())
     finally:
         stream.close()
-    rename_option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
-    options = spark.sparkContext._gateway.new_array(rename_option, 1)
-    options[0] = rename_option.OVERWRITE
-    file_context = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
-    file_context.getFileContext(file_system.getUri(), file_system.getConf()).rename(draft, target, options)
+    _rename(spark, draft, target, overwrite)
 
 
 def read_json(spark: SparkSession, path: str) -> dict:
@@ -163,3 +193,47 @@ def read_json(spark: SparkSession, path: str) -> dict:
         return json.loads(stream.readAllBytes())
     finally:
         stream.close()
+
+
+class Snapshots:
+    """A folder of numbered JSON documents that are never changed. Adding one commits whatever it names."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+
+    def path(self, number: int) -> str:
+        """Where a document is stored."""
+        return f"{self._folder}/{number}.json"
+
+    def numbers(self) -> list[int]:
+        """The numbers in use, ascending."""
+        stems = (name.removesuffix(".json") for name in list_names(self._spark, self._folder))
+        return sorted(int(stem) for stem in stems if stem.isdecimal())
+
+    def read(self, number: int) -> dict:
+        """The document of this number."""
+        return read_json(self._spark, self.path(number))
+
+    def add(self, number: int, document: dict) -> None:
+        """Store a document. Of two writers that choose the same number, the second fails."""
+        if exists(self._spark, self.path(number)):
+            raise StateConflict(f"another run has written {self.path(number)} meanwhile")
+        write_json(self._spark, self.path(number), document, overwrite=False)
+
+
+class OwnFiles:
+    """The files that a long-running job has written, which are the only ones that it may remove again."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._paths = spark, set()
+
+    def add(self, paths: Iterable[str]) -> None:
+        """Record files that the job has just made."""
+        self._paths.update(paths)
+
+    def remove(self, paths: Iterable[str]) -> None:
+        """Remove those of the files that the job made, and leave the others."""
+        for path in self._paths.intersection(paths):
+            file_system, location = _locate(self._spark, path)
+            file_system.delete(location, False)
+            self._paths.remove(path)

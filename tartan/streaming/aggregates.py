@@ -49,7 +49,7 @@ class HourlyLoad(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, model: BlockModel):
         super().__init__(spark, folder, model)
         # An hour's count only ever grows, so it also tells which of its stored figures are the newest.
-        self._table = KeyedTable(spark, f"{folder}/hours", self.SCHEMA, self.KEY, ["n_rows"])
+        self._table = KeyedTable(spark, f"{folder}/hours", self.SCHEMA, self.KEY, ["n_rows"], "unix_date(sent_day)")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         assigned = assign_rows(stream.where("NOT withdrawn"), self.model).selectExpr(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tartan.frames import cached
 from tartan.models import BlockModel
 from tartan.operators.assignment import assign_rows, score_rows
 from tartan.sources.feed import VERSION, VERSIONED_ID_SCHEMA, first_versions, versions_in
@@ -59,7 +60,8 @@ class CurrentAssignments(StreamJob):
     def load(self, rows: DataFrame) -> None:
         """Fill the table from the stored matrix, before the first batch. Later, this does nothing."""
         if self._table.step is None:
-            self._table.load(assign_rows(first_versions(rows), self.model).drop("features"))
+            with cached(assign_rows(first_versions(rows), self.model).drop("features")) as assigned:
+                self._table.load(assigned)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.apply_batch)

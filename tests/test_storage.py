@@ -9,18 +9,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tartan import storage
-from tartan.errors import InvalidModel, InvalidSettings
+from tartan.errors import InvalidModel, InvalidSettings, StateConflict
 from tartan.frames import frame_of_rows
 from tartan.models import BlockModel
+from tartan.operators.ordering import Ordered
 from tartan.queries.tables import LINES_SCHEMA, read_table
 from tartan.session import session_settings
-from tartan.sources import keyed_table
 from tartan.sources.delimited import parse_csv, parse_labeled
 from tartan.sources.keyed_table import KeyedTable
 from tartan.sources.lines import parsed_lines
 from tartan.sources.model_store import load_map, load_model, model_named, save_model
+from tartan.sources.sinks import write_assignment_json, write_ordered_csv
 from tests.comparison import assert_rows
-from tests.small import FITTED_MODEL, SQUARE_MAP, shuffled_columns
+from tests.small import FITTED_MODEL, SQUARE_MAP, shuffled_columns, written_lines
 
 
 def all_lines(spark, path) -> list:
@@ -104,13 +105,13 @@ KEYED_SCHEMA = "key int, version int, value string"
 
 
 def test_keyed_table_keeps_the_greatest_version_through_replays_compaction_and_a_crash(spark, tmp_path, monkeypatch):
-    table = KeyedTable(spark, str(tmp_path), KEYED_SCHEMA, ["key"], ["version"], max_changes=1)
+    table = KeyedTable(spark, str(tmp_path), KEYED_SCHEMA, ["key"], ["version"], file_rows=2)
     assert table.read().collect() == [] and table.step is None
     table.load(frame_of_rows(spark, KEYED_SCHEMA, [(1, None, "first"), (2, None, "first")]))
     steps = [(1, [(1, 5, "newer"), (3, 1, "added")]), (2, [(1, 4, "late")]), (2, [(1, 4, "late")]), (3, [(3, 2, None)])]
     for step, rows in [*steps, (4, [])]:
         table.upsert(step, frame_of_rows(spark, KEYED_SCHEMA, rows))
-    monkeypatch.setattr(keyed_table, "write_json", lambda *_: 1 / 0)
+    monkeypatch.setattr(storage, "write_json", lambda *_, **__: 1 / 0)
     with pytest.raises(ZeroDivisionError):
         table.upsert(5, frame_of_rows(spark, KEYED_SCHEMA, [(key, 9, "never committed") for key in range(9)]))
 
@@ -119,27 +120,95 @@ def test_keyed_table_keeps_the_greatest_version_through_replays_compaction_and_a
     assert_rows(table.look_up(frame_of_rows(spark, "key int", [(1,), (9,)])), [(1, 5, "newer")])
 
 
-def test_a_change_to_one_key_touches_one_bucket_and_storage_stays_bounded(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), KEYED_SCHEMA, ["key"], ["version"], n_buckets=8, max_changes=2)
-    table.load(frame_of_rows(spark, KEYED_SCHEMA, [(key, 0, "first") for key in range(200)]))
-    loaded = set(tmp_path.rglob("*.parquet"))
-    for step in range(1, 11):
-        table.upsert(step, frame_of_rows(spark, KEYED_SCHEMA, [(7, step, "changed")]))
-    files, found = set(tmp_path.rglob("*.parquet")), table.look_up(frame_of_rows(spark, "key int", [(7,)]))
-    assert len(loaded) == 8 and len(files) == 8 + 3
-    assert len({Path(path).parents[1].name for path in [*(files ^ loaded), *found.inputFiles()]}) == 1
-    assert_rows(found, [(7, 10, "changed")])
-    assert table.read().count() == 200
+def versions(spark, keys: range, version: int):
+    ids = spark.range(keys.start, keys.stop, keys.step)
+    return ids.selectExpr("int(id) AS key", f"{version} AS version", f"'step {version}' AS value")
+
+
+def test_a_batch_of_recent_keys_reads_and_rewrites_only_their_files(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), KEYED_SCHEMA, ["key"], ["version"], file_rows=3000)
+    table.load(versions(spark, range(60_000), 0))
+    loaded, recent = set(table.read().inputFiles()), range(59_200, 60_200)
+    found = table.look_up(versions(spark, recent, 0).union(versions(spark, range(1), 0)))
+    assert len(loaded) == 20 and len(found.inputFiles()) == 2 and found.count() == 801
+    for step in (1, 2):
+        table.upsert(step, versions(spark, recent, step))
+    now = table.read()
+    assert len(loaded - set(now.inputFiles())) == 1 and not shuffled_columns(now)
+    assert_rows(now.groupBy("version").count(), [(0, 59_200), (2, 1000)])
+
+
+def test_a_held_dataframe_keeps_its_step_through_merges_and_restarts(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), KEYED_SCHEMA, ["key"], ["version"])
+    table.load(versions(spark, range(100), 0))
+    table.upsert(1, versions(spark, range(0, 100, 10), 1))
+    held = table.read()
+    restarted = KeyedTable(spark, str(tmp_path), KEYED_SCHEMA, ["key"], ["version"], retention_seconds=0)
+    for step in (2, 3):
+        restarted.upsert(step, versions(spark, range(100), step))
+    for old in (held, table.read(step=1)):
+        assert_rows(old.groupBy("version").count(), [(0, 90), (1, 10)])
+    assert_rows(table.read().groupBy("version").count(), [(3, 100)])
+    assert [Path(path).as_uri() for path in table.unused_files()] == sorted(held.inputFiles())
+    with pytest.raises(StateConflict, match="no snapshot of step 2"):
+        table.read(step=2)
+
+
+def test_scattered_and_appended_batches_leave_few_files(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), KEYED_SCHEMA, ["key"], ["version"], retention_seconds=0)
+    table.load(versions(spark, range(1000), 0))
+    expected, loaded = dict.fromkeys(range(1000), 0), set(tmp_path.rglob("*.parquet"))
+    for step in range(1, 13):
+        keys = range(1000 + 10 * step, 1010 + 10 * step) if step < 7 else range(step % 4, 1000, 100)
+        table.upsert(step, versions(spark, keys, step))
+        expected |= dict.fromkeys(keys, step)
+    assert loaded < (files := set(tmp_path.rglob("*.parquet"))) and len(files) <= 5
+    assert_rows(table.read().drop("value"), expected.items())
+
+
+def test_of_two_writers_of_a_snapshot_the_second_fails(spark, tmp_path):
+    snapshots = storage.Snapshots(spark, str(tmp_path))
+    snapshots.add(1, {"by": "first"})
+    with pytest.raises(StateConflict):
+        snapshots.add(1, {"by": "second"})
+    assert snapshots.numbers() == [1] and snapshots.read(1) == {"by": "first"}
 
 
 def test_a_run_that_dies_after_its_commit_can_be_made_again(spark, tmp_path):
-    path = tmp_path / "table"
+    path = tmp_path / "a table"
     for n_rows in (3, 5):
-        with pytest.raises(OSError), storage.output_writer(spark.range(9), str(path)) as writer:
-            writer.parquet(str(path))
+        with pytest.raises(OSError), storage.published(spark, str(path)) as draft:
+            spark.range(9).write.parquet(draft)
             raise OSError("this run is made to fail")
         assert storage.write_table(spark.range(n_rows), str(path)).count() == n_rows
-    assert list(tmp_path.iterdir()) == [path]
+    [replaced] = (tmp_path / "_replaced.a table").iterdir()
+    assert set(tmp_path.iterdir()) == {path, replaced.parent} and spark.read.parquet(str(replaced)).count() == 3
+    assert storage.write_table(spark.read.parquet(str(path)).where("id > 0"), str(path)).count() == 4
+
+
+@pytest.mark.parametrize(
+    "export",
+    [
+        lambda rows, path: write_ordered_csv(Ordered(rows.selectExpr("string(cls) AS out_line"), 40), path),
+        lambda rows, path: write_assignment_json(rows.selectExpr("*", "array() AS features", "0 AS unit_id"), 0, path),
+    ],
+    ids=["csv", "json"],
+)
+def test_an_export_that_fails_leaves_the_last_one_whole(spark, tmp_path, export, monkeypatch):
+    def fail_to_publish(spark, source, target, rename=storage._rename):
+        if source.getName().startswith("_draft"):
+            raise OSError("this rename is made to fail")
+        rename(spark, source, target)
+
+    path = f"{tmp_path}/export"
+    export(spark.range(40).selectExpr("id AS cls"), path)
+    written = written_lines(path)
+    with pytest.raises(Exception, match="made to fail"):
+        export(spark.range(40).selectExpr("IF(id < 39, -id, raise_error('this task is made to fail')) AS cls"), path)
+    monkeypatch.setattr(storage, "_rename", fail_to_publish)
+    with pytest.raises(OSError):
+        export(spark.range(40).selectExpr("-id AS cls"), path)
+    assert len(written) == 40 and written_lines(path) == written
 
 
 def test_work_goes_to_the_folder_that_the_session_names(spark):
