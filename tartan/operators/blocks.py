@@ -5,11 +5,15 @@ serve fresh, stored and streamed sums alike.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tartan.frames import broadcast_if_small
+from tartan.functions.batches import DenseRows
+from tartan.functions.block_totals import LOW_BITS, exact_sums, keyed_sums
 from tartan.models import BlockModel
 from tartan.operators.assignment import assigned_cells
 from tartan.operators.smoothing import at_temperatures, smooth_over_grid
@@ -27,9 +31,11 @@ def on_all_blocks(per_block: DataFrame, model: BlockModel) -> DataFrame:
 
 
 def block_sums(rows: DataFrame, model: BlockModel, *by: str) -> DataFrame:
-    """`n_cells` and `cell_sum` of every non-empty block, for each value of the `by` columns."""
-    cells = assigned_cells(rows, model, *by)
-    return cells.groupBy(*by, *BLOCK).agg(F.expr("count(*) AS n_cells"), F.expr("sum(cell_value) AS cell_sum"))
+    """`n_cells` and `cell_sum` of every non-empty block, for each value of the scalar `by` columns."""
+    schema = StructType([*rows.select(*by).schema, *StructType.fromDDL(BLOCK_SUMS_SCHEMA)])
+    add_up = partial(keyed_sums, model.centres, model.col_clusters)
+    parts = rows.selectExpr(*by, *DenseRows.COLUMNS).mapInArrow(add_up, schema)
+    return parts.groupBy(*by, *BLOCK).agg(F.expr("sum(n_cells) AS n_cells"), F.expr("sum(cell_sum) AS cell_sum"))
 
 
 def exact_block_sums(signed_rows: DataFrame, model: BlockModel) -> DataFrame:
@@ -38,11 +44,12 @@ def exact_block_sums(signed_rows: DataFrame, model: BlockModel) -> DataFrame:
     Cells are grouped by magnitude. With the `scale` of its group, every double is a whole number of `units` of
     2^scale that fits 62 bits, and whole numbers add up exactly.
     """
-    cells = assigned_cells(signed_rows, model, "sign")
-    scaled = cells.withColumn("scale", F.expr("int(greatest(8 * floor(log2(abs(cell_value)) / 8) - 53, -1074))"))
-    return scaled.groupBy(*BLOCK, "scale").agg(
-        F.expr("sum(sign) AS n_cells"),
-        F.expr("sum(CAST(sign * bigint(cell_value / pow(2, scale)) AS decimal(28, 0))) AS units"),
+    schema = "row_cluster int, col_cluster int, scale int, n_cells bigint, high bigint, low bigint"
+    add_up = partial(exact_sums, model.centres, model.col_clusters)
+    parts = signed_rows.selectExpr("sign", *DenseRows.COLUMNS).mapInArrow(add_up, schema)
+    return parts.groupBy(*BLOCK, "scale").agg(
+        F.expr("sum(n_cells) AS n_cells"),
+        F.expr(f"sum(CAST(high AS decimal(19, 0)) * {1 << LOW_BITS} + low) AS units"),
     )
 
 
