@@ -12,11 +12,14 @@ from tartan.functions.vectors import constant_array, lookup, permute
 from tartan.models import BlockModel
 from tartan.operators.assignment import assign_rows
 from tartan.operators.matrix import complete_rows, to_cells
+from tartan.operators.sampling import draw_key
 from tartan.storage import checkpoint
 
 # Part files carry five-digit numbers, so their names sort like their rows for this many partitions.
 MAX_ORDERED_PARTITIONS = 100_000
 SLOT_BITS = 33
+# This many sampled keys make ranges equal to within about a tenth.
+SAMPLE_PER_RANGE, MAX_SAMPLED_KEYS = 100, 1_000_000
 
 
 @dataclass(frozen=True)
@@ -81,13 +84,43 @@ def reorder_columns(rows: DataFrame, model: BlockModel) -> DataFrame:
     return reordered.withMetadata("features", {"column_order": order})
 
 
+def _with_range(assigned: DataFrame, starts: Column, n_starts: int) -> DataFrame:
+    """Add `_range` by binary search: the last of the sorted `starts` (row_cluster, row_id) that a row has reached."""
+    has_begun = F.expr("_next IS NOT NULL AND (_next.row_cluster, _next.row_id) <= (row_cluster, row_id)")
+    ranged = assigned.withColumn("_range", F.lit(0))
+    for power in reversed(range(max(n_starts - 1, 0).bit_length())):
+        probed = ranged.withColumn("_next", F.get(starts, F.col("_range") + (1 << power)))
+        ranged = probed.withColumn("_range", F.col("_range") + F.when(has_begun, 1 << power).otherwise(0))
+    return ranged.drop("_next")
+
+
+def _sorted_by_cluster(rows: DataFrame, model: BlockModel, tolerance: float) -> DataFrame:
+    """The assigned rows in the order (row_cluster, row_id), each scored once and shuffled once.
+
+    Spark's own sort would score all rows once more to sample its ranges. Here a bounded sample is scored first and
+    stored. Its keys give the ranges, and it then joins the other rows. A repeated task finds the same ranges.
+    """
+    n_ranges = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_ORDERED_PARTITIONS)
+    is_sampled = draw_key(0) < min(SAMPLE_PER_RANGE * n_ranges, MAX_SAMPLED_KEYS) / max(rows.count(), 1)
+    sample, others = (
+        assign_rows(rows.where(which), model, tolerance).select("row_id", "row_cluster", "features")
+        for which in (is_sampled, ~is_sampled)
+    )
+    sample = checkpoint(sample)
+    keys = sample.selectExpr("sort_array(collect_set((row_cluster, row_id))) AS keys")
+    picked = f"transform(sequence(0L, {n_ranges - 1}), n -> get(keys, int(n * size(keys) DIV {n_ranges})))"
+    starts = F.from_json(F.lit(keys.selectExpr(f"to_json({picked})").first()[0]), keys.schema["keys"].dataType)
+    ranged = _with_range(sample.union(others), starts, n_ranges).repartitionById(n_ranges, "_range")
+    return ranged.sortWithinPartitions("row_cluster", "row_id").drop("_range")
+
+
 def reorganized_slots(rows: DataFrame, model: BlockModel, tolerance: float = 0.0, truncate: bool = False) -> DataFrame:
     """Both axes reordered, for storing: `row_id`, `row_cluster`, the permuted `features`, and a `slot`."""
     order = model.column_order.tolist()
     cells = permute(F.col("features"), order)
     features = (truncate_all(cells) if truncate else cells).alias("features", metadata={"column_order": order})
-    assigned = assign_rows(rows, model, tolerance).select("row_id", "row_cluster", "features")
-    return in_slots(assigned, "row_cluster", "row_id").select("row_id", "row_cluster", features, "slot")
+    slot = F.monotonically_increasing_id().alias("slot")
+    return _sorted_by_cluster(rows, model, tolerance).select("row_id", "row_cluster", features, slot)
 
 
 def reorganize_rows(rows: DataFrame, model: BlockModel, tolerance: float = 0.0, truncate: bool = False) -> DataFrame:
@@ -118,12 +151,7 @@ def reorganize_lines(rows: DataFrame, model: BlockModel, truncate: bool = True,
 def _with_bands(assigned: DataFrame, starts: list[Row]) -> DataFrame:
     """Add each row's `band`, by a binary search among the bands' sorted first (row_cluster, row_id, band)."""
     table = constant_array([start.asDict() for start in starts], "struct<row_cluster: int, row_id: bigint, band: int>")
-    has_begun = F.expr("_next IS NOT NULL AND (_next.row_cluster, _next.row_id) <= (row_cluster, row_id)")
-    banded = assigned.withColumn("_found", F.lit(0))
-    for power in reversed(range(len(starts).bit_length())):
-        probed = banded.withColumn("_next", F.get(table, F.col("_found") + (1 << power)))
-        banded = probed.withColumn("_found", F.col("_found") + F.when(has_begun, 1 << power).otherwise(0))
-    return banded.withColumn("band", F.get(table, "_found")["band"])
+    return _with_range(assigned, table, len(starts)).withColumn("band", F.get(table, "_range")["band"])
 
 
 def reordered_heatmap(rows: DataFrame, model: BlockModel, n_bands: int) -> DataFrame:

@@ -2,6 +2,9 @@
 
 Large files are read in splits by many tasks, which parse their lines as they scan them. The splits' sizes then turn
 each task's own count into line numbers. Text is neither copied nor shuffled, and no file passes through one task.
+
+The exception is a compressed file that cannot be split. One task must unpack it, but only numbers its lines and
+deals them out, so that parsing and all later work use every core.
 """
 
 from collections.abc import Callable, Iterator
@@ -12,6 +15,10 @@ from pyspark.sql import functions as F
 
 from tartan.frames import broadcast_if_small, cached
 
+UNSPLITTABLE = r"\.(gz|deflate|lz4|snappy|zst|zstd)$"
+# About how many times larger a compressed file of numbers becomes, and how many of its lines are dealt out together.
+UNPACKED_RATIO, DEALT_LINES = 4, 256
+
 LineSource = str | DataFrame
 Parser = Callable[[DataFrame], DataFrame]
 """Derives columns from `raw_text`, keeping every row and all other columns."""
@@ -28,14 +35,21 @@ def with_origin(text: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def numbered_lines(lines: DataFrame, parse: Parser) -> Iterator[DataFrame]:
+def numbered_lines(lines: DataFrame, parse: Parser, crowded: DataFrame | None = None) -> Iterator[DataFrame]:
     """`with_origin` lines, parsed and cached for the block, with `line_no` and `line_id`.
 
     Both count from 1: `line_no` in every file, and `line_id` through all files in the order of their paths. They come
     from a table with one row per split. If that is too large to broadcast, rows meet it split by split.
+    The `crowded` lines are of further files, and are spread over all tasks before they are parsed.
     """
     # A slot is the task's number followed by 33 bits that count its rows.
-    slots = parse(lines.withColumn("slot", F.monotonically_increasing_id()))
+    slots = lines.withColumn("slot", F.monotonically_increasing_id())
+    if crowded is not None:
+        spark = lines.sparkSession
+        n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        numbered = crowded.withColumn("slot", F.monotonically_increasing_id())
+        slots = slots.union(numbered.repartition(n_tasks, F.expr(f"slot DIV {DEALT_LINES}")))
+    slots = parse(slots)
     split = {"task": F.shiftright("slot", 33), "split": F.xxhash64("file_path", "split_start")}
     with cached(slots):
         sizes = slots.groupBy("file_path", "split_start").agg(F.max("slot").alias("slot"), F.count("*").alias("size"))
@@ -54,11 +68,28 @@ def numbered_lines(lines: DataFrame, parse: Parser) -> Iterator[DataFrame]:
             )
 
 
+def _split_off_crowded(text: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The lines that are spread well as they are read, and if there are any, those of files that are not.
+
+    An unsplittable file is crowded if it unpacks to more than a split, or if the scan would leave most cores idle.
+    The conditions are on file metadata, so each file is read by one side only.
+    """
+    spark, is_crowded = text.sparkSession, F.col("_metadata.file_name").rlike(UNSPLITTABLE)
+    if not text.where(is_crowded).isEmpty():
+        if 2 * text.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism:
+            split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+            is_crowded &= F.col("_metadata.file_size") > split_bytes // UNPACKED_RATIO
+        if not (crowded := text.where(is_crowded)).isEmpty():
+            return with_origin(text.where(~is_crowded)), with_origin(crowded)
+    return with_origin(text), None
+
+
 @contextmanager
 def parsed_lines(spark: SparkSession, source: LineSource, parse: Parser) -> Iterator[DataFrame]:
     """Every line of the file, folder or glob at a path, or of a table of lines, parsed once and held for the block."""
     if isinstance(source, str):
-        with numbered_lines(with_origin(spark.read.text(source)), parse) as lines:
+        spread, crowded = _split_off_crowded(spark.read.text(source))
+        with numbered_lines(spread, parse, crowded) as lines:
             yield lines.drop("file_path")
     else:
         with cached(parse(source)) as lines:

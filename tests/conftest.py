@@ -1,10 +1,12 @@
 """One Spark session for all tests, and the tables they share."""
 
+import json
 import os
 from pathlib import Path
 
 import pytest
 
+from tartan.cli import main
 from tartan.session import create_session
 from tests import awkward_tables
 
@@ -38,3 +40,14 @@ def awkward_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     awkward_tables.write_all(folder)
     return str(folder)
+
+
+@pytest.fixture
+def run(spark, capsys):
+    """Runs a command and returns the outcome that it printed."""
+
+    def run_command(*words) -> dict:
+        assert main([str(word) for word in words]) == 0
+        return json.loads(capsys.readouterr().out)
+
+    return run_command

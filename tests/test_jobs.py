@@ -1,6 +1,8 @@
 """Whole jobs, checked by what they leave in their output folders."""
 
+import gzip
 import json
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from tartan.cli import main
 from tartan.errors import StateConflict, TooFewRows, WidthMismatch
 from tartan.frames import frame_of_rows
+from tartan.functions.batches import rank_centres
 from tartan.operators.sparse import SparseLog
 from tartan.plans.csv_jobs import apply_model_to_csv, cocluster_csv
 from tartan.plans.fit_requests import request_folder, run_requests
@@ -27,6 +30,7 @@ from tartan.sources.feed import FEED_SCHEMA
 from tartan.sources.keyed_table import KeyedTable, NumberedParts
 from tartan.sources.model_store import load_map, load_model, save_model
 from tartan.training.passes import SparkMatrix
+from tartan.training.settings import FitSettings
 from tests.awkward_tables import damaged
 from tests.comparison import assert_rows
 from tests.small import FITTED_MODEL, FOUR_ROWS, ROUGH_MODEL, SQUARE_MAP, matrix_frame, written_lines
@@ -44,17 +48,6 @@ def csv_folder(tmp_path) -> Path:
     return folder
 
 
-@pytest.fixture
-def run(spark, capsys):
-    """Runs a command and returns the outcome that it printed."""
-
-    def run_command(*words) -> dict:
-        assert main([str(word) for word in words]) == 0
-        return json.loads(capsys.readouterr().out)
-
-    return run_command
-
-
 def test_csv_files_are_trained_on_and_written_back_reordered(spark, run, csv_folder, tmp_path):
     output = tmp_path / "out"
     save_model(spark, f"{tmp_path}/start", ROUGH_MODEL)
@@ -110,6 +103,41 @@ def test_a_far_weighted_model_is_sized_as_a_map_and_trained_from_one_cache(spark
     assert set(copies) == {1}
 
 
+def test_one_compressed_file_trains_in_several_tasks_with_the_result_of_plain_text(spark, tmp_path, monkeypatch):
+    def totals(matrix, centres, plain=SparkMatrix.totals):
+        shares.append(matrix._frame.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] / 6002)
+        return plain(matrix, centres)
+
+    shares, results = [], []
+    text = "a,b,c,d,class\n" + "".join(f"{n % 9},{n % 7},{n % 5},{n % 11},0\n" for n in range(6000)) + "made-up junk\n"
+    monkeypatch.setattr("tartan.training.passes.MIN_TASK_VALUES", 1000)
+    for name, content in (("a.csv", text.encode()), ("a.csv.gz", gzip.compress(text.encode()))):
+        (folder := tmp_path / f"in-{name}").mkdir()
+        (folder / name).write_bytes(content)
+        (folder / "b.csv").write_text("a,b,c,d,class\n1,9,2,8,0\n7,3,6,4,1\n")
+        options = {"width": 4, "start": ROUGH_MODEL, "settings": FitSettings(iterations=1, t_max=0.5)}
+        lines, fit = cocluster_csv(spark, str(folder), f"{folder}-out", **options)
+        rejected = spark.read.parquet(f"{folder}-out/quarantine").select("line_id", "line_no").collect()
+        results.append((sorted(lines.collect()), fit.model, written_lines(f"{folder}-out/matrix"), rejected))
+        monkeypatch.setattr(SparkMatrix, "totals", totals)
+    assert results[0] == results[1] and rejected == [(6002, 6002)] and 0 < max(shares) < 0.5
+
+
+def test_reorganizing_scores_each_row_once_and_fills_its_files_evenly(spark, tmp_path, monkeypatch):
+    def counting(rows, *model, **options):
+        n_scored.add(len(rows))
+        return rank_centres(rows, *model, **options)
+
+    n_scored = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr("tartan.functions.distances.rank_centres", counting)
+    rows = matrix_frame(spark, [FOUR_ROWS[number % 10 == 0] for number in range(9000)] + [None])
+    stored = store_reorganized(rows, 4, FITTED_MODEL, str(tmp_path)).withColumn("file", F.input_file_name()).collect()
+    assert n_scored.value == 9000
+    order = [row.row_id for row in sorted(stored, key=lambda row: row.row_pos)]
+    assert order == sorted(range(9000), key=lambda number: number % 10 == 0)
+    assert all(2200 < size < 3800 for size in Counter(row.file for row in stored).values())
+
+
 def test_commands_fail_with_a_message_not_a_trace(spark, csv_folder, tmp_path, capsys):
     assert main(["cocluster", str(csv_folder), str(tmp_path / "out"), "--width=4"]) == 1
     assert "10 clusters need as many usable rows, but there are 4" in capsys.readouterr().err
