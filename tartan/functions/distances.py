@@ -29,6 +29,7 @@ def _per_row(
     shape: tuple[int, int],
     layout: Layout = DenseRows,
     columns: Sequence[Column] = (),
+    sliced: bool = True,
 ) -> Column:
     """Turn `compute`, which gives one array per field for a model of this `shape`, into a struct column."""
     struct, (n_centres, width) = pa.struct(fields), shape
@@ -38,8 +39,9 @@ def _per_row(
         rows, kept = layout.from_arrow(width, *batch)
         if not len(kept):
             return pa.nulls(n_rows, struct)
+        parts = row_slices(len(rows), width, n_centres) if sliced else [slice(None)]
         with np.errstate(over="ignore", invalid="ignore"):
-            results = zip(*(compute(rows[part]) for part in row_slices(len(rows), width, n_centres)))
+            results = zip(*(compute(rows[part]) for part in parts))
         arrays = [_to_arrow(np.concatenate(pieces), field.type) for pieces, field in zip(results, struct)]
         answers = pa.StructArray.from_arrays(arrays, fields=list(struct))
         if len(kept) == n_rows:
@@ -100,6 +102,26 @@ def nearest_centre_and_worst_column(centres: np.ndarray) -> Column:
     return _per_row(compute, {"cluster": INT, "sq_dist": DOUBLE, "worst_col": INT}, centres.shape)
 
 
+def nearest_centre_and_target(centres: np.ndarray, targets: np.ndarray, target_of_centre: np.ndarray) -> Column:
+    """struct(cluster, sq_dist): the nearest centre, and the distance not to it but to its one of the `targets`."""
+
+    def compute(rows):
+        [clusters] = rank_centres(rows, centres)
+        return clusters, sq_norms(rows.residuals(targets, target_of_centre[clusters]))
+
+    return _per_row(compute, {"cluster": INT, "sq_dist": DOUBLE}, centres.shape)
+
+
+def searched_centre(centres: np.ndarray, search: Callable[[DenseRows], np.ndarray]) -> Column:
+    """struct(cluster, sq_dist): the centre that `search` finds, which sees whole batches, and the true distance."""
+
+    def compute(rows):
+        clusters = search(rows)
+        return clusters, sq_norms(rows.residuals(centres, clusters))
+
+    return _per_row(compute, {"cluster": INT, "sq_dist": DOUBLE}, centres.shape, sliced=False)
+
+
 def centre_distances(centres: np.ndarray) -> Column:
     """struct(sq_dists): the squared distance to every centre, in the centres' order."""
 

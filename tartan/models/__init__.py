@@ -1,6 +1,11 @@
-"""The two kinds of model: a grid of block prototypes, and a map of vector prototypes."""
+"""The two kinds of model, a grid of block prototypes and a map of vector prototypes, and those built on them."""
 
 from tartan.models.block_model import BlockModel
+from tartan.models.scaled_model import ScaledModel
+from tartan.models.segmentation import Segmentation
+from tartan.models.unit_index import UnitIndex
 from tartan.models.unit_map import UnitMap
 
-__all__ = ["BlockModel", "UnitMap"]
+Model = BlockModel | ScaledModel | Segmentation | UnitIndex | UnitMap
+
+__all__ = ["BlockModel", "Model", "ScaledModel", "Segmentation", "UnitIndex", "UnitMap"]

@@ -44,6 +44,10 @@ class UnitMap:
         """The same units, moved to `points`."""
         return UnitMap(self.unit_ids, self.grid_rows, self.grid_cols, points)
 
+    def part(self, unit_nos: np.ndarray) -> "UnitMap":
+        """Just the units of these numbers, with their ids and places."""
+        return UnitMap(*(values[unit_nos] for values in (self.unit_ids, self.grid_rows, self.grid_cols, self.points)))
+
     def require_width(self, width: int) -> "UnitMap":
         """Return the map, or refuse it if it was made for another width."""
         if width != self.width:

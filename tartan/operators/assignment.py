@@ -7,9 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tartan.functions.batches import DenseRows, Layout
-from tartan.functions.distances import centre_distances, computed_once, nearest_centre, nearest_two_centres
+from tartan.functions.distances import (
+    centre_distances,
+    computed_once,
+    nearest_centre,
+    nearest_two_centres,
+    searched_centre,
+)
 from tartan.functions.vectors import lookup
-from tartan.models import BlockModel, UnitMap
+from tartan.models import BlockModel, UnitIndex, UnitMap
 from tartan.operators.matrix import complete_rows, to_cells
 
 
@@ -60,7 +66,16 @@ def assigned_cells(rows: DataFrame, model: BlockModel, *keep: str) -> DataFrame:
 
 def assign_units(rows: DataFrame, unit_map: UnitMap, tolerance: float = 0.0) -> DataFrame:
     """The complete rows with their nearest unit: `unit_no`, `sq_dist`, `unit_id`, `grid_row` and `grid_col`."""
-    placed = with_match(complete_rows(rows, unit_map.width), nearest_centre(unit_map.points, tolerance), "unit_no")
+    return _placed(rows, unit_map, nearest_centre(unit_map.points, tolerance))
+
+
+def assign_units_by_index(rows: DataFrame, index: UnitIndex) -> DataFrame:
+    """`assign_units` for a large map, with a nearly closest unit for a few rows. `sq_dist` is always the true one."""
+    return _placed(rows, index.unit_map, searched_centre(index.unit_map.points, index.search))
+
+
+def _placed(rows: DataFrame, unit_map: UnitMap, match: Column) -> DataFrame:
+    placed = with_match(complete_rows(rows, unit_map.width), match, "unit_no")
     return placed.withColumns(
         {
             "unit_id": lookup(unit_map.unit_ids, "bigint", "unit_no"),

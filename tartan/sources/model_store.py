@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from tartan.errors import InvalidModel, StateConflict
 from tartan.frames import collect_at_most
-from tartan.models import BlockModel, UnitMap
+from tartan.models import BlockModel, Model, UnitMap
 from tartan.storage import exists, read_json, write_json
 
 MODEL_FILE = "model.json"
 MAX_LOADED_MODELS, MAX_LOADED_UNITS = 256, 100_000
 
 
-def save_model(spark: SparkSession, folder: str, model: BlockModel | UnitMap, details: dict | None = None) -> None:
+def save_model(spark: SparkSession, folder: str, model: Model, details: dict | None = None) -> None:
     """Save a model, and any `details` of its training, in one step. Every value reads back exactly."""
     document = {"kind": type(model).__name__, "model": model.to_dict(), "details": details or {}}
     write_json(spark, f"{folder}/{MODEL_FILE}", document)
@@ -25,7 +25,7 @@ def has_model(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{MODEL_FILE}")
 
 
-def load_with_details(spark: SparkSession, folder: str, kind: type = BlockModel) -> tuple[BlockModel | UnitMap, dict]:
+def load_with_details(spark: SparkSession, folder: str, kind: type = BlockModel) -> tuple[Model, dict]:
     """The model of this `kind` in `folder`, and the details saved with it."""
     if not has_model(spark, folder):
         raise InvalidModel(f"no model is saved in {folder}")
