@@ -227,15 +227,15 @@ def rank_centres(rows: Rows, centres: np.ndarray, count: int = 1, tolerance: flo
     return ranking
 
 
-def add_up(rows: Rows, centres: np.ndarray) -> np.ndarray:
+def add_up(rows: Rows, centres: np.ndarray, tolerance: float = TIE_TOLERANCE) -> np.ndarray:
     """Assign the rows; return per centre its row count, then per column the count, sum and squared error."""
     if isinstance(rows, IncompleteRows) and (whole := rows.present.all(axis=1)).any():
-        return add_up(DenseRows(rows.cells[whole]), centres) + add_up(rows[~whole], centres)
+        return add_up(DenseRows(rows.cells[whole]), centres, tolerance) + add_up(rows[~whole], centres, tolerance)
     n_centres, width = centres.shape
     table = np.zeros((n_centres, 1 + 3 * width))
     for part in row_slices(len(rows), rows.values_per_row, n_centres):
         some = rows[part]
-        [clusters] = rank_centres(some, centres, tolerance=TIE_TOLERANCE)
+        [clusters] = rank_centres(some, centres, tolerance=tolerance)
         sizes = np.bincount(clusters, minlength=n_centres)[:, None]
         table += np.concatenate([sizes, *some.totals(centres, clusters, sizes)], axis=1)
     return table

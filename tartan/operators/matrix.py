@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tartan.errors import TooFewRows
 from tartan.frames import Observed
 from tartan.functions.numbers import is_finite, parse_number
 from tartan.functions.vectors import all_finite, is_complete
@@ -50,6 +51,14 @@ def assemble_features(table: DataFrame, variables: Sequence[str]) -> DataFrame:
     )
 
 
+def matrix_width(rows: DataFrame) -> int:
+    """The most common length of `features`, the smaller on ties. It costs a scan that a declared width saves."""
+    width = rows.agg(F.mode(F.array_size("features"), deterministic=True)).first()[0]
+    if not width:
+        raise TooFewRows("the matrix has no rows to take the width from")
+    return width
+
+
 def matrix_shape(rows: DataFrame) -> DataFrame:
     """One row that gives the matrix's size and value range, and counts the rows that would break training.
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
 
 from tartan.errors import TooFewRows
 from tartan.frames import cached
-from tartan.functions.batches import DenseRows, IncompleteRows, Layout, Rows, SparseRows, add_up
+from tartan.functions.batches import TIE_TOLERANCE, DenseRows, IncompleteRows, Layout, Rows, SparseRows, add_up
 from tartan.functions.vectors import is_complete, is_incomplete
 from tartan.session import session_settings
 
@@ -91,10 +91,10 @@ class SparkMatrix:
     def __init__(self, frame: DataFrame, n_tasks: int, layout: Layout = DenseRows, audience: Audience = every_run):
         self._frame, self._n_tasks, self._layout, self._audience = frame, n_tasks, layout, audience
 
-    def totals(self, centres: Mapping[int, np.ndarray]) -> dict[int, ClusterTotals]:
-        """The totals under each run's centres, from one Spark job."""
+    def totals(self, centres: Mapping[int, np.ndarray], tolerance: float = TIE_TOLERANCE) -> dict[int, ClusterTotals]:
+        """The totals under each run's centres, from one Spark job. Distances within `tolerance` are tied."""
         tables = {run: np.zeros(len(points) + 3 * points.size) for run, points in centres.items()}
-        add_up_task = partial(_task_totals, self._layout, self._audience, dict(centres))
+        add_up_task = partial(_task_totals, self._layout, self._audience, dict(centres), tolerance)
         partials = self._frame.mapInArrow(add_up_task, TOTALS_SCHEMA)
         if self._n_tasks * sum(map(len, tables.values())) <= MAX_UNMERGED_VALUES:
             for run, values in zip(*partials.toArrow().columns):
@@ -129,14 +129,14 @@ class CachedMatrix(SparkMatrix):
 Matrix = TaskMatrix | SparkMatrix
 
 
-def _task_totals(layout: Layout, audience: Audience, centres: dict, batches: Iterable[pa.RecordBatch]):
+def _task_totals(layout: Layout, audience: Audience, centres: dict, tolerance: float, batches: Iterable):
     tables, width = {}, next(iter(centres.values())).shape[1]
     with np.errstate(over="ignore", invalid="ignore"):
         for batch in batches:
             rows, kept = layout.from_arrow(width, *batch.columns[: len(layout.COLUMNS)])
             tags = batch.column("tag").to_numpy()[kept] if "tag" in batch.schema.names else None
             for run, chosen in audience(tags, centres):
-                tables[run] = tables.get(run, 0.0) + add_up(rows[chosen], centres[run])
+                tables[run] = tables.get(run, 0.0) + add_up(rows[chosen], centres[run], tolerance)
     if tables:
         totals = pa.array([table.ravel() for table in tables.values()])
         yield pa.record_batch({"run": pa.array(list(tables), pa.int32()), "totals": totals})
