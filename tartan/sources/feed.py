@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tartan.sources.keyed_table import latest_versions
+
 FEED_SCHEMA = (
     "arrival_id bigint, row_id bigint, source_id bigint, sent_at timestamp_ntz, received_at timestamp_ntz,"
     " withdrawn boolean, features array<double>"
@@ -25,3 +27,10 @@ def versions_in(messages: DataFrame) -> DataFrame:
 def first_versions(rows: DataFrame) -> DataFrame:
     """A stored matrix in the form of `versions_in`. Its versions are null, and so older than any message."""
     return rows.selectExpr("row_id", "CAST(NULL AS timestamp_ntz) AS sent_at", "bigint(NULL) AS arrival_id", "features")
+
+
+def current_rows(rows: DataFrame, messages: DataFrame) -> DataFrame:
+    """row_id and features of a matrix once each row's latest message has withdrawn, replaced or added it."""
+    latest = latest_versions(messages.select("row_id", *VERSION, "withdrawn", "features"), ["row_id"], VERSION)
+    untouched = rows.select("row_id", "features").join(messages.select("row_id").distinct(), "row_id", "left_anti")
+    return untouched.union(latest.where("NOT withdrawn").select("row_id", "features"))
