@@ -7,18 +7,23 @@ import sys
 from collections.abc import Sequence
 from dataclasses import fields, replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tartan.errors import TartanError, TooFewRows
+from tartan.errors import TartanError
 from tartan.functions.batches import TIE_TOLERANCE
-from tartan.operators.matrix import matrix_shape
+from tartan.operators.matrix import matrix_width
 from tartan.plans.csv_jobs import apply_model_to_csv, cocluster_csv, load_csv
 from tartan.plans.labeled_jobs import export_labeled, train_and_export_labeled
+from tartan.plans.matrix_jobs import cocluster_matrix
+from tartan.plans.releases import Releases, release_model
 from tartan.plans.scoring import store_assignments, store_reorganized
+from tartan.plans.segments import segment_map
+from tartan.plans.standardized import cocluster_standardized, score_unscaled
+from tartan.plans.text_blocks import cocluster_texts
 from tartan.session import create_session
 from tartan.sources.delimited import SEMICOLONS_OR_SPACES, common_width, validate_csv
 from tartan.sources.model_store import load_map, load_model, save_model
-from tartan.storage import write_table
+from tartan.storage import read_json, write_table
 from tartan.streaming.csv_folder import CsvFolderCounts, watch_folder
 from tartan.training.coclustering import BlockFit
 from tartan.training.history import summarize
@@ -58,9 +63,7 @@ def _width_of_input(spark: SparkSession, args: argparse.Namespace) -> int:
         return common_width(spark, args.input, args.separator)
     if "has_class" in args:
         return common_width(spark, args.input, has_class=args.has_class)
-    if width := matrix_shape(spark.read.parquet(args.input)).first().common_width:
-        return width
-    raise TooFewRows("the matrix has no rows to take the width from")
+    return matrix_width(spark.read.parquet(args.input))
 
 
 def _outcome(fit: BlockFit | MapFit) -> dict:
@@ -136,6 +139,55 @@ def _reorganize(spark: SparkSession, args: argparse.Namespace) -> dict:
     return {"n_rows": store_reorganized(rows, args.width, model, args.output, args.truncate, TIE_TOLERANCE).count()}
 
 
+def _cocluster_matrix(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Train on a Parquet matrix and store it with rows and columns reordered, together with its model."""
+    rows, settings = spark.read.parquet(args.input), replace(METHODS[args.method], iterations=args.iterations)
+    options = {"width": args.width, "truncate": args.truncate, "n_starts": args.starts}
+    _, fit = cocluster_matrix(rows, args.output, tuple(args.map_size), settings, args.seed, **options)
+    return _outcome(fit) | {"width": args.width, "n_left_out": fit.n_left_out}
+
+
+def _cocluster_texts(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Group Parquet documents (doc_id, text) and all their words."""
+    return cocluster_texts(spark.read.parquet(args.input), args.output, *args.clusters, args.seed)
+
+
+def _train_scaled(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Standardise some variables of a Parquet table with a row_id, train on them, and save scaling and model."""
+    table = spark.read.parquet(args.input)
+    _, fit = cocluster_standardized(table, args.variables.split(","), args.output, *args.clusters, args.seed)
+    return _outcome(fit) | {"n_left_out": fit.n_left_out}
+
+
+def _store_scores(scored: DataFrame, output: str) -> dict:
+    counts = "count(row_cluster) AS n_rows", "count_if(row_cluster IS NULL) AS n_left_out"
+    return write_table(scored, f"{output}/table").selectExpr(*counts).first().asDict()
+
+
+def _assign_scaled(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Score a Parquet table of raw variables with the folder that train-scaled wrote."""
+    return _store_scores(score_unscaled(spark.read.parquet(args.input), args.model), args.output)
+
+
+def _release(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Retrain on a Parquet matrix and its feed, and release the model under stable numbers if it fits better."""
+    rows, feed = map(spark.read.parquet, (args.input, args.feed))
+    live, start = args.live and load_model(spark, args.live), load_model(spark, args.start)
+    return release_model(rows, feed, live, start, args.output, width=args.width)[1]
+
+
+def _assign_released(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Score a Parquet matrix with the live version of a release folder."""
+    scored = Releases(spark, args.model).load().score(spark.read.parquet(args.input))
+    return _store_scores(scored.drop("features"), args.output)
+
+
+def _segment(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Merge the units of a saved map into segments, and tag every row of a Parquet matrix with its segment."""
+    segment_map(spark.read.parquet(args.input), load_map(spark, args.model), args.output, args.segments, args.width)
+    return read_json(spark, f"{args.output}/report.json")
+
+
 def _train_map(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Train a self-organizing map on labelled text files, and export every row with its unit as JSON."""
     start = load_map(spark, args.start) if args.start else tuple(args.grid)
@@ -160,7 +212,6 @@ def _parser() -> argparse.ArgumentParser:
     whole.add_argument("--keep-decimals", dest="truncate", action="store_false", help="do not cut to whole numbers")
     cut.add_argument("--truncate", action="store_true", help="cut values to whole numbers")
     training.add_argument("--start", help="folder of a saved model to go on from, instead of a random start")
-    training.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the random start (%(default)s)")
     training.add_argument("--iterations", type=int, help="most iterations to run")
     training.add_argument("--tolerance", type=float, help="stop once convergence is at most this")
     training.add_argument("--t-max", type=float, help="temperature of the first iteration")
@@ -173,6 +224,19 @@ def _parser() -> argparse.ArgumentParser:
     blocks.add_argument("--step-order", choices=STEP_ORDERS, help="overrides the method's order of steps")
     grid.add_argument("--grid", type=int, nargs=2, default=(10, 10), metavar=("ROWS", "COLS"), help="size of the map")
     watching.add_argument("--interval", help="keep watching, every '1 minute' for example; otherwise catch up and stop")
+    seeded, counts, sized, scaled, released, segments = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    pair = {"type": int, "nargs": 2, "default": DEFAULT_SHAPE}
+    seeded.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the random start (%(default)s)")
+    counts.add_argument("--clusters", **pair, metavar=("ROWS", "COLS"), help="numbers of clusters %(default)s")
+    sized.add_argument("--map-size", **pair, metavar=("A", "B"), help="A row and A * B column clusters %(default)s")
+    sized.add_argument("--method", choices=METHODS, default="topological", help="kind of training (%(default)s)")
+    sized.add_argument("--iterations", type=int, default=10, help="iterations to run (%(default)s)")
+    sized.add_argument("--starts", type=int, default=1, help="random starts to keep the best of (%(default)s)")
+    scaled.add_argument("--variables", required=True, help="names of the columns to use, separated by commas")
+    released.add_argument("--feed", required=True, help="Parquet table of messages that add, correct and withdraw rows")
+    released.add_argument("--start", required=True, help="folder of the saved model to train from")
+    released.add_argument("--live", help="folder of the model in use, needed until the output has a version")
+    segments.add_argument("--segments", type=int, default=10, help="number of segments (%(default)s)")
 
     parser = argparse.ArgumentParser(prog="tartan", description="Co-cluster large numeric tables on Spark.")
     parser.add_argument("--master", help="Spark master; by default the one given to spark-submit, or local")
@@ -180,13 +244,20 @@ def _parser() -> argparse.ArgumentParser:
     for name, run, options in (
         ("validate", _validate, [width, csv]),
         ("load", _load, [width, csv]),
-        ("cocluster", _cocluster, [width, csv, whole, blocks, training]),
+        ("cocluster", _cocluster, [width, csv, whole, blocks, training, seeded]),
         ("apply", _apply, [width, model, csv, whole]),
         ("watch", _watch, [width, model, csv, watching]),
-        ("train", _train, [width, blocks, training]),
+        ("train", _train, [width, blocks, training, seeded]),
         ("assign", _assign, [width, model]),
         ("reorganize", _reorganize, [width, model, cut]),
-        ("train-map", _train_map, [width, text, grid, training]),
+        ("cocluster-matrix", _cocluster_matrix, [width, cut, sized, seeded]),
+        ("cocluster-texts", _cocluster_texts, [counts, seeded]),
+        ("train-scaled", _train_scaled, [scaled, counts, seeded]),
+        ("assign-scaled", _assign_scaled, [model]),
+        ("release", _release, [width, released]),
+        ("assign-released", _assign_released, [model]),
+        ("segment", _segment, [width, model, segments]),
+        ("train-map", _train_map, [width, text, grid, training, seeded]),
         ("export", _export, [model, text]),
     ):
         command = commands.add_parser(name, parents=options, help=run.__doc__, description=run.__doc__)

@@ -30,6 +30,7 @@ SCHEMAS = {
         "request_name string, model_name string, kernel string, step_order string, iterations int,"
         " t_max double, t_min double"
     ),
+    "documents": "doc_id bigint, text string",
     "embeddings": "vec_id bigint, embedding array<float>",
     "lineitem": "l_orderkey bigint, l_partkey bigint, l_quantity double",
     "orders": "o_orderkey bigint, o_custkey bigint",
