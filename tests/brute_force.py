@@ -1,6 +1,8 @@
 """The algorithms straight from their definitions, cell by cell and on one machine, to hold the library to."""
 
 from collections import Counter, defaultdict
+from functools import cache
+from itertools import combinations
 from pathlib import Path
 
 import numpy as np
@@ -152,3 +154,42 @@ def within_blocks(matrix: np.ndarray, block_of_cell: np.ndarray) -> float:
 def most_frequent(values):
     counts = Counter(value for value in values if value is not None)
     return min(counts, key=lambda value: (-counts[value], value), default=None)
+
+
+def ward(groups: dict, n_left: int) -> tuple[list[tuple], dict]:
+    """The merges (kept, absorbed, size, cost) of groups of rows, and the ids that each remaining group has taken in."""
+    groups, members, merges = dict(groups), {key: [key] for key in groups}, []
+    while len(groups) > n_left:
+        means, sizes = {key: rows.mean(axis=0) for key, rows in groups.items()}, {k: len(v) for k, v in groups.items()}
+        costs = {
+            (a, b): sizes[a] * sizes[b] / (sizes[a] + sizes[b]) * ((means[a] - means[b]) ** 2).sum()
+            for a, b in combinations(sorted(groups), 2)
+        }
+        limit = min(costs.values()) * (1 + 1e-9)
+        a, b = min(pair for pair, cost in costs.items() if cost <= limit)
+        groups[a], members[a] = np.vstack([groups[a], groups.pop(b)]), members[a] + members.pop(b)
+        merges.append((a, b, len(groups[a]), costs[a, b]))
+    return merges, members
+
+
+def current_matrix(data_dir: str) -> list[dict]:
+    """The observations once every message has been applied in the order of sending."""
+    rows = {row["row_id"]: row for row in table(data_dir, "observations")}
+    for message in sorted(table(data_dir, "row_arrivals"), key=lambda row: (row["sent_at"], row["arrival_id"])):
+        rows[message["row_id"]] = message
+    return [row for row in rows.values() if not row.get("withdrawn")]
+
+
+def best_numbers(n_shared: np.ndarray) -> list[int]:
+    """The first of the renumberings that keep the most rows, by trying every set of numbers left."""
+    n_numbers = max(n_shared.shape)
+    gains = np.pad(n_shared, ((0, 0), (0, n_numbers - n_shared.shape[1]))).tolist()
+
+    @cache
+    def best(cluster: int, free: frozenset) -> tuple[int, list[int]]:
+        if cluster == len(gains):
+            return 0, []
+        rests = {number: best(cluster + 1, free - {number}) for number in free}
+        return min((loss - gains[cluster][number], [number, *rest]) for number, (loss, rest) in rests.items())
+
+    return best(0, frozenset(range(n_numbers)))[1]
