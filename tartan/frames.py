@@ -31,6 +31,12 @@ def broadcast_if_small(frame: DataFrame, n_values: int) -> DataFrame:
     return F.broadcast(frame) if n_values <= MAX_BROADCAST_VALUES else frame
 
 
+def over_all_cores(frame: DataFrame) -> DataFrame:
+    """`frame`, dealt out first if it comes in so few partitions that costly work on it would leave most cores idle."""
+    n_cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(n_cores) if 2 * frame.rdd.getNumPartitions() <= n_cores else frame
+
+
 def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a table that is meant to be small, and fail rather than cut it short if it is not."""
     rows = frame.limit(limit + 1).collect()

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tartan.frames import frame_of_columns
+from tartan.frames import frame_of_columns, over_all_cores
 from tartan.functions.vectors import lookup
 from tartan.storage import published, scratch_folder, write_json
 from tartan.training.settings import DEFAULT_SEED
@@ -24,7 +24,7 @@ def word_cells(documents: DataFrame) -> DataFrame:
     Every row then has length 1, so long and short documents weigh the same.
     """
     words = F.regexp_extract_all(F.make_valid_utf8("text"), F.lit(WORD), 0).alias("words")
-    listed = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("row"), words)
+    listed = over_all_cores(documents.selectExpr("doc_id AS row", "text").dropna()).select("row", words)
     # An outer explode keeps Catalyst from copying the pattern into a filter on the array's size.
     occurrences = listed.select("row", F.explode_outer("words").alias("word")).where("word IS NOT NULL")
     counts = occurrences.groupBy("row", F.lower("word").alias("col")).count()

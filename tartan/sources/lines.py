@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tartan.frames import broadcast_if_small, cached
+from tartan.frames import broadcast_if_small, cached, over_all_cores
 
 UNSPLITTABLE = r"\.(gz|deflate|lz4|snappy|zst|zstd)$"
 # About how many times larger a compressed file of numbers becomes, and how many of its lines are dealt out together.
@@ -92,7 +92,7 @@ def parsed_lines(spark: SparkSession, source: LineSource, parse: Parser) -> Iter
         with numbered_lines(spread, parse, crowded) as lines:
             yield lines.drop("file_path")
     else:
-        with cached(parse(source)) as lines:
+        with cached(parse(over_all_cores(source))) as lines:
             yield lines
 
 

@@ -11,7 +11,7 @@ from tartan.functions.batches import HUGE, DenseRows, rank_centres, sq_norms
 from tartan.models import UnitIndex, UnitMap
 from tartan.models.limits import MAX_MODEL_VALUES
 from tartan.operators.matrix import complete_rows
-from tartan.operators.sampling import first_draws
+from tartan.operators.sampling import first_draws, sample_share
 from tartan.training.seeding import spread_centres
 from tartan.training.settings import DEFAULT_SEED
 
@@ -61,8 +61,10 @@ def fit_unit_index(
     """
     if not (0 < recall <= 1 and sample_size >= 1):
         raise InvalidSettings("the recall must be above 0 and at most 1, and the sample must have a row or more")
-    usable = complete_rows(rows, unit_map.width).selectExpr("row_id", *DenseRows.COLUMNS)
-    drawn = first_draws(usable, min(sample_size, MAX_MODEL_VALUES // unit_map.width), seed).toArrow()
+    size = min(sample_size, MAX_MODEL_VALUES // unit_map.width)
+    # Thinning by id first spares most rows the check of their cells and the sort.
+    usable = complete_rows(sample_share(rows, size / max(rows.count(), 1), seed), unit_map.width)
+    drawn = first_draws(usable.selectExpr("row_id", *DenseRows.COLUMNS), size, seed).toArrow()
     sample = drawn["features"].combine_chunks().flatten().to_numpy().reshape(-1, unit_map.width)
     index = index_from_sample(sample, unit_map, recall, seed)
     log.info("%s; the median cell lists %d", index, np.median(list(map(len, index.candidates))))
