@@ -222,7 +222,7 @@ class Snapshots:
 
 
 class OwnFiles:
-    """The files that a long-running job has written, which are the only ones that it may remove again."""
+    """The files and folders that a job has written, which are the only ones that it may remove again."""
 
     def __init__(self, spark: SparkSession):
         self._spark, self._paths = spark, set()
@@ -235,5 +235,5 @@ class OwnFiles:
         """Remove those of the files that the job made, and leave the others."""
         for path in self._paths.intersection(paths):
             file_system, location = _locate(self._spark, path)
-            file_system.delete(location, False)
+            file_system.delete(location, True)
             self._paths.remove(path)
