@@ -23,11 +23,21 @@ NO_TERM = N_TERMS
 STEP_PASSAGES = 512
 CHUNK_VALUES = 1 << 14
 OVERSAMPLING, POWER_STEPS = 16, 2
+# Scripts without spaces between words: Thai to Myanmar, Khmer, kana, and the blocks of Chinese characters.
+UNSPACED = r"([\x{E00}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}])"
+# Their punctuation, and the full-width forms of ASCII punctuation.
+WIDE_SIGNS = r"[\x{3000}-\x{303F}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]"
 
 
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all lower-cased runs of letters and digits, and the offsets of each text's."""
-    data, offsets = text_bytes(pc.utf8_lower(texts))
+    """The hashes of all lower-cased runs of letters and digits, and the offsets of each text's.
+
+    In a script without spaces, every character is a word.
+    """
+    data, offsets = text_bytes(lowered := pc.utf8_lower(texts))
+    if ((data >= 0xE0) & (data != 0xE2)).any():
+        spaced = pc.replace_substring_regex(pc.replace_substring_regex(lowered, WIDE_SIGNS, " "), UNSPACED, r" \1 ")
+        data, offsets = text_bytes(spaced)
     return hash_tokens(data, offsets, is_alphanumeric(data))
 
 

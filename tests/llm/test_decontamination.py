@@ -1,5 +1,7 @@
 """The latent space equals an exact SVD, retrieval finds what brute force finds, and paraphrases are caught."""
 
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -71,6 +73,39 @@ def test_the_answer_decides_a_partial_match_and_a_long_run_needs_none(spark):
     assert sorted(map(tuple, leaks.collect())) == [(1, 1, 9, True), (3, 2, 30, False)]
 
 
+def characters(seed: int, count: int) -> str:
+    return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x5600), k=count)))
+
+
+def with_clauses_reversed(text: str) -> str:
+    words = text.split()
+    return ", ".join(" ".join(words[start : start + 8]) for start in reversed(range(0, len(words), 8)))
+
+
+def test_short_unspaced_reordered_and_long_items_are_found_and_nothing_else(spark):
+    short = [(key, prose(key, 3 + key % 9)) for key in range(90)]
+    unspaced = [(key, f"{characters(key, 25)}\N{FULLWIDTH COMMA}{characters(5 * key, 35)}") for key in range(100, 120)]
+    moved, long_item = [(key, prose(key, 20 + key % 40)) for key in range(200, 300)], prose(400, 1500)
+    rows = [(key, inside_prose(key, text)) for key, text in short]
+    rows += [(key, characters(key + 1000, 70) + text + characters(key + 2000, 9)) for key, text in unspaced]
+    rows += [(key, inside_prose(key, with_clauses_reversed(text))) for key, text in moved]
+    rows += [(400, inside_prose(0, edited(long_item, 0, 300))), (401, " ".join(long_item.split()[:300]))]
+    clean = [(1000 + seed, f"{prose(9000 + seed, 200)} {characters(9000 + seed, 200)}") for seed in range(100)]
+    items = frame_of_rows(spark, ITEMS, [*short, *unspaced, *moved, (400, long_item)])
+    leaks = {(row.doc_id, row.item_id): row for row in find_leaks(documents(spark, rows + clean), items).collect()}
+
+    assert {pair for pair in leaks if pair[1] < 100} == brute.verbatim_leaks(rows + clean, short)
+    assert set(leaks) == {(key, min(key, 400)) for key, _ in rows}
+    assert [leaks[key, 400].lcs_share for key in (400, 401)] == pytest.approx([0.8, 0.2], abs=0.02)
+
+
+def test_a_commonplace_item_must_be_the_whole_document_and_the_greater_id_wins_a_tie(spark):
+    rows = [(1, "Of the!"), (2, f"{prose(1, 30)} {prose(2, 30)}"), *((key, "of the " * 50) for key in range(3, 9))]
+    table, items = documents(spark, rows), [(7, "of the"), (9, prose(1, 30)), (8, prose(2, 30))]
+    report = contamination_report(table, find_leaks(table, frame_of_rows(spark, ITEMS, items))).where("contaminated")
+    assert sorted(report.select("doc_id", "n_items", "item_id").collect()) == [(1, 1, 7), (2, 2, 9)]
+
+
 def test_odd_rows_and_items(spark, odd_dir):
     table = documents(spark, odd_rows() + odd_rows()[-1:])
     leaks = find_leaks(table, queries.read_table(spark, odd_dir, "benchmark"))
@@ -81,6 +116,6 @@ def test_odd_rows_and_items(spark, odd_dir):
     assert kept.columns == table.columns and kept.count() == len(report) - 2
 
 
-@pytest.mark.parametrize("rows, items", [([], [(1, prose(1, 20))]), ([(1, "a b")], []), ([(1, "a b")], [(1, "a b")])])
-def test_empty_tables_and_tiny_items_give_no_leaks(spark, rows, items):
+@pytest.mark.parametrize("rows, items", [([], [(1, prose(1, 20))]), ([(1, "a b")], []), ([(1, "a ?")], [(1, "?")])])
+def test_empty_tables_and_wordless_items_give_no_leaks(spark, rows, items):
     assert find_leaks(documents(spark, rows), frame_of_rows(spark, ITEMS, items)).collect() == []

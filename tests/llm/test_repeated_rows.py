@@ -54,6 +54,7 @@ def test_repeats_meet_their_spans_in_several_tasks(table, wide_shuffles):
 
 def test_repeats_meet_their_leaks_in_several_tasks(table, wide_shuffles):
     finding = "1L AS item_id", "1D AS cosine", "1D AS lcs_share", "2L AS longest_run", "true AS answer_found"
+    finding += ("1D AS phrase_share",)
     report = contamination_report(table, texts_of(table).where("doc_id IS NULL").selectExpr("row_key", *finding))
     tasks = Counter(task for task, leaked in report.select(F.spark_partition_id(), "contaminated").collect() if leaked)
     assert tasks.total() == N_REPEATS and max(tasks.values()) < 0.8 * N_REPEATS
