@@ -5,13 +5,20 @@ RESERVED = "LicenseRef-All-Rights-Reserved"
 # The names by which one-line notices call each licence.
 NAMES = {
     "AGPL-3.0": ["GNU Affero General Public License, version 3", "AGPLv3"],
-    "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
     "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
     "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"],
+    "BSL-1.0": ["Boost Software License, Version 1.0"],
+    "BUSL-1.1": ["Business Source License 1.1"],
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0", "Attribution-NonCommercial-NoDerivatives 4.0 International License"],
+    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0", "Attribution-NonCommercial-ShareAlike 4.0 International License"],
+    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC0-1.0": ["CC0 1.0 Universal"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License - v 2.0"],
+    "GFDL-1.3": ["GNU Free Documentation License, Version 1.3"],
     "GPL-2.0": ["GNU General Public License, version 2", "GPLv2"],
     "GPL-3.0": ["GNU General Public License, version 3", "GPLv3"],
     "ISC": ["ISC License"],
@@ -51,7 +58,6 @@ UNLICENSE_GRANT = "This is free and unencumbered software released into the publ
 
 TEMPLATES = [
     *((spdx, form.format(name)) for spdx, names in NAMES.items() for name in names for form in ONE_LINE_FORMS),
-    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in NAMES),
     ("AGPL-3.0", GNU_NOTICE.format("GNU Affero General Public License", 3)),
     ("Apache-2.0", APACHE_NOTICE),
     ("BSD-2-Clause", f"{BSD_TWO_CLAUSES} {BSD_DISCLAIMER}"),

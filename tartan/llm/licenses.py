@@ -1,40 +1,64 @@
 """The licence of every file in a set of repositories, by built-in functions alone.
 
-A file's own notices are compared with templates by the cosine of sparse TF-IDF vectors of words and word pairs. A file
-that states no licence inherits that of the licence file in its nearest directory above.
+A file's own notices are compared with templates by the cosine of sparse TF-IDF vectors of words and word pairs. Related
+licences differ in a word or a number, so a close notice must also hold the licence's name or most of its wording. A
+file that states no licence inherits that of the licence file in its nearest directory above.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tartan.frames import broadcast_if_small, frame_of_rows
+from tartan.frames import broadcast_if_small, collect_at_most, frame_of_rows
 from tartan.llm.corpus import Scratch, scratch_tables, spread_join, text_or_empty
 from tartan.llm.license_templates import RESERVED, TEMPLATES
 from tartan.storage import stage
 
 UNRECOGNISED = "NOASSERTION"
-LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser|lib))?$"
-# A notice holds at least one of these, in any case.
+LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*(\.\d+)*)?(\.(txt|md|rst|lesser|lib|mit|bsd|apache))?$"
+TAG = "SPDX-License-Identifier:"
+TAGGED_EXPRESSION = TAG + r"[ \t]*([\w.+:()-]*[\w+)]( (AND|OR|WITH) [\w.+:()-]*[\w+)]){0,64})"
+# Wording by which a file says that it has a licence of its own, whether or not that is a known one.
+CLAIM = r"licen[cs]ed\W+under|\b(under|governed by|subject to)\b[^.]{0,80}\blicen[cs]e\b"
+# A sentence that says what does not apply.
+DENIAL = r"(\bnot|n't|\bno longer|\bnever)\s+(\w+\s+){0,2}(under|covered by|subject to)\b[^.;]{0,200}"
+# In a licence file, a passage speaks for all if it begins within so many characters, or has such a share of them.
+TITLE_CHARS, MAIN_SHARE = 400, 0.25
+# A template of up to this many words is a name, and must be there whole. Of a longer one, this share of the weight.
+NAME_WORDS, MIN_COVERAGE = 14, 0.8
+MAX_CUES = 10_000
+# Nearly every template holds one of these, in any case.
 CUES = ("licen", "copyright", "rights reserved", "permission", "redistribut", "public domain", "cc by", "cc0", "gpl")
 # A line without letters or digits, such as a bare comment sign, ends a paragraph.
 PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
 # A term that no template has, such as an author's name, weighs as little as one that all licences have.
 OTHER_TERM_IDF = 1.0
+WORD = r"\p{L}+|\d+(?:\.\d+)?"
 DIRECTORY = ["repo", "directory"]
 
 
-def _has_cue(text: Column) -> Column:
-    return text.rlike("|".join(CUES))
+def _cue_pattern(templates: DataFrame) -> str:
+    """What a passage must hold to be scored: one of the `CUES`, or any word of a template that has none of them."""
+    common, lowered = "|".join(CUES), F.lower("text")
+    words = templates.where(~lowered.rlike(common)).select(F.explode(F.regexp_extract_all(lowered, F.lit(WORD), 0)))
+    others = sorted(word for (word,) in collect_at_most(words.distinct(), MAX_CUES, "words in templates without a cue"))
+    return "|".join([common, *others])
 
 
-def _notices(lowered: Column, is_license_file: Column) -> Column:
+def _notices(lowered: Column, is_license_file: Column, cues: str) -> Column:
     """Passages that may state a licence: lines and paragraphs with a cue, and the *header* that these paragraphs form.
 
-    They may stand anywhere in the text. The header of a licence file is its whole text.
+    They may stand anywhere in the text. The header of a licence file is its whole text, and a line deep inside it,
+    which may well name another licence, is no notice by itself.
     """
-    lines, paragraphs = (F.filter(F.split(lowered, cut), _has_cue) for cut in ("\n", PARAGRAPH_BREAK))
+
+    def speaks(passage: Column) -> Column:
+        is_main = (F.position(passage, lowered) <= TITLE_CHARS) | (F.length(passage) >= MAIN_SHARE * F.length(lowered))
+        return passage.rlike(cues) & (~is_license_file | is_main)
+
+    lines, paragraphs = (F.filter(F.split(lowered, cut), speaks) for cut in ("\n", PARAGRAPH_BREAK))
     header = F.when(is_license_file, lowered).otherwise(F.array_join(paragraphs, "\n"))
-    return F.when(is_license_file | _has_cue(lowered), F.array_distinct(F.concat(lines, paragraphs, F.array(header))))
+    affirmed = F.transform(F.concat(lines, paragraphs, F.array(header)), lambda one: F.regexp_replace(one, DENIAL, ""))
+    return F.when(is_license_file | lowered.rlike(cues), F.array_distinct(affirmed))
 
 
 def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
@@ -42,7 +66,7 @@ def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
 
     Terms are counted as runs in a sorted array, so a passage's terms are never shuffled apart.
     """
-    words = F.regexp_extract_all("passage", F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)
+    words = F.regexp_extract_all("passage", F.lit(WORD), 0)
     pairs = "transform(slice(words, 2, size(words)), (word, i) -> xxhash64(words[i], word))"
     terms = f"sort_array(concat(transform(words, word -> xxhash64(word)), {pairs}))"
     stops = "filter(transform(terms, (term, i) -> i + 1), stop -> NOT terms[stop - 1] <=> get(terms, stop))"
@@ -56,31 +80,48 @@ def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
 
 
 def _postings(templates: DataFrame) -> DataFrame:
-    """Per term, its IDF among the licences, and its weight in the unit vector of each template that has it."""
+    """Per term, its IDF among the licences, and its weight in the unit vector of each template that has it.
+
+    The terms of a name, and the first number of any template, which is its version, are *essential* to it.
+    """
     named = templates.select("license", F.lower("text").alias("passage")).dropna().distinct()
-    terms = _term_frequencies(named.withColumn("template", F.xxhash64("license", "passage")), "license", "template")
+    traits = {
+        "template": F.xxhash64("license", "passage"),
+        "is_name": F.regexp_count("passage", F.lit(WORD)) <= NAME_WORDS,
+        "version": F.xxhash64(F.regexp_extract("passage", r"\d+(\.\d+)?", 0)),
+    }
+    terms = _term_frequencies(named.withColumns(traits), "license", *traits)
+    terms = terms.withColumn("essential", F.expr("int(is_name OR term = version)"))
+    terms = terms.withColumn("n_essential", F.sum("essential").over(Window.partitionBy("template")))
     n_licenses = named.select("license").distinct().count()
     n_holders = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     length = F.sqrt(F.sum(F.expr("pow(tf * idf, 2)")).over(Window.partitionBy("template")))
     weighted = terms.withColumn("idf", F.log(n_licenses / n_holders) + OTHER_TERM_IDF).withColumn("length", length)
-    posting = F.struct("license", "template", "length", F.expr("tf * idf / length").alias("weight"))
+    weight = F.expr("tf * idf / length").alias("weight")
+    posting = F.struct("license", "template", "length", "n_essential", "essential", weight)
     return weighted.groupBy("term", "idf").agg(F.collect_list(posting).alias("postings"))
 
 
 def _best_templates(passages: DataFrame, postings: DataFrame) -> DataFrame:
-    """For each `notice` and its passage: the `license`, `length` and cosine `similarity` of the closest template."""
+    """For each `notice` and its passage: the `license`, `length` and cosine `similarity` of the closest template.
+
+    Only licences count of which the passage covers some template: all its essential terms, and most of its weight.
+    """
     n_postings = postings.agg(F.sum(F.size("postings"))).first()[0] or 0
     terms = _term_frequencies(passages, "notice").join(broadcast_if_small(postings, 8 * n_postings), "term", "left")
     terms = terms.withColumn("value", F.col("tf") * F.coalesce("idf", F.lit(OTHER_TERM_IDF)))
     # The extra null posting of every term sums up to the squared length of the notice itself.
     products = terms.withColumn("posting", F.explode_outer(F.array_append("postings", F.lit(None))))
     sums = products.groupBy("notice", "posting.license", "posting.template", "posting.length").agg(
-        F.sum(F.expr("value * coalesce(posting.weight, value)")).alias("product")
+        F.sum(F.expr("value * coalesce(posting.weight, value)")).alias("product"),
+        F.expr("sum(posting.essential) = max(posting.n_essential) AS has_essentials"),
+        F.expr(f"sum(pow(posting.weight, 2)) >= {MIN_COVERAGE} AS has_most"),
     )
+    sums = sums.withColumn("covered", F.expr("any(has_essentials AND has_most) OVER (PARTITION BY notice, license)"))
     match = F.struct(F.round("product", 9).alias("product"), "license", F.round("length", 6).alias("length"))
     best = sums.groupBy("notice").agg(
         F.max(F.when(F.col("license").isNull(), F.sqrt("product"))).alias("own_length"),
-        F.max(F.when(F.col("license").isNotNull(), match)).alias("best"),
+        F.max(F.when(F.col("covered"), match)).alias("best"),
     )
     return best.selectExpr("notice", "best.license", "best.length", "round(best.product / own_length, 6) AS similarity")
 
@@ -99,6 +140,17 @@ def _own_licenses(files: DataFrame, postings: DataFrame, min_similarity: float,
     return by_file.agg(F.max(strength).alias("own")).select("row", "own.license", "own.similarity")
 
 
+def _with_tags_and_claims(files: DataFrame) -> DataFrame:
+    """A `tag` overrides any match. A claim without a matching grant states an unrecognised licence."""
+    is_tagged = F.col("tag") != ""
+    is_unknown = F.col("has_claim") & (F.coalesce("license", F.lit(RESERVED)) == RESERVED)
+    stated = {
+        "license": F.when(is_tagged, F.col("tag")).when(is_unknown, UNRECOGNISED).otherwise(F.col("license")),
+        "similarity": F.when(is_tagged, 1.0).when(~is_unknown, F.col("similarity")),
+    }
+    return files.withColumns(stated).drop("tag", "has_claim")
+
+
 def _statement() -> Column:
     """What a file states, ordered so that the most similar match is the greatest."""
     return F.struct("similarity", F.coalesce("license", F.lit(UNRECOGNISED)).alias("license"), "path")
@@ -117,27 +169,34 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_simi
     """Per row of `files` (doc_id, repo, path, text): doc_id, repo, path, license, similarity, origin, stated_in.
 
     `templates` (license, text) replace the built-in ones; a licence may have several. origin is "header",
-    "license_file", "inherited" or "none", and stated_in is the path of the file that states the licence. A file that
-    only reserves all rights keeps that statement. A licence file that matches no template is "NOASSERTION" and passes
-    that on, hiding the licences above it. Of several in a directory, the most similar one counts; ties go to the
-    greater licence name, then path.
+    "license_file", "inherited" or "none", and stated_in is the path of the file that states the licence. An SPDX tag
+    is taken at its word. A file that only reserves all rights keeps that statement. One that claims a licence which
+    matches no template, or only denies one, is "NOASSERTION" and inherits nothing. So is a licence file without a
+    match, which passes that on and hides the licences above it. Of several in a directory, the most similar one counts;
+    ties go to the greater licence name, then path.
 
     A null text is empty. A file without a repo or a path neither inherits nor passes on. Empty and "." parts of a
     path are ignored. Ids play no part, and repeated rows get the same result. With no licence, license is null.
+    A long text costs one scan, and only its notices are stored. Other columns are ignored; an empty table stays empty.
     """
     spark = files.sparkSession
     templates = frame_of_rows(spark, "license string, text string", TEMPLATES) if templates is None else templates
     is_license_file = F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False)).alias("is_license_file")
     directory = F.expr("filter(split(regexp_replace(path, '[^/]*$', ''), '/'), part -> part NOT IN ('', '.'))")
     lowered = F.lower(text_or_empty()).alias("text")
-    located = files.select("doc_id", "repo", "path", directory.alias("directory"), is_license_file, lowered)
+    tag = F.when(F.col("text").contains(TAG), F.regexp_extract("text", TAGGED_EXPRESSION, 1)).alias("tag")
+    located = files.select("doc_id", "repo", "path", directory.alias("directory"), is_license_file, lowered, tag)
     located = located.withColumns(
-        {"row": F.monotonically_increasing_id(), "notices": _notices(F.col("text"), F.col("is_license_file"))}
+        {
+            "row": F.monotonically_increasing_id(),
+            "notices": _notices(F.col("text"), F.col("is_license_file"), _cue_pattern(templates)),
+            "has_claim": F.col("text").contains("licen") & F.col("text").rlike(CLAIM),
+        }
     )
     with scratch_tables(spark, "license-scan") as scratch:
         located = scratch.stage(located.drop("text"), "notices")
         own = _own_licenses(located, scratch.stage(_postings(templates), "postings"), min_similarity, scratch)
-        scanned = scratch.stage(located.drop("notices").join(own, "row", "left"), "scanned")
+        scanned = scratch.stage(_with_tags_and_claims(located.drop("notices").join(own, "row", "left")), "scanned")
         directories = scratch.stage(scanned.groupBy(*DIRECTORY).count(), "directories")
         placed = spread_join(scanned, _inherited(scanned, directories), DIRECTORY, counts=directories, how="left")
         origin = (

@@ -1,7 +1,10 @@
 """Notices are matched by TF-IDF cosine, and files inherit from the nearest licence file. All files are made up."""
 
 import math
+import re
 import textwrap
+from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -9,7 +12,7 @@ from tartan.frames import frame_of_rows
 from tartan.llm import license_templates as wording
 from tartan.llm.licenses import scan_licenses
 from tests.comparison import assert_rows
-from tests.llm.samples import documents, prose
+from tests.llm.samples import documents, edited, prose
 
 FILES = "doc_id bigint, repo string, path string, text string"
 MIT_FILE = f"Copyright (c) 2020 Some Author\n\n{wording.MIT_GRANT}\n\nThe software is provided as is."
@@ -64,5 +67,56 @@ def test_the_similarity_is_the_tf_idf_cosine(spark):
     assert (found.license, found.similarity) == ("A", pytest.approx(cosine, abs=1e-6))
 
 
+def test_related_unknown_and_denied_licences_are_never_taken_for_a_known_one(spark):
+    # The notices are worded as projects word them, and none is a template.
+    body = "\n\n".join(f"{number}. This License applies to {prose(number, 40)}." for number in range(3, 30))
+    appendix = wording.GNU_NOTICE.format("GNU Library General Public License", 2)
+    commons = "This work is licensed under a Creative Commons Attribution-NoDerivatives {} International License."
+    cases = {
+        "LICENSE": (MIT_FILE, "MIT"),
+        "a.c": ("/* SPDX-License-Identifier: BUSL-1.1 */", "BUSL-1.1"),
+        "b.xml": ("<!-- SPDX-License-Identifier: (MIT AND EPL-2.0)-->", "(MIT AND EPL-2.0)"),
+        "c.py": (commented("Licensed under the Elastic License 2.0; you may not use this file."), "NOASSERTION"),
+        "d.md": (commons.format("4.0"), "CC-BY-ND-4.0"),
+        "e.md": (commons.format("3.0"), "NOASSERTION"),
+        "f.c": ("// This file is not licensed under the MIT License", "NOASSERTION"),
+        "g.go": ("// All rights reserved.\n// Use of this code is governed by a house license.", "NOASSERTION"),
+        "h.js": ("/*! Widget | (c) Some Author | Released under the MIT license */", "MIT"),
+        "i.c": ("// Distributed under the GNU General Public License version 2 only.", "GPL-2.0"),
+        "j.c": (commented(wording.GNU_NOTICE.format("GNU General Public License", 1)), "NOASSERTION"),
+        "k/LICENSE": (f"MOZILLA PUBLIC LICENSE\nVersion 1.1\n\n{body}\n\nApache License, Version 2.0", "NOASSERTION"),
+        "l/COPYING": (f"GNU LIBRARY GENERAL PUBLIC LICENSE\nVersion 2, 1991\n\n{body}\n\n{appendix}", "NOASSERTION"),
+        "m/LICENSE-2.0.txt": (f"Apache License\nVersion 2.0, January 2004\n\n{body}\n\nMIT License", "Apache-2.0"),
+        "src/license_check.py": ("def check(license): pass", "MIT"),
+        "src/main.py": ("pass", "MIT"),
+        "tie/LICENSE-A": ("MIT License", "MIT"),
+        "tie/LICENSE-B": ("ISC License", "ISC"),
+        "tie/heir.c": ("", "MIT"),
+    }
+    found = scan_licenses(documents(spark, [(1, "r", path, text) for path, (text, _) in cases.items()], FILES))
+    assert dict(found.select("path", "license").collect()) == {path: name for path, (_, name) in cases.items()}
+
+
+def test_templates_without_a_cue_match_by_the_cosine_of_brute_force(spark):
+    def terms(text: str) -> Counter:
+        return Counter([*text.split(), *pairwise(text.split())])
+
+    def unit_vector(text: str) -> dict:
+        holders = {term: sum(term in terms(wording) for _, wording in listed) for term in terms(text)}
+        idf = {term: math.log(len(listed) / n) + 1 if n else 1 for term, n in holders.items()}
+        weights = {term: (1 + math.log(count)) * idf[term] for term, count in terms(text).items()}
+        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
+
+    listed = [(f"House-{seed}", f"{prose(0, 20)} {prose(seed, 30)}") for seed in range(1, 9)]
+    texts = [f"{edited(wording, seed, 1)} {prose(50 + seed, 6)}" for seed, (_, wording) in enumerate(listed)]
+    files, expected = [(key, "r", "f", re.sub(r"\d", "", text)) for key, text in enumerate(texts)], []
+    for key, *_, text in files:
+        own = unit_vector(text)
+        cosines = [(sum(own.get(t, 0) * w for t, w in unit_vector(other).items()), name) for name, other in listed]
+        expected.append((key, round(max(cosines)[0], 6), max(cosines)[1]))
+    found = scan_licenses(documents(spark, files, FILES), frame_of_rows(spark, "license string, text string", listed))
+    assert_rows(found.select("doc_id", "similarity", "license"), expected)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert scan_licenses(documents(spark, [], FILES)).collect() == []
