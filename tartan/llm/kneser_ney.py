@@ -101,6 +101,7 @@ def estimate(counts: DataFrame, grams_per_order: int) -> DataFrame:
 
     The discount of an order is n1 / (n1 + 2 n2), from its numbers of grams seen once and twice. An order keeps its
     most frequent grams, at most `grams_per_order`. The others' mass goes to the backoff, so probabilities sum to 1.
+    Their share of the order's counts is `pruned`.
     """
     by_count = Window.partitionBy("model", "n").orderBy(F.desc("count"))
     tallies = counts.groupBy("model", "n", "count").agg(F.count("*").alias("n_grams"))
@@ -109,7 +110,11 @@ def estimate(counts: DataFrame, grams_per_order: int) -> DataFrame:
     orders = (
         tallies.withColumn("fits", F.sum("n_grams").over(by_count) <= grams_per_order)
         .groupBy("model", "n")
-        .agg(discount.alias("discount"), F.min(F.when(F.col("fits"), F.col("count"))).alias("least_kept"))
+        .agg(
+            discount.alias("discount"),
+            F.expr("min(count) FILTER (WHERE fits) AS least_kept"),
+            F.expr("sum(IF(fits, 0, count * n_grams)) / sum(count * n_grams) AS pruned"),
+        )
     )
     # A context has at most one row per character, and `orders` one row per model and order.
     context = Window.partitionBy("model", F.expr("left(gram, n - 1)"))
@@ -120,6 +125,7 @@ def estimate(counts: DataFrame, grams_per_order: int) -> DataFrame:
             "model",
             "n",
             "gram",
+            "pruned",
             (F.col("mass") / F.sum("count").over(context)).alias("weight"),
             (1 - F.sum("mass").over(context) / F.sum("count").over(context)).alias("backoff"),
         )

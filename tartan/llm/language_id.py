@@ -1,5 +1,7 @@
 """Language identification by one Kneser-Ney character model per language, with a calibrated right to refuse."""
 
+import logging
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -11,7 +13,10 @@ from pyspark.sql import functions as F
 from tartan.errors import InvalidSettings
 from tartan.frames import collect_at_most
 from tartan.llm.corpus import Scratch, Shipped, scratch_tables
-from tartan.llm.kneser_ney import CharacterModel, count_ngrams, cross_entropies, estimate, with_lower_orders
+from tartan.llm.kneser_ney import CharacterModel, SortedHashes, count_ngrams, cross_entropies, estimate, with_lower_orders
+from tartan.storage import read_json, write_json
+
+log = logging.getLogger(__name__)
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
@@ -45,13 +50,39 @@ class LanguageIdentifier:
         lang_pred has the least cross-entropy, the first in code point order on a tie, even where the text is
         rejected. score is its probability among the known languages. A null text or one without a letter, and every
         text if no language was learned, is "und" with score 0 and rejected. Ids may be null or repeated.
+        A very long text is scored in steps of bounded size. Other columns are ignored; an empty table stays empty.
         """
         found = documents.select("doc_id", self._prediction(documents.sparkSession).alias("prediction"))
         return found.select("doc_id", "prediction.*")
 
-    def accepted(self, documents: DataFrame) -> DataFrame:
-        """The rows that are not rejected, with all their columns."""
-        return documents.where(~self._prediction(documents.sparkSession)["rejected"])
+    def accepted(self, documents: DataFrame, languages: Collection[str] | None = None) -> DataFrame:
+        """The rows that are not rejected, with all their columns; of the given `languages` alone, if any are given.
+
+        A language that was not learned is refused. If none was, no text can be called foreign, so all that have a
+        letter are kept, with a warning.
+        """
+        if unknown := set(languages or ()) - set(self.languages):
+            raise InvalidSettings(f"the identifier has not learned {', '.join(sorted(unknown))}")
+        if not self.languages:
+            log.warning("no language was learned, so only texts without a letter are dropped")
+            return documents.where(F.col("text").rlike(r"\p{L}"))
+        found = self._prediction(documents.sparkSession)
+        return documents.where(~found["rejected"] & found["lang_pred"].isin(*(languages or self.languages)))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the models and their calibration as one document."""
+        tables = [[*model.weights, *model.backoffs] for model in self.models]
+        models = [[(table.keys.tolist(), table.values.tolist()) for table in own] for own in tables]
+        write_json(spark, path, {**vars(self), "models": models})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageIdentifier":
+        """The identifier that `save` stored."""
+        saved, models = read_json(spark, path), []
+        for own in saved.pop("models"):
+            tables = tuple(SortedHashes.of(np.array(keys, dtype=np.uint64), np.array(values)) for keys, values in own)
+            models.append(CharacterModel(tables[: saved["order"]], tables[saved["order"] :]))
+        return cls(**saved | {name: tuple(saved[name]) for name in ("languages", "usual_bits")}, models=tuple(models))
 
     def _prediction(self, spark: SparkSession) -> Column:
         identifier, models = replace(self, models=()), Shipped(spark, self.models)
@@ -92,6 +123,8 @@ def _fit_models(
     counts = scratch.stage(counts.groupBy("model", "gram").agg(F.sum("count").alias("count")), "counts")
     counts = scratch.stage(with_lower_orders(counts, order), "all-orders")
     estimates = estimate(counts, max_ngrams // (n_languages * order)).toArrow()
+    if pruned := pc.max(estimates["pruned"]).as_py():
+        log.warning("to keep %d n-grams, up to %.1f%% of an order's counts went to backoff", max_ngrams, 100 * pruned)
     return tuple(
         CharacterModel.of(estimates.filter(pc.field("model") == number), order) for number in range(2 * n_languages)
     )

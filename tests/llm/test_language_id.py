@@ -1,12 +1,15 @@
 """The character models equal the textbook's, and identify held-out documents."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from tartan.errors import InvalidSettings
 from tartan.frames import frame_of_rows
 from tartan.llm import kneser_ney, queries
-from tartan.llm.language_id import train_language_identifier
+from tartan.llm.language_id import LanguageIdentifier, train_language_identifier
 from tests.llm import brute_force as brute
 from tests.llm.samples import documents, odd_rows, prose, stored_rows
 
@@ -50,7 +53,15 @@ def test_held_out_documents_are_identified_and_seldom_rejected(spark, larger_dir
     assert np.mean([row.rejected for row in found]) <= 0.01
 
 
-def test_unknown_languages_are_rejected_and_odd_rows_have_a_result(spark):
+def test_pruning_is_reported_and_costs_little_accuracy(spark, larger_dir, caplog):
+    table = queries.read_table(spark, larger_dir, "documents")
+    identifier = train_language_identifier(table.where("doc_id % 5 > 0"), max_ngrams=1600)
+    assert float(re.search(r"up to ([\d.]+)%", caplog.text)[1]) > 30
+    found = identifier.identify(table.where("doc_id % 5 = 0")).join(table, "doc_id").select("lang", "lang_pred")
+    assert np.mean([lang == predicted for lang, predicted in found.collect()]) >= 0.98
+
+
+def test_unknown_languages_are_rejected_and_odd_rows_have_a_result(spark, tmp_path):
     # One label in twenty is wrong on purpose.
     labelled = [(seed, prose(seed, 50), "aa" if seed % 10 else "bb") for seed in range(1000, 1400)]
     labelled += [(seed, prose(seed, 50, OTHER_SYLLABLES), "bb") for seed in range(2000, 2400)]
@@ -69,6 +80,27 @@ def test_unknown_languages_are_rejected_and_odd_rows_have_a_result(spark):
     accepted = identifier.accepted(table)
     assert accepted.columns == table.columns and accepted.count() == sum(not row.rejected for row in found)
 
+    identifier.save(spark, f"{tmp_path}/languages.json")
+    loaded = LanguageIdentifier.load(spark, f"{tmp_path}/languages.json")
+    assert loaded.identify(table).collect() == found
+    assert [row.doc_id for row in loaded.accepted(table, ["bb"]).collect()] == [52]
+    with pytest.raises(InvalidSettings, match="not learned cc"):
+        loaded.accepted(table, ["bb", "cc"])
+
+
+def test_predictions_are_the_least_textbook_cross_entropy_and_the_first_language_wins_a_tie(spark):
+    training = {"aa": prose(1, 300), "ab": prose(1, 300), "bb": prose(2, 300, OTHER_SYLLABLES)}
+    models = {lang: brute.kneser_ney([text], 2, kneser_ney.ALPHABET_SIZE) for lang, text in training.items()}
+    rows, expected = [(key, f"{prose(key, 1 + key)} {prose(key, 9 - key, OTHER_SYLLABLES)}") for key in range(9)], []
+    for key, text in rows:
+        grams = [f" {text} "[start : start + 2] for start in range(len(text) + 1)]
+        bits, lang = min((-np.log2([*map(model, grams)]).mean(), lang) for lang, model in models.items())
+        expected.append((key, lang, pytest.approx(bits, rel=1e-5)))
+    labelled = documents(spark, [(None, text, lang) for lang, text in training.items()], SCHEMA)
+    found = train_language_identifier(labelled, order=2).identify(documents(spark, rows))
+    assert sorted(map(tuple, found.select("doc_id", "lang_pred", "cross_entropy").collect())) == expected
+    assert {lang for _, lang, _ in expected} == {"aa", "bb"}
+
 
 @pytest.mark.parametrize("labelled, expected", [([], "und"), ([(1, "one text", "aa")], "aa")])
 def test_too_little_to_learn_from(spark, labelled, expected):
