@@ -20,7 +20,7 @@ from tartan.storage import stage
 WORD = r"[^\x20\x09-\x0D]+"
 # Sources are broadcast, without their names, and a node of the splitting tree holds a count for each.
 MAX_SOURCES = 50_000
-MIN_SHARDS = 8
+MIN_SHARDS, MAX_PARTITIONS = 8, 100_000
 # A prime above any quota, so that multiplying by it permutes a source's block numbers.
 BLOCK_MULTIPLIER = (1 << 61) - 1
 
@@ -48,6 +48,7 @@ class Mix:
     sizes: DataFrame
     sources: DataFrame
     placements: DataFrame
+    n_shards: int
 
     def usage(self) -> DataFrame:
         """One row per input row: doc_id, size, source_size, target, taken (words, repeats counted), source, shards."""
@@ -58,7 +59,10 @@ class Mix:
         return rows.select("key.doc_id", "size", "source_size", "target", taken, "source", shards.alias("shards"))
 
     def mixed_documents(self) -> DataFrame:
-        """The input's rows, each as often as it is taken, shard after shard and shuffled within each shard."""
+        """The input's rows, each as often as it is taken, shard after shard and shuffled within each shard.
+
+        Partition k is shard k. Only beyond `MAX_PARTITIONS` shards does a partition hold several, in their order.
+        """
         key, shard, turn = (spare_name(self.documents, stem) for stem in ("key", "shard", "turn"))
         distinct = self.documents.withColumn(key, _mix_key()).dropDuplicates([key])
         copies = self.placements.select("key", "shard", "turn").toDF(key, shard, turn)
@@ -66,7 +70,9 @@ class Mix:
             placed = spread_join(copies, distinct, [key], counts=self.sizes.groupBy(F.col("key").alias(key)).count())
         else:
             placed = distinct.join(copies, key)
-        return placed.repartition(shard).sortWithinPartitions(shard, turn).drop(key, shard, turn)
+        n_partitions = min(self.n_shards, MAX_PARTITIONS)
+        dealt = placed.repartitionById(n_partitions, F.expr(f"int({shard} * {n_partitions} DIV {self.n_shards})"))
+        return dealt.sortWithinPartitions(shard, turn).drop(key, shard, turn)
 
 
 def fixed_weights(weights: Mapping[str | None, float]) -> Column:
@@ -155,6 +161,7 @@ def mix_sources(documents: DataFrame, weight: Column, settings: MixSettings = Mi
 
     A null source is a source of its own. A null text has no words, and a text without words is never taken.
     Rows with null or repeated ids are documents like any other. An empty table gives an empty mix.
+    A very long text stays whole, in one shard. Other columns pass through `mixed_documents`, whatever their names.
     """
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size")
     row = F.monotonically_increasing_id().alias("row")
@@ -166,8 +173,9 @@ def mix_sources(documents: DataFrame, weight: Column, settings: MixSettings = Mi
     n_words = float(settings.volume * (corpus_words or 0))
     sources = stage(_source_targets(totals, weight, n_words, settings), "mix-sources")
 
-    shards = _block_shards(sources, max(MIN_SHARDS, math.ceil(n_words / settings.shard_words)), settings.seed)
+    n_shards = max(MIN_SHARDS, math.ceil(n_words / settings.shard_words))
+    shards = _block_shards(sources, n_shards, settings.seed)
     # There is a row per block. Spark would guess its size from the few sources that it comes from, and broadcast it.
     placed = _copies_in_blocks(sizes, sources, settings).join(shards.hint("merge"), ["source_rank", "block"])
     turn = F.xxhash64(F.lit(settings.seed), "source_rank", "place").alias("turn")
-    return Mix(documents, sizes, sources, placed.select("row", "key", "source_rank", "block", "shard", turn))
+    return Mix(documents, sizes, sources, placed.select("row", "key", "source_rank", "block", "shard", turn), n_shards)

@@ -19,8 +19,8 @@ from tartan.llm.packing import pack_documents
 from tartan.llm.prefix_trie import PrefixTrie, build_prefix_trie
 from tartan.llm.quality import train_quality_model
 from tartan.llm.substring_dedup import remove_repeated_strings
-from tartan.llm.token_files import read_tokens, tokenizer_file, write_tokens
-from tartan.storage import work_folder
+from tartan.llm.token_files import read_index, read_tokens, tokenizer_file, write_tokens
+from tartan.storage import published, work_folder
 
 VOCABULARY, WORD_VOCABULARY, PIECE_MODEL = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 JUNK, ABUSIVE, CLEAN = 0, 1, 2
@@ -43,11 +43,16 @@ def _checksums(documents: pa.RecordBatch) -> pa.RecordBatch:
     return counted.append_column("ids_crc32", pa.array(sums, pa.int64())).drop_columns("ids")
 
 
-def write_and_audit_tokens(documents: DataFrame, output: str | None = None, sort_by_id: bool = True) -> DataFrame:
-    """Write token files, and return what a reader finds in them: doc_id, start, n_tokens, ids_crc32."""
-    folder = output or work_folder(documents.sparkSession, "tokens")
-    index = write_tokens(documents, folder, tokenizer_file(VOCABULARY), end_id=0, sort_by_id=sort_by_id)
-    return read_tokens(index, folder, _checksums, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+def write_and_audit_tokens(documents: DataFrame, output: str | None = None, shard: Column | None = None) -> DataFrame:
+    """Write token files in place of an earlier run's, and read back doc_id, start, n_tokens and ids_crc32.
+
+    Documents are sorted by id, unless they come with their `shard`.
+    """
+    spark = documents.sparkSession
+    with published(spark, folder := output or work_folder(spark, "tokens")) as draft:
+        write_tokens(documents, draft, tokenizer_file(VOCABULARY), end_id=0, sort_by_id=shard is None, shard=shard)
+    schema = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
+    return read_tokens(read_index(spark, folder), folder, _checksums, schema)
 
 
 def packed_token_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -7,11 +7,13 @@ are drawn, so the work grows with shards times sources and needs no global sort.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tartan.llm.corpus import let
+from tartan.llm.corpus import let, shuffle_partitions
 
 # Outcomes further from the mean than this many standard deviations have no weight in double precision.
 TAIL_DEVIATIONS = 9
-LEVELS_PER_SHUFFLE = 6
+LEVELS_PER_SHUFFLE = 3
+# Each draw copies the counts so far, so sources are drawn in bundles of this many.
+BUNDLE_SOURCES = 128
 
 
 def _record(**fields: Column) -> Column:
@@ -43,28 +45,38 @@ def hypergeometric(population: Column, marked: Column, draws: Column, key: Colum
     return F.aggregate(F.sequence(lowest, highest), start, visit)["best"]["outcome"]
 
 
-def _left_counts(seed: int) -> Column:
-    """How many of a node's blocks of each source go to its left half: one conditional draw per source."""
+def _draw_each(kinds: Column, draws: Column, key: Column) -> Column:
+    """How many blocks of each kind (source_rank, n_blocks) are among `draws`: one conditional draw per kind."""
 
-    def draw(urn: Column, quota: Column) -> Column:
-        key = F.xxhash64(F.lit(seed), "shard", "n_shards", quota["source_rank"])
+    def draw(urn: Column, kind: Column) -> Column:
         return let(
-            hypergeometric(urn["population"], quota["n_blocks"], urn["draws"], key),
+            hypergeometric(urn["population"], kind["n_blocks"], urn["draws"], F.xxhash64(key, kind["source_rank"])),
             lambda drawn: _record(
-                population=urn["population"] - quota["n_blocks"],
+                population=urn["population"] - kind["n_blocks"],
                 draws=urn["draws"] - drawn,
                 counts=F.array_append(urn["counts"], drawn),
             ),
         )
 
-    full_urn = _record(
-        population=F.col("total"),
-        draws=F.expr("total * (n_shards DIV 2) DIV n_shards"),
-        counts=F.array().cast("array<bigint>"),
-    )
-    return F.aggregate("quotas", full_urn, draw)["counts"]
+    full_urn = _record(population=_total(kinds), draws=draws, counts=F.array().cast("array<bigint>"))
+    return F.aggregate(kinds, full_urn, draw)["counts"]
+
+
+def _total(kinds: Column) -> Column:
+    return F.aggregate(kinds, F.lit(0).cast("long"), lambda total, kind: total + kind["n_blocks"])
+
+
+def _left_counts(seed: int) -> Column:
+    """How many of a node's blocks of each source go to its left half: drawn among `bundles`, then inside each."""
+    key, draws = F.xxhash64(F.lit(seed), "shard", "n_shards"), F.expr("total * (n_shards DIV 2) DIV n_shards")
+    totals = F.transform("bundles", lambda own: _record(source_rank=-1 - own[0]["source_rank"], n_blocks=_total(own)))
+    return F.flatten(F.zip_with("bundles", _draw_each(totals, draws, key), lambda own, n: _draw_each(own, n, key)))
 
 
+BUNDLES = f"""transform(
+    filter(quotas, (q, i) -> i % {BUNDLE_SOURCES} = 0),
+    (q, i) -> slice(quotas, 1 + i * {BUNDLE_SOURCES}, {BUNDLE_SOURCES})
+)"""
 HALVES = """inline(array(
     named_struct('shard', shard, 'n_shards', n_shards DIV 2, 'quotas', zip_with(quotas, left_counts, (q, n) ->
         named_struct('source_rank', q.source_rank, 'first_slot', q.first_slot, 'n_blocks', n))),
@@ -92,7 +104,8 @@ def split_quotas(quotas: DataFrame, n_shards: int, seed: int) -> DataFrame:
             "filter(quotas, q -> q.n_blocks > 0) AS quotas",
             "aggregate(quotas, 0L, (total, q) -> total + q.n_blocks) AS total",
         )
-        nodes = nodes.withColumn("left_counts", left_counts).selectExpr(HALVES).where("n_shards > 0")
-        if level % LEVELS_PER_SHUFFLE == 0:
-            nodes = nodes.repartition("shard")
+        nodes = nodes.withColumn("bundles", F.expr(BUNDLES)).withColumn("left_counts", left_counts)
+        nodes = nodes.selectExpr(HALVES).where("n_shards > 0")
+        if level % LEVELS_PER_SHUFFLE == 2:
+            nodes = nodes.repartition(min(1 << level, shuffle_partitions(quotas.sparkSession)))
     return nodes.select("shard", F.inline("quotas")).where("n_blocks > 0")

@@ -8,21 +8,22 @@ repeated task can therefore leave a spare file behind, but never a wrong one.
 import os
 import uuid
 from collections.abc import Callable, Iterator
-from itertools import chain
+from functools import partial
+from itertools import groupby, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tartan.errors import InvalidSettings, StateConflict
 from tartan.frames import broadcast_if_small
 from tartan.llm.bit_packing import TokenReader, TokenWriter, bits_for
-from tartan.llm.corpus import scratch_tables, shuffle_partitions, texts_of
+from tartan.llm.corpus import PerWorker, scratch_tables, shuffle_partitions, text_or_empty, texts_of
 from tartan.llm.text import is_new, offsets_of, runs_of
 from tartan.llm.tokenizing import Encoder
 from tartan.storage import list_names, qualified_uri
@@ -42,55 +43,49 @@ def _open_folder(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def _write_shard(
-    batches: Iterator[pa.RecordBatch], uri: str, shipped: Broadcast, bits: int, end_id: int
+def _write_shards(
+    batches: Iterator[pa.RecordBatch], uri: str, encoders: PerWorker, bits: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    """Write a partition's texts as one file, and give each document's place in it.
+    """Write each run of a partition's texts that have the same `shard` as a file, and give each one's place in it."""
+
+    def parts() -> Iterator[pa.RecordBatch]:
+        for rows in (batch[run] for batch in batches for run in runs_of(batch["text"], ENCODE_RUN_BYTES)):
+            firsts = np.flatnonzero(is_new(rows["shard"].to_numpy())).tolist()
+            yield from (rows[first:stop] for first, stop in pairwise([*firsts, len(rows)]))
 
-    A worker keeps its copy of `shipped` between tasks. A task that ends well leaves its encoder there, so that the
-    next one starts with the words that are known already.
-    """
-    first = next(batches, None)
-    if first is None:
-        return
-    definition, idle_encoders = shipped.value
-    shard, encoder = TaskContext.get().partitionId(), idle_encoders.pop() if idle_encoders else Encoder(definition)
-    name = f"shard-{shard:06d}-{uuid.uuid4().hex}.bin"
     file_system, folder = _open_folder(uri)
-    file_system.create_dir(folder)
-    with file_system.open_output_stream(f"{folder}/{name}") as file:
-        writer = TokenWriter(file, bits)
-        for batch in chain([first], batches):
-            for run in runs_of(batch["text"], ENCODE_RUN_BYTES):
-                ids, offsets = encoder.encode(batch["text"][run])
+    for shard, own in groupby(parts(), lambda rows: rows["shard"][0].as_py()):
+        name = f"shard-{shard:06d}-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.bin"
+        file_system.create_dir(folder)
+        with file_system.open_output_stream(f"{folder}/{name}") as file, encoders.borrowed() as encoder:
+            writer = TokenWriter(file, bits)
+            for rows in own:
+                ids, offsets = encoder.encode(rows["text"])
                 lengths = np.diff(offsets) + 1
-                positions = writer.n_ids + offsets_of(lengths)[:-1]
+                place = {"file": pa.repeat(name, len(rows)), "position": writer.n_ids + offsets_of(lengths)[:-1]}
                 writer.append(np.insert(ids, offsets[1:], end_id))
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"][run],
-                        "n_tokens": lengths,
-                        "shard": np.full(len(lengths), shard, dtype=np.int32),
-                        "file": pa.repeat(name, len(lengths)),
-                        "position": positions,
-                    }
-                )
-        writer.finish()
-    idle_encoders.append(encoder)
+                yield pa.record_batch({"doc_id": rows["doc_id"], "n_tokens": lengths, "shard": rows["shard"], **place})
+            writer.finish()
 
 
 def write_tokens(
-    documents: DataFrame, folder: str, tokenizer_path: str, end_id: int = 0, sort_by_id: bool = True
+    documents: DataFrame,
+    folder: str,
+    tokenizer_path: str,
+    end_id: int = 0,
+    sort_by_id: bool = True,
+    shard: Column | None = None,
 ) -> DataFrame:
     """Encode every text, append `end_id`, and store the ids in the fewest bits that the vocabulary allows.
 
-    Documents are written by ascending doc_id, or with `sort_by_id=False` as they come, which needs no shuffle.
+    Documents are written by ascending doc_id, or with `sort_by_id=False` as they come, which needs no shuffle. A
+    partition is a shard, unless `shard` numbers them for unsorted rows that come shard by shard.
     `folder` must be on a file system that both Spark and PyArrow reach, and must not hold an index yet.
     Returns the index: doc_id, start (the ids of all documents before it), n_tokens, shard, file and position.
 
     A null or empty text is just the end id. Bytes that are not UTF-8 are encoded as U+FFFD. Null ids sort first.
     Every row is written, repeated ones too; texts under one id are ordered by their hash. An empty table gives an
-    empty index and no files.
+    empty index and no files. A task holds the ids of its longest text. Other columns are ignored.
     """
     spark = documents.sparkSession
     if not 0 <= end_id < 1 << 31:
@@ -99,23 +94,25 @@ def write_tokens(
         raise StateConflict(f"{folder} already holds token files")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     bits = bits_for(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1)
-    shipped, uri = spark.sparkContext.broadcast((definition, [])), qualified_uri(spark, f"{folder}/tokens")
+    encoders, uri = PerWorker(spark, partial(Encoder, definition)), qualified_uri(spark, f"{folder}/tokens")
 
-    texts = texts_of(documents)
+    texts = documents
     if sort_by_id:
         # Ranges may be cut among the repeats of one row, by the partitions that these come from.
-        texts = texts.withColumn("origin", F.spark_partition_id())
+        texts = texts_of(documents).withColumn("origin", F.spark_partition_id())
         texts = texts.repartitionByRange(shuffle_partitions(spark), "row_key", "origin").sortWithinPartitions("row_key")
-    written = texts.select("doc_id", F.make_valid_utf8("text").alias("text")).mapInArrow(
-        lambda batches: _write_shard(iter(batches), uri, shipped, bits, end_id),
+    shard = (F.spark_partition_id() if shard is None else shard).cast("int").alias("shard")
+    texts = texts.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"), shard)
+    written = texts.mapInArrow(
+        lambda batches: _write_shards(batches, uri, encoders, bits, end_id),
         "doc_id bigint, n_tokens bigint, shard int, file string, position bigint",
     )
     with scratch_tables(spark, "token-places") as scratch:
         places = scratch.stage(written, "places")
-        shards = places.groupBy("shard").agg(F.sum("n_tokens").alias("n_ids"))
-        before = F.sum("n_ids").over(Window.orderBy("shard")) - F.col("n_ids")
-        shards = scratch.stage(shards.select("shard", before.alias("ids_before")), "shards")
-        index = places.join(broadcast_if_small(shards, 2 * shards.count()), "shard")
+        shards = places.groupBy("shard", "file").agg(F.sum("n_tokens").alias("n_ids"))
+        before = F.sum("n_ids").over(Window.orderBy("shard", "file")) - F.col("n_ids")
+        shards = scratch.stage(shards.select("file", before.alias("ids_before")), "shards")
+        index = places.join(broadcast_if_small(shards, 8 * shards.count()), "file")
         index = index.selectExpr("doc_id", "ids_before + position AS start", "n_tokens", "shard", "file", "position")
         index.write.mode("append").parquet(f"{folder}/index")
     return read_index(spark, folder)
@@ -130,9 +127,9 @@ def _read_documents(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.
     """Add `ids` to sorted index rows, with one read for each run of neighbouring documents."""
     file_system, folder = _open_folder(uri)
     for batch in batches:
-        shards, starts, lengths = (batch[name].to_numpy() for name in ("shard", "start", "n_tokens"))
-        offsets = offsets_of(lengths)
-        firsts = np.flatnonzero(is_new(shards) | is_new(starts // READ_IDS) | is_new(starts - offsets[:-1])).tolist()
+        starts, lengths = batch["start"].to_numpy(), batch["n_tokens"].to_numpy()
+        offsets, files = offsets_of(lengths), batch["file"].dictionary_encode().indices.to_numpy()
+        firsts = np.flatnonzero(is_new(files) | is_new(starts // READ_IDS) | is_new(starts - offsets[:-1])).tolist()
         for first, stop in zip(firsts, [*firsts[1:], len(batch)]):
             rows, bounds = batch[first:stop], offsets[first : stop + 1] - offsets[first]
             with file_system.open_input_file(f"{folder}/{rows['file'][0]}") as file:

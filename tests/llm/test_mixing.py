@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tartan.frames import frame_of_rows
 from tartan.llm import queries
-from tartan.llm.mixing import MixSettings, fixed_weights, mix_sources
+from tartan.llm.mixing import MAX_SOURCES, MixSettings, fixed_weights, mix_sources
 from tartan.llm.splitting_tree import hypergeometric, split_quotas
 from tests.llm import brute_force as brute
 from tests.llm.samples import documents, odd_rows, stored_rows
@@ -55,6 +55,14 @@ def test_the_tree_deals_every_slot_once_to_even_shards(spark):
     assert {sum(row.n_blocks for row in dealt if row.shard == shard) for shard in range(70)} == {19, 20}
 
 
+def test_the_greatest_number_of_sources_is_split_exactly_and_by_several_tasks(spark):
+    quotas = spark.range(MAX_SOURCES).selectExpr("int(id) AS source_rank", "id % 5 AS n_blocks")
+    dealt = split_quotas(quotas, 8, seed=1).withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert dealt.groupby("shard").n_blocks.sum().tolist() == [MAX_SOURCES // 4] * 8 and dealt.task.nunique() > 1
+    totals = dealt.groupby("source_rank").n_blocks.sum()
+    assert len(totals) == 0.8 * MAX_SOURCES and (totals == totals.index % 5).all()
+
+
 def test_query_comes_near_the_targets_with_built_in_functions(spark, larger_dir):
     usage = queries.source_mix(spark, larger_dir)
     assert_follows_cycling_weights(usage.collect(), stored_rows(larger_dir, columns=("doc_id", "text", "source")))
