@@ -1,16 +1,21 @@
 """Every stage's decisions take effect, from the documents to the token files."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tartan.errors import StateConflict
 from tartan.llm import queries
+from tartan.llm.language_id import train_language_identifier
+from tartan.llm.mixing import mix_sources
 from tartan.llm.token_files import read_index, read_tokens, tokenizer_file
 from tartan.storage import stage
 from tests.llm import brute_force as brute
-from tests.llm.samples import stored_rows
+from tests.llm.samples import documents, odd_rows, prose, stored_rows
 
 
 def test_each_stage_works_on_what_the_one_before_kept(spark, sample_dir):
@@ -38,3 +43,52 @@ def test_odd_documents_end_as_token_files_that_decode_to_their_texts(spark, odd_
     found = read_tokens(read_index(spark, str(tmp_path)), str(tmp_path)).collect()
     assert len(found) == n_written > 0
     assert {(row.doc_id, tokenizer.decode(row.ids[:-1])) for row in found} <= set(stored_rows(odd_dir))
+
+
+def test_token_files_are_the_planned_shards_in_their_order(spark, sample_dir, tmp_path):
+    docs = queries.read_table(spark, sample_dir, "documents")
+    planned = mix_sources(docs, queries.cycling_weights()).placements.orderBy("shard", "turn")
+    mixed = stage(corpus_pipeline.mix_by_source(spark, docs, sample_dir), "mixed")
+    corpus_pipeline.write_token_files(spark, mixed, sample_dir, f"{tmp_path}/out")
+    written = read_index(spark, f"{tmp_path}/out").orderBy("start")
+    assert written.select("shard", "doc_id").collect() == planned.select("shard", "key.doc_id").collect()
+    assert len(list((tmp_path / "out" / "tokens").iterdir())) == 8
+
+
+def test_unlabelled_documents_are_judged_by_a_saved_identifier_or_else_kept(spark, odd_dir, tmp_path):
+    schema, foreign = "doc_id bigint, text string, lang string", "str pf ank ork wy zh ugh".split()
+    labelled = documents(spark, [(1, prose(1, 500), "aa"), (2, prose(2, 500, foreign), "bb")], schema)
+    train_language_identifier(labelled).save(spark, path := f"{tmp_path}/languages.json")
+    docs = documents(spark, [*odd_rows()[:5], (50, prose(3, 40, foreign))]).withColumn("lang", F.lit(None))
+    for options, kept in (({}, [5, 50]), ({"identifier": path, "languages": ["bb"]}, [50])):
+        found = corpus_pipeline.keep_known_languages(spark, docs, odd_dir, **options)
+        assert found.columns == docs.columns and [row.doc_id for row in found.collect()] == kept
+
+
+def test_an_empty_table_with_clashing_names_passes_every_stage(spark, odd_dir):
+    docs = documents(spark, [], queries.SCHEMAS["documents"])
+    for _, apply in corpus_pipeline.STAGES:
+        found = apply(spark, docs, odd_dir)
+        assert found.collect() == [] and (found.columns == docs.columns or apply is corpus_pipeline.write_token_files)
+
+
+def test_a_failed_run_resumes_and_a_finished_one_is_replaced(spark, odd_dir, tmp_path, monkeypatch):
+    def logged(name: str):
+        def apply(spark, docs, sf_dir):
+            calls.append(name)
+            if calls == ["first", "second"]:
+                raise OSError("this stage is made to fail")
+            return docs.where("doc_id < 5")
+
+        return name, apply
+
+    calls, output = [], f"{tmp_path}/out"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [logged("first"), logged("second"), corpus_pipeline.STAGES[-1]])
+    with pytest.raises(StateConflict):
+        corpus_pipeline.run(spark, odd_dir, odd_dir)
+    with pytest.raises(OSError):
+        corpus_pipeline.run(spark, odd_dir, output)
+    assert corpus_pipeline.run(spark, odd_dir, output).count() == 5 and calls == ["first", "second", "second"]
+    files = set(Path(output, "tokens").iterdir())
+    assert corpus_pipeline.run(spark, odd_dir, output, languages=["aa"]).count() == 5 and calls[3:] == calls[:2]
+    assert not files & set(Path(output, "tokens").iterdir())
