@@ -85,16 +85,43 @@ def _cell_members(sketches: DataFrame, scratch: Scratch) -> DataFrame:
     return members.selectExpr("node", "band", "top.node AS pivot", "top.reach").distinct()
 
 
+def _open_cells(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """The cells with several labels: their `count` of members, `main` label, and about how many pairs are `work`."""
+    by_label = members.groupBy(*CELL, "label").count().groupBy(*CELL)
+    cells = by_label.agg(F.max(F.struct("count", "label")).alias("main"), F.sum("count").alias("count"))
+    work = F.expr("(pow(count, 2) - pow(main.count, 2)) / 2")
+    return scratch.stage(cells.where("main.count < count").withColumn("work", work), "open-cells")
+
+
+def _merge_crowded(members: DataFrame, crowded: DataFrame, scratch: Scratch) -> DataFrame:
+    """Unite `crowded` cells that are led by the same pivot, wherever the union has fewer pairs than they have.
+
+    Texts from one template meet in hundreds of cells, and would be compared again in each.
+    """
+    inside = scratch.stage(spread_join(members, crowded.select(*CELL), CELL), "crowded-members")
+    tops = inside.groupBy("node", "band").agg(F.max(F.struct("reach", "pivot")).alias("top"))
+    leaders = inside.join(tops, ["node", "band"]).groupBy(*CELL).agg(F.max("top")["pivot"].alias("leader"))
+    leaders = scratch.stage(leaders.join(crowded, CELL), "leaders")
+    led = spread_join(inside, leaders.select(*CELL, "leader"), CELL, counts=crowded)
+    unions = _open_cells(led.selectExpr("leader AS pivot", "band", "node", "label").distinct(), scratch)
+    apart = leaders.groupBy(F.col("leader").alias("pivot"), "band").agg(F.sum("work").alias("work_apart"))
+    cheaper = unions.join(apart, CELL).where("work < work_apart").selectExpr("pivot AS leader", "band")
+    moved = spread_join(members, leaders.join(cheaper, ["leader", "band"]).select(*CELL, "leader"), CELL, how="left")
+    # Nodes are not negative, so a union cannot take the name of another cell.
+    return moved.selectExpr("coalesce(-1 - leader, pivot) AS pivot", "band", "node", "label").distinct()
+
+
 def _tiles(members: DataFrame, sketches: DataFrame, scratch: Scratch) -> DataFrame:
     """Deal the labelled members of each cell, with their sketches, to tiles that cover all pairs of unequal label.
 
     Members are hashed to blocks, those with the cell's most frequent label to blocks of their own, and a tile is a
     pair of blocks. Two blocks of that label form no tile.
     """
-    by_label = members.groupBy(*CELL, "label").count().groupBy(*CELL)
-    cells = by_label.agg(F.max(F.struct("count", "label")).alias("main"), F.sum("count").alias("count"))
-    cells = scratch.stage(cells.where("main.count < count"), "open-cells")
-    rows = spread_join(members.drop("reach"), cells, CELL, counts=cells)
+    cells = _open_cells(members, scratch)
+    if not (crowded := cells.where(F.col("work") > TILE_ROWS**2 / 2)).isEmpty():
+        members = scratch.stage(_merge_crowded(members, crowded, scratch), "merged-members")
+        cells = _open_cells(members, scratch)
+    rows = spread_join(members.drop("reach"), cells.drop("work"), CELL, counts=cells)
     rows = rows.join(sketches.select("node", "band", "n_shingles", "bits"), ["node", "band"])
     block_rows = F.greatest(F.lit(1), F.least(F.lit(TILE_ROWS), TILE_BYTES / F.length("bits")))
     n_main, n_other = (F.ceil(F.expr(count) / block_rows) for count in ("main.count", "count - main.count"))
@@ -183,6 +210,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
 
     A null text, or one without words, has an empty set and links with nothing. Repeated rows are copies like any
     other. A null id counts as greater than all others, and is a component_id only where the group has no other.
+    A task holds the shingles of its longest text. Other columns are ignored, and an empty table stays empty.
     """
     with scratch_tables(documents.sparkSession, "jaccard-join") as scratch:
         found = _Candidates.find(documents, similarity, scratch)

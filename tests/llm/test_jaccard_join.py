@@ -1,5 +1,6 @@
 """The parity-sketch join finds exactly the links that comparing all pairs finds."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -109,3 +110,20 @@ def test_components_of_a_chain_and_a_star(spark):
 def test_impossible_settings_are_refused():
     with pytest.raises(ValueError):
         Similarity(percent=0)
+
+
+def test_texts_from_one_template_are_not_compared_again_in_every_cell(spark, monkeypatch):
+    def counting(sketch, others, plain=jaccard_join.hamming_distances):
+        n_compared.add(len(others))
+        return plain(sketch, others)
+
+    n_compared, template, draw = spark.sparkContext.accumulator(0), prose(0, 300).split(), random.Random(0)
+    monkeypatch.setattr(jaccard_join, "hamming_distances", counting)
+    monkeypatch.setattr(jaccard_join, "TILE_ROWS", 16)
+    rows = [
+        (key, " ".join(word + draw.choice("abc") * (place % 20 == 5) for place, word in enumerate(template)))
+        for key in range(300)
+    ]
+    links, _ = jaccard_join.similar_pairs(documents(spark, rows))
+    assert_rows(links, [(*pair, jaccard) for pair, jaccard in brute.links(rows).items()])
+    assert links.count() < n_compared.value <= 1.1 * 300 * 299 / 2
