@@ -11,17 +11,20 @@ which go on in a later one. All its figures for upper nodes can then simply be a
 
 import hashlib
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tartan.errors import InvalidSettings
 from tartan.llm.corpus import Scratch, scratch_tables, shuffle_partitions
 from tartan.llm.double_array import FREE, DoubleArray
-from tartan.llm.text import owners, text_bytes
+from tartan.llm.text import offsets_of, owners, text_bytes
 from tartan.storage import stage
 
 DIGEST_BYTES = 16
@@ -68,14 +71,22 @@ def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
     return gathered.select("conv_id", path.alias("path"), F.col("steps.size").alias("sizes"))
 
 
-def _shards(paths: DataFrame, shard_paths: int, scratch: Scratch) -> DataFrame:
+def _number_shards(batches: Iterator[pa.RecordBatch], shard_turns: int) -> Iterator[pa.RecordBatch]:
+    """Add a `shard` that rises with the task's number, and inside a task after every `shard_turns` turns."""
+    first, n_before = TaskContext.get().partitionId() << 32, 0
+    for batch in batches:
+        # The root counts as a turn, so that a path without any takes room too.
+        starts = n_before + offsets_of(batch["sizes"].value_lengths().to_numpy() + 1)
+        yield batch.append_column("shard", pa.array(first + starts[:-1] // shard_turns))
+        n_before = starts[-1]
+
+
+def _shards(paths: DataFrame, shard_turns: int, scratch: Scratch) -> DataFrame:
     """The distinct paths by `shard`, and for each shard the paths next to it, which `side` tells apart."""
     distinct = paths.groupBy("path", "sizes").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"))
     ordered = distinct.repartitionByRange("path").sortWithinPartitions("path")
-    # A slot is the task's number followed by 33 bits that count its rows. A shard is named by its first slot.
-    slots = ordered.withColumn("slot", F.monotonically_increasing_id())
-    shard = F.expr(f"slot - slot % {1 << 33} % {shard_paths:d}")
-    inside = scratch.stage(slots.withColumn("shard", shard).drop("slot"), "shards")
+    schema = "path binary, sizes array<bigint>, conv_id bigint, n_convs bigint, shard bigint"
+    inside = scratch.stage(ordered.mapInArrow(partial(_number_shards, shard_turns=shard_turns), schema), "shards")
     ends = inside.groupBy("shard").agg(F.min("path").alias("first"), F.max("path").alias("last"))
     around = ends.selectExpr("shard", "lag(last) OVER (ORDER BY shard) AS a", "lead(first) OVER (ORDER BY shard) AS b")
     neighbours = around.selectExpr("shard", f"stack(2, {BEFORE}, a, {AFTER}, b) AS (side, path)").dropna()
@@ -169,20 +180,20 @@ def _merged(parts: DataFrame) -> DataFrame:
 
 
 def build_prefix_trie(
-    turns: DataFrame, conversations: DataFrame | None = None, size: Column | None = None, shard_paths: int = 16_384
+    turns: DataFrame, conversations: DataFrame | None = None, size: Column | None = None, shard_turns: int = 65_536
 ) -> PrefixTrie:
     """The trie of `turns` (conv_id, turn, role, text). `conversations` may list conv_ids, to add those without turns.
 
     Turns are equal if role and text are. `size` is an expression of those two, by default the text's code points.
-    Texts are never shuffled, however long. A task holds `shard_paths` distinct conversations at a time, at a few
-    hundred bytes a turn; that setting changes no result. Copies of a conversation are counted before they are sorted.
+    Texts are never shuffled, however long. A task holds `shard_turns` turns and one more conversation at a time, at a
+    few hundred bytes a turn; that setting changes no result. Copies of a conversation are counted before the sort.
 
     A null role or text is empty, a null turn comes first, and a row without a conv_id is left out. Repeated rows are
     separate turns, and turns of one number follow the order of their digests. Other columns are ignored. Without any
     conversation there is no node, not even a root.
     """
-    if shard_paths < 1:
-        raise InvalidSettings("a shard must hold a path or more")
+    if shard_turns < 1:
+        raise InvalidSettings("a shard must hold a turn or more")
     spark = turns.sparkSession
     filled = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
     turns = turns.select(F.col("conv_id").cast("long"), "turn", *filled).where("conv_id IS NOT NULL")
@@ -190,6 +201,6 @@ def build_prefix_trie(
     turns = turns.withColumns({"digest": _digest(F.expr("octet_length(role) || ':' || role || text")), "size": size})
     paths = stage(_paths(turns, conversations), "trie-paths")
     with scratch_tables(spark, "prefix-trie") as scratch:
-        shards = _shards(paths, shard_paths, scratch).repartition(shuffle_partitions(spark), "shard").groupBy("shard")
+        shards = _shards(paths, shard_turns, scratch).repartition(shuffle_partitions(spark), "shard").groupBy("shard")
         parts = stage(shards.applyInArrow(_shard_nodes, SHARD_SCHEMA), "trie-nodes")
     return PrefixTrie(_merged(parts), paths.select("conv_id", _digest(F.col("path")).alias("node_id")), turns)

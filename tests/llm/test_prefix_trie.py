@@ -47,14 +47,14 @@ def test_a_large_double_array_has_few_holes():
     assert (DoubleArray(codes, np.arange(0, 100_001, 5)).check == FREE).mean() < 0.1
 
 
-@pytest.mark.parametrize("shard_paths", [1, 7, 10_000])
-def test_nodes_do_not_depend_on_where_shards_are_cut(spark, shard_paths, monkeypatch):
+@pytest.mark.parametrize("shard_turns", [1, 30, 10_000])
+def test_nodes_do_not_depend_on_where_shards_are_cut(spark, shard_turns, monkeypatch):
     monkeypatch.setattr(digests, "BLOCK_IDS", 16)
-    draw, choices = random.Random(shard_paths), [("user", "hi"), ("user", "né \N{GRINNING FACE}"), ("bot", "hi")]
+    draw, choices = random.Random(shard_turns), [("user", "hi"), ("user", "né \N{GRINNING FACE}"), ("bot", "hi")]
     conversations = {key: draw.choices(choices, [5, 1, 1], k=draw.randrange(8)) for key in range(-50, 250)}
     conversations |= {key: choices for key in range(1000, 1150)}
     listed = frame_of_rows(spark, "conv_id bigint", [(key,) for key in [*conversations, 7, None]])
-    trie = build_prefix_trie(frame_of_rows(spark, TURNS, turn_rows(conversations)), listed, shard_paths=shard_paths)
+    trie = build_prefix_trie(frame_of_rows(spark, TURNS, turn_rows(conversations)), listed, shard_turns=shard_turns)
     assert_rows(queries.trie_report(trie), brute.trie_nodes(conversations))
 
 
@@ -64,7 +64,7 @@ def test_odd_rows_have_their_stated_places(spark):
     rows += [(3, 0, "ab", ""), (4, 0, "a", "b"), (4, 0, "a", "b"), (2**62, 0, "a", long_text), (-1, 3, "a", long_text)]
     conversations = {1: [("a", "b"), ("", "")], 2: [("a", "b"), ("", "")], 3: [("ab", "")], 4: [("a", "b")] * 2}
     conversations |= {2**62: [("a", long_text)], -1: [("a", long_text)], 5: chain, 6: chain[:1000]}
-    trie = build_prefix_trie(documents(spark, rows + turn_rows({5: chain, 6: chain[:1000]}), TURNS), shard_paths=1)
+    trie = build_prefix_trie(documents(spark, rows + turn_rows({5: chain, 6: chain[:1000]}), TURNS), shard_turns=1)
     assert_rows(queries.trie_report(trie), brute.trie_nodes(conversations))
 
     nodes = {bytes(node.node_id): node for node in trie.node_turns().collect()}
@@ -85,7 +85,8 @@ def test_tied_turns_follow_one_order_and_sizes_can_be_chosen(spark):
 
 def test_an_opening_that_all_share_is_spread_over_shards(spark):
     turns = spark.range(12_000).selectExpr("id DIV 4 AS conv_id", "id % 4 AS turn", "'user' AS role")
-    trie = build_prefix_trie(turns.withColumn("text", F.expr("IF(turn < 3, 'same', string(conv_id))")), shard_paths=200)
+    turns = turns.withColumn("text", F.expr("IF(turn < 3, 'same', string(conv_id))"))
+    trie = build_prefix_trie(turns, shard_turns=1000)
     parts = spark.read.parquet(*trie.nodes.inputFiles())
     assert max(Counter(row.shard for row in parts.select("shard").collect()).values()) <= 204
     found = trie.nodes.where("depth = 3").select("conv_id", "n_convs", "n_children", "n_leaves", "saved_size")
