@@ -64,7 +64,8 @@ class ExactDeduplicator:
     those that hits point to. Source files must not change once they have been seen.
 
     A null text is empty. Of equal texts the largest doc_id stays; a null id is smaller than all others. Repeated
-    rows count one by one, and only one of them stays. Columns other than doc_id and text are not read.
+    rows count one by one, and only one of them stays. Columns other than doc_id and text are not read. A very
+    long text takes no more state than any other. An empty table or folder gives no decisions.
     """
 
     def __init__(

@@ -60,6 +60,7 @@ def remove_repeated_lines(documents: DataFrame, window_lines: int = 3) -> DataFr
     A null text is empty and has no lines. A text with fewer lines than a window stays whole. A null id comes before
     all others, and different texts under one id are ordered by their hash. Repeated rows, equal in id and text, count
     as one document and get the same result. Only hashes are shuffled to find the repeats; texts move once.
+    A task holds the lines of its longest text. Other columns are ignored, and an empty table stays empty.
     """
     if window_lines < 1:
         raise InvalidSettings("a window needs at least one line")

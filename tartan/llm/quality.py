@@ -71,8 +71,9 @@ class QualityModel:
         """One row per input row, from its whole text: doc_id, expected_grade, tail_probability and kept.
 
         tail_probability is that of `min_grade` or better, and a row is kept if it reaches `min_probability`.
-        A null text is empty, and is graded like any other. Ids may be null or repeated. A model that has seen no
-        rating gives null grades and probabilities and keeps every row.
+        A text without tokens, null included, is graded but never kept. A model that has seen no rating gives null
+        grades and probabilities and keeps every row. Ids may be null or repeated, and a task holds the tokens of its
+        longest text. Other columns are ignored, and an empty table stays empty.
         """
         graded = self._grading(documents.sparkSession, min_grade, min_probability).alias("graded")
         return documents.select("doc_id", graded).select("doc_id", "graded.*")
@@ -95,7 +96,8 @@ class QualityModel:
         def grade(texts: pa.Array) -> pa.Array:
             chances = model.value.probabilities(texts)
             tail = np.minimum(chances @ (grades >= min_grade), 1.0)
-            fields = {"expected_grade": chances @ grades, "tail_probability": tail, "kept": tail >= min_probability}
+            kept = (tail >= min_probability) & (np.diff(text_bytes(pc.ascii_ltrim_whitespace(texts))[1]) > 0)
+            fields = {"expected_grade": chances @ grades, "tail_probability": tail, "kept": kept}
             return pa.record_batch(fields).to_struct_array()
 
         return F.arrow_udf(grade, kind)(F.make_valid_utf8("text"))

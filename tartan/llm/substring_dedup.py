@@ -177,7 +177,8 @@ def remove_repeated_strings(documents: DataFrame, min_bytes: int = 200, bucket_b
     end excluded) and kept. That is binary, since a cut may fall inside a character.
 
     A null text is empty, and one shorter than `min_bytes` stays whole. Ids play no part, and may be null or used
-    twice. Repeated rows are occurrences of each other. A merge needs about 300 times `bucket_bytes` of memory.
+    twice. Repeated rows are occurrences of each other. A merge needs about 300 times `bucket_bytes` of memory,
+    and a task holds its longest text. Other columns are ignored, and an empty table stays empty.
     """
     if min_bytes < 1 or bucket_bytes < 2 * min_bytes:
         raise InvalidSettings("min_bytes must be positive, and a bucket must hold two such strings")

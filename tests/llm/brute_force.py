@@ -186,3 +186,18 @@ def trie_nodes(conversations: dict) -> list:
         n_leaves[parent] += leaves
         saved[parent] += below
     return nodes
+
+
+def without_repeated_lines(rows, window=3) -> list:
+    """Each doc_id, ascending, with the text that is left when a set remembers every window of lines seen."""
+    seen, results = set(), []
+    for doc_id, text in sorted(rows):
+        lines, removed = text.split("\n"), set()
+        filled = [(number, line.strip()) for number, line in enumerate(lines) if line.strip()]
+        for start in range(len(filled) - window + 1):
+            numbers, contents = zip(*filled[start : start + window])
+            if contents in seen:
+                removed.update(range(numbers[0], numbers[-1] + 1))
+            seen.add(contents)
+        results.append((doc_id, "\n".join(line for number, line in enumerate(lines) if number not in removed)))
+    return results

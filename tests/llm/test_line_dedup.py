@@ -1,8 +1,11 @@
 """Later occurrences of line windows go, and first ones stay."""
 
+import random
+
 from tartan.llm import queries
 from tartan.llm.line_dedup import remove_repeated_lines
 from tests.comparison import assert_rows
+from tests.llm import brute_force as brute
 from tests.llm.samples import assert_matches_statement, documents, odd_rows
 
 
@@ -34,6 +37,13 @@ def test_odd_rows_stay_whole_and_a_common_footer_stays_once(spark):
     assert_rows(remove_repeated_lines(documents(spark, whole + footed)), expected)
 
 
+def test_random_documents_of_few_different_lines_match_brute_force(spark):
+    draw, lines = random.Random(0), ["a", " a", "", "\t", *"bcdefghi"]
+    rows = [(key, "\n".join(draw.choices(lines, k=draw.randrange(15)))) for key in range(200)]
+    found = remove_repeated_lines(documents(spark, rows)).select("doc_id", "text")
+    assert_rows(found, brute.without_repeated_lines(rows))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
 

@@ -9,7 +9,7 @@ from tartan.frames import frame_of_rows
 from tartan.llm import queries
 from tartan.llm.ordinal import SparseRows, fit_cumulative_link, penalised_loss
 from tartan.llm.quality import train_quality_model
-from tests.llm.samples import documents, odd_rows, prose
+from tests.llm.samples import documents, odd_rows, prose, stored_rows
 
 RATINGS = "doc_id bigint, grade double"
 
@@ -50,6 +50,12 @@ def test_query_grades_every_document(spark, sample_dir):
     assert len(found) == 200 and all(0 <= row.tail_probability <= row.expected_grade / 2 <= 1 for row in found)
 
 
+def test_query_keeps_the_documents_that_are_labelled_clean(spark, larger_dir):
+    found = queries.quality_grades(spark, larger_dir).collect()
+    labels = {key: rest for key, *rest in stored_rows(larger_dir, "labels", ("doc_id", "quality", "toxic"))}
+    assert np.mean([row.kept == (labels[row.doc_id] == [1, 0]) for row in found if row.doc_id in labels]) >= 0.95
+
+
 def test_odd_rows_and_ratings_and_a_sample_that_ignores_partitioning(spark):
     # Made-up texts: the more "spam", the lower the grade.
     rated = [(seed, prose(seed, 30) + " spam" * (seed % 3) ** 2 * 3) for seed in range(100, 400)]
@@ -62,6 +68,7 @@ def test_odd_rows_and_ratings_and_a_sample_that_ignores_partitioning(spark):
     scores = model.score(table, min_grade=3).collect()
     assert len(scores) == table.count() and all(1 <= round(row.expected_grade, 9) <= 5 for row in scores)
     assert all(row.kept == (row.doc_id % 3 < 2) for row in scores if row.doc_id in range(100, 400))
+    assert not any(row.kept for row in scores if row.doc_id in (1, 2, 3))
     selected = model.select(table, min_grade=3)
     assert selected.columns == table.columns and selected.count() == sum(row.kept for row in scores)
     assert model.score(documents(spark, []), min_grade=3).collect() == []
