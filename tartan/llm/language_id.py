@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from tartan.errors import InvalidSettings
 from tartan.frames import collect_at_most
 from tartan.llm.corpus import Scratch, Shipped, scratch_tables
-from tartan.llm.kneser_ney import CharacterModel, SortedHashes, count_ngrams, cross_entropies, estimate, with_lower_orders
+from tartan.llm.kneser_ney import (
+    CharacterModel,
+    SortedHashes,
+    count_ngrams,
+    cross_entropies,
+    estimate,
+    with_lower_orders,
+)
 from tartan.storage import read_json, write_json
 
 log = logging.getLogger(__name__)

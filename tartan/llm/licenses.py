@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tartan.frames import broadcast_if_small, collect_at_most, frame_of_rows
-from tartan.llm.corpus import Scratch, scratch_tables, spread_join, text_or_empty
+from tartan.llm.corpus import Scratch, let, scratch_tables, spread_join, text_or_empty
 from tartan.llm.license_templates import RESERVED, TEMPLATES
 from tartan.storage import stage
 
@@ -21,7 +21,7 @@ TAGGED_EXPRESSION = TAG + r"[ \t]*([\w.+:()-]*[\w+)]( (AND|OR|WITH) [\w.+:()-]*[
 CLAIM = r"licen[cs]ed\W+under|\b(under|governed by|subject to)\b[^.]{0,80}\blicen[cs]e\b"
 # A sentence that says what does not apply.
 DENIAL = r"(\bnot|n't|\bno longer|\bnever)\s+(\w+\s+){0,2}(under|covered by|subject to)\b[^.;]{0,200}"
-# In a licence file, a passage speaks for all if it begins within so many characters, or has such a share of them.
+# A passage speaks for a licence file if it begins within so many characters, or is such a share of its lines with cues.
 TITLE_CHARS, MAIN_SHARE = 400, 0.25
 # A template of up to this many words is a name, and must be there whole. Of a longer one, this share of the weight.
 NAME_WORDS, MIN_COVERAGE = 14, 0.8
@@ -47,17 +47,22 @@ def _cue_pattern(templates: DataFrame) -> str:
 def _notices(lowered: Column, is_license_file: Column, cues: str) -> Column:
     """Passages that may state a licence: lines and paragraphs with a cue, and the *header* that these paragraphs form.
 
-    They may stand anywhere in the text. The header of a licence file is its whole text, and a line deep inside it,
-    which may well name another licence, is no notice by itself.
+    They may stand anywhere in the text. The header of a licence file is its whole text, and one of many such lines
+    deep inside it, which may well name another licence, is no notice by itself.
     """
+    parts = (F.split(lowered, cut) for cut in ("\n", PARAGRAPH_BREAK))
+    lines, paragraphs = (F.filter(passages, lambda one: one.rlike(cues)) for passages in parts)
 
-    def speaks(passage: Column) -> Column:
-        is_main = (F.position(passage, lowered) <= TITLE_CHARS) | (F.length(passage) >= MAIN_SHARE * F.length(lowered))
-        return passage.rlike(cues) & (~is_license_file | is_main)
+    def main_passages(n_chars: Column) -> Column:
+        def is_main(one: Column) -> Column:
+            return (F.length(one) >= MAIN_SHARE * n_chars) | (F.position(one, lowered) <= TITLE_CHARS)
 
-    lines, paragraphs = (F.filter(F.split(lowered, cut), speaks) for cut in ("\n", PARAGRAPH_BREAK))
-    header = F.when(is_license_file, lowered).otherwise(F.array_join(paragraphs, "\n"))
-    affirmed = F.transform(F.concat(lines, paragraphs, F.array(header)), lambda one: F.regexp_replace(one, DENIAL, ""))
+        return F.filter(F.concat(lines, paragraphs), is_main)
+
+    of_license_file = F.array_append(let(F.length(F.array_join(lines, "")), main_passages), lowered)
+    of_other_file = F.concat(lines, paragraphs, F.array(F.array_join(paragraphs, "\n")))
+    passages = F.when(is_license_file, of_license_file).otherwise(of_other_file)
+    affirmed = F.transform(passages, lambda one: F.regexp_replace(one, DENIAL, ""))
     return F.when(is_license_file | lowered.rlike(cues), F.array_distinct(affirmed))
 
 
