@@ -32,7 +32,7 @@ CHUNK = pa.schema(PLACE | {"excerpt": pa.string(), "low": pa.int64(), "high": pa
 FRAGMENT = pa.schema(PLACE | dict.fromkeys(["prefix", "closed", "suffix"], pa.binary()) | {"is_faithful": pa.bool_()})
 GROUP_SCHEMA = "doc_id bigint, group bigint, end bigint, a_ids array<int>, b_ids array<int>"
 STATISTICS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
-RUN_BYTES = 4 << 20
+RUN_BYTES = 2 << 20
 
 
 def _links(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -21,7 +21,7 @@ from tartan.llm.tokenizing import Encoded, Encoder, PieceCache, strings_between
 
 # Stands in a stream for bytes that one of the tokenizers does not spell out.
 MISMATCH = np.uint32(0xFFFFFFFF)
-MAX_CACHE_BYTES = 64 << 20
+MAX_CACHE_BYTES = 40 << 20
 SPACE_SIGN, LINE_FEED = "\N{LOWER ONE EIGHTH BLOCK}", 0x0A
 # Appended to a serialised SentencePiece model, this sets normalizer_spec.add_dummy_prefix to false.
 NO_DUMMY_PREFIX = b"\x1a\x02\x18\x00"
