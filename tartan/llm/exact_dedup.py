@@ -5,12 +5,14 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tartan.errors import StateConflict
 from tartan.frames import frame_of_rows
+from tartan.llm.bloom import BloomFilter
 from tartan.llm.corpus import scratch_tables, spread_join, text_or_empty
 from tartan.session import session_settings
-from tartan.storage import exists, stage
+from tartan.storage import exists, list_names, stage, write_table
 from tartan.streaming.base import DISK_STATE_SETTINGS
 
 STATE_SETTINGS = {
@@ -22,11 +24,14 @@ STATE_SETTINGS = {
 }
 SOURCE_SCHEMA = "doc_id bigint, text string"
 LOCATOR = "struct<file: string, row: bigint>"
+KEEPER = f"struct<doc_id: bigint, locator: {LOCATOR}>"
 SCHEMAS = {
-    "arrivals": f"doc_id bigint, digest string, locator {LOCATOR}, seen_at timestamp",
-    "groups": f"digest string, count bigint, keeper struct<doc_id: bigint, locator: {LOCATOR}>, content {LOCATOR}",
-    "checks": f"locator {LOCATOR}, other_text string",
+    "arrivals": f"doc_id bigint, digest string, locator {LOCATOR}, batch bigint",
+    "groups": f"digest string, count bigint, keeper {KEEPER}, content {LOCATOR}, batch bigint",
+    "collisions": f"digest string, locator {LOCATOR}, other_text string, batch bigint",
 }
+# Files are skipped by a hash of their name with this many values, which bounds what is fetched to skip them.
+FILE_SLOTS = 1 << 16
 
 
 def sha256(text: Column) -> Column:
@@ -53,6 +58,12 @@ def _group_totals() -> list[Column]:
     return [F.count("*").alias("count"), F.max(F.struct("doc_id", "locator")).alias("keeper")]
 
 
+def _newest(updates: DataFrame) -> DataFrame:
+    """The newest state of each digest. Counts only grow, so an update that was logged twice does no harm."""
+    newest = F.max(F.struct("count", "keeper", "content")).alias("state")
+    return updates.groupBy("digest").agg(newest).select("digest", "state.*")
+
+
 class ExactDeduplicator:
     """Finds the texts in the Parquet files under `source` that are identical after lower-casing A-Z.
 
@@ -60,8 +71,9 @@ class ExactDeduplicator:
     (file and row) of the first content seen. Texts never enter the state. A row whose digest is known is a *hit*;
     its bytes are compared with those at the locator, so a digest that collides never merges different texts.
 
-    Everything is kept in `folder`. A new instance on that folder carries on from there, and reads only new files and
-    those that hits point to. Source files must not change once they have been seen.
+    Files are taken in batches of about `batch_bytes`. A batch reads its own rows and the files that its hits point
+    to, and none of the logs of earlier batches. Everything is kept in `folder`, and a new instance on that folder
+    carries on from there, even after a failure in mid-batch. Source files must not change once they have been seen.
 
     A null text is empty. Of equal texts the largest doc_id stays; a null id is smaller than all others. Repeated
     rows count one by one, and only one of them stays. Columns other than doc_id and text are not read. A very
@@ -76,35 +88,30 @@ class ExactDeduplicator:
         digest: Callable[[Column], Column] = sha256,
         batch_bytes: int = 1 << 40,
     ):
+        if exists(spark, f"{folder}/arrivals/_spark_metadata"):
+            raise StateConflict(f"{folder} holds logs that are not kept by batch; start again in a new folder")
         self.spark, self.source, self.folder, self.digest, self.batch_bytes = spark, source, folder, digest, batch_bytes
 
     def catch_up(self) -> None:
-        """Take in the files that have not been seen yet, and check their hits."""
-        arrivals = self._stream(self.source, SOURCE_SCHEMA, recursiveFileLookup=True).select(
-            "doc_id",
-            self.digest(_normalised_text()).alias("digest"),
-            _locator(),
-            F.current_timestamp().alias("seen_at"),
-        )
-        self._drain(arrivals.writeStream.format("parquet").option("path", f"{self.folder}/arrivals"), "arrivals")
+        """Take in the files that have not been seen yet."""
+        self._intake().trigger(availableNow=True).start().awaitTermination()
 
-        first_seen = F.min(F.struct("seen_at", "locator"))["locator"].alias("content")
-        logged = self._stream(f"{self.folder}/arrivals", SCHEMAS["arrivals"])
-        updates = logged.groupBy("digest").agg(*_group_totals(), first_seen).writeStream.outputMode("update")
-        self._drain(updates.foreachBatch(lambda batch, _: self._append(batch, "groups")), "groups")
-        self._check_hits()
+    def follow(self, interval: str = "1 minute") -> StreamingQuery:
+        """Look for new files at every `interval`, until the returned query is stopped."""
+        return self._intake().trigger(processingTime=interval).start()
 
     def decisions(self) -> DataFrame:
-        """As of the last `catch_up`, one row per row seen: doc_id, keep_id, group_size, kept and digest."""
+        """As of the last finished batch, one row per row seen: doc_id, keep_id, group_size, kept and digest."""
+        last = max(map(int, list_names(self.spark, f"{self.folder}/collisions")), default=-1)
+        arrivals, updates, collisions = (self._read(log).where(F.col("batch") <= last) for log in SCHEMAS)
         # A variant is empty for the content that a digest was first seen with, and else holds the colliding text.
-        collisions = self._read("checks").where("other_text IS NOT NULL")
         variant = F.coalesce(F.concat(F.lit("="), "other_text"), F.lit("")).alias("variant")
-        rows = self._read("arrivals").join(collisions, "locator", "left").select("doc_id", "digest", "locator", variant)
-        disputed = self._read("arrivals").join(collisions, "locator", "left_semi").select("digest").distinct()
-        settled = self._groups().join(disputed, "digest", "left_anti").withColumn("variant", F.lit("")).drop("content")
+        rows = arrivals.join(collisions, ["digest", "locator"], "left").select("doc_id", "digest", "locator", variant)
+        disputed = collisions.select("digest").distinct()
+        settled = _newest(updates).join(disputed, "digest", "left_anti").withColumn("variant", F.lit(""))
         split = rows.join(disputed, "digest", "left_semi").groupBy("digest", "variant").agg(*_group_totals())
-        groups = stage(settled.unionByName(split), "equal-texts")
-        return spread_join(rows, groups, ["digest", "variant"], counts=groups).select(
+        groups = stage(settled.drop("content").unionByName(split), "equal-texts")
+        return spread_join(rows, groups.hint("merge"), ["digest", "variant"], counts=groups).select(
             "doc_id",
             F.col("keeper.doc_id").alias("keep_id"),
             F.col("count").alias("group_size"),
@@ -112,52 +119,78 @@ class ExactDeduplicator:
             "digest",
         )
 
-    def _groups(self) -> DataFrame:
-        """The newest state of each digest. Counts only grow, so an update that was logged twice does no harm."""
-        newest = F.max(F.struct("count", "keeper", "content")).alias("state")
-        return self._read("groups").groupBy("digest").agg(newest).select("digest", "state.*")
+    def _intake(self) -> DataStreamWriter:
+        rows = self._stream(self.source, SOURCE_SCHEMA, maxBytesPerTrigger=self.batch_bytes)
+        writer = rows.select("doc_id", self.digest(_normalised_text()).alias("digest"), _locator()).writeStream
+        return writer.foreachBatch(self._take_in).option("checkpointLocation", f"{self.folder}/checkpoints/arrivals")
+
+    def _take_in(self, arrivals: DataFrame, batch: int) -> None:
+        """Each step may be repeated. The log of collisions comes last, and so marks the batch as finished."""
+        self._log_once(arrivals, "arrivals", batch)
+        self._update_state(batch)
+        self._check_hits(batch)
+
+    def _update_state(self, batch: int) -> None:
+        """Feed the logged arrivals to the keyed state, and log the states that they changed."""
 
-    def _check_hits(self) -> None:
-        """Compare each hit that has no verdict yet with its digest's content, and log its text if they differ."""
+        def log(updates: DataFrame, _: int) -> None:
+            updates.withColumn("batch", F.lit(batch).cast("long")).write.parquet(path, mode="append")
+
+        path = f"{self.folder}/groups/{batch}"
+        first_seen = F.min(F.struct("batch", "locator"))["locator"].alias("content")
+        logged = self._stream(f"{self.folder}/arrivals", SCHEMAS["arrivals"])
+        writer = logged.groupBy("digest").agg(*_group_totals(), first_seen).writeStream.outputMode("update")
+        writer = writer.foreachBatch(log).trigger(availableNow=True)
+        with session_settings(self.spark, STATE_SETTINGS):
+            query = writer.start(checkpointLocation=f"{self.folder}/checkpoints/groups")
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def _check_hits(self, batch: int) -> None:
+        """Compare each hit of the batch with its digest's content, and log its text if they differ."""
+        # Locators and copies compress so well that, without hints, Spark would take them for small and broadcast them.
         with scratch_tables(self.spark, "hits") as scratch:
-            shared = scratch.stage(self._groups().where("count > 1").drop("keeper"), "shared")
-            unchecked = self._read("arrivals").join(self._read("checks"), "locator", "left_anti")
-            hits = spread_join(unchecked.select("digest", "locator"), shared, ["digest"], counts=shared)
-            hits = scratch.stage(hits.where("locator != content").select("locator", "content"), "hits")
+            shared = scratch.stage(_newest(self._read("groups", batch).where("count > 1")).drop("keeper"), "shared")
+            hits = spread_join(self._read("arrivals", batch), shared.hint("merge"), ["digest"])
+            hits = scratch.stage(hits.where("locator != content").select("digest", "locator", "content"), "hits")
             wanted = hits.select(F.explode(F.array("locator", "content")).alias("locator")).distinct()
-            texts = scratch.stage(self._texts_at(wanted), "texts")
+            texts = scratch.stage(self._texts_at(scratch.stage(wanted, "wanted")), "texts").hint("merge")
             compared = spread_join(
                 hits.join(texts, "locator"),
                 texts.toDF("content", "stored_text"),
                 ["content"],
                 counts=hits.groupBy("content").count(),
             )
-            self._append(compared.select("locator", F.nullif("text", "stored_text").alias("other_text")), "checks")
+            differing = compared.where("text != stored_text").selectExpr("digest", "locator", "text AS other_text")
+            self._log_once(differing, "collisions", batch)
 
     def _texts_at(self, locators: DataFrame) -> DataFrame:
-        # These names are a subset of the source's listing, which Spark holds in the same process anyway.
-        files = [row.file for row in locators.select("locator.file").distinct().collect()]
+        """Files without a locator are skipped, and most rows without one are dropped before any text moves."""
+
+        def slot(file: Column) -> Column:
+            return F.pmod(F.hash(file), F.lit(FILE_SLOTS))
+
+        flags = bytearray(FILE_SLOTS)
+        for (used,) in locators.select(slot(F.col("locator.file"))).distinct().collect():
+            flags[used] = 1
         source = self.spark.read.schema(SOURCE_SCHEMA).parquet(self.source, recursiveFileLookup=True)
-        rows = source.where(_file_name().isin(files)).select(_locator(), "text")
-        # Locators compress so well that Spark would take them for small, and broadcast them.
+        source = source.where(F.substring(F.lit(bytes(flags)), slot(_file_name()) + 1, 1) == b"\x01")
+        rows = BloomFilter(locators, "locator").possible(source.select(_locator(), "text"))
         return rows.join(locators.hint("shuffle_hash"), "locator", "left_semi").withColumn("text", _normalised_text())
 
     def _stream(self, path: str, schema: str, **options) -> DataFrame:
         # A file counts as new however old its timestamp is.
-        limits = {"maxBytesPerTrigger": self.batch_bytes, "maxFileAge": "36500d"}
-        return self.spark.readStream.schema(schema).options(**limits, **options).parquet(path)
-
-    def _drain(self, writer: DataStreamWriter, name: str) -> None:
-        writer = writer.trigger(availableNow=True).option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
-        with session_settings(self.spark, STATE_SETTINGS):
-            query = writer.start()
-        query.awaitTermination()
+        reader = self.spark.readStream.schema(schema).options(maxFileAge="36500d", **options)
+        return reader.parquet(path, recursiveFileLookup=True)
 
-    def _append(self, frame: DataFrame, name: str) -> None:
-        frame.write.mode("append").parquet(f"{self.folder}/{name}")
+    def _log_once(self, frame: DataFrame, log: str, batch: int) -> None:
+        if not exists(self.spark, path := f"{self.folder}/{log}/{batch}"):
+            write_table(frame.withColumn("batch", F.lit(batch).cast("long")), path)
 
-    def _read(self, name: str) -> DataFrame:
-        path = f"{self.folder}/{name}"
+    def _read(self, log: str, batch: int | None = None) -> DataFrame:
+        path = f"{self.folder}/{log}" if batch is None else f"{self.folder}/{log}/{batch}"
         if not exists(self.spark, path):
-            return frame_of_rows(self.spark, SCHEMAS[name], [])
-        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+            return frame_of_rows(self.spark, SCHEMAS[log], [])
+        return self.spark.read.schema(SCHEMAS[log]).parquet(path, recursiveFileLookup=True)

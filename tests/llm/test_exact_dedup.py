@@ -4,13 +4,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tartan.llm import queries
 from tartan.llm.exact_dedup import ExactDeduplicator, sha256
 from tests.comparison import assert_rows
 from tests.llm.brute_force import ASCII_LOWER
-from tests.llm.samples import assert_matches_statement, documents, odd_rows
+from tests.llm.samples import assert_matches_statement, documents, odd_rows, stored_rows
 
 
 def expected_decisions(rows) -> list[tuple]:
@@ -52,5 +53,53 @@ def test_a_folder_without_files_has_no_decisions(spark, tmp_path):
     assert job.decisions().collect() == []
 
 
-def test_query_matches_its_statement(spark, larger_dir):
-    assert_matches_statement(queries.exact_duplicates(spark, larger_dir), queries.EXACT_DUPLICATES_SQL, larger_dir)
+def test_an_empty_table_has_no_decisions(spark, tmp_path):
+    pq.write_table(documents(spark, []).toArrow(), tmp_path / "documents.parquet")
+    assert queries.exact_duplicates(spark, str(tmp_path)).collect() == []
+
+
+def test_a_batch_reads_neither_earlier_logs_nor_files_without_hits(spark, tmp_path):
+    (source := tmp_path / "in").mkdir()
+    files = {"hit": [(1, "one"), (2, "two")], "quiet": [(3, "three"), (4, "THREE")], "late": [(5, "One"), (6, "six")]}
+    job = ExactDeduplicator(spark, str(source), f"{tmp_path}/state")
+    for name in ("hit", "quiet"):
+        pq.write_table(documents(spark, files[name]).toArrow(), source / name)
+    job.catch_up()
+
+    saved = {path: path.read_bytes() for path in [source / "quiet", *tmp_path.glob("state/*/0/*.parquet")]}
+    for path, content in saved.items():
+        # Damage that is made up for the test: reading any of these files now fails.
+        path.write_bytes(bytes(len(content)))
+    pq.write_table(documents(spark, files["late"]).toArrow(), source / "late")
+    job.catch_up()
+    for path, content in saved.items():
+        path.write_bytes(content)
+    assert len(saved) > 3
+    assert_rows(job.decisions().drop("digest"), expected_decisions(sum(files.values(), [])))
+
+
+def test_a_batch_that_failed_stays_unseen_until_a_follower_finishes_it(spark, tmp_path, monkeypatch):
+    def fail(*_):
+        raise OSError("a failure that is made up for the test")
+
+    (source := tmp_path / "in").mkdir()
+    rows = [(1, "ab"), (2, "AB"), (3, "cd")]
+    pq.write_table(documents(spark, rows).toArrow(), source / "first")
+    job = ExactDeduplicator(spark, str(source), f"{tmp_path}/state", parity_of_length)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(job, "_check_hits", fail)
+        job.catch_up()
+    assert job.decisions().collect() == []
+
+    follower = job.follow("1 second")
+    try:
+        follower.processAllAvailable()
+        assert_rows(job.decisions().drop("digest"), expected_decisions(rows))
+    finally:
+        follower.stop()
+
+
+def test_query_matches_its_statement_and_brute_force(spark, larger_dir):
+    found = queries.exact_duplicates(spark, larger_dir)
+    assert_matches_statement(found, queries.EXACT_DUPLICATES_SQL, larger_dir)
+    assert_rows(found.drop("text_sha256"), expected_decisions(stored_rows(larger_dir)))
