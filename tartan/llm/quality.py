@@ -13,6 +13,7 @@ from tartan.errors import InvalidSettings
 from tartan.llm.corpus import Shipped, texts_of
 from tartan.llm.ordinal import SparseRows, fit_cumulative_link, sigmoid
 from tartan.llm.text import hash_tokens, is_alphanumeric, is_blank, is_new, owners, runs_of, text_bytes
+from tartan.storage import read_json, write_json
 
 FEATURE_BITS = 20
 N_FEATURES = 1 << FEATURE_BITS
@@ -87,6 +88,19 @@ class QualityModel:
         scores = np.concatenate([hashed_features(texts[run]).times(self.weights) for run in runs_of(texts)])
         return -np.diff(sigmoid(scores[:, None] - self.thresholds), prepend=1.0, append=0.0)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as one document, without the weights that are zero."""
+        used = np.flatnonzero(self.weights)
+        arrays = {**vars(self), "features": used, "weights": self.weights[used]}
+        write_json(spark, path, {name: values.tolist() for name, values in arrays.items()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """The model that `save` stored, which grades a corpus that has no ratings of its own."""
+        saved, weights = read_json(spark, path), np.zeros(N_FEATURES, dtype=np.float32)
+        weights[saved["features"]] = saved["weights"]
+        return cls(np.array(saved["grades"]), np.array(saved["thresholds"]), weights)
+
     def _grading(self, spark: SparkSession, min_grade: float, min_probability: float) -> Column:
         kind = "struct<expected_grade: double, tail_probability: double, kept: boolean>"
         if not len(self.grades):

@@ -8,7 +8,7 @@ import pytest
 from tartan.frames import frame_of_rows
 from tartan.llm import queries
 from tartan.llm.ordinal import SparseRows, fit_cumulative_link, penalised_loss
-from tartan.llm.quality import train_quality_model
+from tartan.llm.quality import QualityModel, train_quality_model
 from tests.llm.samples import documents, odd_rows, prose, stored_rows
 
 RATINGS = "doc_id bigint, grade double"
@@ -75,7 +75,18 @@ def test_odd_rows_and_ratings_and_a_sample_that_ignores_partitioning(spark):
 
 
 @pytest.mark.parametrize("ratings, expected", [([], (1, None, None, True)), ([(1, 2.0)], (1, 2.0, 0.0, False))])
-def test_no_grade_or_a_single_one(spark, ratings, expected):
+def test_no_grade_or_a_single_one(spark, tmp_path, ratings, expected):
     table = documents(spark, [(1, "text")])
     model = train_quality_model(table, frame_of_rows(spark, RATINGS, ratings))
     assert [tuple(row) for row in model.score(table, min_grade=3).collect()] == [expected]
+    model.save(spark, path := f"{tmp_path}/model.json")
+    assert QualityModel.load(spark, path).score(table, min_grade=3).collect() == [expected]
+
+
+def test_a_saved_model_grades_alike_without_ratings(spark, sample_dir, tmp_path):
+    table = queries.read_table(spark, sample_dir, "documents")
+    model = train_quality_model(table, queries.graded_labels(queries.read_table(spark, sample_dir, "labels")))
+    model.save(spark, path := f"{tmp_path}/model.json")
+    loaded = QualityModel.load(spark, path)
+    assert model.weights.any() and all(map(np.array_equal, vars(model).values(), vars(loaded).values()))
+    assert loaded.score(table, queries.CLEAN).collect() == model.score(table, queries.CLEAN).collect()
