@@ -13,6 +13,7 @@ from tartan.llm.digests import id_list_digests, stream_digest
 from tartan.llm.exact_dedup import ExactDeduplicator
 from tartan.llm.jaccard_join import near_duplicate_groups
 from tartan.llm.language_id import train_language_identifier
+from tartan.llm.licenses import scan_licenses
 from tartan.llm.line_dedup import remove_repeated_lines
 from tartan.llm.mixing import mix_sources
 from tartan.llm.packing import pack_documents
@@ -29,6 +30,7 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
     "labels": "doc_id bigint, quality int, toxic int",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
+    "files": "doc_id bigint, repo string, path string, text string",
 }
 
 
@@ -37,6 +39,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def file_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that each row of the folder's table of source `files` states or inherits."""
+    return scan_licenses(read_table(spark, data_dir, "files"))
+
+
 def _checksums(documents: pa.RecordBatch) -> pa.RecordBatch:
     sums = [zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in documents["ids"]]
     counted = documents.append_column("n_tokens", pc.list_value_length(documents["ids"]).cast(pa.int64()))

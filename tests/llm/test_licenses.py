@@ -1,15 +1,18 @@
 """Notices are matched by TF-IDF cosine, and files inherit from the nearest licence file. All files are made up."""
 
 import math
+import random
 import re
 import textwrap
 from collections import Counter
 from itertools import pairwise
+from pathlib import PurePosixPath
 
 import pytest
 
 from tartan.frames import frame_of_rows
 from tartan.llm import license_templates as wording
+from tartan.llm import queries
 from tartan.llm.licenses import scan_licenses
 from tests.comparison import assert_rows
 from tests.llm.samples import documents, edited, prose
@@ -120,3 +123,19 @@ def test_templates_without_a_cue_match_by_the_cosine_of_brute_force(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert scan_licenses(documents(spark, [], FILES)).collect() == []
+
+
+def test_query_inherits_as_a_walk_up_each_path_does(spark, tmp_path):
+    draw, texts = random.Random(0), {"MIT": MIT_FILE, "BSD-2-Clause": BSD_FILE.format(""), "NOASSERTION": "Ask first."}
+    places = [(draw.choice("rst"), PurePosixPath(*draw.choices("abc", k=draw.randrange(5)))) for _ in range(300)]
+    stated = {place: draw.choice(list(texts)) for place in places[:20]}
+    rows, expected = [], []
+    for (repo, folder), name in stated.items():
+        rows.append((None, repo, str(folder / "LICENSE"), texts[name]))
+        expected.append((None, name, str(folder / "LICENSE")))
+    for key, (repo, folder) in enumerate(places):
+        rows.append((key, repo, str(folder / f"{key}.c"), prose(key, 20)))
+        above = [(stated[repo, up], str(up / "LICENSE")) for up in (folder, *folder.parents) if (repo, up) in stated]
+        expected.append((key, *next(iter(above), (None, None))))
+    frame_of_rows(spark, FILES, rows).write.parquet(f"{tmp_path}/files.parquet")
+    assert_rows(queries.file_licenses(spark, str(tmp_path)).select("doc_id", "license", "stated_in"), expected)
