@@ -19,14 +19,20 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 
 class CsvFolderCounts(StreamJob):
-    """Assigns the rows of each new CSV file, and appends the file's cluster counts and its rejected lines."""
+    """Assigns the rows of each new CSV file, and appends the file's cluster counts and its rejected lines.
+
+    One task must unpack a whole gzip or zstd file. For a folder of such `compressed` files, that task only numbers
+    the lines and deals them out, so that every core parses and assigns. The setting changes no result.
+    """
 
     COUNTS_SCHEMA = "file_path string, file_name string, row_cluster int, n_rows bigint, squared_error double"
     QUARANTINE_SCHEMA = "file_path string, file_name string, line_no bigint, raw_text string, reason string"
 
-    def __init__(self, spark: SparkSession, folder: str, model: BlockModel, has_class: bool = True):
+    def __init__(
+        self, spark: SparkSession, folder: str, model: BlockModel, has_class: bool = True, compressed: bool = False
+    ):
         super().__init__(spark, folder, model)
-        self._has_class = has_class
+        self._has_class, self._compressed = has_class, compressed
         self._counts = NumberedParts(spark, f"{folder}/counts", self.COUNTS_SCHEMA)
         self._quarantine = NumberedParts(spark, f"{folder}/quarantine", self.QUARANTINE_SCHEMA)
 
@@ -45,7 +51,8 @@ class CsvFolderCounts(StreamJob):
         return parse_csv(lines, self.model.width, self._has_class, has_header=False)
 
     def _count_files(self, lines: DataFrame, batch_no: int) -> None:
-        with numbered_lines(lines, self._parse) as parsed:
+        spread, crowded = (lines.limit(0), lines) if self._compressed else (lines, None)
+        with numbered_lines(spread, self._parse, crowded) as parsed:
             data = parsed.where(IS_DATA)
             self._quarantine.write(batch_no, rejected_lines(data))
             counts = (

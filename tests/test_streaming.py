@@ -1,5 +1,6 @@
 """Streaming jobs under restarts, replayed batches, repeats and late messages. The messages are made up."""
 
+import gzip
 import os
 from datetime import date, datetime
 from pathlib import Path
@@ -7,9 +8,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tartan.errors import StateConflict
 from tartan.frames import frame_of_rows
+from tartan.operators.assignment import score_rows
 from tartan.session import session_settings
 from tartan.sources.feed import FEED_SCHEMA, read_feed
 from tartan.sources.keyed_table import NumberedParts
@@ -131,6 +134,22 @@ def test_a_large_csv_file_is_counted_in_its_splits_without_shuffling_lines(spark
     assert_rows(job.quarantine().select("line_no", "reason"), [(3001, "wrong_width")])
 
 
+def test_a_compressed_csv_file_is_assigned_by_several_tasks(spark, folder, tmp_path, monkeypatch):
+    def counting(rows, model):
+        task_rows.extend(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
+        return score_rows(rows, model)
+
+    task_rows, job = [], CsvFolderCounts(spark, folder, FITTED_MODEL, compressed=True)
+    monkeypatch.setattr("tartan.streaming.csv_folder.score_rows", counting)
+    (tmp_path / "drop").mkdir()
+    (tmp_path / "drop" / "a.csv.gz").write_bytes(gzip.compress(b"1,9,2,8,0\n" * 6000 + b"made-up junk\n"))
+    (tmp_path / "drop" / "b.csv").write_text("a,b,c,d,class\n6,4,7,5,1\n")
+    job.catch_up(watch_folder(spark, f"{tmp_path}/drop"))
+    assert 0 < max(task_rows) < 3000
+    assert_rows(job.counts().drop("file_path"), [("a.csv.gz", 0, 5999, 5999.0), ("b.csv", 1, 1, 1.5)])
+    assert_rows(job.quarantine().select("line_no", "reason"), [(6001, "wrong_width")])
+
+
 def test_each_day_is_trained_once_on_all_of_its_rows(spark, folder, deliver):
     matrix = np.random.default_rng(0).normal(np.tile(FOUR_ROWS, (6, 1)))
     days = np.repeat([1, 2, 5], 8)
