@@ -7,11 +7,13 @@
 4. *Verify.* What is left is decided on the shingles themselves.
 
 No step loses a link. For groups, each text is first tried against one pivot, and texts that joined the same pivot are
-never compared. A large group of near copies then costs one comparison per member.
+never compared. A large group of near copies then costs one comparison per member. Bloom filters of ids keep the
+texts that the screen has cleared out of every shuffle.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from tartan.llm.bloom import BloomFilter
 from tartan.llm.components import connected_components, relabel
 from tartan.llm.corpus import Scratch, one_row_per_key, row_key, scratch_tables, spare_name, spread_join, texts_of
 from tartan.llm.parity_sketch import Similarity, bit_sketch, hamming_distances
@@ -151,7 +154,8 @@ class _Candidates:
 
         first = F.min(F.struct(F.col("row_key.doc_id").isNull().alias("nameless"), "row_key", "node")).alias("first")
         classes = scratch.stage(_screen(rows).groupBy("digest").agg(first, F.count("*").alias("count")), "passed")
-        classes = one_row_per_key(texts, classes.select("*", "first.row_key", "first.node"), "row_key")
+        suspects = BloomFilter(classes.select("first.row_key.doc_id"), "doc_id").possible(texts)
+        classes = one_row_per_key(suspects, classes.select("*", "first.row_key", "first.node"), "row_key")
         classes = scratch.stage(classes.drop("row_key", "doc_id"), "classes")
 
         sketches = classes.select("node", _sketches(similarity, whole=True)).select("node", "sketches.*")
@@ -185,20 +189,22 @@ class _Candidates:
         """Those rows of `pairs` whose two `nodes` link, with their `jaccard` index."""
         similarity = self.similarity
 
-        def overlap(first: bytes, second: bytes) -> list[int]:
-            one, other = similarity.shingles(first), similarity.shingles(second)
+        def overlap(one: set, other: set) -> list[int]:
             n_common = len(one & other)
             return [n_common, len(one) + len(other) - n_common]
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # Pairs come sorted by their second node, whose set is then always among the last three.
+            shingles = lru_cache(maxsize=3)(similarity.shingles)
             for batch in batches:
-                common, union = np.array([overlap(*texts.as_py()) for texts in batch["texts"]]).T
+                common, union = np.array([overlap(*map(shingles, texts.as_py())) for texts in batch["texts"]]).T
                 measured = batch.drop_columns("texts").append_column("jaccard", pa.array(common / union))
                 yield measured.filter(100 * common >= similarity.percent * union)
 
         pairs = self.scratch.stage(pairs, "pairs")
         ends = spread_join(pairs.withColumn("node", F.explode("nodes")), self.classes.select("node", "text"), ["node"])
         both = ends.groupBy(pairs.columns).agg(F.collect_list(F.col("text").cast("binary")).alias("texts"))
+        both = both.sortWithinPartitions(F.col("nodes")[1])
         return both.mapInArrow(measure, pairs.withColumn("jaccard", F.lit(None).cast("double")).schema)
 
 
@@ -240,10 +246,16 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The first row of each of the `near_duplicate_groups`, with all its columns."""
-    key = spare_name(documents, "key")
-    firsts = near_duplicate_groups(documents, similarity).where("is_first").select(F.col("row_key").alias(key))
-    return one_row_per_key(documents.withColumn(key, row_key()), firsts, key, "left_semi").drop(key)
+    """The first row of each of the `near_duplicate_groups`, with all its columns.
+
+    Only rows whose id may be that of a row to drop are shuffled. The others stay in the task that reads them.
+    """
+    key, groups = spare_name(documents, "key"), near_duplicate_groups(documents, similarity)
+    dropped = BloomFilter(groups.where("NOT is_first").select(F.col("doc_id").alias(key)), key)
+    by_id = documents.withColumn(key, F.col("doc_id").cast("long"))
+    firsts = groups.where("is_first").select(F.col("row_key").alias(key)).hint("merge")
+    cleared = one_row_per_key(dropped.possible(by_id).withColumn(key, row_key()), firsts, key, "left_semi")
+    return dropped.absent(by_id).drop(key).union(cleared.drop(key))
 
 
 def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:

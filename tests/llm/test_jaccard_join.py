@@ -94,6 +94,20 @@ def test_a_large_group_is_cut_to_one_row_without_comparing_its_pairs(spark, monk
     assert_rows(kept.select("doc_id", "text"), [(1, base), (None, "alone")])
 
 
+def test_texts_without_a_near_copy_stay_out_of_the_joins(spark, monkeypatch):
+    def counting(rows, *others, plain=jaccard_join.one_row_per_key):
+        joined.append(rows.count())
+        return plain(rows, *others)
+
+    joined, clean = [], [(seed, prose(seed, 40)) for seed in range(100, 1100)]
+    monkeypatch.setattr(jaccard_join, "one_row_per_key", counting)
+    copies = [(5000, clean[0][1].upper().replace("SS", "ß").replace("É", "é")), (101, clean[0][1] + " more")]
+    expected = Counter(clean + odd_rows()) - Counter([(8, prose(2, 60)), (None, prose(1, 60))])
+    kept = drop_near_duplicates(documents(spark, clean + copies + odd_rows()))
+    assert_rows(kept.select("doc_id", "text"), list(expected.elements()))
+    assert len(joined) == 2 and sum(joined) < 100
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
