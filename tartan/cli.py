@@ -110,7 +110,8 @@ def _apply(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Keep cluster counts for the CSV files that appear in a folder."""
-    job = CsvFolderCounts(spark, args.output, load_model(spark, args.model).require_width(args.width), args.has_class)
+    model = load_model(spark, args.model).require_width(args.width)
+    job = CsvFolderCounts(spark, args.output, model, args.has_class, args.compressed)
     job.start(watch_folder(spark, args.input), args.interval).awaitTermination()
     return job.counts().selectExpr("count(DISTINCT file_path) AS n_files", "sum(n_rows) AS n_rows").first().asDict()
 
@@ -224,6 +225,7 @@ def _parser() -> argparse.ArgumentParser:
     blocks.add_argument("--step-order", choices=STEP_ORDERS, help="overrides the method's order of steps")
     grid.add_argument("--grid", type=int, nargs=2, default=(10, 10), metavar=("ROWS", "COLS"), help="size of the map")
     watching.add_argument("--interval", help="keep watching, every '1 minute' for example; otherwise catch up and stop")
+    watching.add_argument("--compressed", action="store_true", help="spread the lines of each file over all cores")
     seeded, counts, sized, scaled, released, segments = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     pair = {"type": int, "nargs": 2, "default": DEFAULT_SHAPE}
     seeded.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the random start (%(default)s)")

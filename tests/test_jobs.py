@@ -73,6 +73,7 @@ def test_csv_files_are_validated_loaded_trained_on_and_assigned(spark, run, csv_
     with_model = "--width=4", f"--model={tmp_path}/model"
     assert run("assign", tmp_path / "matrix", tmp_path / "scores", *with_model) == {"n_rows": 4}
     assert run("watch", csv_folder, tmp_path / "watched", *with_model) == {"n_files": 2, "n_rows": 4}
+    assert run("watch", csv_folder, tmp_path / "spread", *with_model, "--compressed") == {"n_files": 2, "n_rows": 4}
 
 
 def test_a_stored_matrix_is_reorganized_with_the_width_taken_from_the_data(spark, run, csv_folder, tmp_path):
