@@ -7,11 +7,11 @@ from itertools import count, groupby
 from operator import itemgetter
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tartan.session import session_settings
-from tartan.storage import scratch_folder
+from tartan.storage import scratch_folder, stage
 
 BLANKS = " \t\n\x0b\x0c\r"
 # A stored table never needs the shuffles that made it again, so their files go at once.
@@ -138,6 +138,29 @@ def spread_join(
     return spread.join(repeated, [*keys, salt], how).drop(salt)
 
 
+def with_row_numbers(rows: DataFrame, key: str, order: list[str], name: str) -> DataFrame:
+    """`rows` with their numbers from 1 in each `key`'s `order`, as column `name`, and no task left holding a hot key.
+
+    A key with more than half a task's share of all rows is sorted in ranges, each of which goes on from the count of
+    those before it. There are at most two such keys per shuffle partition. Ties are numbered in any order.
+    """
+    counts, row_number = rows.groupBy(key).count(), F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    if not (share := _exceeded_share(counts)):
+        return rows.withColumn(name, row_number.cast("long"))
+    hot = counts.where(F.col("count") > share).select(F.xxhash64(key))
+    is_hot = F.xxhash64(key).isin([hashed for (hashed,) in hot.collect()])
+    place, run, shift = (spare_name(rows, stem) for stem in ("place", "run", "shift"))
+    # A stored number tells equal rows apart, so that they too can be cut into ranges.
+    apart = stage(rows.where(is_hot).withColumn(place, F.monotonically_increasing_id()), "hot-rows")
+    ranged = apart.repartitionByRange(shuffle_partitions(rows.sparkSession), key, *order, place)
+    places = {place: F.monotonically_increasing_id(), run: F.struct(key, F.spark_partition_id().alias(run))}
+    ranged = stage(ranged.sortWithinPartitions(key, *order, place).withColumns(places), "sorted-rows")
+    n_so_far = F.sum(F.count("*")).over(Window.partitionBy(F.col(run)[key]).orderBy(run))
+    shifts = ranged.groupBy(run).agg((n_so_far - F.max(place)).alias(shift))
+    numbered = ranged.join(shifts, run).withColumn(name, F.col(place) + F.col(shift)).drop(place, run, shift)
+    return rows.where(~is_hot).withColumn(name, row_number.cast("long")).unionByName(numbered)
+
+
 def has_hot_id(rows: DataFrame) -> bool:
     """Whether one doc_id, or null, has too many rows for a task. If not, no row key has, and no text was read."""
     return _exceeded_share(rows.groupBy("doc_id").count()) is not None

@@ -1,11 +1,12 @@
-"""Scratch tables, and the join that splits hot keys."""
+"""Scratch tables, and the join and the numbering that split hot keys."""
 
 from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from tartan.llm.corpus import scratch_tables, spread_join
+from tartan.llm.corpus import scratch_tables, spread_join, with_row_numbers
 from tartan.session import session_settings
+from tests.comparison import assert_rows
 
 
 def test_a_hot_key_is_spread_over_tasks_and_no_row_is_lost(spark):
@@ -18,6 +19,16 @@ def test_a_hot_key_is_spread_over_tasks_and_no_row_is_lost(spark):
     assert ((joined.value == -joined.key) == (joined.key % 2 == 0)).all()
 
 
+def test_hot_keys_with_equal_rows_are_numbered_in_many_tasks_as_a_window_would(spark):
+    key, value = "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id DIV 30 END", "IF(id % 2 = 0, NULL, id % 101)"
+    rows = spark.range(12_000).selectExpr(f"{key} AS key", f"{value} AS value", "'clash' AS _place_0")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        numbered = with_row_numbers(rows, "key", ["value"], "number")
+        assert numbered.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 4000
+    expected = rows.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY value)")
+    assert_rows(numbered, list(map(tuple, expected.collect())))
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_the_block_ends(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     with scratch_tables(spark, "passing") as scratch:
