@@ -7,6 +7,10 @@ most shards, however long it is. Each shard is packed into a double array, and t
 Sorted shards have only *upper* nodes in common: those on the prefix that the last path of one shares with the first
 of the next. A shard sees those two neighbouring paths, and so knows which of its nodes an earlier shard counts and
 which go on in a later one. All its figures for upper nodes can then simply be added to those of other shards.
+
+No task holds a long conversation. Its path is cut into *legs* of a fixed length, each of which starts with the id of
+its *top*, the node that it hangs from. A full leg ends at its *foot*, which is the top of the next, even an empty one.
+Each foot is given the totals of all that hangs from it, so two passes do for conversations of any length.
 """
 
 import hashlib
@@ -22,14 +26,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tartan.errors import InvalidSettings
-from tartan.llm.corpus import Scratch, scratch_tables, shuffle_partitions
-from tartan.llm.double_array import FREE, DoubleArray
+from tartan.llm.corpus import Scratch, scratch_tables, shuffle_partitions, with_row_numbers
+from tartan.llm.double_array import DoubleArray
 from tartan.llm.text import offsets_of, owners, text_bytes
 from tartan.storage import stage
 
 DIGEST_BYTES = 16
+ROOT_ID = hashlib.sha256().digest()[:DIGEST_BYTES]
+# The ids of nodes below this depth depend on it, so it is not a setting.
+LEG_TURNS = 1024
 BEFORE, INSIDE, AFTER = -1, 0, 1
-TOTALS = ("n_convs", "n_ends", "n_children", "n_leaves", "saved_size")
+SUBTREE_TOTALS = ("n_leaves", "saved_size")
+TOTALS = ("n_convs", "n_ends", "n_children", *SUBTREE_TOTALS)
 SHARD_SCHEMA = (
     "shard bigint, node_id binary, parent_id binary, depth bigint, conv_id bigint, parent_conv_id bigint, size bigint, "
     f"{', '.join(f'{name} bigint' for name in TOTALS)}, is_upper boolean, has_upper_parent boolean"
@@ -52,40 +60,81 @@ class PrefixTrie:
 
     def node_turns(self) -> DataFrame:
         """The nodes but the root, with the `role` and `text` of their last turn: the corpus, each opening once."""
-        depth = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "digest")).cast("long")
-        return self.nodes.join(self.turns.select("conv_id", depth.alias("depth"), "role", "text"), ["conv_id", "depth"])
+        numbered = with_row_numbers(self.turns, "conv_id", ["turn", "digest"], "depth")
+        return self.nodes.join(numbered.select("conv_id", "depth", "role", "text"), ["conv_id", "depth"])
 
 
 def _digest(value: Column) -> Column:
     return F.substring(F.unhex(F.sha2(value, 256)), 1, DIGEST_BYTES)
 
 
-def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
-    """Each conv_id's `path`, and the `sizes` of its turns."""
-    steps = turns.select("conv_id", F.struct("turn", "digest", "size").alias("step"))
+def _id_below(top: bytes, way_digest: bytes) -> bytes:
+    """The id of the node that is reached from `top` by the part of a leg that has this digest."""
+    return hashlib.sha256(top + way_digest[:DIGEST_BYTES]).digest()[:DIGEST_BYTES]
+
+
+def _next_tops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For full legs in the order of each conversation, the id of their foot, as `top`."""
+    top = ROOT_ID
+    for batch in batches:
+        feet = []
+        for leg, digest in zip(batch["leg"].to_pylist(), batch["digest"].to_pylist()):
+            top = _id_below(top if leg else ROOT_ID, digest)
+            feet.append(top)
+        yield batch.drop_columns("digest").append_column("top", pa.array(feet, pa.binary()))
+
+
+def _legs(turns: DataFrame, conversations: DataFrame | None, scratch: Scratch) -> DataFrame:
+    """Each conv_id's legs, from `leg` 0: the `top`, the `path` on from there, and the `sizes` of its turns."""
+    steps = scratch.stage(turns.select("conv_id", "turn", "digest", "size"), "steps")
+    steps = with_row_numbers(steps, "conv_id", ["turn", "digest"], "depth").selectExpr(
+        "conv_id", f"(depth - 1) DIV {LEG_TURNS} AS leg", "struct(depth, digest, size) AS step"
+    )
     if conversations is not None:
-        listed = conversations.select(F.col("conv_id").cast("long")).dropna()
+        listed = conversations.selectExpr("bigint(conv_id) AS conv_id", "0L AS leg").dropna().distinct()
         steps = steps.unionByName(listed, allowMissingColumns=True)
-    gathered = steps.groupBy("conv_id").agg(F.sort_array(F.collect_list("step")).alias("steps"))
+    gathered = steps.groupBy("conv_id", "leg").agg(F.sort_array(F.collect_list("step")).alias("steps"))
     path = F.unhex(F.array_join(F.transform("steps.digest", F.hex), ""))
-    return gathered.select("conv_id", path.alias("path"), F.col("steps.size").alias("sizes"))
+    legs = stage(gathered.select("conv_id", "leg", path.alias("path"), F.col("steps.size").alias("sizes")), "trie-legs")
+
+    first = legs.where("leg = 0").withColumn("top", F.lit(ROOT_ID))
+    full = legs.where(F.size("sizes") == LEG_TURNS).select("conv_id", "leg", _digest(F.col("path")).alias("digest"))
+    if full.isEmpty():
+        return first
+    chains = full.repartition("conv_id").sortWithinPartitions("conv_id", "leg")
+    tops = stage(chains.mapInArrow(_next_tops, "conv_id bigint, leg bigint, top binary"), "trie-tops")
+    later = tops.withColumn("leg", F.col("leg") + 1).join(legs.where("leg > 0"), ["conv_id", "leg"], "left")
+    filled = {"path": F.coalesce("path", F.lit(b"")), "sizes": F.coalesce("sizes", F.array())}
+    return first.unionByName(later.withColumns(filled))
+
+
+def _endings(legs: DataFrame) -> DataFrame:
+    """The node_id at which each conv_id ends, in its one leg that is not full."""
+    below = _digest(F.concat("top", _digest(F.col("path"))))
+    node_id = F.when(F.size("sizes") == 0, F.col("top")).otherwise(below)
+    return legs.where(F.size("sizes") < LEG_TURNS).select("conv_id", node_id.alias("node_id"))
 
 
 def _number_shards(batches: Iterator[pa.RecordBatch], shard_turns: int) -> Iterator[pa.RecordBatch]:
     """Add a `shard` that rises with the task's number, and inside a task after every `shard_turns` turns."""
     first, n_before = TaskContext.get().partitionId() << 32, 0
     for batch in batches:
-        # The root counts as a turn, so that a path without any takes room too.
-        starts = n_before + offsets_of(batch["sizes"].value_lengths().to_numpy() + 1)
+        starts = n_before + offsets_of(batch["sizes"].value_lengths().to_numpy())
         yield batch.append_column("shard", pa.array(first + starts[:-1] // shard_turns))
         n_before = starts[-1]
 
 
-def _shards(paths: DataFrame, shard_turns: int, scratch: Scratch) -> DataFrame:
-    """The distinct paths by `shard`, and for each shard the paths next to it, which `side` tells apart."""
-    distinct = paths.groupBy("path", "sizes").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"))
+def _shards(legs: DataFrame, shard_turns: int, scratch: Scratch) -> DataFrame:
+    """The distinct paths, each led by its top, by `shard`; and the paths next to each shard, on either `side`."""
+    led = legs.withColumns({"path": F.concat("top", "path"), "sizes": F.array_prepend("sizes", 0)})
+    distinct = led.groupBy("path", "sizes", (F.col("leg") * LEG_TURNS).alias("top_depth")).agg(
+        F.min("conv_id").alias("conv_id"),
+        F.count("*").alias("n_convs"),
+        F.count_if(F.size("sizes") <= LEG_TURNS).alias("n_ends"),
+        *(F.sum(name).alias(name) for name in SUBTREE_TOTALS),
+    )
     ordered = distinct.repartitionByRange("path").sortWithinPartitions("path")
-    schema = "path binary, sizes array<bigint>, conv_id bigint, n_convs bigint, shard bigint"
+    schema = f"{distinct.schema.toDDL()}, shard bigint"
     inside = scratch.stage(ordered.mapInArrow(partial(_number_shards, shard_turns=shard_turns), schema), "shards")
     ends = inside.groupBy("shard").agg(F.min("path").alias("first"), F.max("path").alias("last"))
     around = ends.selectExpr("shard", "lag(last) OVER (ORDER BY shard) AS a", "lead(first) OVER (ORDER BY shard) AS b")
@@ -94,13 +143,14 @@ def _shards(paths: DataFrame, shard_turns: int, scratch: Scratch) -> DataFrame:
 
 
 def _node_ids(paths: list[bytes], offsets: np.ndarray, visited: np.ndarray, n_slots: int) -> pa.Array:
-    """By slot, the digest of the part of a path that leads there."""
-    ids, visited = [hashlib.sha256().digest()[:DIGEST_BYTES], *[None] * (n_slots - 1)], visited.tolist()
+    """By slot, the id of the node there. Slot 0 only joins the tops, and has none."""
+    ids, visited = [None] * n_slots, visited.tolist()
     for path, first in zip(paths, offsets.tolist()):
-        running = hashlib.sha256()
-        for position, start in enumerate(range(0, len(path), DIGEST_BYTES), first):
-            running.update(path[start : start + DIGEST_BYTES])
-            ids[visited[position]] = ids[visited[position]] or running.digest()[:DIGEST_BYTES]
+        top, way = path[:DIGEST_BYTES], hashlib.sha256()
+        ids[visited[first]] = top
+        for position, start in enumerate(range(DIGEST_BYTES, len(path), DIGEST_BYTES), first + 1):
+            way.update(path[start : start + DIGEST_BYTES])
+            ids[visited[position]] = ids[visited[position]] or _id_below(top, way.digest())
     return pa.array(ids, pa.binary())
 
 
@@ -120,27 +170,28 @@ def _shard_nodes(rows: pa.Table) -> pa.Table:
     trie = DoubleArray(codes, offsets)
     visited, n_slots = trie.walk(codes, offsets), len(trie.check)
     n_members, smallest = inside["n_convs"].to_numpy(), inside["conv_id"].to_numpy()
-    depths, sizes, n_convs, n_ends = np.zeros((4, n_slots), dtype=np.int64)
-    conv_ids = np.full(n_slots, smallest.max())
-    depths[visited], sizes[visited] = step_depths, inside["sizes"].flatten()
-    n_convs[0], conv_ids[0] = n_members.sum(), smallest.min()
+    levels, depths, sizes, n_convs, n_ends = np.zeros((5, n_slots), dtype=np.int64)
+    conv_ids, ends = np.full(n_slots, smallest.max()), visited[offsets[1:] - 1]
+    levels[visited], sizes[visited], n_ends[ends] = step_depths, inside["sizes"].flatten(), inside["n_ends"]
+    depths[visited] = inside["top_depth"].to_numpy()[path_of] + step_depths - 1
     np.add.at(n_convs, visited, n_members[path_of])
     np.minimum.at(conv_ids, visited, smallest[path_of])
-    np.add.at(n_ends, np.append(0, visited)[offsets[1:] * (np.diff(offsets) > 0)], n_members)
 
     def shared_with(side: int, own: int) -> np.ndarray:
         is_shared = np.zeros(n_slots, dtype=bool)
         for neighbour in rows["path"].filter(sides == side).to_pylist():
             n_common = len(os.path.commonprefix([neighbour, paths[own]])) // DIGEST_BYTES
-            is_shared[0] = is_shared[visited[offsets[own] : offsets[own] + n_common]] = True
+            is_shared[visited[offsets[own] : offsets[own] + n_common]] = True
         return is_shared
 
     counted_before, goes_on = shared_with(BEFORE, 0), shared_with(AFTER, len(paths) - 1)
     nodes, is_upper = np.flatnonzero(n_convs), counted_before | goes_on
     parents = trie.check[nodes]
     is_leaf = (n_convs > 0) & (n_ends == n_convs) & ~goes_on
-    subtree = trie.subtree_sums(np.column_stack([is_leaf, (n_convs - 1 + counted_before) * sizes]), depths)[nodes]
-    node_ids, parent_places = _node_ids(paths, offsets, visited, n_slots), pa.array(parents, mask=parents == FREE)
+    own_totals = np.column_stack([is_leaf, (n_convs - 1 + counted_before) * sizes])
+    own_totals[ends] += np.column_stack([inside[name] for name in SUBTREE_TOTALS])
+    subtree = trie.subtree_sums(own_totals, levels)[nodes]
+    node_ids, parent_places = _node_ids(paths, offsets, visited, n_slots), pa.array(parents, mask=parents == 0)
     return pa.table(
         {
             "shard": pa.repeat(rows["shard"][0], len(nodes)),
@@ -152,11 +203,11 @@ def _shard_nodes(rows: pa.Table) -> pa.Table:
             "size": sizes[nodes],
             "n_convs": n_convs[nodes],
             "n_ends": n_ends[nodes],
-            "n_children": np.bincount(parents[(parents != FREE) & ~counted_before[nodes]], minlength=n_slots)[nodes],
+            "n_children": np.bincount(parents[~counted_before[nodes]], minlength=n_slots)[nodes],
             "n_leaves": subtree[:, 0],
             "saved_size": subtree[:, 1],
             "is_upper": is_upper[nodes],
-            "has_upper_parent": (parents != FREE) & is_upper[parents],
+            "has_upper_parent": is_upper[parents],
         }
     )
 
@@ -172,21 +223,52 @@ def _merged(parts: DataFrame) -> DataFrame:
     )
     parents = upper_parts.selectExpr(
         "shard", "node_id AS parent_id", "min(conv_id) OVER (PARTITION BY node_id) AS parent_conv_id"
-    )
+    ).distinct()
     children = lower.where("has_upper_parent").select(upper.columns).union(upper)
     told = children.join(parents.hint("shuffle_hash"), ["shard", "parent_id"], "left")
     columns = ["node_id", "parent_id", "depth", "conv_id", "parent_conv_id", "size", *TOTALS]
     return lower.where("NOT has_upper_parent").select(columns).union(told.select(columns))
 
 
+def _shard_parts(legs: DataFrame, shard_turns: int, scratch: Scratch) -> DataFrame:
+    """Every shard's nodes. The legs come with the subtree totals that hang from their feet."""
+    shards = _shards(legs, shard_turns, scratch).repartition(shuffle_partitions(legs.sparkSession), "shard")
+    return shards.groupBy("shard").applyInArrow(_shard_nodes, SHARD_SCHEMA)
+
+
+def _with_totals_below(legs: DataFrame, shard_turns: int, scratch: Scratch) -> DataFrame:
+    """Give each full leg its conversation's part of the subtree totals that hang from its foot.
+
+    The nodes of the legs under one top are credited to its smallest member. The members of a foot then have credit
+    for every node below it exactly once, in their later legs.
+    """
+    later = _merged(scratch.stage(_shard_parts(legs.where("leg > 0"), shard_turns, scratch), "later-nodes"))
+    tops = later.where("parent_id IS NULL")
+    credit = tops.selectExpr("conv_id", f"depth DIV {LEG_TURNS} - 1 AS leg", *SUBTREE_TOTALS)
+    is_full, leg = F.size("sizes") == LEG_TURNS, ["conv_id", "leg"]
+    full, from_last = legs.where(is_full).drop(*SUBTREE_TOTALS), Window.partitionBy("conv_id").orderBy(F.desc("leg"))
+    credited = full.select(leg).join(credit, leg, "left").fillna(0)
+    below = credited.withColumns({name: F.sum(name).over(from_last) for name in SUBTREE_TOTALS})
+    return legs.where(~is_full).unionByName(full.join(scratch.stage(below, "totals-below"), leg))
+
+
+def _spliced(nodes: DataFrame) -> DataFrame:
+    """Make one node of each foot and the top that goes on from it, which knows its children and who ends there."""
+    is_joint = F.expr(f"depth > 0 AND depth % {LEG_TURNS} = 0")
+    tops = nodes.where(is_joint & F.isnull("parent_id")).select("node_id", "n_ends", "n_children")
+    feet = nodes.where(is_joint & F.isnotnull("parent_id")).drop("n_ends", "n_children")
+    return nodes.where(~is_joint).unionByName(feet.join(tops, "node_id"))
+
+
 def build_prefix_trie(
     turns: DataFrame, conversations: DataFrame | None = None, size: Column | None = None, shard_turns: int = 65_536
 ) -> PrefixTrie:
     """The trie of `turns` (conv_id, turn, role, text). `conversations` may list conv_ids, to add those without turns.
 
     Turns are equal if role and text are. `size` is an expression of those two, by default the text's code points.
-    Texts are never shuffled, however long. A task holds `shard_turns` turns and one more conversation at a time, at a
-    few hundred bytes a turn; that setting changes no result. Copies of a conversation are counted before the sort.
+    Texts are never shuffled, however long. A task holds `shard_turns` turns and one more leg at a time, at a few
+    hundred bytes a turn; that setting changes no result. Copies of a conversation are counted before the sort, and
+    of a very long one only a digest per leg streams through a single task.
 
     A null role or text is empty, a null turn comes first, and a row without a conv_id is left out. Repeated rows are
     separate turns, and turns of one number follow the order of their digests. Other columns are ignored. Without any
@@ -199,8 +281,10 @@ def build_prefix_trie(
     turns = turns.select(F.col("conv_id").cast("long"), "turn", *filled).where("conv_id IS NOT NULL")
     size = F.coalesce((F.length("text") if size is None else size).cast("long"), F.lit(0))
     turns = turns.withColumns({"digest": _digest(F.expr("octet_length(role) || ':' || role || text")), "size": size})
-    paths = stage(_paths(turns, conversations), "trie-paths")
     with scratch_tables(spark, "prefix-trie") as scratch:
-        shards = _shards(paths, shard_turns, scratch).repartition(shuffle_partitions(spark), "shard").groupBy("shard")
-        parts = stage(shards.applyInArrow(_shard_nodes, SHARD_SCHEMA), "trie-nodes")
-    return PrefixTrie(_merged(parts), paths.select("conv_id", _digest(F.col("path")).alias("node_id")), turns)
+        legs = _legs(turns, conversations, scratch)
+        weighted = legs.withColumns(dict.fromkeys(SUBTREE_TOTALS, F.lit(0).cast("long")))
+        if has_joints := not legs.where("leg > 0").isEmpty():
+            weighted = _with_totals_below(weighted, shard_turns, scratch)
+        nodes = _merged(stage(_shard_parts(weighted, shard_turns, scratch), "trie-nodes"))
+    return PrefixTrie(_spliced(nodes) if has_joints else nodes, _endings(legs), turns)

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tartan.frames import frame_of_rows
-from tartan.llm import digests, queries
+from tartan.llm import digests, prefix_trie, queries
 from tartan.llm.double_array import FREE, DoubleArray
 from tartan.llm.prefix_trie import build_prefix_trie
 from tartan.llm.text import offsets_of
@@ -58,6 +58,31 @@ def test_nodes_do_not_depend_on_where_shards_are_cut(spark, shard_turns, monkeyp
     assert_rows(queries.trie_report(trie), brute.trie_nodes(conversations))
 
 
+@pytest.mark.parametrize(("leg_turns", "shard_turns"), [(1, 40), (3, 1), (4, 10_000)])
+def test_nodes_do_not_depend_on_where_conversations_are_cut(spark, leg_turns, shard_turns, monkeypatch):
+    monkeypatch.setattr(prefix_trie, "LEG_TURNS", leg_turns)
+    draw, choices = random.Random(leg_turns), [("user", "hi"), ("bot", "hello")]
+    conversations = {key: draw.choices(choices, [8, 1], k=draw.randrange(14)) for key in range(-20, 100)}
+    listed = frame_of_rows(spark, "conv_id bigint", [(key,) for key in conversations])
+    trie = build_prefix_trie(frame_of_rows(spark, TURNS, turn_rows(conversations)), listed, shard_turns=shard_turns)
+    assert_rows(queries.trie_report(trie), brute.trie_nodes(conversations))
+
+
+def test_one_conversation_with_most_turns_is_spread_over_shards(spark):
+    n_long, n_shared = 30_000, 2 * prefix_trie.LEG_TURNS
+    turns = spark.range(n_long + n_shared).selectExpr(f"id DIV {n_long} AS conv_id", f"id % {n_long} AS turn")
+    trie = build_prefix_trie(turns.selectExpr("*", "string(turn) AS role", "'abc' AS text"), shard_turns=1000)
+    parts = spark.read.parquet(*trie.nodes.inputFiles())
+    assert parts.groupBy("shard").count().agg(F.max("count")).first()[0] <= 1000 + prefix_trie.LEG_TURNS
+    expected = [
+        (depth, 1 + (depth <= n_shared), int(depth < n_long), 1, 3 * max(0, n_shared + 1 - max(depth, 1)))
+        for depth in range(n_long + 1)
+    ]
+    assert_rows(trie.nodes.select("depth", "n_convs", "n_children", "n_leaves", "saved_size"), expected)
+    ends = trie.endings.join(trie.nodes.drop("conv_id"), "node_id")
+    assert_rows(ends.select("conv_id", "depth", "n_ends"), [(0, n_long, 1), (1, n_shared, 1)])
+
+
 def test_odd_rows_have_their_stated_places(spark):
     long_text, chain = prose(0, 200_000), [("user", str(number % 3)) for number in range(1500)]
     rows = [(1, 5, None, None), (1, None, "a", "b"), (2, 0, "a", "b"), (2, 9, "", ""), (None, 0, "lost", "turn")]
