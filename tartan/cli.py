@@ -13,16 +13,17 @@ from tartan.errors import TartanError
 from tartan.functions.batches import TIE_TOLERANCE
 from tartan.operators.matrix import matrix_width
 from tartan.plans.csv_jobs import apply_model_to_csv, cocluster_csv, load_csv
+from tartan.plans.indexed_maps import index_map
 from tartan.plans.labeled_jobs import export_labeled, train_and_export_labeled
 from tartan.plans.matrix_jobs import cocluster_matrix
 from tartan.plans.releases import Releases, release_model
-from tartan.plans.scoring import store_assignments, store_reorganized
+from tartan.plans.scoring import store_assignments, store_placements, store_reorganized
 from tartan.plans.segments import segment_map
 from tartan.plans.standardized import cocluster_standardized, score_unscaled
 from tartan.plans.text_blocks import cocluster_texts
 from tartan.session import create_session
 from tartan.sources.delimited import SEMICOLONS_OR_SPACES, common_width, validate_csv
-from tartan.sources.model_store import load_map, load_model, save_model
+from tartan.sources.model_store import load_map, load_map_or_index, load_model, save_model
 from tartan.storage import read_json, write_table
 from tartan.streaming.csv_folder import CsvFolderCounts, watch_folder
 from tartan.training.coclustering import BlockFit
@@ -189,6 +190,18 @@ def _segment(spark: SparkSession, args: argparse.Namespace) -> dict:
     return read_json(spark, f"{args.output}/report.json")
 
 
+def _index_map(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Index a large saved map for rows like those of a Parquet matrix, and prove its recall on all of them."""
+    rows, unit_map = spark.read.parquet(args.input), load_map(spark, args.model)
+    return index_map(rows, unit_map, args.output, args.recall, args.seed, args.width)
+
+
+def _place(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Store the unit of every row of a Parquet matrix, by a saved map or by the folder that index-map wrote."""
+    store_placements(spark.read.parquet(args.input), args.width, load_map_or_index(spark, args.model), args.output)
+    return read_json(spark, f"{args.output}/report.json")
+
+
 def _train_map(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Train a self-organizing map on labelled text files, and export every row with its unit as JSON."""
     start = load_map(spark, args.start) if args.start else tuple(args.grid)
@@ -239,6 +252,8 @@ def _parser() -> argparse.ArgumentParser:
     released.add_argument("--start", required=True, help="folder of the saved model to train from")
     released.add_argument("--live", help="folder of the model in use, needed until the output has a version")
     segments.add_argument("--segments", type=int, default=10, help="number of segments (%(default)s)")
+    recall = argparse.ArgumentParser(add_help=False)
+    recall.add_argument("--recall", type=float, default=0.99, help="share of rows to place exactly (%(default)s)")
 
     parser = argparse.ArgumentParser(prog="tartan", description="Co-cluster large numeric tables on Spark.")
     parser.add_argument("--master", help="Spark master; by default the one given to spark-submit, or local")
@@ -259,6 +274,8 @@ def _parser() -> argparse.ArgumentParser:
         ("release", _release, [width, released]),
         ("assign-released", _assign_released, [model]),
         ("segment", _segment, [width, model, segments]),
+        ("index-map", _index_map, [width, model, recall, seeded]),
+        ("place", _place, [width, model]),
         ("train-map", _train_map, [width, text, grid, training, seeded]),
         ("export", _export, [model, text]),
     ):

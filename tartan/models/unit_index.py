@@ -29,6 +29,11 @@ class UnitIndex:
     def __repr__(self) -> str:
         return f"UnitIndex({len(self.cells)} cells over {self.unit_map})"
 
+    def require_width(self, width: int) -> "UnitIndex":
+        """Return the index, or refuse it if its map was made for another width."""
+        self.unit_map.require_width(width)
+        return self
+
     def search(self, rows: DenseRows) -> np.ndarray:
         """Each row's unit number."""
         [cells] = rank_centres(rows, self.cells)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tartan.functions.batches import TIE_TOLERANCE
 from tartan.functions.vectors import is_complete
-from tartan.models import BlockModel, UnitMap
-from tartan.operators.assignment import assign_units, assign_with_runner_up, score_rows
+from tartan.models import BlockModel, UnitIndex, UnitMap
+from tartan.operators.assignment import assign_units, assign_units_by_index, assign_with_runner_up, score_rows
 from tartan.operators.matrix import UsageCounter
 from tartan.operators.ordering import positions_from_slots, reorganized_slots
 from tartan.operators.sparse import SparseLog
@@ -42,10 +42,11 @@ def store_assignments(rows: DataFrame, width: int, model: BlockModel, output: st
     return _deliver(assigned.select(*columns), counter, output)
 
 
-def store_placements(rows: DataFrame, width: int, unit_map: UnitMap, output: str) -> DataFrame:
-    """Every complete row's nearest unit, its grid place and its distance."""
+def store_placements(rows: DataFrame, width: int, units: UnitMap | UnitIndex, output: str) -> DataFrame:
+    """Every complete row's nearest unit, or the one that an index finds, with its grid place and its distance."""
     usable, counter = _counted(rows, width)
-    placed = assign_units(usable, unit_map.require_width(width))
+    assign = assign_units_by_index if isinstance(units, UnitIndex) else assign_units
+    placed = assign(usable, units.require_width(width))
     return _deliver(placed.select("row_id", "unit_id", "grid_row", "grid_col", "sq_dist"), counter, output)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tartan.errors import InvalidModel, StateConflict
 from tartan.frames import collect_at_most
-from tartan.models import BlockModel, Model, UnitMap
+from tartan.models import BlockModel, Model, UnitIndex, UnitMap
 from tartan.storage import exists, read_json, write_json
 
 MODEL_FILE = "model.json"
@@ -25,17 +25,18 @@ def has_model(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{MODEL_FILE}")
 
 
-def load_with_details(spark: SparkSession, folder: str, kind: type = BlockModel) -> tuple[Model, dict]:
-    """The model of this `kind` in `folder`, and the details saved with it."""
+def load_with_details(spark: SparkSession, folder: str, kind: type = BlockModel, *others: type) -> tuple[Model, dict]:
+    """The model in `folder`, which must be of this `kind` or one of the `others`, and the details saved with it."""
     if not has_model(spark, folder):
         raise InvalidModel(f"no model is saved in {folder}")
     try:
         document = read_json(spark, f"{folder}/{MODEL_FILE}")
     except ValueError as error:
         raise InvalidModel(f"the model in {folder} is incomplete") from error
-    if document.get("kind") != kind.__name__:
-        raise InvalidModel(f"{folder} holds a {document.get('kind')}, not a {kind.__name__}")
-    return kind(**document["model"]), document["details"]
+    kinds = {allowed.__name__: allowed for allowed in (kind, *others)}
+    if document.get("kind") not in kinds:
+        raise InvalidModel(f"{folder} holds a {document.get('kind')}, not a {' or '.join(kinds)}")
+    return kinds[document["kind"]](**document["model"]), document["details"]
 
 
 def load_model(spark: SparkSession, folder: str) -> BlockModel:
@@ -48,6 +49,11 @@ def load_map(spark: SparkSession, folder: str) -> UnitMap:
     return load_with_details(spark, folder, UnitMap)[0]
 
 
+def load_map_or_index(spark: SparkSession, folder: str) -> UnitMap | UnitIndex:
+    """The map saved in `folder`, or the index with the map inside it."""
+    return load_with_details(spark, folder, UnitMap, UnitIndex)[0]
+
+
 def pin_model(spark: SparkSession, folder: str, model: BlockModel, settings: dict | None = None) -> None:
     """Record the model and settings that some stored state is built with, and refuse others from then on."""
     if not has_model(spark, folder):

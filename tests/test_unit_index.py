@@ -1,17 +1,27 @@
 """The index finds the nearest unit for nearly all rows, from short lists."""
 
+from collections import Counter
+from datetime import timedelta
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tartan.errors import InvalidModel, InvalidSettings, TooFewRows, WidthMismatch
 from tartan.functions.batches import DenseRows
 from tartan.models import UnitIndex, UnitMap
 from tartan.operators.assignment import assign_units_by_index
+from tartan.operators.index_recall import index_recall
+from tartan.plans import indexed_maps
+from tartan.queries.maps import weekly_index_recall
 from tartan.sources.model_store import load_with_details, save_model
 from tartan.training.indexing import fit_unit_index, index_from_sample
 from tests import brute_force as brute
 from tests.comparison import assert_rows
 from tests.small import SQUARE_MAP, matrix_frame
 
+FIRST_UNIT_ONLY = UnitIndex(SQUARE_MAP, [[0.0, 0.0]], [100.0], [[0]])
+
 
 @pytest.fixture(scope="module")
 def clustered() -> tuple[np.ndarray, UnitIndex]:
@@ -47,3 +57,49 @@ def test_samples_that_are_empty_tiny_or_all_alike_give_a_sound_index(spark, n_co
     index = fit_unit_index(matrix_frame(spark, [[2.0, 2.0]] * n_copies + [None]), SQUARE_MAP)
     placed = assign_units_by_index(matrix_frame(spark, [[2.0, 2.0], [0.0, 1.0], None]), index)
     assert_rows(placed.select("row_id", "unit_id", "sq_dist"), [(0, 3, 0.0), (1, 0, 1.0)])
+
+
+def test_recall_counts_nearest_and_nearly_closest_units_by_group(spark):
+    rows = matrix_frame(spark, [[0.0, 0.0], [1.0, 1.0], [0.0, 0.0], [1.0, 1.1], None, [2.0, 2.0]])
+    found = index_recall(rows, FIRST_UNIT_ONLY, features=F.col("row_id") % 2)
+    assert_rows(found, [(0, 2, 2, 2, 1.0, None), (1, 3, 1, 2, 1 / 3, (0.4 + 8) / (2 + 1.81))])
+
+
+def test_a_saved_index_has_its_audited_recall_and_places_a_table_from_its_folder(spark, run, clustered, tmp_path):
+    rows, unit_map = clustered[0], clustered[1].unit_map
+    matrix_frame(spark, [*rows.tolist(), None]).write.parquet(f"{tmp_path}/in")
+    save_model(spark, f"{tmp_path}/map", unit_map)
+    audit = run("index-map", tmp_path / "in", tmp_path / "index", f"--model={tmp_path}/map", "--recall=0.95")
+    assert (audit["n_rows"], audit["n_left_out"]) == (len(rows), 1) and audit["recall"] >= 0.95
+    nearest = brute.distances(rows, unit_map.points).argmin(axis=1)
+    for model, n_nearest in (("map", len(rows)), ("index", audit["n_nearest"])):
+        counts = run("place", tmp_path / "in", tmp_path / "out", f"--model={tmp_path}/{model}")
+        placed = spark.read.parquet(f"{tmp_path}/out/table").collect()
+        assert counts == {"n_used": len(rows), "n_left_out": 1}
+        assert sum(row.unit_id == nearest[row.row_id] for row in placed) == n_nearest
+
+
+def test_an_index_that_falls_short_is_fitted_again_and_never_replaces_a_good_one(spark, tmp_path, monkeypatch):
+    rows, folder = matrix_frame(spark, [[0.0, 0.0], [2.0, 2.0]]), str(tmp_path)
+    fits = iter([FIRST_UNIT_ONLY, fit_unit_index(rows, SQUARE_MAP)])
+    monkeypatch.setattr(indexed_maps, "fit_unit_index", lambda *_: next(fits, FIRST_UNIT_ONLY))
+    audit = indexed_maps.index_map(rows, SQUARE_MAP, folder)
+    with pytest.raises(InvalidModel, match="only 0.5"):
+        indexed_maps.index_map(rows, SQUARE_MAP, folder)
+    assert audit["recall"] == 1 and load_with_details(spark, folder, UnitIndex)[1] == audit
+
+
+@pytest.mark.parametrize(
+    ("options", "error"),
+    [({"width": 3}, WidthMismatch), ({"width": 2}, TooFewRows), ({"width": 2, "recall": 1.5}, InvalidSettings)],
+)
+def test_unsuitable_input_is_refused(spark, tmp_path, options, error):
+    with pytest.raises(error):
+        indexed_maps.index_map(matrix_frame(spark, [None]), SQUARE_MAP, str(tmp_path), **options)
+
+
+def test_every_week_is_audited_and_keeps_the_recall(spark, sample_dir):
+    days = [row["measured_at"] and row["measured_at"].date() for row in brute.observations(sample_dir)[0]]
+    weeks = weekly_index_recall(spark, sample_dir).collect()
+    assert {row.week: row.n_rows for row in weeks} == Counter(day and day - timedelta(day.weekday()) for day in days)
+    assert all(0.9 * row.n_rows <= row.n_nearest <= row.n_near <= row.n_rows for row in weeks if row.n_rows >= 50)
