@@ -6,9 +6,10 @@
 3. *Hamming filter.* Cells are cut into tiles of bounded size, whose pairs are ruled out by their bit sketches.
 4. *Verify.* What is left is decided on the shingles themselves.
 
-No step loses a link. For groups, each text is first tried against one pivot, and texts that joined the same pivot are
-never compared. A large group of near copies then costs one comparison per member. Bloom filters of ids keep the
-texts that the screen has cleared out of every shuffle.
+No step loses a link. For groups, each text is first tried against two pivots, and texts that joined the same pivot are
+never compared. A large group of near copies then costs a comparison or two per member. The groups are then united in
+passes that verify only each text's closest partners, until no text has more. Bloom filters of ids keep the texts that
+the screen has cleared out of every shuffle.
 """
 
 from collections.abc import Iterator
@@ -30,7 +31,10 @@ from tartan.storage import stage
 
 # One side of a tile has about this many texts, or fewer if their sketches would take more than so many bytes.
 TILE_ROWS, TILE_BYTES = 512, 4 << 20
+# The first pass that unites groups verifies this many partners of a text, and each later one as many times more.
+PARTNERS = 8
 CELL = ["pivot", "band"]
+PAIRS_SCHEMA = "nodes array<bigint>, labels array<bigint>, distance bigint"
 BAND_SKETCH = pa.struct(
     {"band": pa.int32(), "segments": pa.list_(pa.int64()), "spare": pa.int64(), "bits": pa.binary()}
 )
@@ -72,7 +76,8 @@ def _cell_members(sketches: DataFrame, scratch: Scratch) -> DataFrame:
     """node, its cells, and the `reach` of their pivots. Any two texts that link have a cell in common.
 
     Each text drops its `spare` most frequent segments, so that boilerplate joins nothing. As all follow the same
-    order, linked texts keep a common one. A text's reach is the total frequency of the segments that it keeps.
+    order, linked texts keep a common one. A text's reach is the total frequency of the segments that it keeps, and
+    its `votes` for a cell are those of them that lead there.
     """
     held = sketches.select("node", "band", "spare", F.explode("segments").alias("segment"))
     shared = scratch.stage(held.groupBy("segment").count().where("count > 1"), "shared-segments")
@@ -85,7 +90,8 @@ def _cell_members(sketches: DataFrame, scratch: Scratch) -> DataFrame:
     buckets = keys.groupBy("segment").agg(F.max(F.struct("reach", "node")).alias("top"), F.count("*").alias("count"))
     buckets = scratch.stage(buckets.where("count > 1"), "buckets")
     members = spread_join(keys.drop("reach"), buckets, ["segment"], counts=buckets)
-    return members.selectExpr("node", "band", "top.node AS pivot", "top.reach").distinct()
+    votes = F.count("*").alias("votes")
+    return members.groupBy("node", "band", F.col("top.node").alias("pivot"), "top.reach").agg(votes)
 
 
 def _open_cells(members: DataFrame, scratch: Scratch) -> DataFrame:
@@ -124,7 +130,7 @@ def _tiles(members: DataFrame, sketches: DataFrame, scratch: Scratch) -> DataFra
     if not (crowded := cells.where(F.col("work") > TILE_ROWS**2 / 2)).isEmpty():
         members = scratch.stage(_merge_crowded(members, crowded, scratch), "merged-members")
         cells = _open_cells(members, scratch)
-    rows = spread_join(members.drop("reach"), cells.drop("work"), CELL, counts=cells)
+    rows = spread_join(members.drop("reach", "votes"), cells.drop("work"), CELL, counts=cells)
     rows = rows.join(sketches.select("node", "band", "n_shingles", "bits"), ["node", "band"])
     block_rows = F.greatest(F.lit(1), F.least(F.lit(TILE_ROWS), TILE_BYTES / F.length("bits")))
     n_main, n_other = (F.ceil(F.expr(count) / block_rows) for count in ("main.count", "count - main.count"))
@@ -163,8 +169,11 @@ class _Candidates:
         members = scratch.stage(_cell_members(sketches, scratch), "members")
         return cls(similarity, scratch, rows.drop("bands"), classes, sketches, members)
 
-    def close_pairs(self, labelled_members: DataFrame) -> DataFrame:
-        """The pairs of `nodes` with different `labels` that share a cell and pass the Hamming filter."""
+    def close_pairs(self, labelled_members: DataFrame, n_partners: int | None = None) -> DataFrame:
+        """The pairs of `nodes` with different `labels` that share a cell and pass the Hamming filter.
+
+        With `n_partners`, each second node has only so many of its pairs, numbered by `rank` from the closest.
+        """
         similarity = self.similarity
 
         def compare_tile(tile: pa.Table) -> pa.Table:
@@ -173,17 +182,25 @@ class _Candidates:
                 tile[name].to_numpy() for name in ("node", "label", "n_shingles", "block", "partner")
             )
             bits = text_bytes(tile["bits"].chunk(0))[0].view(np.uint64).reshape(len(tile), -1)
-            pairs = []
+            pairs, pair_distances = [], []
             for row in range(1, len(tile)):
                 others = np.flatnonzero((blocks[:row] == partners[row]) & (labels[:row] != labels[row]))
-                close = similarity.may_link(hamming_distances(bits[row], bits[others]), sizes[row] + sizes[others])
+                distances = hamming_distances(bits[row], bits[others])
+                close = np.flatnonzero(similarity.may_link(distances, sizes[row] + sizes[others]))
+                close = close[np.argsort(distances[close], kind="stable")[:n_partners]]
                 pairs += [[other, row] for other in others[close].tolist()]
+                pair_distances += distances[close].tolist()
             columns = [pa.array([values[pair] for pair in pairs], pa.list_(pa.int64())) for values in (nodes, labels)]
-            return pa.table(columns, names=["nodes", "labels"])
+            return pa.table([*columns, pa.array(pair_distances, pa.int64())], names=["nodes", "labels", "distance"])
 
         tiles = _tiles(labelled_members, self.sketches, self.scratch)
         tiles = tiles.withColumn("tile", F.sort_array(F.array("block", "partner"))).groupBy(*CELL, "tile")
-        return tiles.applyInArrow(compare_tile, "nodes array<bigint>, labels array<bigint>").distinct()
+        meetings = tiles.applyInArrow(compare_tile, PAIRS_SCHEMA)
+        pairs = meetings.groupBy("nodes", "labels").agg(F.min("distance").alias("distance"))
+        if n_partners is None:
+            return pairs
+        rank = F.expr("row_number() OVER (PARTITION BY nodes[1] ORDER BY distance, nodes[0])")
+        return pairs.withColumn("rank", rank).where(F.col("rank") <= n_partners)
 
     def links_among(self, pairs: DataFrame) -> DataFrame:
         """Those rows of `pairs` whose two `nodes` link, with their `jaccard` index."""
@@ -208,6 +225,40 @@ class _Candidates:
         return both.mapInArrow(measure, pairs.withColumn("jaccard", F.lit(None).cast("double")).schema)
 
 
+def _stars(found: _Candidates) -> DataFrame:
+    """The classes, each with the `label` of a pivot that it links with, or else its own node.
+
+    A text prefers its most central pivot, which keeps a large group under one label. That may be the pivot of
+    another group with the same boilerplate, so it also tries the one for which it has most votes in its highest band.
+    """
+    orders = (F.struct("reach", "pivot"), F.struct("band", "votes", "reach", "pivot"))
+    choices = F.array_distinct(F.array(*(F.max(order)["pivot"] for order in orders))).alias("choices")
+    tries = found.members.groupBy("node").agg(choices).selectExpr("node", "posexplode(choices) AS (choice, pivot)")
+    links = found.links_among(tries.where("node != pivot").selectExpr("array(node, pivot) AS nodes", "choice"))
+    joined = links.groupBy(F.expr("nodes[0] AS node")).agg(F.expr("min_by(nodes[1], choice) AS label"))
+    stars = found.classes.drop("text").join(joined, "node", "left")
+    return found.scratch.stage(stars.withColumn("label", F.coalesce("label", "node")), "stars")
+
+
+def _united(found: _Candidates, classes: DataFrame) -> DataFrame:
+    """The labelled `classes` with one label for all that links reach.
+
+    One link between two groups settles all their other pairs, so a pass verifies only a few pairs of each text. The
+    last pass is one in which no text had as many as it was allowed: it has verified every pair that was still open.
+    """
+    scratch, n_partners = found.scratch, PARTNERS
+    while True:
+        members = found.members.join(classes.select("node", "label"), "node")
+        pairs = scratch.stage(found.close_pairs(members, n_partners), "close-pairs")
+        if pairs.isEmpty():
+            return classes
+        bridges = found.links_among(pairs).selectExpr("labels[0] AS a", "labels[1] AS b")
+        classes = scratch.stage(relabel(classes, connected_components(bridges, scratch)), "labelled")
+        if pairs.where(F.col("rank") == n_partners).isEmpty():
+            return classes
+        n_partners *= PARTNERS
+
+
 def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per input row: doc_id, n_shingles, component_id, component_size, is_first and row_key.
 
@@ -220,15 +271,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     """
     with scratch_tables(documents.sparkSession, "jaccard-join") as scratch:
         found = _Candidates.find(documents, similarity, scratch)
-        best = found.members.groupBy("node").agg(F.max(F.struct("reach", "pivot"))["pivot"].alias("pivot"))
-        joined = found.links_among(best.where("node != pivot").select(F.array("node", "pivot").alias("nodes")))
-        joined = joined.selectExpr("nodes[0] AS node", "nodes[1] AS label")
-        stars = found.classes.drop("text").join(joined, "node", "left")
-        stars = scratch.stage(stars.withColumn("label", F.coalesce("label", "node")), "stars")
-
-        bridges = found.links_among(found.close_pairs(found.members.join(stars.select("node", "label"), "node")))
-        merged = connected_components(bridges.selectExpr("labels[0] AS a", "labels[1] AS b"), scratch)
-        classes = scratch.stage(relabel(stars, merged), "labelled")
+        classes = _united(found, _stars(found))
         groups = classes.groupBy("label").agg(
             F.min("first").alias("leader"), F.sum("count").alias("size"), F.count("*").alias("count")
         )

@@ -78,14 +78,20 @@ def test_query_matches_brute_force(spark, sample_dir):
     assert_rows(queries.near_duplicates(spark, sample_dir), brute.near_duplicates(stored_rows(sample_dir)))
 
 
-def test_a_large_group_is_cut_to_one_row_without_comparing_its_pairs(spark, monkeypatch):
-    verified, links_among = [], jaccard_join._Candidates.links_among
+@pytest.fixture
+def verified(monkeypatch) -> list[int]:
+    """How many pairs each step hands on to be decided on their texts."""
+    counts, links_among = [], jaccard_join._Candidates.links_among
 
     def counting(candidates, pairs):
-        verified.append(pairs.count())
+        counts.append(pairs.count())
         return links_among(candidates, pairs)
 
     monkeypatch.setattr(jaccard_join._Candidates, "links_among", counting)
+    return counts
+
+
+def test_a_large_group_is_cut_to_one_row_without_comparing_its_pairs(spark, verified):
     base = prose(0, 200)
     rows = [(1, base)] * 300 + [(seed, edited(base, seed, 2)) for seed in range(2, 400)] + [(None, "alone")]
     table = documents(spark, rows)
@@ -94,6 +100,24 @@ def test_a_large_group_is_cut_to_one_row_without_comparing_its_pairs(spark, monk
     assert_rows(kept.select("doc_id", "text"), [(1, base), (None, "alone")])
 
 
+def test_large_groups_with_the_same_boilerplate_cost_a_few_comparisons_per_text(spark, verified):
+    bases = [f"{prose(0, 200)} {prose(seed, 30)}" for seed in (1, 2, 3)]
+    rows = [(key, edited(bases[key % 3], key, 1)) for key in range(450)]
+    groups = near_duplicate_groups(documents(spark, rows))
+    assert_rows(groups.drop("is_first", "row_key"), brute.near_duplicates(rows))
+    assert groups.where("is_first").count() == 3 and sum(verified) < 3 * len(rows)
+
+
+def test_links_behind_closer_sketches_that_do_not_link_are_found_in_later_passes(spark, monkeypatch, verified):
+    monkeypatch.setattr(jaccard_join, "bit_sketch", lambda hashes, band: bytes(8))
+    monkeypatch.setattr(jaccard_join, "_stars", lambda found: found.classes.selectExpr("*", "node AS label"))
+    rows = [(key, f"{prose(0, 200)} {prose(1 + key % 20, 30)} end{key}") for key in range(40)]
+    groups = near_duplicate_groups(documents(spark, rows))
+    assert_rows(groups.drop("is_first", "row_key"), brute.near_duplicates(rows))
+    assert groups.where("is_first").count() == 20 and len(verified) > 1
+    assert verified[0] <= jaccard_join.PARTNERS * len(rows)
+
+
 def test_texts_without_a_near_copy_stay_out_of_the_joins(spark, monkeypatch):
     def counting(rows, *others, plain=jaccard_join.one_row_per_key):
         joined.append(rows.count())
