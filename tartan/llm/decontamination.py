@@ -75,7 +75,7 @@ class LeakSettings:
     of all common phrases of two or more, in any order, may stand in for the subsequence.
 
     The benchmark is searched in parts of about `part_bytes`, which bounds what is collected and broadcast. A part's
-    latent space is fitted on its own passages and on about `sample_blocks` passages of the corpus.
+    latent space is fitted on its own passages and on every passage of the corpus.
     """
 
     rank: int = 64
@@ -85,7 +85,6 @@ class LeakSettings:
     min_lcs_share_with_answer: float = 0.45
     min_run_words: int = 13
     part_bytes: int = 1 << 19
-    sample_blocks: int = 20_000
 
     def __post_init__(self):
         if not all(value > 0 for value in vars(self).values()):
@@ -129,7 +128,7 @@ class _Index:
         is_query = self._items.exists & (n_words >= MIN_PARAPHRASED_WORDS)
         self._item_of_query = self._items.text[:-1][is_query]
         self._first_words = (np.flatnonzero(is_query) - self._items.block_offsets[self._item_of_query]) * BLOCK_WORDS
-        latent = np.concatenate([projected for _, projected, _, _ in projection.steps(self._items)])[is_query]
+        latent = np.concatenate([projected for _, projected, _ in projection.steps(self._items)])[is_query]
         # A query is scaled to score 1 against a passage that holds it, even if it is too short to fill that passage.
         fill = np.sqrt(np.minimum(n_words[is_query] / (2 * BLOCK_WORDS), 1))
         self._probes = np.ascontiguousarray(latent.T / (np.square(latent).sum(axis=1) * fill), dtype=np.float32)
@@ -141,7 +140,7 @@ class _Index:
 
     def candidates(self, passages: Passages) -> Iterator[tuple[int, int, int, float]]:
         """Each close pair of passages: its text and item, the word at which the item would start, and the cosine."""
-        for start, latent, _, _ in self._projection.steps(passages):
+        for start, latent, _ in self._projection.steps(passages):
             cosines = latent @ self._probes
             close = np.flatnonzero(cosines >= self._settings.min_cosine)
             rows, queries = np.divmod(close, max(cosines.shape[1], 1))
@@ -217,8 +216,6 @@ def _indexes(texts: DataFrame, items: DataFrame, settings: LeakSettings, scratch
     if not n_bytes:
         return
     idf, n_blocks = inverse_frequencies(texts)
-    one_in = math.ceil(max(n_blocks, 1) / settings.sample_blocks)
-    sample = scratch.stage(texts.where(F.pmod(F.xxhash64("row_key"), F.lit(one_in)) == 0).select("text"), "sample")
     n_parts = math.ceil(n_bytes / settings.part_bytes)
     for number in range(n_parts):
         part = items.where(F.pmod(F.xxhash64("text", "answer"), F.lit(n_parts)) == number)
@@ -226,9 +223,9 @@ def _indexes(texts: DataFrame, items: DataFrame, settings: LeakSettings, scratch
             passages = Passages(rows["text"])
             vocabulary = np.unique(terms_of(passages.words))
             if len(vocabulary):
-                # The sample as a whole weighs as much as the part.
-                weight = min(1.0, len(passages.blocks) * one_in / max(n_blocks, 1))
-                fitted = part.selectExpr("text", "1D AS weight").union(sample.withColumn("weight", F.lit(weight)))
+                # The corpus as a whole weighs as much as the part.
+                weight = min(1.0, len(passages.blocks) / max(n_blocks, 1))
+                fitted = part.selectExpr("text", "1D AS weight").union(texts.select("text", F.lit(weight)))
                 _, directions = randomised_svd(fitted, idf, vocabulary, settings.rank)
                 basis = with_remainder(directions, settings.remainder_rank)
                 yield _Index(rows, Projection.of(idf, vocabulary, basis), settings)
@@ -255,7 +252,8 @@ def find_leaks(
     """A row per document and item in it: doc_id, the columns of `FINDING`, and row_key.
 
     `benchmark` has an integer item_id and a text, and may have the answer in `answer_column`. Case, punctuation and
-    line breaks do not matter. The corpus is read twice and once more per part of the benchmark, and is not shuffled.
+    line breaks do not matter. The corpus is not shuffled. It is read once for the words' weights, and per part of the
+    benchmark three times to fit the latent space and once to search it.
 
     Every item that has a word is searched for. One of under five words must stand unchanged, and if they are so common
     that they meet by chance, must be the whole document. Judging a match takes time in proportion to the square of the

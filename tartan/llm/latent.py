@@ -21,6 +21,7 @@ N_TERMS = 1 << TERM_BITS
 # This term fills the empty places of a block, and has no weight.
 NO_TERM = N_TERMS
 STEP_PASSAGES = 512
+BUNDLE_ROWS = 8
 CHUNK_VALUES = 1 << 14
 OVERSAMPLING, POWER_STEPS = 16, 2
 # Scripts without spaces between words: Thai to Myanmar, Khmer, kana, and the blocks of Chinese characters.
@@ -74,6 +75,14 @@ class Passages:
         return self.words[self.word_offsets[text] : self.word_offsets[text + 1]]
 
 
+def _sums_of_rows(table: np.ndarray, picks: np.ndarray) -> np.ndarray:
+    """For each row of `picks`, the sum of the rows of `table` that it names."""
+    sums = table.take(picks[:, 0], axis=0)
+    for column in picks.T[1:]:
+        sums += table.take(column, axis=0)
+    return sums
+
+
 @dataclass(frozen=True)
 class Projection:
     """A linear map from TF-IDF vectors to few dimensions. Terms outside its vocabulary map to the last, zero row."""
@@ -89,16 +98,14 @@ class Projection:
         row_of_term[vocabulary] = np.arange(len(vocabulary))
         return cls(idf, row_of_term, np.pad(basis * idf[vocabulary, None], ((0, 1), (0, 0))).astype(np.float32))
 
-    def steps(self, passages: Passages) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """For a stretch of passages at a time: its start, their projections, their scales and their blocks' rows."""
+    def steps(self, passages: Passages) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For a stretch of passages at a time: its start, their projections and their scales."""
         all_scales = passages.scales(self.idf)
         for start in range(0, len(all_scales), STEP_PASSAGES):
             rows = self.row_of_term.take(passages.blocks[start : start + STEP_PASSAGES + 1])
             scales = all_scales[start : start + STEP_PASSAGES, None]
-            blocks = self.weighted_basis.take(rows[:, 0], axis=0)
-            for column in rows.T[1:]:
-                blocks += self.weighted_basis.take(column, axis=0)
-            yield start, (blocks[:-1] + blocks[1:]) * scales, scales, rows
+            blocks = _sums_of_rows(self.weighted_basis, rows)
+            yield start, (blocks[:-1] + blocks[1:]) * scales, scales
 
 
 def sum_over_texts(texts: DataFrame, shape: tuple[int, ...], add: Callable[[np.ndarray, pa.RecordBatch], None]):
@@ -137,6 +144,25 @@ def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     return idf, n_blocks
 
 
+def _add_rows(total: np.ndarray, places: np.ndarray, table: np.ndarray, picks: np.ndarray) -> None:
+    """`np.add.at(total, places, table[picks])` for sorted `places` and a `table` whose last row is zero.
+
+    The rows of a place are summed in bundles, and these sums again, which is many times faster than one by one.
+    """
+    while len(places):
+        firsts = np.flatnonzero(is_new(places))
+        n_rows = np.diff(firsts, append=len(places))
+        n_bundles = -(-n_rows // BUNDLE_ROWS)
+        offsets = offsets_of(n_bundles)
+        bundles = np.full((offsets[-1] + 1, BUNDLE_ROWS), len(table) - 1)
+        bundles.ravel()[ranges(offsets[:-1] * BUNDLE_ROWS, n_rows)] = picks
+        stretches = np.split(bundles, range(STEP_PASSAGES, len(bundles), STEP_PASSAGES))
+        table = np.concatenate([_sums_of_rows(table, stretch) for stretch in stretches])
+        places, is_whole = np.repeat(places[firsts], n_bundles), np.repeat(n_bundles == 1, n_bundles)
+        total[places[is_whole]] += table[:-1][is_whole]
+        places, picks = places[~is_whole], np.flatnonzero(~is_whole)
+
+
 def _gram_product(texts: DataFrame, projection: Projection) -> np.ndarray:
     """A'WAB, where A has a unit TF-IDF row per passage, W holds the texts' `weight`, and B is the basis."""
     shipped = Shipped(texts.sparkSession, projection)
@@ -144,12 +170,16 @@ def _gram_product(texts: DataFrame, projection: Projection) -> np.ndarray:
     def add(total: np.ndarray, rows: pa.RecordBatch) -> None:
         passages = Passages(rows["text"])
         weights = rows["weight"].to_numpy()[passages.text[:-1], None]
-        for start, projected, scales, term_rows in shipped.value.steps(passages):
-            pulled = np.pad(projected * scales * weights[start : start + len(scales)], ((1, 1), (0, 0)))
-            order = np.argsort(term_rows, axis=None)
-            sorted_rows = term_rows.ravel()[order]
-            firsts = np.flatnonzero(is_new(sorted_rows))
-            total[sorted_rows[firsts]] += np.add.reduceat((pulled[:-1] + pulled[1:])[order // BLOCK_WORDS], firsts)
+        by_block = np.zeros((len(passages.blocks) + 1, total.shape[1]), dtype=np.float32)
+        for start, projected, scales in shipped.value.steps(passages):
+            stop = start + len(scales)
+            projected *= (scales * weights[start:stop]).astype(np.float32)
+            by_block[start:stop] += projected
+            by_block[start + 1 : stop + 1] += projected
+        term_rows = shipped.value.row_of_term.take(passages.blocks.ravel())
+        known = np.flatnonzero(term_rows < len(total) - 1)
+        uses = np.sort(term_rows[known].astype(np.int64) << 32 | known // BLOCK_WORDS)
+        _add_rows(total, uses >> 32, by_block, uses & 0xFFFFFFFF)
 
     return sum_over_texts(texts, projection.weighted_basis.shape, add)[:-1]
 

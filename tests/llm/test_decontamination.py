@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tartan.frames import frame_of_rows
-from tartan.llm import latent, queries
+from tartan.llm import decontamination, latent, queries
 from tartan.llm.decontamination import (
     LeakSettings,
     contamination_report,
@@ -45,6 +45,22 @@ def test_the_randomised_svd_equals_the_exact_one(spark):
     assert np.linalg.norm(matrix @ vectors, axis=0) == pytest.approx(values, rel=1e-4)
 
 
+def test_the_latent_space_is_fitted_on_every_passage_of_a_large_corpus(spark, monkeypatch):
+    def recording(texts, idf, vocabulary, rank):
+        values, vectors = latent.randomised_svd(texts, idf, vocabulary, rank)
+        fits.append((idf, vocabulary, values))
+        return values, vectors
+
+    fits, item, texts = [], prose(0, 40), [prose(seed, 3000) for seed in range(1, 101)]
+    monkeypatch.setattr(decontamination, "randomised_svd", recording)
+    find_leaks(documents(spark, list(enumerate(texts))), frame_of_rows(spark, ITEMS, [(1, item)]))
+    [(idf, vocabulary, values)], passages = fits, latent.Passages(pa.array([item, *texts]))
+    weights = np.where(passages.text[:-1] == 0, 1, (passages.text == 0).sum() / (passages.text > 0).sum())
+    blocks = (passages.blocks[:, :, None] == vocabulary).sum(axis=1) * idf[vocabulary]
+    matrix = (blocks[:-1] + blocks[1:]) * (passages.scales(idf) * np.sqrt(weights))[:, None]
+    assert values**2 == pytest.approx(np.linalg.svdvals(matrix) ** 2, rel=1e-4, abs=1e-6)
+
+
 def test_query_flags_exactly_the_documents_that_hold_an_item(spark, larger_dir):
     rows = stored_rows(larger_dir)
     expected = brute.verbatim_leaks(rows, stored_rows(larger_dir, "benchmark", ("item_id", "text")))
