@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tartan.errors import StateConflict
-from tartan.llm import queries
+from tartan.llm import decontamination, queries
 from tartan.llm.language_id import train_language_identifier
 from tartan.llm.mixing import mix_sources
 from tartan.llm.token_files import read_index, read_tokens, tokenizer_file
@@ -37,6 +37,18 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, sample_dir):
     assert Counter(doc_id for doc_id, _ in written) == Counter(doc_id for doc_id, _ in mixed)
 
 
+def test_decontamination_learns_from_every_document_of_a_large_corpus(spark, odd_dir, monkeypatch):
+    def recording(texts, *others, plain=decontamination.randomised_svd):
+        fitted.update(row.text for row in texts.collect())
+        return plain(texts, *others)
+
+    fitted, rows = set(), [(seed, prose(seed, 3000)) for seed in range(100)]
+    monkeypatch.setattr(decontamination, "randomised_svd", recording)
+    kept = corpus_pipeline.keep_uncontaminated(spark, documents(spark, rows), odd_dir)
+    assert sum(text in fitted for _, text in rows) == len(rows)
+    assert sorted(row.doc_id for row in kept.collect()) == [seed for seed, _ in rows if seed != 77]
+
+
 def test_odd_documents_end_as_token_files_that_decode_to_their_texts(spark, odd_dir, tmp_path):
     n_written = corpus_pipeline.run(spark, odd_dir, str(tmp_path)).count()
     tokenizer = Tokenizer.from_file(tokenizer_file(queries.VOCABULARY))
