@@ -1,10 +1,15 @@
 """Which groups of documents use which groups of words: co-clustering raw texts against their whole vocabulary."""
 
 import logging
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tartan.frames import frame_of_columns, over_all_cores
 from tartan.functions.vectors import lookup
@@ -14,21 +19,48 @@ from tartan.training.two_sided import TwoSidedFit, fit_two_sided
 
 log = logging.getLogger(__name__)
 
-WORD = r"\p{L}+"
+WORD, NEITHER_LETTER_NOR_SPACE = r"\p{L}+", r"[^\p{L} ]+"
+# A task counts the words of about so many bytes of whole texts at a time.
+RUN_BYTES = 1 << 20
 BLOCKS_SCHEMA = "document_cluster int, word_cluster int, n_documents bigint, n_words bigint, mean double"
 
 
+def _cells_per_text(texts: DataFrame) -> DataFrame:
+    """The cells of each (row, text) on its own, counted by the task that has the text."""
+
+    def count_run(rows: pa.RecordBatch) -> pa.RecordBatch:
+        listed = pc.split_pattern(rows["words"], " ")
+        is_word = pc.not_equal(listed.flatten(), "")
+        words = listed.flatten().filter(is_word).dictionary_encode()
+        owners = np.repeat(np.arange(len(rows)), listed.value_lengths())[np.asarray(is_word)]
+        cells, counts = np.unique(owners << 32 | words.indices.to_numpy(), return_counts=True)
+        keys = rows["row"].take(cells >> 32), words.dictionary.take(cells & 0xFFFFFFFF)
+        values = np.sqrt(counts / np.bincount(owners)[cells >> 32])
+        return pa.record_batch([*keys, counts, values], names=["row", "col", "count", "value"])
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, starts = np.unique(np.cumsum(pc.binary_length(batch["words"])) // RUN_BYTES, return_index=True)
+            yield from (count_run(batch[start:stop]) for start, stop in pairwise([*starts.tolist(), len(batch)]))
+
+    words = F.lower(F.regexp_replace(F.make_valid_utf8("text"), NEITHER_LETTER_NOR_SPACE, " ")).alias("words")
+    schema = StructType([texts.schema["row"], *StructType.fromDDL("col string, count bigint, value double")])
+    return texts.select("row", words).mapInArrow(count_words, schema)
+
+
 def word_cells(documents: DataFrame) -> DataFrame:
     """Per doc_id (`row`) and lower-cased run of letters (`col`): its `count`, and the root of its share as `value`.
 
-    Every row then has length 1, so long and short documents weigh the same.
+    Every row then has length 1, so long and short documents weigh the same. Only the cells of texts that share their
+    id are shuffled.
     """
-    words = F.regexp_extract_all(F.make_valid_utf8("text"), F.lit(WORD), 0).alias("words")
-    listed = over_all_cores(documents.selectExpr("doc_id AS row", "text").dropna()).select("row", words)
-    # An outer explode keeps Catalyst from copying the pattern into a filter on the array's size.
-    occurrences = listed.select("row", F.explode_outer("words").alias("word")).where("word IS NOT NULL")
-    counts = occurrences.groupBy("row", F.lower("word").alias("col")).count()
-    return counts.withColumn("value", F.expr("sqrt(count / sum(count) OVER (PARTITION BY row))"))
+    texts = documents.selectExpr("doc_id AS row", "text").dropna()
+    shared = documents.selectExpr("doc_id AS row").dropna().groupBy("row").count().where("count > 1")
+    if shared.isEmpty():
+        return _cells_per_text(over_all_cores(texts))
+    alone, parts = (_cells_per_text(over_all_cores(texts).join(shared, "row", how)) for how in ("anti", "semi"))
+    counts = parts.groupBy("row", "col").agg(F.sum("count").alias("count"))
+    return alone.union(counts.withColumn("value", F.expr("sqrt(count / sum(count) OVER (PARTITION BY row))")))
 
 
 def _blocks(spark: SparkSession, fit: TwoSidedFit) -> DataFrame:
