@@ -248,8 +248,9 @@ def _united(found: _Candidates, classes: DataFrame) -> DataFrame:
     """
     scratch, n_partners = found.scratch, PARTNERS
     while True:
-        members = found.members.join(classes.select("node", "label"), "node")
-        pairs = scratch.stage(found.close_pairs(members, n_partners), "close-pairs")
+        # Crowded cells have their members read many times, and each reading would repeat the join.
+        labelled = scratch.stage(found.members.join(classes.select("node", "label"), "node"), "labelled-members")
+        pairs = scratch.stage(found.close_pairs(labelled, n_partners), "close-pairs")
         if pairs.isEmpty():
             return classes
         bridges = found.links_among(pairs).selectExpr("labels[0] AS a", "labels[1] AS b")

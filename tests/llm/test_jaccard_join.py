@@ -18,6 +18,7 @@ from tartan.llm.parity_sketch import Similarity, bit_sketch, hamming_distances
 from tests.comparison import assert_rows
 from tests.llm import brute_force as brute
 from tests.llm.samples import documents, edited, odd_rows, prose, stored_rows
+from tests.small import physical_plan
 
 
 def hard_rows() -> list[tuple]:
@@ -118,6 +119,19 @@ def test_links_behind_closer_sketches_that_do_not_link_are_found_in_later_passes
     assert verified[0] <= jaccard_join.PARTNERS * len(rows)
 
 
+def test_members_of_crowded_cells_are_joined_with_their_labels_once_per_pass(spark, monkeypatch):
+    def recording(candidates, members, n_partners, plain=jaccard_join._Candidates.close_pairs):
+        passes.append(("Join" in physical_plan(members), members.count() - candidates.members.count()))
+        return plain(candidates, members, n_partners)
+
+    passes, rows = [], [(seed, edited(prose(0, 120), seed, 1 + seed % 4)) for seed in range(60)]
+    monkeypatch.setattr(jaccard_join._Candidates, "close_pairs", recording)
+    monkeypatch.setattr(jaccard_join, "TILE_ROWS", 16)
+    groups = near_duplicate_groups(documents(spark, rows))
+    assert_rows(groups.drop("is_first", "row_key"), brute.near_duplicates(rows))
+    assert set(passes) == {(False, 0)}
+
+
 def test_texts_without_a_near_copy_stay_out_of_the_joins(spark, monkeypatch):
     def counting(rows, *others, plain=jaccard_join.one_row_per_key):
         joined.append(rows.count())
