@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tartan.llm.alignment import Alignment, align_tokenizers
+from tartan.llm.alignment import SMALL_BATCHES, Alignment, align_tokenizers
 from tartan.llm.decontamination import contamination_report, find_leaks
 from tartan.llm.digests import id_list_digests, stream_digest
 from tartan.llm.exact_dedup import ExactDeduplicator
@@ -21,7 +21,8 @@ from tartan.llm.prefix_trie import PrefixTrie, build_prefix_trie
 from tartan.llm.quality import train_quality_model
 from tartan.llm.substring_dedup import remove_repeated_strings
 from tartan.llm.token_files import read_index, read_tokens, tokenizer_file, write_tokens
-from tartan.storage import published, work_folder
+from tartan.session import session_settings
+from tartan.storage import published, stage, work_folder
 
 VOCABULARY, WORD_VOCABULARY, PIECE_MODEL = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 JUNK, ABUSIVE, CLEAN = 0, 1, 2
@@ -179,9 +180,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alignment_report(alignment: Alignment) -> DataFrame:
-    """Per document: doc_id, the alignment's `statistics`, and the checksum of its groups."""
+    """Per document: doc_id, the alignment's `statistics`, and the checksum of its groups.
+
+    The report is stored, since a lazy one would read the streams in the session's batches, however large those are.
+    """
     described = alignment.streams.select("doc_id", alignment.statistics().alias("found"), stream_digest().alias("sum"))
-    return described.select("doc_id", "found.*", F.col("sum").alias("groups_sha256"))
+    with session_settings(described.sparkSession, SMALL_BATCHES):
+        return stage(described.select("doc_id", "found.*", F.col("sum").alias("groups_sha256")), "alignment-report")
 
 
 def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:

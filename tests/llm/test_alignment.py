@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,6 +14,7 @@ from tartan.errors import InvalidSettings
 from tartan.llm import queries
 from tartan.llm.alignment import align_tokenizers
 from tartan.llm.fragments import MISMATCH, Aligner, Fragment
+from tartan.llm.text import runs_of
 from tartan.llm.token_files import tokenizer_file
 from tests.comparison import assert_rows
 from tests.llm import brute_force as brute
@@ -68,6 +70,31 @@ def test_query_matches_brute_force_with_batches_taken_in_several_runs(spark, sam
     assert_rows(found, brute.alignment_report(stored_rows(sample_dir), *paths()))
 
 
+def test_tasks_get_a_few_megabytes_at_a_time_however_large_their_partition_is(spark, monkeypatch):
+    # The texts are made up: 9 MB of random numbers in one partition, whose streams take over 40 MB.
+    texts = [" ".join(map(str, row)) for row in np.random.default_rng(0).integers(1000, 9999, (300, 6000)).tolist()]
+    n_small, n_large, limit = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0), 5 << 20
+
+    def counted_runs(batch, *size):
+        (n_large if batch.nbytes > limit else n_small).add(1)
+        return runs_of(batch, *size)
+
+    monkeypatch.setattr("tartan.llm.alignment.runs_of", counted_runs)
+    monkeypatch.setattr("tartan.llm.digests.runs_of", counted_runs)
+    corpus, session = documents(spark, list(enumerate(texts))).coalesce(1), spark.conf.getAll
+    alignment = align_tokenizers(corpus, *paths())
+    report = sorted(queries.alignment_report(alignment).collect())
+    assert n_large.value == 0 and n_small.value > 30
+    [last] = brute.alignment_report([(299, texts[-1])], *paths())
+    assert [row.doc_id for row in report] == list(range(300))
+    assert (report[-1][:5], report[-1].groups_sha256) == (last[:5], last[-1])
+    files = [pq.read_metadata(path) for path in alignment.streams.inputFiles()]
+    row_groups = [file.row_group(number) for file in files for number in range(file.num_row_groups)]
+    stored = [group.column(1).total_compressed_size for group in row_groups]
+    assert max(stored) < limit < sum(stored)
+    assert spark.conf.getAll == session
+
+
 def test_odd_rows_match_brute_force_through_a_tree_of_several_levels(spark):
     # The texts are made up. One has a sign that only one tokenizer spells out, far from its first chunk.
     rows = [*odd_rows(), (9, "word " * 900 + "\N{LOWER ONE EIGHTH BLOCK}"), (10, "日本語の文。" * 400), (11, "<s> a")]
