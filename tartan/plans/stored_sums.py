@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tartan.errors import StateConflict
-from tartan.frames import cached
+from tartan.frames import Observed, cached
 from tartan.models import BlockModel
 from tartan.operators.blocks import (
     BLOCK,
@@ -59,8 +59,9 @@ class RevisableSums:
         """Store the first `rows` and their sums as revision 0. Any message is newer than these rows."""
         if self._matrix.step:
             raise StateConflict("the matrix has been revised since it was loaded")
-        self._sums.write(0, exact_block_sums(rows.withColumn("sign", F.lit(1)), self._model))
-        self._matrix.load(first_versions(rows))
+        counted = Observed(rows.select("features"), "count(*) AS n_rows")
+        self._sums.write(0, exact_block_sums(counted.rows.withColumn("sign", F.lit(1)), self._model))
+        self._matrix.load(first_versions(rows), counted.values()["n_rows"])
 
     def apply(self, messages: DataFrame) -> int:
         """Merge each row's latest message if it is newer than the stored row, and return the revision reached.
@@ -68,21 +69,15 @@ class RevisableSums:
         The sums lose the replaced rows and gain the new ones. If nothing is newer, nothing is written.
         """
         revision = self._revision()
-        offered = versions_in(messages)
-        stored = self._matrix.look_up(offered.select("row_id").distinct())
-        changes = (
-            latest_versions(offered, ["row_id"], VERSION)
-            .join(stored.selectExpr("row_id", "struct(*) AS old"), "row_id", "left")
-            .where("(sent_at, arrival_id) > (old.sent_at, old.arrival_id)")
-        )
-        with cached(changes):
+        offered = latest_versions(versions_in(messages), ["row_id"], VERSION)
+        with cached(offered), cached(self._changes(offered)) as changes:
             if changes.isEmpty():
                 return revision
             signed = changes.selectExpr("stack(2, 1, features, -1, old.features) AS (sign, features)")
             terms = self._sums.read(revision).union(exact_block_sums(signed, self._model)).groupBy(*BLOCK, "scale")
             revised = terms.agg(F.sum("n_cells").alias("n_cells"), F.sum("units").alias("units"))
             self._sums.write(revision + 1, revised.where("n_cells > 0").coalesce(1))
-            self._matrix.upsert(revision + 1, changes.drop("old"))
+            self._matrix.upsert(revision + 1, changes)
         return revision + 1
 
     def matrix(self) -> DataFrame:
@@ -94,6 +89,12 @@ class RevisableSums:
         sums = self._sums.read(self._revision() if revision is None else revision)
         return merge_block_sums(rounded_sums(sums), self._model).drop("n_batches")
 
+    def _changes(self, offered: DataFrame) -> DataFrame:
+        """Of the `offered` versions, one per row, those that are newer than the stored row, with that row as `old`."""
+        stored = self._matrix.look_up(offered.select("row_id"))
+        paired = offered.join(stored.selectExpr("row_id", "struct(*) AS old"), "row_id", "left")
+        return paired.where("(sent_at, arrival_id) > (old.sent_at, old.arrival_id)")
+
     def _revision(self) -> int:
         revision = self._matrix.step
         if revision is None:

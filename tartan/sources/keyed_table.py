@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tartan.errors import StateConflict
 from tartan.frames import broadcast_if_small, cached, frame_of_rows
@@ -54,7 +55,9 @@ class NumberedParts:
 def latest_versions(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest `version`, nulls lowest. Hot keys are reduced before the shuffle."""
     latest = F.max_by(F.struct("*"), F.struct(*version)).alias("latest")
-    return rows.groupBy(*key).agg(latest).select("latest.*")
+    # With the key taken from the grouping, Spark knows how the rows are dealt and need not shuffle them for a join.
+    columns = (name if name in key else F.col("latest")[name].alias(name) for name in rows.columns)
+    return rows.groupBy(*key).agg(latest).select(*columns)
 
 
 class _File(NamedTuple):
@@ -128,9 +131,9 @@ class KeyedTable:
         """The number of the last step that was completed, if any."""
         return self._snapshot().step
 
-    def load(self, rows: DataFrame) -> None:
-        """Store the first rows, one per key, as step 0, in place of all others."""
-        old, n_rows = self._snapshot(), rows.count()
+    def load(self, rows: DataFrame, n_rows: int | None = None) -> None:
+        """Store the first rows, one per key, as step 0, in place of all others. Giving `n_rows` spares a scan."""
+        old, n_rows = self._snapshot(), rows.count() if n_rows is None else n_rows
         n_tasks = min(n_rows // MIN_FILE_ROWS, self._spark.sparkContext.defaultParallelism)
         self._commit(old, 0, self._write(rows, n_rows, n_tasks), [])
 
@@ -138,10 +141,12 @@ class KeyedTable:
         """Store the changed rows of `step`, one per key, merged with any stored rows that are not many more.
 
         A batch takes in the latest runs of changes, which keeps their number logarithmic. It joins the base once it
-        is large beside the base files that it overlaps, and then takes in small neighbours too.
+        is large beside the base files that it overlaps, and then takes in small neighbours too. Columns that the
+        table does not have are left out, so a wider frame that is cached already need not be cached again.
         """
         old = self._snapshot()
         with cached(rows):
+            rows = rows.select(*StructType.fromDDL(self._schema).names)
             span = _File(*rows.agg(F.min(self._rank), F.max(self._rank), F.count("*")).first())
             if not span.n_rows:
                 return self._commit(old, step, old.base, old.runs)

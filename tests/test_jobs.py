@@ -280,3 +280,34 @@ def test_revisions_survive_repeats_late_messages_and_a_crash(spark, tmp_path, mo
     assert sorted(row.row_id for row in stored.matrix().collect()) == [0, 2, 3, 9]
     with pytest.raises(StateConflict):
         stored.load(matrix_frame(spark, FOUR_ROWS))
+
+
+def test_a_small_load_reads_its_rows_twice_and_a_revision_its_messages_once(spark, tmp_path, messages):
+    def counting(frame):
+        def pass_on(batches):
+            for batch in batches:
+                n_read.add(len(batch))
+                yield batch
+
+        n_read = spark.sparkContext.accumulator(0)
+        return frame.mapInArrow(pass_on, frame.schema), n_read
+
+    rows, rows_read = counting(matrix_frame(spark, FOUR_ROWS))
+    feed, messages_read = counting(messages((1, 1, True, None), (2, 9, False, [1.0]), (3, 9, False, FOUR_ROWS[1])))
+    stored = RevisableSums(spark, str(tmp_path), FITTED_MODEL)
+    stored.load(rows)
+    assert stored.apply(feed) == 1 and (rows_read.value, messages_read.value) == (2 * 4, 3)
+    assert_rows(stored.blocks(), stored.blocks(revision=0).collect())
+
+
+@pytest.mark.parametrize(
+    "rows, n_cells",
+    [([], 4), ([(1, None), (2, [])], 4), ([(0, FOUR_ROWS[0]), (1, FOUR_ROWS[1]), (1, FOUR_ROWS[1])], 12)],
+    ids=["empty", "broken", "repeated id"],
+)
+def test_odd_rows_are_loaded_and_a_message_replaces_one_stored_row(spark, tmp_path, messages, rows, n_cells):
+    stored = RevisableSums(spark, str(tmp_path), FITTED_MODEL)
+    stored.load(spark.createDataFrame(rows, "row_id bigint, features array<double>"))
+    assert stored.apply(messages()) == 0
+    assert stored.apply(messages(*[(1, 1, False, FOUR_ROWS[2])] * 2)) == 1
+    assert sum(block.n_cells for block in stored.blocks().collect()) == n_cells

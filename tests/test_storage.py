@@ -16,12 +16,12 @@ from tartan.operators.ordering import Ordered
 from tartan.queries.tables import LINES_SCHEMA, read_table
 from tartan.session import session_settings
 from tartan.sources.delimited import parse_csv, parse_labeled
-from tartan.sources.keyed_table import KeyedTable
+from tartan.sources.keyed_table import KeyedTable, latest_versions
 from tartan.sources.lines import parsed_lines
 from tartan.sources.model_store import load_map, load_model, model_named, save_model
 from tartan.sources.sinks import write_assignment_json, write_ordered_csv
 from tests.comparison import assert_rows
-from tests.small import FITTED_MODEL, SQUARE_MAP, shuffled_columns, written_lines
+from tests.small import FITTED_MODEL, SQUARE_MAP, physical_plan, shuffled_columns, written_lines
 
 
 def all_lines(spark, path) -> list:
@@ -120,6 +120,13 @@ def test_keyed_table_keeps_the_greatest_version_through_replays_compaction_and_a
     assert_rows(table.look_up(frame_of_rows(spark, "key int", [(1,), (9,)])), [(1, 5, "newer")])
 
 
+def test_latest_versions_keep_odd_keys_and_need_no_second_shuffle_by_key(spark):
+    rows = [("old", None, 1), ("new", None, 2), ("first", 1, None), (None, 1, 0), *[("twice", 2, None)] * 2]
+    latest = latest_versions(frame_of_rows(spark, "value string, key int, version int", rows), ["key"], ["version"])
+    assert_rows(latest, [("new", None, 2), (None, 1, 0), ("twice", 2, None)])
+    assert physical_plan(latest.groupBy("key").agg(F.max("value"))).count("Exchange") == 1
+
+
 def versions(spark, keys: range, version: int):
     ids = spark.range(keys.start, keys.stop, keys.step)
     return ids.selectExpr("int(id) AS key", f"{version} AS version", f"'step {version}' AS value")
