exact_duplicates: compare the bytes of copies in one shuffle

Symptom: Finding exact duplicates shuffled 0.75 times its input, although only about an eighth of the texts have a copy.
Evidence: On 0.51 GB, 260 of 384 MB were those texts, moved in four exchanges: one to select them, and three to pair each copy with the first text of its digest.
Fix: The texts are grouped by their bytes once, with equal ones folded before they leave a task; only a digest that turns out to have several texts needs its rows paired, to name those that differ.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 440 -> 393 s, shuffle 0.55 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.45 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1111 -> 1043 s, shuffle 5.54 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 15.93 -> 14.35 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 169 -> 102 MB; with hot keys, at 0.6 GB of input CPU 371 -> 357 s, shuffle 0.26 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.54 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tartan.errors import StateConflict
 from tartan.frames import frame_of_rows
-from tartan.llm.bloom import BloomFilter
-from tartan.llm.corpus import scratch_tables, spread_join, text_or_empty
+from tartan.llm.bloom import KEYS_PER_WORD, MAX_WORDS, BloomFilter
+from tartan.llm.corpus import Scratch, scratch_tables, spread_join, text_or_empty
 from tartan.session import session_settings
 from tartan.storage import exists, list_names, stage, write_table
 from tartan.streaming.base import DISK_STATE_SETTINGS
@@ -32,6 +32,8 @@ SCHEMAS = {
 }
 # Files are skipped by a hash of their name with this many values, which bounds what is fetched to skip them.
 FILE_SLOTS = 1 << 16
+# A Bloom filter of more locators than this lets too many other texts through to go without an exact join.
+MAX_BLOOM_LOCATORS = MAX_WORDS * KEYS_PER_WORD
 
 
 def sha256(text: Column) -> Column:
@@ -155,30 +157,42 @@ class ExactDeduplicator:
             shared = scratch.stage(_newest(self._read("groups", batch).where("count > 1")).drop("keeper"), "shared")
             hits = spread_join(self._read("arrivals", batch), shared.hint("merge"), ["digest"])
             hits = scratch.stage(hits.where("locator != content").select("digest", "locator", "content"), "hits")
-            wanted = hits.select(F.explode(F.array("locator", "content")).alias("locator")).distinct()
-            texts = scratch.stage(self._texts_at(scratch.stage(wanted, "wanted")), "texts").hint("merge")
-            compared = spread_join(
-                hits.join(texts, "locator"),
-                texts.toDF("content", "stored_text"),
-                ["content"],
-                counts=hits.groupBy("content").count(),
-            )
-            differing = compared.where("text != stored_text").selectExpr("digest", "locator", "text AS other_text")
-            self._log_once(differing, "collisions", batch)
-
-    def _texts_at(self, locators: DataFrame) -> DataFrame:
-        """Files without a locator are skipped, and most rows without one are dropped before any text moves."""
+            # Grouping compares the bytes in one shuffle: a digest with one distinct text has no hit that differs.
+            texts = self._texts_for(hits, scratch).select("text").distinct()
+            disputed = texts.groupBy(self.digest(F.col("text")).alias("digest")).count().where("count > 1")
+            disputed = scratch.stage(disputed.select("digest"), "disputed")
+            self._log_once(self._differing(hits, disputed, scratch), "collisions", batch)
+
+    def _differing(self, hits: DataFrame, disputed: DataFrame, scratch: Scratch) -> DataFrame:
+        """The hits whose text is not their digest's content, given the `disputed` digests that have several texts."""
+        if disputed.isEmpty():
+            return frame_of_rows(self.spark, SCHEMAS["collisions"], [])
+        hits = scratch.stage(spread_join(hits, disputed.hint("merge"), ["digest"]), "disputed-hits")
+        texts = scratch.stage(self._texts_for(hits, scratch), "texts").hint("merge")
+        compared = spread_join(
+            hits.join(texts, "locator"),
+            texts.toDF("content", "stored_text"),
+            ["content"],
+            counts=hits.groupBy("content").count(),
+        )
+        return compared.where("text != stored_text").selectExpr("digest", "locator", "text AS other_text")
+
+    def _texts_for(self, hits: DataFrame, scratch: Scratch) -> DataFrame:
+        """The locator and text of every hit and its content, and of a few other rows of the files that hold them."""
 
         def slot(file: Column) -> Column:
             return F.pmod(F.hash(file), F.lit(FILE_SLOTS))
 
-        flags = bytearray(FILE_SLOTS)
+        locators = hits.select(F.explode(F.array("locator", "content")).alias("locator")).distinct()
+        locators, flags = scratch.stage(locators, "wanted"), bytearray(FILE_SLOTS)
         for (used,) in locators.select(slot(F.col("locator.file"))).distinct().collect():
             flags[used] = 1
         source = self.spark.read.schema(SOURCE_SCHEMA).parquet(self.source, recursiveFileLookup=True)
         source = source.where(F.substring(F.lit(bytes(flags)), slot(_file_name()) + 1, 1) == b"\x01")
         rows = BloomFilter(locators, "locator").possible(source.select(_locator(), "text"))
-        return rows.join(locators.hint("shuffle_hash"), "locator", "left_semi").withColumn("text", _normalised_text())
+        if locators.count() > MAX_BLOOM_LOCATORS:
+            rows = rows.join(locators.hint("shuffle_hash"), "locator", "left_semi")
+        return rows.withColumn("text", _normalised_text())
 
     def _stream(self, path: str, schema: str, **options) -> DataFrame:
         # A file counts as new however old its timestamp is.

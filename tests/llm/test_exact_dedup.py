@@ -5,13 +5,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tartan.llm import queries
+from tartan.llm import exact_dedup, queries
+from tartan.llm.bloom import BloomFilter
 from tartan.llm.exact_dedup import ExactDeduplicator, sha256
 from tests.comparison import assert_rows
 from tests.llm.brute_force import ASCII_LOWER
 from tests.llm.samples import assert_matches_statement, documents, odd_rows, stored_rows
+from tests.small import shuffled_columns
 
 
 def expected_decisions(rows) -> list[tuple]:
@@ -99,6 +102,33 @@ def test_a_batch_that_failed_stays_unseen_until_a_follower_finishes_it(spark, tm
         follower.stop()
 
 
+def test_texts_enter_the_shuffle_of_one_plan_unless_digests_collide(spark, tmp_path, monkeypatch):
+    def record(writer, *args, write=DataFrameWriter.parquet, **options):
+        shuffled.append(shuffled_columns(writer._df))
+        write(writer, *args, **options)
+
+    shuffled, rows = [], [*odd_rows(), *((number, f"Copy {number % 7}") for number in range(100, 400))]
+    pq.write_table(documents(spark, rows).toArrow(), tmp_path / "documents.parquet")
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    assert_rows(queries.exact_duplicates(spark, str(tmp_path)).drop("text_sha256"), expected_decisions(rows))
+    [with_texts] = [columns for columns in shuffled if "text" in columns]
+    assert "locator" not in with_texts
+
+
+@pytest.mark.parametrize("max_locators", [0, 1000])
+def test_rows_that_pass_a_bloom_filter_by_chance_change_nothing(spark, tmp_path, monkeypatch, max_locators):
+    monkeypatch.setattr(exact_dedup, "MAX_BLOOM_LOCATORS", max_locators)
+    monkeypatch.setattr(BloomFilter, "_place", lambda _: (F.lit(0).cast("long").alias("word"), F.lit(1).cast("long")))
+    (source := tmp_path / "in").mkdir()
+    early = [(1, "ab"), (2, "ac"), (3, "Same"), (4, "alone"), (None, "nameless"), (5, None)]
+    late = [(6, "AB"), (7, "AC"), (7, "AC"), (3, "same"), (None, ""), (8, "other")]
+    job = ExactDeduplicator(spark, str(source), f"{tmp_path}/state", lambda text: F.length(text).cast("string"))
+    for name, rows in (("early", early), ("late", late)):
+        pq.write_table(documents(spark, rows).toArrow(), source / name)
+        job.catch_up()
+    assert_rows(job.decisions().drop("digest"), expected_decisions(early + late))
+
+
 def test_query_matches_its_statement_and_brute_force(spark, larger_dir):
     found = queries.exact_duplicates(spark, larger_dir)
     assert_matches_statement(found, queries.EXACT_DUPLICATES_SQL, larger_dir)
