@@ -115,6 +115,28 @@ def test_texts_enter_the_shuffle_of_one_plan_unless_digests_collide(spark, tmp_p
     assert "locator" not in with_texts
 
 
+def test_rows_without_a_copy_stay_out_of_the_joins(spark, tmp_path, monkeypatch):
+    def record(facts, table, *args, join=exact_dedup.spread_join, **options):
+        n_joined.extend([facts.count(), table.count()])
+        return join(facts, table, *args, **options)
+
+    n_joined, rows = [], [(number, f"text {number % 980}") for number in range(1000)]
+    rows += [(None, "alone without an id"), (7, "alone with a used id"), (1000, None), (None, "both"), (None, "BOTH")]
+    pq.write_table(documents(spark, rows).toArrow(), tmp_path / "documents.parquet")
+    monkeypatch.setattr(exact_dedup, "spread_join", record)
+    assert_rows(queries.exact_duplicates(spark, str(tmp_path)).drop("text_sha256"), expected_decisions(rows))
+    assert 0 < max(n_joined) < 100
+
+
+def test_a_row_without_a_digest_gets_no_decision(spark, tmp_path):
+    (source := tmp_path / "in").mkdir()
+    rows = [(1, "a"), (2, "A"), (3, "b")]
+    pq.write_table(documents(spark, [*rows, (4, ""), (5, None)]).toArrow(), source / "first")
+    job = ExactDeduplicator(spark, str(source), f"{tmp_path}/state", lambda text: F.when(text != "", sha256(text)))
+    job.catch_up()
+    assert_rows(job.decisions().drop("digest"), expected_decisions(rows))
+
+
 @pytest.mark.parametrize("max_locators", [0, 1000])
 def test_rows_that_pass_a_bloom_filter_by_chance_change_nothing(spark, tmp_path, monkeypatch, max_locators):
     monkeypatch.setattr(exact_dedup, "MAX_BLOOM_LOCATORS", max_locators)
