@@ -20,6 +20,9 @@ from tartan.sources.keyed_table import KeyedTable, NumberedParts, latest_version
 from tartan.sources.model_store import pin_model
 from tartan.storage import replace_partitions
 
+# A load notes this many quantiles of the row ids while it adds up the sums, to cut the matrix into files by them.
+N_QUANTILES = 2000
+
 
 class BatchSums:
     """A table of block sums per batch of rows, such as a day's, all under one model."""
@@ -59,9 +62,12 @@ class RevisableSums:
         """Store the first `rows` and their sums as revision 0. Any message is newer than these rows."""
         if self._matrix.step:
             raise StateConflict("the matrix has been revised since it was loaded")
-        counted = Observed(rows.select("features"), "count(*) AS n_rows")
+        shares = ", ".join(f"{place / N_QUANTILES}D" for place in range(N_QUANTILES))
+        quantiles = f"approx_percentile(bigint(row_id), array({shares})) AS quantiles"
+        counted = Observed(rows.select("row_id", "features"), "count(*) AS n_rows", quantiles)
         self._sums.write(0, exact_block_sums(counted.rows.withColumn("sign", F.lit(1)), self._model))
-        self._matrix.load(first_versions(rows), counted.values()["n_rows"])
+        seen = counted.values()
+        self._matrix.load(first_versions(rows), seen["n_rows"], seen["quantiles"] or ())
 
     def apply(self, messages: DataFrame) -> int:
         """Merge each row's latest message if it is newer than the stored row, and return the revision reached.

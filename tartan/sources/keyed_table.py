@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,8 @@ from tartan.storage import OwnFiles, Snapshots, folders_holding, list_names, uni
 MERGE_RATIO = 2
 # A load is split over all cores if each then has at least this many rows.
 MIN_FILE_ROWS = 8192
+# Quantiles cut rows into files of about one size if there are at least this many for each file.
+MIN_FILE_QUANTILES = 4
 
 
 class NumberedParts:
@@ -60,6 +62,15 @@ def latest_versions(rows: DataFrame, key: Sequence[str], version: Sequence[str])
     return rows.groupBy(*key).agg(latest).select(*columns)
 
 
+def _range_number(rank: Column, cuts: Sequence[int], first: int = 0) -> Column:
+    """`first` plus the number of ascending `cuts` below `rank`, found by bisection. Null is in the first range."""
+    if not cuts:
+        return F.lit(first)
+    middle = len(cuts) // 2
+    above = _range_number(rank, cuts[middle + 1 :], first + middle + 1)
+    return F.when(rank > cuts[middle], above).otherwise(_range_number(rank, cuts[:middle], first))
+
+
 class _File(NamedTuple):
     """A Parquet file whose keys rank from `low` to `high`."""
 
@@ -131,11 +142,15 @@ class KeyedTable:
         """The number of the last step that was completed, if any."""
         return self._snapshot().step
 
-    def load(self, rows: DataFrame, n_rows: int | None = None) -> None:
-        """Store the first rows, one per key, as step 0, in place of all others. Giving `n_rows` spares a scan."""
+    def load(self, rows: DataFrame, n_rows: int | None = None, quantiles: Sequence[int] = ()) -> None:
+        """Store the first rows, one per key, as step 0, in place of all others.
+
+        Giving `n_rows` spares a scan, and giving evenly spaced `quantiles` of the rank spares another. They decide
+        where files are cut, never what the table holds.
+        """
         old, n_rows = self._snapshot(), rows.count() if n_rows is None else n_rows
         n_tasks = min(n_rows // MIN_FILE_ROWS, self._spark.sparkContext.defaultParallelism)
-        self._commit(old, 0, self._write(rows, n_rows, n_tasks), [])
+        self._commit(old, 0, self._write(rows, n_rows, n_tasks, quantiles), [])
 
     def upsert(self, step: int, rows: DataFrame) -> None:
         """Store the changed rows of `step`, one per key, merged with any stored rows that are not many more.
@@ -224,10 +239,17 @@ class KeyedTable:
             return frame_of_rows(self._spark, self._schema, [])
         return self._spark.read.schema(self._schema).parquet(*self._paths(files))
 
-    def _write(self, rows: DataFrame, n_rows: int, n_tasks: int = 1) -> list[_File]:
+    def _in_ranges(self, rows: DataFrame, n_files: int, quantiles: Sequence[int]) -> DataFrame:
+        """`rows` in one range of keys per file. Without enough `quantiles`, Spark reads them all to find the cuts."""
+        if len(quantiles) < MIN_FILE_QUANTILES * n_files:
+            return rows.repartitionByRange(n_files, *self._key)
+        cuts = [quantiles[len(quantiles) * number // n_files] for number in range(1, n_files)]
+        return rows.repartitionById(n_files, _range_number(self._rank, cuts))
+
+    def _write(self, rows: DataFrame, n_rows: int, n_tasks: int = 1, quantiles: Sequence[int] = ()) -> list[_File]:
         name, n_files = unique_name(), max(1, n_tasks, math.ceil(n_rows / self._file_rows))
         path = f"{self._folder}/data/{name}"
-        rows.repartitionByRange(n_files, *self._key).sortWithinPartitions(*self._key).write.parquet(path)
+        self._in_ranges(rows, n_files, quantiles).sortWithinPartitions(*self._key).write.parquet(path)
         by_file = self._spark.read.schema(self._schema).parquet(path).groupBy("_metadata.file_name")
         spans = by_file.agg(F.min(self._rank), F.max(self._rank), F.count("*")).collect()
         files = sorted(_File(*span, f"{name}/{file_name}") for file_name, *span in spans)

@@ -26,6 +26,7 @@ from tartan.plans.scoring import (
 )
 from tartan.plans.stored_sums import BatchSums, RevisableSums
 from tartan.queries.tables import SCHEMAS, read_table, saved_model, usage_log
+from tartan.sources import keyed_table
 from tartan.sources.feed import FEED_SCHEMA
 from tartan.sources.keyed_table import KeyedTable, NumberedParts
 from tartan.sources.model_store import load_map, load_model, save_model
@@ -282,7 +283,10 @@ def test_revisions_survive_repeats_late_messages_and_a_crash(spark, tmp_path, mo
         stored.load(matrix_frame(spark, FOUR_ROWS))
 
 
-def test_a_small_load_reads_its_rows_twice_and_a_revision_its_messages_once(spark, tmp_path, messages):
+@pytest.mark.parametrize("min_file_rows", [1, keyed_table.MIN_FILE_ROWS], ids=["several files", "one file"])
+def test_a_load_reads_its_rows_twice_and_a_revision_its_messages_once(
+    spark, tmp_path, messages, monkeypatch, min_file_rows
+):
     def counting(frame):
         def pass_on(batches):
             for batch in batches:
@@ -292,6 +296,7 @@ def test_a_small_load_reads_its_rows_twice_and_a_revision_its_messages_once(spar
         n_read = spark.sparkContext.accumulator(0)
         return frame.mapInArrow(pass_on, frame.schema), n_read
 
+    monkeypatch.setattr(keyed_table, "MIN_FILE_ROWS", min_file_rows)
     rows, rows_read = counting(matrix_frame(spark, FOUR_ROWS))
     feed, messages_read = counting(messages((1, 1, True, None), (2, 9, False, [1.0]), (3, 9, False, FOUR_ROWS[1])))
     stored = RevisableSums(spark, str(tmp_path), FITTED_MODEL)
@@ -311,3 +316,19 @@ def test_odd_rows_are_loaded_and_a_message_replaces_one_stored_row(spark, tmp_pa
     assert stored.apply(messages()) == 0
     assert stored.apply(messages(*[(1, 1, False, FOUR_ROWS[2])] * 2)) == 1
     assert sum(block.n_cells for block in stored.blocks().collect()) == n_cells
+
+
+@pytest.mark.parametrize(
+    "ids",
+    [[number**3 for number in range(-20, 20)], [None, None, 1, *[5] * 30, 9], [-(2**63), 0, 2**63 - 2, 2**63 - 1]],
+    ids=["uneven", "null and repeated", "extreme"],
+)
+def test_a_load_keeps_every_row_in_files_whose_ids_do_not_overlap(spark, tmp_path, monkeypatch, ids):
+    monkeypatch.setattr(keyed_table, "MIN_FILE_ROWS", 1)
+    rows = [(row_id, FOUR_ROWS[0]) for row_id in reversed(ids)]
+    stored = RevisableSums(spark, str(tmp_path), FITTED_MODEL)
+    stored.load(spark.createDataFrame(rows, "row_id bigint, features array<double>"))
+    assert_rows(stored.matrix().select("row_id"), [(row_id,) for row_id in ids])
+    by_file = stored.matrix().groupBy("_metadata.file_name").agg(F.min("row_id"), F.max("row_id"))
+    spans = sorted(span for _, *span in by_file.collect())
+    assert len(spans) > 1 and all(lower[1] < upper[0] for lower, upper in zip(spans, spans[1:]))
